@@ -47,11 +47,14 @@ def volume_forecast(daily: DataFrame, start: date, horizon_days: int = 14) -> Da
 
 
 def _add_calm_count(days: DataFrame) -> DataFrame:
-    """Add ``calm_count``: a past day's count with any storm cut off; null on the dates to forecast."""
-    past_count = F.when(F.col("age") > 0, F.col("alert_count"))
-    usual = F.median(past_count).over(Window.partitionBy("source_system", "weekday"))
-    ceiling = F.expr("1.5 * usual + 3 * sqrt(usual + 1)")
-    return days.withColumn("usual", usual).withColumn("calm_count", F.when(F.col("age") > 0, F.least(past_count, ceiling)))
+    """Add ``calm_count``: a past day's count, or the weekday's median if it was a storm or an outage.
+
+    A day is one of those if it is further from that median than half of it plus counting noise.
+    """
+    past = days.withColumn("past_count", F.expr("if(age > 0, alert_count, NULL)"))
+    usual = F.median("past_count").over(Window.partitionBy("source_system", "weekday"))
+    calm = F.expr("if(abs(past_count - usual) > usual / 2 + 3 * sqrt(usual + 1), usual, past_count)")
+    return past.withColumn("usual", usual).withColumn("calm_count", calm)
 
 
 def _add_weekday_share(days: DataFrame) -> DataFrame:

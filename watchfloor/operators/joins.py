@@ -11,9 +11,11 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
 _KEY_BUCKETS = 65_536
 _HOT_SHARE = 0.0001
-_PIECES_PER_PARTITION = 4
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
+# Pieces are hashed to partitions, so each must be small for the partitions to come out even.
+_PIECES_PER_PARTITION = 16
+
 
 def lookup_join(
     facts: DataFrame,

@@ -9,7 +9,7 @@ from watchfloor.operators.ordering import number_rows
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import AS_OF, SLA_TARGET, WITH_ALERTS
 from watchfloor.schemas import ENRICHED_ALERT
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs
 
 
 def alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ ALERTS_ENRICHED_SQL = f"{WITH_ALERTS} SELECT {', '.join(ENRICHED_ALERT.names)} F
 
 def lookup_sla_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, valid or not, with shift and SLA target. An unknown severity gets no target and so no breach."""
-    alerts, _, roster = inputs.landing_inputs(spark, data_dir)
+    alerts, _, roster = read_inputs(spark, data_dir)
     looked_up = enrich.add_sla_target(enrich.join_roster(alerts, roster), default=None)
     return enrich.flag_sla_breach(looked_up).selectExpr(
         "alert_id",

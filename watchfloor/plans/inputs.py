@@ -10,7 +10,7 @@ from watchfloor.operators.enrich import add_derived_fields, alerts_enriched, tal
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.operators.summaries import daily_counts
 from watchfloor.schemas import ALERT, ANALYST, ASSET
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.line_archive import restore_files
 from watchfloor.sources.scratch import new_folder
 
@@ -23,11 +23,6 @@ AS_OF = datetime(2025, 5, 12)
 LINE_ARCHIVES = {"alerts": "alert_csv_lines", "assets": "asset_csv_lines", "roster": "roster_csv_lines"}
 
 
-def landing_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    """The alerts as they landed, the inventory and the roster."""
-    return tuple(read_landing(spark, data_dir, name) for name in ("alerts", "assets", "analysts"))
-
-
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid alerts."""
     return valid_alerts(read_landing(spark, data_dir, "alerts"))
@@ -40,7 +35,7 @@ def assessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide alert table."""
-    alerts, assets, roster = landing_inputs(spark, data_dir)
+    alerts, assets, roster = read_inputs(spark, data_dir)
     return alerts_enriched(valid_alerts(alerts), assets, roster)
 
 

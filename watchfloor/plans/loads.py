@@ -19,7 +19,7 @@ from watchfloor.plans.kpis import KPI_SUMMARY_SQL
 from watchfloor.plans.noise import FALSE_POSITIVES_BY_SOURCE_SQL
 from watchfloor.plans.operations import SHIFT_PERFORMANCE_SQL
 from watchfloor.schemas import ALERT, ENRICHED_ALERT, RAW_EXPORTS, TEXT
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import checkpoint, new_folder
 from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore
 
@@ -62,7 +62,7 @@ UNION ALL {_CURATED_ROW_COUNTS}"""
 def curated_parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curates the landing tables into Parquet, and checks each stored date against the stored daily volumes."""
     store = ParquetStore(spark, new_folder(spark, "curated"))
-    return reconcile_dates(curate(*inputs.landing_inputs(spark, data_dir), store))
+    return reconcile_dates(curate(*read_inputs(spark, data_dir), store))
 
 
 CURATED_PARQUET_LOAD_SQL = f"""{WITH_ALERTS}
@@ -76,7 +76,7 @@ def curated_catalog_load(spark: SparkSession, data_dir: str, database: str = "wa
     """Publishes the six curated tables in the catalog, over those of the last run, and reconciles their totals."""
     store = CatalogStore(spark, new_folder(spark, "curated"), database)
     # The names will point elsewhere after the next run, so the totals are taken now.
-    return checkpoint(reconcile_totals(curate(*inputs.landing_inputs(spark, data_dir), store)))
+    return checkpoint(reconcile_totals(curate(*read_inputs(spark, data_dir), store)))
 
 
 CURATED_CATALOG_LOAD_SQL = f"""{WITH_ALERTS}
@@ -93,7 +93,7 @@ CURATED_CSV_RELOAD_SQL = f"{WITH_ALERTS} SELECT {_without_empty_text_sql(ENRICHE
 
 def raw_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports all alerts, the inventory and the roster as CSV, and returns the alerts as read back."""
-    return export_raw_extract(*inputs.landing_inputs(spark, data_dir), new_folder(spark, "extract"))["alerts"]
+    return export_raw_extract(*read_inputs(spark, data_dir), new_folder(spark, "extract"))["alerts"]
 
 
 RAW_EXTRACT_EXPORT_SQL = f"SELECT {_without_empty_text_sql(ALERT)} FROM alerts"
@@ -102,7 +102,7 @@ RAW_EXTRACT_EXPORT_SQL = f"SELECT {_without_empty_text_sql(ALERT)} FROM alerts"
 def anomaly_analysis_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curates the landing tables, analyses them as stored, and returns the one row of headline findings."""
     folder = new_folder(spark, "analysis")
-    curated = curate(*inputs.landing_inputs(spark, data_dir), ParquetStore(spark, f"{folder}/curated"))
+    curated = curate(*read_inputs(spark, data_dir), ParquetStore(spark, f"{folder}/curated"))
     return analyse(curated, ParquetStore(spark, f"{folder}/reports"))["findings"]
 
 
@@ -119,7 +119,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_dates: Sequence[date]
     """Runs the daily batch for consecutive dates into one folder, and returns its run log."""
     folder = new_folder(spark, "refresh")
     for run_date in run_dates:
-        refresh.daily_refresh(*inputs.landing_inputs(spark, data_dir), run_date, folder)
+        refresh.daily_refresh(*read_inputs(spark, data_dir), run_date, folder)
     return refresh.read_run_log(spark, folder)
 
 
@@ -145,7 +145,7 @@ def incremental_daily_load(
     submissions: Sequence[int] = BATCH_SUBMISSIONS,
 ) -> DataFrame:
     """Loads the alerts in batches by arrival, and returns the stored daily volumes with the batches that fed them."""
-    alerts, assets, roster = inputs.landing_inputs(spark, data_dir)
+    alerts, assets, roster = read_inputs(spark, data_dir)
     batches = split_by_arrival(alerts, boundaries)
     load = IncrementalLoad(spark, new_folder(spark, "incremental"))
     for batch_id in submissions:

@@ -10,7 +10,7 @@ from watchfloor.operators import findings, sla, workload
 from watchfloor.operators.enrich import join_roster
 from watchfloor.plans import inputs, kpis
 from watchfloor.plans.inputs import AS_OF, BREACH_RATE, HISTORY_START, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
 
 
@@ -124,7 +124,7 @@ LEFT JOIN backlog USING (as_of, severity)"""
 
 def open_alert_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each analyst's Open and In Progress alerts by severity and age, including those not yet triaged."""
-    alerts, _, roster = inputs.landing_inputs(spark, data_dir)
+    alerts, _, roster = read_inputs(spark, data_dir)
     return workload.open_alert_aging(alerts, roster, as_of)
 
 
@@ -144,7 +144,7 @@ GROUP BY ALL"""
 
 def workload_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyst's even share of the shift's unfinished alerts. Also writes the moves that reach it."""
-    alerts, _, roster = inputs.landing_inputs(spark, data_dir)
+    alerts, _, roster = read_inputs(spark, data_dir)
     return plan_rebalance(alerts, roster, new_folder(spark, "rebalance"))["workload_targets"]
 
 

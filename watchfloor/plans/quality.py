@@ -6,7 +6,7 @@ from watchfloor.operators import audits, quality
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import IS_VALID, SOURCE_COLUMNS, WITH_ALERTS
 from watchfloor.schemas import ALERT
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
 from watchfloor.sources.stores import ParquetStore
 
@@ -71,7 +71,7 @@ FROM alerts WHERE alert_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
 
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets and analysts that valid alerts name but nobody listed, and the listed ones without any alert."""
-    alerts, assets, roster = inputs.landing_inputs(spark, data_dir)
+    alerts, assets, roster = read_inputs(spark, data_dir)
     return audits.dimension_coverage(quality.valid_alerts(alerts), assets, roster)
 
 

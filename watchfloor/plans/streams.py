@@ -19,7 +19,7 @@ from watchfloor.plans.inputs import (
     WITH_ALERTS,
     WITH_CSV_RECORDS,
 )
-from watchfloor.sources.landing import read_landing
+from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
 from watchfloor.streaming.inputs import replay_files, replay_table
@@ -42,7 +42,7 @@ FROM csv_alerts GROUP BY 1"""
 
 def stream_alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates and enriches alerts continuously into the wide table."""
-    _, assets, roster = inputs.landing_inputs(spark, data_dir)
+    _, assets, roster = read_inputs(spark, data_dir)
     job = EnrichmentStream(spark, new_folder(spark, "enrichment"), assets, roster)
     return job.run(replay_table(spark, data_dir, "alerts"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.operators.quality import cast_alert_types
 from watchfloor.schemas import ALERT, ANALYST, ASSET
+from watchfloor.sources.csv_tables import RFC_4180_QUOTING
 from watchfloor.sources.scratch import checkpoint
 
 # Room for the layouts of about a million files. Beyond it the records are shuffled to meet them.
@@ -85,11 +86,10 @@ class CsvFiles:
 
     def _fields_by_place(self, width: int) -> DataFrame:
         names = [f"field_{place}" for place in range(width)]
-        records = self._spark.read.csv(
+        records = self._spark.read.options(**RFC_4180_QUOTING).csv(
             self._paths,
             schema=", ".join(f"{name} string" for name in names),
             header=True,
-            escape='"',
             multiLine=self._multiline,
             recursiveFileLookup=True,
         )

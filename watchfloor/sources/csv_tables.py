@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's defaults would trim text, escape quotes with backslashes and cut timestamps to milliseconds.
+# A quote inside a field is doubled. By default Spark would give backslashes and NUL characters a meaning.
+RFC_4180_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# The defaults would also trim text and cut timestamps to milliseconds.
 _DIALECT = {
+    **RFC_4180_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

@@ -13,3 +13,8 @@ def landing_path(data_dir: str, name: str) -> str:
 def read_landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landing table with its declared schema."""
     return spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(data_dir, name))
+
+
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The three tables that the jobs start from: the alerts as they landed, the inventory and the roster."""
+    return tuple(read_landing(spark, data_dir, name) for name in ("alerts", "assets", "analysts"))
