@@ -113,7 +113,10 @@ def _line_archives(chance: random.Random) -> dict[str, list[dict]]:
             "av/renamed.csv": _export(renamed, exported_alerts()),
             "av/header_only.csv": _export(ALERT.names, []),
         },
-        "asset_csv_lines": {"a.csv": _export(ASSET.names, assets), "b.csv": _export(["rack", *ASSET.names], assets[:2])},
+        "asset_csv_lines": {
+            "a.csv": _export(ASSET.names, assets),
+            "b.csv": _export(["rack", *ASSET.names], [assets[0], assets[1] | {"business_unit": "Retail"}]),
+        },
         "roster_csv_lines": {"team.csv": _export(ANALYST.names, analysts)},
     }
     return {name: _shuffled_lines(chance, files) for name, files in archives.items()}

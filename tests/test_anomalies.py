@@ -57,8 +57,8 @@ def test_a_retired_tool_stays_silent_until_the_last_date_of_any_tool(spark):
 
 
 def test_a_large_burst_is_numbered_without_gaps(spark):
-    plan = frame(spark, "spike_plan", [{"spike_id": 1, "alert_date": MONDAY, "source_system": "IDS", "n_extra": 250_001}])
-    burst = inject_spikes(frame(spark, "alerts"), plan)
+    planned = {"spike_id": 1, "alert_date": MONDAY, "source_system": "IDS", "n_extra": 250_001}
+    burst = inject_spikes(frame(spark, "alerts"), frame(spark, "spike_plan", [planned]))
     figures = ("count(*)", "count(DISTINCT alert_id)", "max(int(substr(alert_id, 7)))", "max(date(alert_timestamp))")
     assert tuple(burst.selectExpr(*figures).first()) == (250_001, 250_001, 250_001, MONDAY)
 

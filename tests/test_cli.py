@@ -43,7 +43,7 @@ def test_export_curate_and_publish_through_csv(run, tmp_path):
     ("line", "table", "column", "expected"),
     [
         ("refresh ~/landing ~/out --run-date 2025-03-04", "run_log", "quarantined_count", [1]),
-        ("load-batch ~/landing ~/out --batch-id 7 --since 2025-03-03T13:00", "daily_volume_by_source", "last_batch", [7]),
+        ("load-batch ~/landing ~/out --batch-id 7 --since 2025-03-03", "daily_volume_by_source", "last_batch", [7]),
         ("merge-revisions ~/landing ~/out --load", "alerts", "status", ["Closed", "Open"]),
         ("rebalance ~/landing ~/out", "workload_moves", "new_analyst", ["bo"]),
         ("query kpi_summary ~/landing --output ~/out", "kpi_summary", "total_alerts", [2]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import MONDAY
 from tests.compare import run_sql
 from watchfloor.operators.assets import approx_affected_assets
-from watchfloor.operators.sla import PERCENTILES, approx_triage_percentiles
+from watchfloor.operators.percentiles import PERCENTILES, approx_triage_percentiles
 from watchfloor.plans import noise, operations
 from watchfloor.plans.inputs import WITH_ALERTS
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, alert, assessed, daily, frame, rows_of, values
@@ -14,7 +14,7 @@ from watchfloor.functions.clock import wall_clock
 from watchfloor.models.forecast import volume_forecast
 from watchfloor.models.isolation_forest import FEATURES, score_asset_days
 from watchfloor.models.isolation_trees import grow, relative_path_lengths
-from watchfloor.models.outcomes import FALSE_POSITIVE, SLA_BREACH
+from watchfloor.models.outcomes import FALSE_POSITIVE, SLA_BREACH, add_feature_vector
 from watchfloor.operators.enrich import join_assets
 from watchfloor.plans import inputs, predictions
 from watchfloor.plans.inputs import IS_SEVERE, WITH_ALERTS
@@ -35,7 +35,8 @@ def roc_auc(outcome: pd.Series, score: pd.Series) -> float:
 
 @pytest.mark.parametrize(("query", "outcome", "probability", "keys"), CLASSIFIERS)
 def test_classifier_beats_the_past_rate_of_similar_alerts(spark, sample_dir, query, outcome, probability, keys):
-    past = run_sql(sample_dir, f"{OUTCOMES} WHERE alert_date < '{TRAINING_CUTOFF}' AND {outcome} IS NOT NULL").to_pandas()
+    known = f"{OUTCOMES} WHERE alert_date < '{TRAINING_CUTOFF}' AND {outcome} IS NOT NULL"
+    past = run_sql(sample_dir, known).to_pandas()
     rates = past.groupby(keys, dropna=False)[outcome].mean().reset_index(name="baseline")
     scored = query(spark, sample_dir).dropna(subset=[outcome]).toArrow().to_pandas().merge(rates, "left", keys)
     baseline = scored.baseline.fillna(past[outcome].mean())
@@ -58,14 +59,22 @@ def test_predictions_do_not_see_how_the_scored_alerts_ended(spark, small_dir, ou
     is_past = F.col("alert_timestamp") < wall_clock(TRAINING_CUTOFF)
     endings = ("false_positive", "status", "time_to_triage_minutes", "sla_breached_calc")
     hidden = alerts.withColumns({name: F.when(is_past, F.col(name)) for name in endings})
-    seen, blind = (sorted(values(outcome.backtest(rows, TRAINING_CUTOFF), outcome.probability)) for rows in (alerts, hidden))
-    assert blind == pytest.approx(seen, abs=1e-4)
+    seen, blind = (values(outcome.backtest(rows, TRAINING_CUTOFF), outcome.probability) for rows in (alerts, hidden))
+    assert sorted(blind) == pytest.approx(sorted(seen), abs=1e-4)
+
+
+def test_predictions_equal_those_of_mllib(spark, odd_dir):
+    alerts = inputs.enriched(spark, odd_dir)
+    model = SLA_BREACH.fit(alerts)
+    scored = model.transform(add_feature_vector(SLA_BREACH.predict(model, alerts).select("*", SLA_BREACH.tokens())))
+    for probability, vector in values(scored, "breach_probability", "probability"):
+        assert probability == pytest.approx(vector[1], abs=1e-12)
 
 
 def test_a_one_sided_history_gives_a_model_that_survives_saving(spark, tmp_path):
     history = join_assets(frame(spark, "alerts", [alert(false_positive=True)] * 20), frame(spark, "assets"))
     FALSE_POSITIVE.fit(history).save(str(tmp_path / "model"))
-    scored = FALSE_POSITIVE.predict(PipelineModel.load(str(tmp_path / "model")), history)
+    scored = FALSE_POSITIVE.predict(LogisticRegressionModel.load(str(tmp_path / "model")), history)
     assert 0.8 < scored.first().fp_probability < 1
 
 

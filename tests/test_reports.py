@@ -38,7 +38,7 @@ def test_an_analyst_off_the_roster_has_figures_but_no_shift(spark):
 
 def test_summaries_from_one_pass_equal_those_made_one_by_one(spark, odd_dir):
     enriched = inputs.enriched(spark, odd_dir)
-    for name, table in summaries.summary_tables(enriched).items():
+    for name, table in summaries.summary_tables(*summaries.summary_tallies(enriched)).items():
         assert table.schema.simpleString() == CURATED_TABLES[name].simpleString()
         assert_same_rows(rows_of(table), rows_of(getattr(summaries, name)(enriched)))
 

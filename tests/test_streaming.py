@@ -127,6 +127,7 @@ def test_a_replay_has_several_batches_however_the_table_is_stored(spark, tmp_pat
     for part in range(files):
         write_table(tmp_path / f"alerts.parquet/{part}.parquet", "alerts", alerts[part::files])
     sizes = []
-    counter = replay_table(spark, str(tmp_path), "alerts").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream = replay_table(spark, str(tmp_path), "alerts")
+    counter = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     counter.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoints")).awaitTermination()
     assert sizes == [20, 20, 20]

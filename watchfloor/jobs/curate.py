@@ -10,7 +10,7 @@ from watchfloor.operators.enrich import add_calendar_fields, alerts_enriched
 from watchfloor.operators.periods import reporting_period
 from watchfloor.operators.quality import check_export_schemas, quarantined_alerts, valid_alerts
 from watchfloor.operators.reconcile import row_counts
-from watchfloor.operators.summaries import summary_tables
+from watchfloor.operators.summaries import summary_tables, summary_tallies
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ANALYST, ASSET, RAW_EXPORTS
 from watchfloor.sources.csv_exports import CsvFiles
@@ -43,7 +43,8 @@ def curate(
         lambda: store.write("alerts_enriched", alerts_enriched(valid, assets, roster, policy), by_date=True),
         lambda: ParquetStore(store.spark, store.folder).write("quarantine", rejected.hint("rebalance")),
     )
-    return {"quarantine": quarantine, "alerts_enriched": enriched, **store.write_all(summary_tables(enriched))}
+    summaries = store.write_all(summary_tables(*summary_tallies(enriched)))
+    return {"quarantine": quarantine, "alerts_enriched": enriched, **summaries}
 
 
 def curate_from_csv(

@@ -11,8 +11,9 @@ from watchfloor.sources.stores import ParquetStore
 def plan_rebalance(
     alerts: DataFrame, roster: DataFrame, output_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """Replace ``workload_targets``, one row per analyst, and ``workload_moves``, one per alert; return both as stored."""
+    """Replace ``workload_targets``, per analyst, and ``workload_moves``, per alert, and return both as stored."""
     store = ParquetStore(alerts.sparkSession, output_dir)
     valid = valid_alerts(alerts, policy.quality_rules)
     targets = store.write("workload_targets", workload_targets(valid, roster))
-    return {"workload_targets": targets, "workload_moves": store.write("workload_moves", workload_moves(valid, targets))}
+    moves = store.write("workload_moves", workload_moves(valid, targets))
+    return {"workload_targets": targets, "workload_moves": moves}

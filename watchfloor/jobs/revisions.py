@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together
+from watchfloor.functions.literals import constant_array
 from watchfloor.operators.enrich import add_calendar_fields
-from watchfloor.operators.joins import lookup_join, union_sources
+from watchfloor.operators.joins import lookup_join
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.operators.revisions import latest_revisions
 from watchfloor.policy import DEFAULT_POLICY, Policy
@@ -47,17 +48,21 @@ class RevisedAlerts:
     def _upsert(self, revisions: DataFrame) -> None:
         """Find the revised alerts by a scan of two columns, then rewrite only the dates they leave or enter."""
         self.table.recover()
-        with cached(add_calendar_fields(latest_revisions(revisions))) as newest, cached(self._due(newest)) as due:
-            dates = dates_of(union_sources(due.select("alert_date"), due.selectExpr("explode(old_dates) AS alert_date")))
+        stored = self.table.read()
+        with cached(add_calendar_fields(latest_revisions(revisions))) as newest, cached(_due(newest, stored)) as due:
+            left_dates = due.selectExpr("explode(old_dates) AS alert_date")
+            dates = dates_of(left_dates.union(due.select("alert_date")))
             if dates:
-                kept = lookup_join(self.table.read(dates), due.select("alert_id"), ["alert_id"], "left_anti")
+                affected = stored.filter(F.array_contains(constant_array(dates, "date"), F.col("alert_date")))
+                kept = lookup_join(affected, due.select("alert_id"), ["alert_id"], "left_anti")
                 self.table.rewrite_dates(dates, kept.unionByName(due.select(*REVISED_ALERT.names)))
 
-    def _due(self, newest: DataFrame) -> DataFrame:
-        """The revisions that are newer than what is stored, with the ``old_dates`` on which their alert is now."""
-        stored = (
-            lookup_join(self.table.read(), newest.select("alert_id"), ["alert_id"], "left_semi")
-            .groupBy("alert_id")
-            .agg(F.max("revision_id").alias("stored_revision"), F.collect_set("alert_date").alias("old_dates"))
-        )
-        return newest.join(stored, "alert_id", "left").filter("stored_revision IS NULL OR revision_id > stored_revision")
+
+def _due(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The revisions that are newer than what is stored, with the ``old_dates`` on which their alert is now."""
+    present = (
+        lookup_join(stored, newest.select("alert_id"), ["alert_id"], "left_semi")
+        .groupBy("alert_id")
+        .agg(F.max("revision_id").alias("stored_revision"), F.collect_set("alert_date").alias("old_dates"))
+    )
+    return newest.join(present, "alert_id", "left").filter("stored_revision IS NULL OR revision_id > stored_revision")

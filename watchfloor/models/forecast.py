@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.operators.anomalies import tool_series
@@ -60,13 +60,15 @@ def _add_calm_count(days: DataFrame) -> DataFrame:
 def _add_weekday_share(days: DataFrame) -> DataFrame:
     """Add ``weekday_share``: a weekday's mean over the mean of all days, as a share of one week."""
 
-    def share(*keys: str):
+    def share(*keys: str) -> Column:
         overall = F.avg("calm_count").over(Window.partitionBy(*keys))
         return F.try_divide(F.avg("calm_count").over(Window.partitionBy(*keys, "weekday")), overall * 7)
 
     evidence = F.sum("calm_count").over(Window.partitionBy("source_system"))
-    shares = days.withColumns({"own": share("source_system"), "evidence": evidence}).withColumn(
-        "pooled", F.coalesce(share(), F.lit(1 / 7))
-    )
-    blend = f"(evidence * coalesce(own, pooled) + {_POOLED_SHARE_WEIGHT} * pooled) / (evidence + {_POOLED_SHARE_WEIGHT})"
-    return shares.withColumn("weekday_share", F.expr(blend))
+    parts = {
+        "own": share("source_system"),
+        "trust": evidence / (evidence + _POOLED_SHARE_WEIGHT),
+        "pooled": F.coalesce(share(), F.lit(1 / 7)),
+    }
+    blend = F.expr("trust * coalesce(own, pooled) + (1 - trust) * pooled")
+    return days.withColumns(parts).withColumn("weekday_share", blend)

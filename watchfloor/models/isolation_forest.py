@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 FEATURES = ("alert_count", "high_severity_count", "off_hours_count", "source_count")
 
 _ROWS_PER_TREE = 2**MAX_DEPTH
+_TREE_SCHEMA = "tree long, feature array<long>, threshold array<double>, relative_length array<double>"
 
 # Scores lie between 0 and 1, so this leaves at most a million different ones to rank.
 _SCORE_DECIMALS = 6
@@ -74,7 +75,7 @@ def fit_forest(rows: DataFrame, keys: Sequence[str], features: Sequence[str], tr
         dealt.select(hand.alias("tree"), *features)
         .filter(F.col("tree") < trees)
         .groupBy("tree")
-        .applyInPandas(grow_tree, "tree long, feature array<long>, threshold array<double>, relative_length array<double>")
+        .applyInPandas(grow_tree, _TREE_SCHEMA)
     )
     # One row of fixed size per tree.
     return [Tree(*map(np.array, arrays)) for _, *arrays in sorted(grown.collect())]

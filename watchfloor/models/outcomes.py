@@ -1,97 +1,112 @@
 """Predicting how triage will end, from what is known about an alert when it is assigned."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import wall_clock
-from watchfloor.operators.joins import union_sources
+from watchfloor.functions.literals import constant_array
 from watchfloor.sources.scratch import checkpoint
 
-_HASHED_FEATURES = 1 << 14
+# Feature values are hashed into this many weights, which fixes the size of a model.
+_WEIGHTS = 1 << 14
 
-# The inverse variance of the normal prior on each coefficient. It keeps rare values near the overall
-# rate and fades as the history grows.
+# The inverse variance of the normal prior on each weight. It keeps rare values near the overall rate
+# and fades as the history grows.
 _PRIOR_PRECISION = 3.0
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A boolean column to predict, and the categorical features, as SQL, that may be used for it.
+    """A boolean column to predict, and the categorical features that may be used for it.
 
-    The model is a logistic regression on hashed features, so null and unseen values need no handling.
+    A feature is a SQL expression, or several separated by commas for their combination. The model is a
+    logistic regression on hashed values, so null and unseen values need no special handling.
     """
 
     label: str
     probability: str
-    features: Mapping[str, str]
+    features: Sequence[str]
 
-    def fit(self, history: DataFrame) -> PipelineModel:
+    def fit(self, history: DataFrame) -> LogisticRegressionModel:
         """Learn from every alert whose outcome is known. The model can be saved like any MLlib model.
 
         Alerts with equal features and outcome become one weighted row first, so the history is read
-        once and the optimiser iterates over a table that does not grow with it.
+        once and the optimiser iterates over a table that hardly grows with it.
         """
-        known = history.dropna(subset=[self.label]).withColumns(self._feature_columns())
-        cells = known.groupBy(*self.features, F.col(self.label).cast("double").alias("label")).count()
-        # One pseudo-alert of each outcome, so that an empty or one-sided history still gives a model.
-        prior = history.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-        training = checkpoint(union_sources(cells, prior))
+        label = F.col(self.label).cast("double").alias("label")
+        cells = history.dropna(subset=[self.label]).groupBy(self.tokens(), label).count()
+        # One featureless alert of each outcome, so that an empty or one-sided history still gives a model.
+        prior = history.sparkSession.range(2, numPartitions=1).selectExpr(
+            "array() AS tokens", "double(id) AS label", "1L AS count"
+        )
+        training = checkpoint(cells.unionByName(prior))
         alert_count = training.agg(F.sum("count")).first()[0]
-        hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / alert_count, standardization=False, tol=1e-4
+            weightCol="count", regParam=_PRIOR_PRECISION / alert_count, standardization=False, maxIter=20, tol=1e-3
         )
-        return Pipeline(stages=[hasher, regression]).fit(training)
+        return regression.fit(add_feature_vector(training))
 
-    def predict(self, model: PipelineModel, alerts: DataFrame) -> DataFrame:
-        """Add the probability of the outcome to each alert."""
-        scored = model.transform(alerts.withColumns(self._feature_columns()))
-        return scored.select(*alerts.columns, vector_to_array(F.col("probability"))[1].alias(self.probability))
+    def predict(self, model: LogisticRegressionModel, alerts: DataFrame) -> DataFrame:
+        """Add the probability of the outcome to each alert.
+
+        The weights are looked up with the hash that ``HashingTF`` uses. That gives what ``model.transform``
+        would, several times faster, because no vector is built per alert.
+        """
+        weights = constant_array(model.coefficients.toArray(), "double")
+        log_odds = F.aggregate(
+            self.tokens(),
+            F.lit(model.intercept),
+            lambda total, token: total + F.get(weights, F.pmod(F.hash(token), F.lit(_WEIGHTS))),
+        )
+        return alerts.withColumn(self.probability, 1 / (1 + F.exp(-log_odds)))
 
     def backtest(self, alerts: DataFrame, cutoff: date) -> DataFrame:
         """Learn from the alerts that fired before ``cutoff``, and predict those from then on."""
         is_past = F.col("alert_timestamp") < wall_clock(cutoff)
         return self.predict(self.fit(alerts.filter(is_past)), alerts.filter(~is_past))
 
-    def _feature_columns(self) -> dict[str, Column]:
-        return {name: F.expr(f"coalesce(string({sql}), '')") for name, sql in self.features.items()}
+    def tokens(self) -> Column:
+        """The array ``tokens``: for each feature, a number that stands for it and the alert's value of it."""
+        hashes = ", ".join(f"xxhash64({place}, {feature})" for place, feature in enumerate(self.features))
+        return F.expr(f"array({hashes})").alias("tokens")
+
+
+def add_feature_vector(rows: DataFrame) -> DataFrame:
+    """Add the vector ``features`` that MLlib needs, from ``tokens``."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS).transform(rows)
 
 
 # Whether an alert is noise depends on its rule and on where it fired. Needs the asset attributes.
 FALSE_POSITIVE = Outcome(
     label="false_positive",
     probability="fp_probability",
-    features={
-        "by_tool": "source_system",
-        "by_rule": "xxhash64(alert_type)",
-        "by_severity": "severity",
-        "by_rule_and_severity": "xxhash64(alert_type, severity)",
-        "by_tier": "asset_criticality",
-        "by_unit": "business_unit",
-        "by_region": "region",
-    },
+    features=(
+        "source_system",
+        "alert_type",
+        "severity",
+        "alert_type, severity",
+        "asset_criticality",
+        "business_unit",
+        "region",
+    ),
 )
 
 # Whether an alert waits too long depends on who gets it, when, and how urgent it looks. Needs enriched alerts.
 SLA_BREACH = Outcome(
     label="sla_breached_calc",
     probability="breach_probability",
-    features={
-        "by_analyst": "assigned_analyst",
-        "by_shift_and_hours": "concat_ws(' ', analyst_shift, is_business_hours)",
-        "by_weekend": "weekday(alert_date) >= 5",
-        "by_tool": "source_system",
-        "by_severity": "severity",
-        "by_tier": "asset_criticality",
-    },
+    features=(
+        "assigned_analyst",
+        "analyst_shift, is_business_hours",
+        "weekday(alert_date) >= 5",
+        "source_system",
+        "severity",
+        "asset_criticality",
+    ),
 )

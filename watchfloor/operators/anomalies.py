@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.metrics import percent
 from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.operators.ordering import rank_within
-from watchfloor.operators.series import exceeds, fill_calendar, flag_anomalies, rolling_mean, rolling_std, trailing_rows
+from watchfloor.operators.series import exceeds, fill_calendar, flag_anomalies, preceding_baseline
 from watchfloor.operators.summaries import daily_counts
 from watchfloor.policy import DEFAULT_DETECTOR, Detector
 from watchfloor.sources.scratch import checkpoint
@@ -80,13 +80,7 @@ def source_volume_drops(daily: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     """
     bounded = daily.withColumn("last_date", F.max("alert_date").over(Window.partitionBy()))
     days = fill_calendar(bounded.filter("source_system IS NOT NULL"), ["source_system"], ["alert_count"], "last_date")
-    before = trailing_rows(["source_system"], detector.window, include_current=False)
-    judged = days.withColumns(
-        {
-            "baseline_mean": rolling_mean("alert_count", before, detector.min_periods),
-            "baseline_std": rolling_std("alert_count", before, detector.min_periods),
-        }
-    )
+    judged = preceding_baseline(days, ["source_system"], detector)
     lower_limit = F.col("baseline_mean") - F.col("baseline_std") * detector.z_threshold
     count = F.col("alert_count")
     return judged.withColumns({"is_drop": exceeds(lower_limit, count), "is_silent": count == 0})

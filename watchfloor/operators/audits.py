@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.metrics import percent
-from watchfloor.operators.joins import lookup_join, union_sources
-from watchfloor.operators.quality import breaks, meets
+from watchfloor.operators.joins import lookup_join, prefilter, union_sources
+from watchfloor.operators.quality import breaks, meets, valid_alerts
 from watchfloor.policy import QUALITY_RULES
-from watchfloor.schemas import ALERT
+from watchfloor.schemas import ALERT, ASSET
+from watchfloor.sources.scratch import materialize
 
 
 def quality_rule_report(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
@@ -22,6 +23,36 @@ def quality_rule_report(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RU
     )
 
 
+def quarantine_recovery(alerts: DataFrame, revisions: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
+    """Per tool, how many rejected rows are really lost. Each gets the first ``outcome`` that applies.
+
+    'redelivered': a valid row of the same id landed too. 'revised': the id has a valid revision.
+    'repairable': the row is valid once the case and padding of its severity are put right. Else 'lost'.
+    """
+    rejected = alerts.filter(breaks(*rules.values()))
+    is_repairable = ~breaks(*rules.values())
+    rejected_ids = materialize(
+        rejected.withColumn("severity", F.initcap(F.trim("severity")))
+        .groupBy("alert_id", "source_system", is_repairable.alias("is_repairable"))
+        .count()
+    )
+    valid_ids = union_sources(
+        valid_alerts(alerts, rules).selectExpr("alert_id", "true AS is_delivery"),
+        valid_alerts(revisions, rules).selectExpr("alert_id", "false AS is_delivery"),
+    )
+    replaced = (
+        prefilter(valid_ids, rejected_ids.select("alert_id"))
+        .groupBy("alert_id")
+        .agg(F.expr("if(bool_or(is_delivery), 'redelivered', 'revised') AS replacement"))
+    )
+    outcome = F.expr("coalesce(replacement, if(is_repairable, 'repairable', 'lost')) AS outcome")
+    return (
+        rejected_ids.join(replaced, "alert_id", "left")
+        .groupBy("source_system", outcome)
+        .agg(F.sum("count").alias("rejected_count"))
+    )
+
+
 def duplicate_alert_audit(alerts: DataFrame) -> DataFrame:
     """Ids that were delivered more than once. They conflict if the deliveries differ in more than arrival time."""
     versions = (
@@ -84,3 +115,36 @@ def with_key_count(records: DataFrame, key: str) -> DataFrame:
     repeats = records.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("repeats")).filter("repeats > 1")
     key_count = F.when(F.isnotnull(key), F.coalesce("repeats", F.lit(1)))
     return lookup_join(records, repeats, [key]).select(*records.columns, key_count.alias("key_count"))
+
+
+def inventory_export_diff(exported: DataFrame, assets: DataFrame) -> DataFrame:
+    """The assets on which a CSV export disagrees with the inventory, so that loads from the two would differ.
+
+    ``problem`` is 'not_exported', 'not_listed', 'differs', with the ``differing_columns``, or 'repeated'.
+    Records without an id are one 'not_listed' row. CSV has no empty text, so that equals null here.
+    """
+    attributes = [name for name in ASSET.names if name != "asset_id"]
+    listed = assets.select("asset_id", F.struct(*attributes).alias("listed"))
+    differing = [
+        f"if(bool_or(count > 0 AND listed IS NOT NULL AND NOT {name} <=> nullif(listed.{name}, '')), '{name}', NULL)"
+        for name in attributes
+    ]
+    compared = (
+        exported.groupBy(*ASSET.names)
+        .count()
+        .join(listed, "asset_id", "full")
+        .groupBy("asset_id")
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS record_count"),
+            F.expr(f"array_compact(array({', '.join(differing)})) AS differing_columns"),
+            F.expr("bool_or(listed IS NOT NULL) AS is_listed"),
+        )
+    )
+    problem = (
+        F.when(F.col("record_count") == 0, "not_exported")
+        .when(~F.col("is_listed"), "not_listed")
+        .when(F.size("differing_columns") > 0, "differs")
+        .when(F.col("record_count") > 1, "repeated")
+    )
+    findings = compared.select("asset_id", problem.alias("problem"), "record_count", "differing_columns")
+    return findings.filter("problem IS NOT NULL")

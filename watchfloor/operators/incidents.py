@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import minutes, time_slot
 from watchfloor.functions.metrics import percent
+from watchfloor.operators.joins import salted_join
 from watchfloor.policy import SEVERITIES
 
 GAP_MINUTES = 30
@@ -68,12 +69,10 @@ def cross_source_correlation(alerts: DataFrame, gap_minutes: int = GAP_MINUTES)
         .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
     )
     pairs = (
-        moments.groupBy(*moments.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(followers, ["asset_id", "slot"])
+        salted_join(moments, followers, ["asset_id", "slot"], "inner")
         .filter((F.col("last_here") >= fired) | (F.col("first_next") <= fired + minutes(gap_minutes)))
         .groupBy("source_system", "following_source")
-        .agg(F.sum("copies").alias("followed_count"))
+        .agg(F.count("*").alias("followed_count"))
     )
     # Every alert follows itself, so the pair of a tool with itself counts all of the tool's alerts.
     own_pair = F.expr("if(source_system = following_source, followed_count, 0)")

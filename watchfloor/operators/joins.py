@@ -26,16 +26,56 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, planned so that no task receives a whole hot key.
 
-    The lookup side is measured first. Up to ``broadcast_bytes`` it is broadcast and the facts are not
-    shuffled at all. Beyond that, or if the session has broadcast joins turned off, both sides are
-    shuffled with the hot keys salted. Each key must have the same type on both sides.
+    The lookup side is measured first. If it fits a broadcast the facts are not shuffled at all;
+    otherwise this is a ``salted_join``.
     """
-    if how not in _LOOKUP_JOIN_TYPES:
-        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, got {how!r}")
-    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and _size_in_bytes(lookup) <= broadcast_bytes:
+    _check_join_type(how)
+    if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffled join that splits each hot key of the facts, null included, in proportion to its share.
+
+    A row's piece comes from its input partition and not from its content, so that it also separates
+    identical rows and stays the same when a lost task is run again. Only the lookup rows in hot buckets
+    are copied. Each key must have the same type on both sides.
+    """
+    _check_join_type(how)
+    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = heavy_buckets(facts, keys, _HOT_SHARE).selectExpr(
+        "bucket AS _bucket", f"int(ceil(bucket_rows / total_rows * {pieces})) AS _pieces"
+    )
+
+    def salted(side: DataFrame, piece: str) -> DataFrame:
+        marked = side.withColumn("_bucket", key_bucket(keys)).join(F.broadcast(hot), "_bucket", "left")
+        return marked.select(*side.columns, F.expr(piece).alias("_piece"))
+
+    split_facts = salted(facts, "spark_partition_id() % coalesce(_pieces, 1)")
+    copied_lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return split_facts.join(copied_lookup, [*keys, "_piece"], how).drop("_piece")
+
+
+def prefilter(facts: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Keep only the facts with a wanted key, if a broadcast can do it; otherwise keep all.
+
+    For callers that are right either way and just want to shuffle less.
+    """
+    if fits_broadcast(wanted_keys):
+        return facts.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+    return facts
+
+
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a table is within the limit and the session allows broadcast joins.
+
+    A small job measures the content. The size on disk would say little, as lookups compress very well.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    fields = [f"coalesce(octet_length(string(`{name}`)), 0) + {_FIELD_OVERHEAD_BYTES}" for name in rows.columns]
+    return (rows.selectExpr(f"sum({' + '.join(fields)})").first()[0] or 0) <= limit_bytes
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
@@ -59,27 +99,6 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """A generous measure of a table in memory. Its size on disk says little, as lookups compress well."""
-    fields = [f"coalesce(octet_length(string(`{name}`)), 0) + {_FIELD_OVERHEAD_BYTES}" for name in rows.columns]
-    return rows.selectExpr(f"sum({' + '.join(fields)})").first()[0] or 0
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split each hot key, null included, into pieces in proportion to its share of the facts.
-
-    The piece comes from the input partition and not from the row, so that it also separates identical
-    rows and stays the same when a lost task is run again. Only hot lookup rows are copied.
-    """
-    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = heavy_buckets(facts, keys, _HOT_SHARE).selectExpr(
-        "bucket AS _bucket", f"int(ceil(bucket_rows / total_rows * {pieces})) AS _pieces"
-    )
-
-    def salted(side: DataFrame, piece: str) -> DataFrame:
-        marked = side.withColumn("_bucket", key_bucket(keys)).join(F.broadcast(hot), "_bucket", "left")
-        return marked.select(*side.columns, F.expr(piece).alias("_piece"))
-
-    split_facts = salted(facts, "spark_partition_id() % coalesce(_pieces, 1)")
-    copied_lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return split_facts.join(copied_lookup, [*keys, "_piece"], how).drop("_piece")
+def _check_join_type(how: str) -> None:
+    if how not in _LOOKUP_JOIN_TYPES:
+        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, got {how!r}")

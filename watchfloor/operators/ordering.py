@@ -48,24 +48,3 @@ def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     # One row per shuffle partition, whatever the size of the table.
     shifts = F.broadcast(sizes.select("_range", (last_position - F.col("last_place")).alias("_shift")))
     return ranges.join(shifts, "_range").select(F.expr("_place + _shift AS position"), *rows.columns)
-
-
-def running_total(rows: DataFrame, group: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add ``running_total``, the sum of ``weight`` in the group up to this row, and ``group_total``.
-
-    ``order`` must be unique within a group. Unlike a plain window, this spreads a large group over
-    sorted ranges, sums inside each range, and carries only one subtotal per range across them.
-    """
-    stretch = F.struct(F.spark_partition_id().alias("_range"), *group)
-    stretches = materialize(rows.orderBy(*group, order).withColumn("_stretch", stretch))
-    whole_group = Window.partitionBy(*(f"_stretch.{key}" for key in group))
-    subtotals = stretches.groupBy("_stretch").agg(F.sum(weight).alias("subtotal"))
-    carried = subtotals.select(
-        "_stretch",
-        (F.sum("subtotal").over(whole_group.orderBy("_stretch._range")) - F.col("subtotal")).alias("_carried"),
-        F.sum("subtotal").over(whole_group).alias("group_total"),
-    )
-    inside = F.sum(weight).over(Window.partitionBy("_stretch").orderBy(order))
-    return stretches.join(carried, "_stretch").select(
-        *rows.columns, (F.col("_carried") + inside).alias("running_total"), "group_total"
-    )

@@ -29,7 +29,7 @@ def reporting_period_kpis(alerts: DataFrame, end: date, days: int = PERIOD_DAYS)
 
 
 def rolling_period_kpis(alerts: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
-    """The unrounded KPIs of the period that ends on each calendar date. Each alert is read once, not once per period."""
+    """The unrounded KPIs of the period that ends on each calendar date, from one tally per day."""
     daily = fill_calendar(tally(alerts, "alert_date"), [], list(MEASURES))
     period = trailing_rows([], days)
     return daily.withColumns({name: F.sum(name).over(period) for name in MEASURES}).select(

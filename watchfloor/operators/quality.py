@@ -43,6 +43,11 @@ def valid_alerts(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) ->
     return alerts.filter(meets(*rules.values()))
 
 
+def valid_but_for_triage(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
+    """The rows that meet every rule but the one on triage time, for reports on alerts that are still waiting."""
+    return valid_alerts(alerts, {reason: rule for reason, rule in rules.items() if reason != "bad_triage_time"})
+
+
 def quarantined_alerts(
     alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES, keep_unknown: bool = True
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators.enrich import add_derived_fields
 from watchfloor.operators.joins import lookup_join, union_sources
-from watchfloor.policy import DEFAULT_POLICY, Policy
+from watchfloor.policy import DEFAULT_POLICY, SEVERITIES, UNFINISHED_STATUSES, Policy
 from watchfloor.sources.scratch import materialize
 
 
@@ -35,3 +35,36 @@ def restate_daily_kpis(alerts: DataFrame, revisions: DataFrame, policy: Policy =
         for side in ("before", "after")
     ]
     return add_derived_fields(versions, policy).groupBy("alert_date").agg(*counts)
+
+
+def revision_changes(alerts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per tool, how the newest revision of each revised alert differs from its first delivery.
+
+    Both inputs must be valid. ``unknown_count`` is the revised alerts that were never delivered. A tool
+    whose alerts are often regraded or judged again cannot be taken at its word.
+    """
+    compared = ("alert_timestamp", "severity", "assigned_analyst", "status", "false_positive")
+    newest = materialize(latest_revisions(revisions.select("alert_id", "revision_id", "source_system", *compared)))
+    first_deliveries = (
+        lookup_join(alerts, newest.select("alert_id"), ["alert_id"], "left_semi")
+        .groupBy("alert_id")
+        .agg(F.min(F.struct("received_at", *compared)).alias("was"))
+    )
+    steps_up = f"array_position(array{SEVERITIES}, was.severity) - array_position(array{SEVERITIES}, severity)"
+    changes = {
+        "closed_count": f"was.status IN {UNFINISHED_STATUSES} AND status = 'Closed'",
+        "reassigned_count": "was.assigned_analyst IS DISTINCT FROM assigned_analyst",
+        "escalated_count": f"{steps_up} > 0",
+        "downgraded_count": f"{steps_up} < 0",
+        "overturned_count": "was.false_positive != false_positive",
+        "redated_count": "was.alert_timestamp != alert_timestamp",
+    }
+    return (
+        newest.join(first_deliveries, "alert_id", "left")
+        .groupBy("source_system")
+        .agg(
+            F.count("*").alias("revised_count"),
+            F.count_if(F.isnull("was")).alias("unknown_count"),
+            *(F.expr(f"count_if(was IS NOT NULL AND {change}) AS {name}") for name, change in changes.items()),
+        )
+    )

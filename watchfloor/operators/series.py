@@ -44,6 +44,17 @@ def rolling_z_score(
     return series.withColumns(baseline).withColumn("z_score", F.try_divide(excess, "rolling_std"))
 
 
+def preceding_baseline(series: DataFrame, keys: Sequence[str], detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Add ``baseline_mean`` and ``baseline_std`` of ``alert_count`` over the window before each row, without it."""
+    before = trailing_rows(keys, detector.window, include_current=False)
+    return series.withColumns(
+        {
+            "baseline_mean": rolling_mean("alert_count", before, detector.min_periods),
+            "baseline_std": rolling_std("alert_count", before, detector.min_periods),
+        }
+    )
+
+
 def exceeds(score: Column, threshold: Column | float) -> Column:
     """True if ``score`` is above ``threshold`` by more than float error; false, not null, if either is unknown."""
     return F.coalesce(score > threshold + TOLERANCE, F.lit(False))

@@ -1,6 +1,6 @@
-"""Triage time beyond its mean: percentiles, the backlog over time, and the effect of other SLA targets."""
+"""Triage against its targets: the effect of other targets, the backlog over time, and how long alerts wait."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,51 +8,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import minutes, seconds_between, wall_clock
 from watchfloor.functions.metrics import percent
-from watchfloor.operators.ordering import running_total
-from watchfloor.policy import SEVERITIES
-
-PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
+from watchfloor.operators.enrich import add_alert_age
+from watchfloor.operators.quality import valid_but_for_triage
+from watchfloor.policy import SEVERITIES, UNFINISHED_STATUSES
 
 _SECONDS_PER_HOUR = 3600
 
 
-def triage_percentiles(
-    alerts: DataFrame, group: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES
-) -> DataFrame:
-    """Exact, linearly interpolated percentiles and the maximum of the triage minutes in each group.
-
-    Spark's ``percentile`` holds all the values of a group in one task. Here equal values are counted
-    first, and a distributed running total gives each its place in the group.
-    """
-    value = F.col("time_to_triage_minutes")
-    values = alerts.groupBy(*group, value).agg(F.count("*").alias("copies"))
-    placed = running_total(values, group, "time_to_triage_minutes", "copies")
-    first_place = F.col("running_total") - F.col("copies")
-
-    def percentile(fraction: float) -> Column:
-        place = (F.col("group_total") - 1) * fraction
-        below = F.max(F.when(first_place <= F.floor(place), value))
-        above = F.max(F.when(first_place <= F.ceil(place), value))
-        return below + (above - below) * (place - F.floor(place))
-
-    figures = [percentile(fraction).alias(name) for name, fraction in percentiles.items()]
-    summary = placed.groupBy(*group, "group_total").agg(*figures, F.max(value).alias("max_minutes"))
-    return summary.withColumnRenamed("group_total", "alert_count")
-
-
-def approx_triage_percentiles(
-    alerts: DataFrame,
-    group: Sequence[Column | str],
-    percentiles: Mapping[str, float] = PERCENTILES,
-    rank_error: float = 0.001,
-) -> DataFrame:
-    """Percentiles of the triage minutes from mergeable sketches, each within ``rank_error`` of its true rank."""
-    estimates = F.percentile_approx("time_to_triage_minutes", list(percentiles.values()), round(1 / rank_error))
-    sketched = alerts.groupBy(*group).agg(F.count("*").alias("alert_count"), estimates.alias("estimates"))
-    named = {name: F.get("estimates", index) for index, name in enumerate(percentiles)}
-    return sketched.withColumns(named).drop("estimates")
-
-
 def sla_policy_what_if(alerts: DataFrame, target_pcts: Sequence[int] = (50, 75, 100, 150, 200)) -> DataFrame:
     """Each severity's breach rate if its SLA target were the given percentages of the present one."""
 
@@ -108,3 +70,24 @@ def triage_backlog_by_hour(alerts: DataFrame, start: datetime, end: datetime) ->
         F.sum("waiting").over(so_far).alias("waiting_count"),
         F.sum("overdue").over(so_far).alias("overdue_count"),
     )
+
+
+def triage_survival(alerts: DataFrame, as_of: datetime) -> DataFrame:
+    """Per severity, the Kaplan-Meier estimate of the share of alerts triaged by the end of each hour of waiting.
+
+    The KPIs see only triaged alerts, which flatters them. This takes unvalidated alerts and also uses
+    those still waiting at ``as_of``, for as long as they have waited. Hours in which no alert was
+    triaged or last seen have no row.
+    """
+    is_usable = f"time_to_triage_minutes >= 0 OR time_to_triage_minutes IS NULL AND status IN {UNFINISHED_STATUSES}"
+    fired = valid_but_for_triage(alerts).filter(is_usable).filter(F.col("alert_timestamp") <= wall_clock(as_of))
+    is_triaged = F.expr("(time_to_triage_minutes <= alert_age_minutes) IS TRUE")
+    hours = (
+        add_alert_age(fired, as_of)
+        .groupBy("severity", F.expr("int(least(time_to_triage_minutes, alert_age_minutes) / 60) AS hours_waited"))
+        .agg(F.count_if(is_triaged).alias("triaged_count"), F.count_if(~is_triaged).alias("still_waiting_count"))
+    )
+    level = Window.partitionBy("severity")
+    reached = F.sum(F.expr("triaged_count + still_waiting_count")).over(level.orderBy(F.desc("hours_waited")))
+    untriaged = F.product(F.expr("1 - triaged_count / reached_count")).over(level.orderBy("hours_waited"))
+    return hours.withColumn("reached_count", reached).withColumn("triaged_pct", (1 - untriaged) * 100)

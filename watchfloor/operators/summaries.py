@@ -62,13 +62,17 @@ def risk_by_business_unit(alerts: DataFrame) -> DataFrame:
     return tally(alerts, *keys).select(*keys, "alert_count", severe_share).orderBy(*keys)
 
 
-def summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """All five summaries by name, from one pass over the enriched alerts."""
-    by_origin, by_owner = tally_each(
+def summary_tallies(enriched: DataFrame) -> list[DataFrame]:
+    """The two tallies that all summaries roll up from, by origin and by owner, from one pass over the wide table."""
+    return tally_each(
         enriched,
-        ["alert_date", "source_system", "severity"],
+        ["alert_date", "source_system", "severity", "analyst_shift"],
         ["assigned_analyst", "analyst_shift", "business_unit", "asset_criticality"],
     )
+
+
+def summary_tables(by_origin: DataFrame, by_owner: DataFrame) -> dict[str, DataFrame]:
+    """All five summaries by name, from the ``summary_tallies``."""
     return {
         "daily_volume_by_source": daily_volume_by_source(by_origin),
         "kpi_summary": kpi_summary(by_origin),

@@ -1,11 +1,18 @@
 """Where tuning or suppressing a detection rule would save the most triage."""
 
+import math
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.functions.clock import time_slot
 from watchfloor.functions.metrics import percent
 from watchfloor.operators.joins import heavy_buckets, key_bucket
 from watchfloor.operators.ordering import rank_within
+from watchfloor.operators.periods import period_start
+from watchfloor.operators.series import exceeds
 from watchfloor.operators.tally import false_positive_rate, tally
 from watchfloor.policy import HIGH_SEVERITIES
 
@@ -49,3 +56,55 @@ def noisy_asset_rules(alerts: DataFrame, min_share: float = 0.001) -> DataFrame:
         .agg(F.count("*").alias("alert_count"), F.max("total_rows").alias("total_alerts"))
         .filter(F.col("alert_count") / F.col("total_alerts") >= min_share)
     )
+
+
+def rule_drift(alerts: DataFrame, end: date, recent_days: int = 28, z_threshold: float = 3.0) -> DataFrame:
+    """Each rule's false-positive rate in the ``recent_days`` dates up to ``end``, beside its rate before them.
+
+    ``z_score`` is that of the pooled two-proportion test, positive if the rule got noisier. It is null
+    unless both spans have verdicts and these are not all the same. A rule has drifted in either direction.
+    """
+    is_recent = F.col("alert_date") >= period_start(end, recent_days)
+    verdict = F.col("false_positive").cast("int")
+    rules = (
+        alerts.filter(verdict.isNotNull() & (F.col("alert_date") <= end))
+        .groupBy("source_system", "alert_type")
+        .agg(
+            F.count_if(~is_recent).alias("earlier_judged"),
+            F.count_if(is_recent).alias("recent_judged"),
+            (F.avg(F.when(~is_recent, verdict)) * 100).alias("earlier_rate_pct"),
+            (F.avg(F.when(is_recent, verdict)) * 100).alias("recent_rate_pct"),
+            F.avg(verdict).alias("pooled"),
+        )
+    )
+    error = "sqrt(pooled * (1 - pooled) * (try_divide(1, earlier_judged) + try_divide(1, recent_judged)))"
+    z_score = F.expr(f"try_divide(recent_rate_pct - earlier_rate_pct, 100 * {error})")
+    return rules.withColumns({"z_score": z_score, "has_drifted": exceeds(F.abs(z_score), z_threshold)}).drop("pooled")
+
+
+def suppression_what_if(alerts: DataFrame, window_minutes: Sequence[int] = (15, 60, 1440)) -> DataFrame:
+    """Per tool, the triage saved if a rule's alerts on one asset were merged into one ticket per window.
+
+    Windows are fixed by the clock. ``mixed_tickets`` is the risk: tickets in which a real alert would
+    sit among false positives. Alerts are counted once, in slots that divide every window.
+    """
+    stream = ("source_system", "alert_type", "asset_id")
+    slot_minutes = math.gcd(*window_minutes)
+    slots = (
+        alerts.dropna(subset=["alert_type", "asset_id"])
+        .groupBy(*stream, time_slot(F.col("alert_timestamp"), slot_minutes).alias("slot"))
+        .agg(F.count("*").alias("alerts"), F.min("false_positive").alias("low"), F.max("false_positive").alias("high"))
+    )
+    tickets = (
+        # One shuffle serves all the windows. A stream has at most one row per slot of the calendar.
+        slots.repartition(*stream)
+        .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
+        .groupBy(*stream, "window_minutes", F.expr(f"slot * {slot_minutes} div window_minutes"))
+        .agg(F.sum("alerts").alias("alerts"), (F.min("low") != F.max("high")).alias("is_mixed"))
+    )
+    tools = tickets.groupBy("source_system", "window_minutes").agg(
+        F.sum("alerts").alias("alert_count"),
+        F.count("*").alias("ticket_count"),
+        F.count_if("is_mixed").alias("mixed_tickets"),
+    )
+    return tools.withColumn("saved_pct", 100 - percent("ticket_count", "alert_count"))

@@ -9,9 +9,9 @@ from watchfloor.functions.clock import wall_clock, week_start
 from watchfloor.operators.enrich import add_alert_age, roster_shifts
 from watchfloor.operators.joins import lookup_join
 from watchfloor.operators.ordering import number_rows
-from watchfloor.operators.quality import valid_alerts
+from watchfloor.operators.quality import valid_but_for_triage
 from watchfloor.operators.tally import breach_rate, mean_triage_minutes, tally
-from watchfloor.policy import QUALITY_RULES, UNFINISHED_STATUSES
+from watchfloor.policy import UNFINISHED_STATUSES
 
 _DAY_MINUTES = 24 * 60
 _WEEK_MINUTES = 7 * _DAY_MINUTES
@@ -50,8 +50,7 @@ def open_alert_aging(alerts: DataFrame, roster: DataFrame, as_of: datetime) -> D
     It takes unvalidated alerts and applies every rule but the one on triage time, because the alerts
     that nobody has triaged yet are the ones this report is most needed for.
     """
-    rules = {reason: condition for reason, condition in QUALITY_RULES.items() if reason != "bad_triage_time"}
-    waiting = _unfinished(valid_alerts(alerts, rules)).filter(F.col("alert_timestamp") <= wall_clock(as_of))
+    waiting = _unfinished(valid_but_for_triage(alerts)).filter(F.col("alert_timestamp") <= wall_clock(as_of))
     age = F.col("alert_age_minutes")
     figures = {
         "open_count": F.count("*"),

@@ -6,7 +6,7 @@ days with alerts, itself included.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.operators import anomalies, backtest, seasonal
+from watchfloor.operators import anomalies, backtest, bursts, seasonal
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import SOURCE_COLUMNS, WITH_ALERTS, z_scores_sql
 from watchfloor.sources.landing import read_landing
@@ -74,7 +74,7 @@ def source_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SOURCE_VOLUME_DROPS_SQL = f"""{WITH_ALERTS}, calendar AS (
     SELECT source_system,
-        unnest(generate_series(min(alert_date), (SELECT max(alert_date) FROM daily), INTERVAL 1 DAY))::DATE AS alert_date
+        unnest(range(min(alert_date), (SELECT max(alert_date) + 1 FROM daily), INTERVAL 1 DAY))::DATE AS alert_date
     FROM tool_days GROUP BY 1
 ), filled AS (
     SELECT source_system, alert_date, coalesce(alert_count, 0) AS alert_count
@@ -99,6 +99,41 @@ def seasonal_esd_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.seasonal_esd_anomalies(inputs.daily(spark, data_dir))
 
 
+def hourly_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a tool was far louder than at the same hour of the 14 days before."""
+    return bursts.hourly_volume_spikes(inputs.assessed(spark, data_dir))
+
+
+HOURLY_VOLUME_SPIKES_SQL = f"""{WITH_ALERTS}, clock AS (
+    SELECT source_system, unnest(range(min(alert_date), max(alert_date) + 1, INTERVAL 1 HOUR)) AS start
+    FROM tool_days GROUP BY 1
+), hours AS (
+    SELECT source_system, alert_date, alert_hour, count(alert_id) AS alert_count
+    FROM (SELECT source_system, start::DATE AS alert_date, hour(start)::INT AS alert_hour FROM clock)
+    LEFT JOIN valid USING (source_system, alert_date, alert_hour) GROUP BY ALL
+)
+SELECT *, avg(alert_count) OVER earlier AS baseline_mean,
+    (alert_count - baseline_mean) / greatest(stddev_samp(alert_count) OVER earlier, sqrt(baseline_mean + 1)) AS z_score
+FROM hours
+WINDOW earlier AS (PARTITION BY source_system, alert_hour ORDER BY alert_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER earlier >= 5 AND z_score > 5 + 1e-9"""
+
+
+def rule_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a rule spread to unusually many assets that it had never fired on."""
+    return bursts.rule_outbreaks(inputs.assessed(spark, data_dir))
+
+
+RULE_OUTBREAKS_SQL = f"""{WITH_ALERTS}, first_hits AS (
+    SELECT * FROM valid WHERE source_system IS NOT NULL AND alert_type IS NOT NULL AND asset_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_system, alert_type, asset_id ORDER BY alert_timestamp) = 1
+), spread AS (
+    SELECT source_system, alert_type, alert_date, count(*) AS alert_count FROM first_hits GROUP BY ALL
+)
+SELECT source_system, alert_type, alert_date, alert_count AS new_assets, rolling_mean, z_score
+FROM ({z_scores_sql("spread", "source_system, alert_type")}) WHERE is_anomaly"""
+
+
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, valid or not, and the test bursts of the spike plan, marked as injected."""
     return backtest.inject_spikes(read_landing(spark, data_dir, "alerts"), read_landing(spark, data_dir, "spike_plan"))

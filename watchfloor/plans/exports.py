@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.operators.audits import with_key_count
+from watchfloor.operators import audits
 from watchfloor.operators.enrich import roster_shifts
 from watchfloor.operators.quality import check_export_schemas
 from watchfloor.plans.inputs import LINE_ARCHIVES, WITH_CSV_RECORDS, restored_exports
@@ -22,7 +22,8 @@ READ_ALERTS_CSV_SQL = f"{WITH_CSV_RECORDS} SELECT * FROM csv_alerts"
 
 def read_assets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported inventory, with a count that shows the repeated ids that would multiply alerts."""
-    return with_key_count(csv_exports.read_assets_csv(spark, restored_exports(spark, data_dir, "assets")), "asset_id")
+    assets = csv_exports.read_assets_csv(spark, restored_exports(spark, data_dir, "assets"))
+    return audits.with_key_count(assets, "asset_id")
 
 
 READ_ASSETS_CSV_SQL = f"""{WITH_CSV_RECORDS}
@@ -32,7 +33,7 @@ SELECT *, nullif(count(asset_id) OVER (PARTITION BY asset_id), 0) AS key_count F
 def read_roster_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported roster under the column names that alerts use, with a count that shows repeated ids."""
     roster = csv_exports.read_roster_csv(spark, restored_exports(spark, data_dir, "roster"))
-    return with_key_count(roster_shifts(roster), "assigned_analyst")
+    return audits.with_key_count(roster_shifts(roster), "assigned_analyst")
 
 
 READ_ROSTER_CSV_SQL = f"""{WITH_CSV_RECORDS}
@@ -60,3 +61,23 @@ SELECT DISTINCT extract_kind, file_name, column_name,
          WHEN NOT list_contains(expected, column_name) THEN 'unexpected' ELSE 'present' END AS finding,
     list_position(header, column_name) AS header_position
 FROM (SELECT *, unnest(header || expected) AS column_name FROM ({_HEADERS}))"""
+
+
+def inventory_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that the manual CSV export lacks, repeats or describes differently than the inventory does."""
+    exported = csv_exports.read_assets_csv(spark, restored_exports(spark, data_dir, "assets"))
+    return audits.inventory_export_diff(exported, read_landing(spark, data_dir, "assets"))
+
+
+INVENTORY_EXPORT_DIFF_SQL = f"""{WITH_CSV_RECORDS}, matched AS (
+    SELECT asset_id, count(*) AS record_count, list_where(['asset_criticality', 'business_unit', 'region'], [
+        bool_or(csv_assets.asset_criticality IS DISTINCT FROM nullif(assets.asset_criticality, '')),
+        bool_or(csv_assets.business_unit IS DISTINCT FROM nullif(assets.business_unit, '')),
+        bool_or(csv_assets.region IS DISTINCT FROM nullif(assets.region, ''))
+    ]) AS differing_columns
+    FROM csv_assets JOIN assets USING (asset_id) GROUP BY 1
+)
+SELECT asset_id, if(len(differing_columns) > 0, 'differs', 'repeated') AS problem, record_count, differing_columns
+FROM matched WHERE len(differing_columns) > 0 OR record_count > 1
+UNION ALL SELECT asset_id, 'not_listed', count(*), [] FROM csv_assets ANTI JOIN assets USING (asset_id) GROUP BY 1
+UNION ALL SELECT asset_id, 'not_exported', 0, [] FROM assets ANTI JOIN csv_assets USING (asset_id)"""

@@ -67,7 +67,8 @@ SOURCE_COLUMNS = ", ".join(ALERT.names)
 IS_VALID = """alert_id IS NOT NULL AND alert_timestamp IS NOT NULL
     AND severity IN ('Critical', 'High', 'Medium', 'Low') AND time_to_triage_minutes >= 0"""
 
-SLA_TARGET = "CASE severity WHEN 'Critical' THEN 30 WHEN 'High' THEN 120 WHEN 'Medium' THEN 480 WHEN 'Low' THEN 1440 END"
+SLA_TARGET = """CASE severity
+    WHEN 'Critical' THEN 30 WHEN 'High' THEN 120 WHEN 'Medium' THEN 480 WHEN 'Low' THEN 1440 END"""
 
 FP_RATE = "avg(false_positive::INT) * 100"
 MEAN_TRIAGE = "avg(time_to_triage_minutes)"

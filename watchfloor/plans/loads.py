@@ -14,7 +14,14 @@ from watchfloor.jobs.incremental import IncrementalLoad, split_by_arrival
 from watchfloor.jobs.revisions import RevisedAlerts
 from watchfloor.operators.reconcile import reconcile_dates, reconcile_totals
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import IS_VALID, LATEST_REVISIONS, SOURCE_COLUMNS, WITH_ALERTS, WITH_CSV_RECORDS, z_scores_sql
+from watchfloor.plans.inputs import (
+    IS_VALID,
+    LATEST_REVISIONS,
+    SOURCE_COLUMNS,
+    WITH_ALERTS,
+    WITH_CSV_RECORDS,
+    z_scores_sql,
+)
 from watchfloor.plans.kpis import KPI_SUMMARY_SQL
 from watchfloor.plans.noise import FALSE_POSITIVES_BY_SOURCE_SQL
 from watchfloor.plans.operations import SHIFT_PERFORMANCE_SQL
@@ -102,8 +109,9 @@ RAW_EXTRACT_EXPORT_SQL = f"SELECT {_without_empty_text_sql(ALERT)} FROM alerts"
 def anomaly_analysis_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curates the landing tables, analyses them as stored, and returns the one row of headline findings."""
     folder = new_folder(spark, "analysis")
-    curated = curate(*read_inputs(spark, data_dir), ParquetStore(spark, f"{folder}/curated"))
-    return analyse(curated, ParquetStore(spark, f"{folder}/reports"))["findings"]
+    curated = ParquetStore(spark, f"{folder}/curated")
+    curate(*read_inputs(spark, data_dir), curated)
+    return analyse(curated.read_curated(), ParquetStore(spark, f"{folder}/reports"))["findings"]
 
 
 ANOMALY_ANALYSIS_FINDINGS_SQL = f"""{WITH_ALERTS}

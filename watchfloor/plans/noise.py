@@ -1,10 +1,12 @@
 """Queries on where the alerts come from: noisy tools, rules and assets, and alerts that belong together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import assets, findings, incidents, tuning
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import FP_RATE, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
+from watchfloor.plans.inputs import FP_RATE, IS_SEVERE, MEAN_TRIAGE, PERIOD_END, WITH_ALERTS
 from watchfloor.sources.landing import read_landing
 
 
@@ -22,7 +24,7 @@ SELECT row_number() OVER (ORDER BY false_positive_rate_pct DESC NULLS LAST, sour
 
 
 def rule_tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tool's rules ranked by their false positives at Medium and Low severity, marked if above the overall rate."""
+    """Each tool's rules ranked by false positives at Medium and Low severity, marked if above the overall rate."""
     return tuning.rule_tuning_candidates(inputs.assessed(spark, data_dir))
 
 
@@ -40,6 +42,38 @@ SELECT *, coalesce(false_positive_rate_pct > (SELECT {FP_RATE} FROM minor), fals
 FROM rules"""
 
 
+def rule_drift(spark: SparkSession, data_dir: str, end: date = PERIOD_END) -> DataFrame:
+    """Each rule's false-positive rate in the last 28 days against its earlier one, marked if it moved beyond chance."""
+    return tuning.rule_drift(inputs.assessed(spark, data_dir), end)
+
+
+RULE_DRIFT_SQL = f"""{WITH_ALERTS}
+SELECT source_system, alert_type,
+    count(*) FILTER (age >= 28) AS earlier_judged, count(*) FILTER (age < 28) AS recent_judged,
+    avg(verdict) FILTER (age >= 28) AS earlier_rate_pct, avg(verdict) FILTER (age < 28) AS recent_rate_pct,
+    (recent_rate_pct - earlier_rate_pct) / nullif(stddev_pop(verdict), 0)
+        * sqrt(earlier_judged * recent_judged / count(*)) AS z_score,
+    coalesce(abs(z_score) > 3 + 1e-9, false) AS has_drifted
+FROM (SELECT *, DATE '{PERIOD_END}' - alert_date AS age, false_positive::INT * 100 AS verdict FROM valid)
+WHERE verdict IS NOT NULL AND age >= 0 GROUP BY 1, 2"""
+
+
+def suppression_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tool would save and risk by merging a rule's alerts on one asset per quarter hour, hour or day."""
+    return tuning.suppression_what_if(inputs.valid(spark, data_dir))
+
+
+SUPPRESSION_WHAT_IF_SQL = f"""{WITH_ALERTS}, tickets AS (
+    SELECT source_system, window_minutes, count(*) AS alerts, count(DISTINCT false_positive) AS verdicts
+    FROM (SELECT *, unnest([15, 60, 1440]) AS window_minutes FROM valid)
+    WHERE alert_type IS NOT NULL AND asset_id IS NOT NULL
+    GROUP BY 1, 2, alert_type, asset_id, time_bucket(to_minutes(window_minutes), alert_timestamp)
+)
+SELECT source_system, window_minutes, sum(alerts)::BIGINT AS alert_count, count(*) AS ticket_count,
+    count(*) FILTER (verdicts = 2) AS mixed_tickets, 100 * (alert_count - ticket_count) / alert_count AS saved_pct
+FROM tickets GROUP BY 1, 2"""
+
+
 def approx_noisy_asset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of asset and rule that each make at least 0.1% of the alerts, as candidates for suppression."""
     return tuning.noisy_asset_rules(inputs.valid(spark, data_dir)).withColumnRenamed("alert_count", "estimated_count")
@@ -79,7 +113,8 @@ ASSET_INCIDENTS_SQL = f"""{WITH_ALERTS}, gaps AS (
     SELECT *, alert_timestamp - lag(alert_timestamp) OVER (PARTITION BY asset_id ORDER BY alert_timestamp) AS gap
     FROM valid WHERE asset_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY asset_id ORDER BY alert_timestamp) AS incident
+    SELECT *,
+        count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY asset_id ORDER BY alert_timestamp) AS incident
     FROM gaps
 )
 SELECT asset_id, min(alert_timestamp) AS started_at, max(alert_timestamp) AS ended_at, count(*) AS alert_count,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.functions.clock import week_start
 from watchfloor.jobs.rebalance import plan_rebalance
-from watchfloor.operators import findings, sla, workload
+from watchfloor.operators import attribution, findings, percentiles, sla, workload
 from watchfloor.operators.enrich import join_roster
 from watchfloor.plans import inputs, kpis
 from watchfloor.plans.inputs import AS_OF, BREACH_RATE, HISTORY_START, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
@@ -37,6 +37,47 @@ SELECT row_number() OVER (ORDER BY sla_breach_rate_pct DESC, assigned_analyst NU
 FROM ({kpis.ANALYST_PERFORMANCE_SQL}) QUALIFY position <= 5"""
 
 
+def analyst_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analyst's breaches beside those to be expected from the tools, severities and hours of their alerts."""
+    return attribution.analyst_case_mix(inputs.per_analyst(spark, data_dir, *attribution.CASE_MIX))
+
+
+ANALYST_CASE_MIX_SQL = f"""{WITH_ALERTS}
+SELECT assigned_analyst, analyst_shift, count(*) AS alert_count, count(*) FILTER (sla_breached_calc) AS breached_count,
+    sum(chance) AS expected_breaches, breached_count / nullif(expected_breaches, 0) AS breach_ratio,
+    (breached_count - expected_breaches) / nullif(sqrt(sum(chance * (1 - chance))), 0) AS z_score
+FROM (
+    SELECT *, avg(sla_breached_calc::INT) OVER (PARTITION BY source_system, severity, is_business_hours) AS chance
+    FROM enriched
+) GROUP BY 1, 2"""
+
+
+def breach_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in the breach rate, split into every tool's own rate and its share of the volume."""
+    return attribution.breach_rate_attribution(inputs.assessed(spark, data_dir))
+
+
+BREACH_RATE_ATTRIBUTION_SQL = f"""{WITH_ALERTS}, dated AS (
+    SELECT *, date_trunc('week', alert_date)::DATE AS week FROM valid
+), weeks AS (
+    SELECT week, count(*) AS total, {BREACH_RATE} AS rate FROM dated GROUP BY 1
+), tools AS (
+    SELECT this.week AS week_start, source_system, this.rate AS overall, prior.rate AS prior_overall,
+        count(*) FILTER (dated.week = this.week) AS alert_count,
+        count(*) FILTER (dated.week = prior.week) AS previous_alert_count,
+        alert_count / this.total AS share, previous_alert_count / prior.total AS prior_share,
+        coalesce(avg(sla_breached_calc::INT) FILTER (dated.week = this.week) * 100, {BREACH_RATE}) AS own,
+        coalesce(avg(sla_breached_calc::INT) FILTER (dated.week = prior.week) * 100, {BREACH_RATE}) AS prior_own
+    FROM weeks AS this JOIN weeks AS prior ON prior.week = this.week - 7
+    JOIN dated ON dated.week BETWEEN prior.week AND this.week
+    GROUP BY 1, 2, 3, 4, this.total, prior.total
+)
+SELECT week_start, source_system, alert_count, previous_alert_count,
+    (share - prior_share) * (own + prior_own - overall - prior_overall) / 2 AS mix_effect_pts,
+    (own - prior_own) * (share + prior_share) / 2 AS rate_effect_pts, overall - prior_overall AS overall_change_pts
+FROM tools"""
+
+
 def weekly_shift_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shift's weekly load per analyst, and its breach rate beside that of the week before."""
     return workload.weekly_shift_review(inputs.per_analyst(spark, data_dir, "alert_date"))
@@ -68,7 +109,7 @@ FROM enriched GROUP BY ALL"""
 def triage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, 90th and 99th percentile and maximum of the triage time per severity and shift."""
     alerts = join_roster(inputs.valid(spark, data_dir), read_landing(spark, data_dir, "analysts"))
-    return sla.triage_percentiles(alerts, ["severity", "analyst_shift"])
+    return percentiles.triage_percentiles(alerts, ["severity", "analyst_shift"])
 
 
 TRIAGE_PERCENTILES_SQL = f"""{WITH_ALERTS}
@@ -83,7 +124,31 @@ FROM enriched GROUP BY ALL"""
 def approx_triage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the median and tail triage time per week, tool and severity."""
     group = [week_start("alert_date").alias("week_start"), "source_system", "severity"]
-    return sla.approx_triage_percentiles(inputs.assessed(spark, data_dir), group)
+    return percentiles.approx_triage_percentiles(inputs.assessed(spark, data_dir), group)
+
+
+def triage_survival(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of each severity's alerts triaged by each hour of waiting, allowing for those that still wait."""
+    return sla.triage_survival(read_landing(spark, data_dir, "alerts"), as_of)
+
+
+TRIAGE_SURVIVAL_SQL = f"""
+WITH waits AS (
+    SELECT severity, (epoch_us(TIMESTAMP '{AS_OF}') - epoch_us(alert_timestamp)) // 60000000 AS age,
+        coalesce(time_to_triage_minutes <= age, false) AS is_triaged,
+        floor(if(is_triaged, time_to_triage_minutes, age) / 60)::INT AS hours_waited
+    FROM alerts
+    WHERE alert_id IS NOT NULL AND alert_timestamp <= TIMESTAMP '{AS_OF}'
+        AND severity IN ('Critical', 'High', 'Medium', 'Low')
+        AND coalesce(time_to_triage_minutes >= 0, status IN ('Open', 'In Progress'))
+), hours AS (
+    SELECT severity, hours_waited, count(*) FILTER (is_triaged) AS triaged_count,
+        count(*) FILTER (NOT is_triaged) AS still_waiting_count,
+        sum(count(*)) OVER (PARTITION BY severity ORDER BY hours_waited DESC)::BIGINT AS reached_count
+    FROM waits GROUP BY 1, 2
+)
+SELECT *, 100 - 100 * product(1 - triaged_count / reached_count) OVER so_far AS triaged_pct
+FROM hours WINDOW so_far AS (PARTITION BY severity ORDER BY hours_waited)"""
 
 
 def sla_policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.operators import audits, quality
+from watchfloor.operators import audits, quality, revisions
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import IS_VALID, SOURCE_COLUMNS, WITH_ALERTS
+from watchfloor.plans.inputs import IS_VALID, LATEST_REVISIONS, SLA_TARGET, SOURCE_COLUMNS, WITH_ALERTS
 from watchfloor.schemas import ALERT
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
@@ -58,6 +58,23 @@ SELECT received_at::DATE AS received_date, source_system,
 FROM ({_FAULTS}) GROUP BY 1, 2"""
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each tool's rejected alerts were made good by a redelivery or revision, or could be repaired."""
+    alerts, changes = (read_landing(spark, data_dir, name) for name in ("alerts", "alert_revisions"))
+    return audits.quarantine_recovery(alerts, changes)
+
+
+QUARANTINE_RECOVERY_SQL = f"""
+SELECT source_system,
+    CASE WHEN alert_id IN (SELECT alert_id FROM alerts WHERE {IS_VALID}) THEN 'redelivered'
+         WHEN alert_id IN (SELECT alert_id FROM alert_revisions WHERE {IS_VALID}) THEN 'revised'
+         WHEN NOT (missing_id OR missing_timestamp OR bad_triage_time)
+            AND lower(trim(severity)) IN ('critical', 'high', 'medium', 'low') THEN 'repairable'
+         ELSE 'lost' END AS outcome,
+    count(*) AS rejected_count
+FROM ({_FAULTS}) WHERE ({IS_VALID}) IS NOT TRUE GROUP BY 1, 2"""
+
+
 def duplicate_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once, valid or not, and whether their rows conflict or were only sent again."""
     return audits.duplicate_alert_audit(read_landing(spark, data_dir, "alerts"))
@@ -98,3 +115,27 @@ FROM (
     SELECT source_system, (received_at::DATE - alert_date)::INT AS days_late, count(*) AS alert_count
     FROM valid GROUP BY ALL
 )"""
+
+
+def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each tool's revised alerts were closed, reassigned, regraded, judged otherwise or redated."""
+    changes = quality.valid_alerts(read_landing(spark, data_dir, "alert_revisions"))
+    return revisions.revision_changes(inputs.valid(spark, data_dir), changes)
+
+
+REVISION_CHANGES_SQL = f"""{WITH_ALERTS}, latest AS (
+    SELECT *, {SLA_TARGET} AS sla_target_minutes FROM ({LATEST_REVISIONS})
+), was AS (
+    SELECT * FROM valid QUALIFY 1 = row_number() OVER (
+        PARTITION BY alert_id ORDER BY received_at, alert_timestamp, severity,
+            assigned_analyst NULLS FIRST, status NULLS FIRST, false_positive NULLS FIRST
+    )
+)
+SELECT latest.source_system, count(*) AS revised_count, count(*) - count(was.alert_id) AS unknown_count,
+    count(*) FILTER (was.status IN ('Open', 'In Progress') AND latest.status = 'Closed') AS closed_count,
+    count(was.alert_id) FILTER (was.assigned_analyst IS DISTINCT FROM latest.assigned_analyst) AS reassigned_count,
+    count(*) FILTER (latest.sla_target_minutes < was.sla_target_minutes) AS escalated_count,
+    count(*) FILTER (latest.sla_target_minutes > was.sla_target_minutes) AS downgraded_count,
+    count(*) FILTER (latest.false_positive != was.false_positive) AS overturned_count,
+    count(*) FILTER (latest.alert_timestamp != was.alert_timestamp) AS redated_count
+FROM latest LEFT JOIN was ON was.alert_id = latest.alert_id GROUP BY 1"""

@@ -8,7 +8,7 @@ from watchfloor.plans import inputs, kpis
 from watchfloor.plans.anomalies import TOTAL_VOLUME_ANOMALIES_SQL
 from watchfloor.plans.inputs import BREACH_RATE, FP_RATE, MEAN_TRIAGE, WITH_ALERTS
 from watchfloor.plans.operations import TOP_BREACH_ANALYSTS_SQL
-from watchfloor.sources.scratch import new_folder
+from watchfloor.sources.scratch import checkpoint, new_folder
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ FROM ({kpis.KPI_SUMMARY_SQL})"""
 
 def mark_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend of all alerts, with the days marked on which any tool spiked."""
-    daily = inputs.daily(spark, data_dir)
+    daily = checkpoint(inputs.daily(spark, data_dir))
     return scorecard.mark_anomaly_days(scorecard.daily_trend(daily), anomalies.source_volume_anomalies(daily))
 
 
@@ -128,8 +128,9 @@ FROM enriched GROUP BY CUBE (source_system, severity, business_unit, analyst_shi
 
 def scorecard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-section JSON document that feeds the scorecard page, as written and read back."""
-    enriched = inputs.enriched(spark, data_dir)
-    curated = {"alerts_enriched": enriched, **summaries.summary_tables(enriched)}
+    by_origin, by_owner = summaries.summary_tallies(inputs.enriched(spark, data_dir))
+    # The scorecard only tallies the wide table, so a tally stands in for it and the alerts are read once.
+    curated = {"alerts_enriched": by_origin, **summaries.summary_tables(by_origin, by_owner)}
     return publish_scorecard(curated, new_folder(spark, "scorecard"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchfloor.concurrency import run_together
+from watchfloor.functions.literals import constant_array
 from watchfloor.schemas import INT, table
 from watchfloor.sources.files import hadoop_path, list_folder, touch
 
@@ -83,11 +84,11 @@ class DatedTable:
         else. So the new content is first saved in a journal, from which ``recover`` can finish the work.
         """
         entry = f"{self.path}/_journal/{uuid.uuid4().hex}"
-        replaced = self.spark.range(1).select(F.explode(F.split(F.lit(",".join(map(str, dates))), ",")).alias("day"))
+        replaced = self.spark.tvf.explode(constant_array(dates, "date")).toDF("alert_date")
         run_together(
             self.spark,
             lambda: rows.selectExpr(*self.schema.names).write.parquet(f"{entry}/rows"),
-            lambda: replaced.selectExpr("date(day) AS alert_date").write.parquet(f"{entry}/dates"),
+            lambda: replaced.write.parquet(f"{entry}/dates"),
         )
         touch(self.spark, f"{entry}/ready")
         self._apply(entry)
@@ -108,7 +109,9 @@ class DatedTable:
     def _apply(self, entry: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
         dates = self.spark.read.schema("alert_date date").parquet(f"{entry}/dates")
-        _, emptied = run_together(self.spark, lambda: self.overwrite_dates(rows), lambda: dates_of(dates) - dates_of(rows))
+        _, emptied = run_together(
+            self.spark, lambda: self.overwrite_dates(rows), lambda: dates_of(dates) - dates_of(rows)
+        )
         for day in emptied:
             self.read([]).drop("alert_date").write.mode("overwrite").parquet(f"{self.path}/alert_date={day}")
 

@@ -4,11 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.concurrency import run_together
 from watchfloor.jobs.incremental import IncrementalLoad
 from watchfloor.operators.enrich import add_calendar_fields
-from watchfloor.operators.joins import union_sources
+from watchfloor.operators.joins import prefilter, union_sources
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ALERT, DATE, REJECTED_CSV_ALERT, table
@@ -89,11 +90,15 @@ class DeduplicationStream(StreamJob):
         super().__init__(spark, output_dir, policy)
         self.passed_on = BatchTable(spark, f"{output_dir}/distinct_alerts", table(*ALERT, alert_date=DATE))
 
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        valid = add_calendar_fields(valid_alerts(stream, self.policy.quality_rules))
+        return super().writers(valid.selectExpr(*self.passed_on.schema.names))
+
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        valid = add_calendar_fields(valid_alerts(batch, self.policy.quality_rules))
-        arrivals = valid.selectExpr(*self.passed_on.schema.names)
-        earlier = self.passed_on.read(dates_of(arrivals)).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        self.passed_on.write(batch_id, arrivals.distinct().exceptAll(earlier))
+        earlier = self.passed_on.read(dates_of(batch)).filter(F.col("batch_id") < batch_id)
+        seen = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(prefilter(earlier, batch.select("alert_id")))
+        first_seen = seen.groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
+        self.passed_on.write(batch_id, first_seen.filter(F.col("batch_id") == batch_id))
 
     def result(self) -> DataFrame:
         return self.passed_on.read().selectExpr(*ALERT.names)

@@ -19,6 +19,7 @@ from watchfloor.operators.tally import breach_rate, false_positive_rate, mean_tr
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import DATE, DOUBLE, LONG, TEXT, table
 from watchfloor.sources.partitioned import read_if_present
+from watchfloor.sources.scratch import cached
 from watchfloor.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=48)
@@ -43,7 +44,10 @@ class Monitor(StreamJob):
         return {self.table_name: counts.writeStream.outputMode("complete").foreachBatch(self.store_batch)}
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.report(batch).write.mode("overwrite").parquet(f"{self.output_dir}/{self.table_name}")
+        with cached(self.report(batch)) as report:
+            # An overwrite removes the old table before it computes the new one, so the work is done first.
+            report.count()
+            report.write.mode("overwrite").parquet(f"{self.output_dir}/{self.table_name}")
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, f"{self.output_dir}/{self.table_name}", self.schema)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.concurrency import run_together
 from watchfloor.operators.enrich import flag_high_severity
-from watchfloor.operators.joins import lookup_join
+from watchfloor.operators.joins import prefilter
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import DATE, LONG, TEXT, TIME, table
@@ -81,7 +81,7 @@ class AssetStormStream(StreamJob):
             "asset_id", f"stack(3, date(slot_start - {reach}), alert_date, date(slot_start + {reach})) AS alert_date"
         )
         earlier = self.slot_counts.read(dates_of(asset_days)).filter(F.col("batch_id") < batch_id)
-        return lookup_join(earlier, asset_days.distinct(), ["asset_id", "alert_date"], "left_semi")
+        return prefilter(earlier, asset_days.distinct())
 
     def _storms_changed_by(self, batch_id: int, slots: DataFrame) -> DataFrame:
         window = F.window("slot_start", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
