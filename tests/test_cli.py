@@ -33,7 +33,7 @@ def test_curate_and_analyse_under_a_policy(run, tmp_path):
 
 def test_export_curate_and_publish_through_csv(run, tmp_path):
     run("export ~/landing ~/raw")
-    run("curate-csv ~/raw ~/curated --csv --multiline")
+    run("curate-csv ~/raw ~/curated --csv --multiline --roster roster/*.csv")
     run("scorecard ~/curated ~/site --csv")
     (document,) = (tmp_path / "site/scorecard").glob("*.json")
     assert '"shift_perf":[{"analyst_shift":"Day","alerts":2,"sla_breach":0.0}]' in document.read_text()
@@ -46,6 +46,7 @@ def test_export_curate_and_publish_through_csv(run, tmp_path):
         ("load-batch ~/landing ~/out --batch-id 7 --since 2025-03-03", "daily_volume_by_source", "last_batch", [7]),
         ("merge-revisions ~/landing ~/out --load", "alerts", "status", ["Closed", "Open"]),
         ("rebalance ~/landing ~/out", "workload_moves", "new_analyst", ["bo"]),
+        ("query add_alert_age ~/landing --date 2025-03-04 --output ~/out", "*", "alert_age_minutes", [720, 720]),
         ("query kpi_summary ~/landing --output ~/out", "kpi_summary", "total_alerts", [2]),
     ],
 )

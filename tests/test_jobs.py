@@ -103,7 +103,7 @@ def test_an_export_is_in_firing_order_and_can_be_curated(spark, small_dir, tmp_p
 def test_the_scorecard_is_one_document_with_nulls_and_empty_lists(spark, lookups, tmp_path):
     tables = curate(frame(spark, "alerts", [alert(false_positive=None)]), *lookups, ParquetStore(spark, str(tmp_path)))
     for _ in range(2):
-        publish_scorecard(tables, str(tmp_path / "scorecard"))
+        publish_scorecard(tables, str(tmp_path))
     document = json_document(tmp_path / "scorecard")
     assert len(document) == 9
     assert document["kpi"] == {"total_alerts": 1, "fp_rate": None, "avg_triage_min": 10.0, "sla_breach_rate": 0.0}

@@ -18,6 +18,7 @@ from watchfloor.jobs.revisions import RevisedAlerts
 from watchfloor.operators.reconcile import reconcile_totals
 from watchfloor.plans.catalog import QUERIES
 from watchfloor.policy import DEFAULT_POLICY, Policy
+from watchfloor.schemas import RAW_EXPORTS
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore, TableStore
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
@@ -40,7 +41,7 @@ _STREAMS = {
 
 _FOLDERS = {
     "landing": "folder of the landing tables",
-    "raw": "folder with the subfolders alerts, assets and roster of CSV exports",
+    "raw": "folder of the raw CSV exports",
     "curated": "folder of the curated tables",
     "inbox": "folder to watch for new files",
     "output": "folder to write to",
@@ -82,6 +83,8 @@ def _parser() -> ArgumentParser:
     command("curate", _curate, "landing", "curated")
     from_csv = command("curate-csv", _curate_csv, "raw", "curated")
     from_csv.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    for kind in RAW_EXPORTS:
+        from_csv.add_argument(f"--{kind}", default=kind, help=f"file, folder or pattern in raw (default: {kind})")
     command("analyse", _analyse, "curated", "output")
     command("scorecard", _scorecard, "curated", "output")
     refresh = command("refresh", _refresh, "landing", "output")
@@ -101,6 +104,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     query = command("query", _query, "landing", names=list(QUERIES), policy=False)
     query.add_argument("--output", help="write the whole result as Parquet to a subfolder of this folder")
+    query.add_argument("--date", type=date.fromisoformat, help="the query's period end, cutoff or as-of date")
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
@@ -112,7 +116,8 @@ def _curate(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _curate_csv(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Validate and enrich raw CSV exports, and publish the curated tables."""
-    return curate_from_csv(arguments.raw, _store(spark, arguments), arguments.policy, arguments.multiline)
+    locations = {kind: getattr(arguments, kind) for kind in RAW_EXPORTS}
+    return curate_from_csv(arguments.raw, _store(spark, arguments), arguments.policy, arguments.multiline, locations)
 
 
 def _analyse(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -124,7 +129,7 @@ def _analyse(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _scorecard(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Write the scorecard's JSON document from the curated tables."""
     curated = _store(spark, arguments).read_curated()
-    return publish_scorecard(curated, f"{arguments.output}/scorecard", arguments.policy).select("kpi.*")
+    return publish_scorecard(curated, arguments.output, arguments.policy).select("kpi.*")
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -174,7 +179,11 @@ def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a named query and show its first rows."""
-    result = QUERIES[arguments.name](spark, arguments.landing)
+    query = QUERIES[arguments.name]
+    dated = [name for name, parameter in inspect.signature(query).parameters.items() if parameter.annotation is date]
+    if arguments.date and not dated:
+        raise SystemExit(f"The query {arguments.name} takes no date")
+    result = query(spark, arguments.landing, **({dated[0]: arguments.date} if arguments.date else {}))
     return ParquetStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 

@@ -1,11 +1,11 @@
-"""Running independent Spark actions side by side."""
+"""Keeping a cluster busy: overlapping independent actions, and spreading work that looks small."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -17,3 +17,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out by key to all the tasks of a shuffle.
+
+    Spark merges tasks that receive few bytes. This prevents it, for work that the bytes do not show:
+    creating many files, or generating rows.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)

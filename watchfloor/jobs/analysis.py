@@ -11,7 +11,7 @@ from watchfloor.operators.summaries import dataset_span
 from watchfloor.operators.tally import tally
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.scratch import checkpoint
-from watchfloor.sources.stores import TableStore, write_json_document
+from watchfloor.sources.stores import TableStore
 
 
 def analyse(
@@ -37,6 +37,10 @@ def analyse(
     )
 
 
-def publish_scorecard(curated: Mapping[str, DataFrame], path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Replace the scorecard's JSON document, the one file in the folder ``path``, and return it as stored."""
-    return write_json_document(scorecard_payload(curated, policy), path)
+def publish_scorecard(curated: Mapping[str, DataFrame], output_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Replace the JSON document, the one file in the subfolder ``scorecard``, and return it as stored."""
+    path = f"{output_dir}/scorecard"
+    # Computed first, so that the page keeps the old document for as long as possible and after a failure.
+    document = checkpoint(scorecard_payload(curated, policy))
+    document.write.mode("overwrite").json(path, ignoreNullFields=False)
+    return document.sparkSession.read.schema(document.schema).json(path)

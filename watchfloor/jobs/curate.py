@@ -1,6 +1,7 @@
 """The main load: validate, quarantine, enrich, summarise and publish the six curated tables."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,15 +49,21 @@ def curate(
 
 
 def curate_from_csv(
-    raw_dir: str, store: TableStore, policy: Policy = DEFAULT_POLICY, multiline: bool = False
+    raw_dir: str,
+    store: TableStore,
+    policy: Policy = DEFAULT_POLICY,
+    multiline: bool = False,
+    locations: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Curate the CSV exports in the folders ``alerts``, ``assets`` and ``roster`` of ``raw_dir``.
+    """Curate the CSV exports in ``raw_dir``, and return the row count of every stage.
 
-    A file with the wrong columns does not stop the load. It is listed in the table ``schema_report``,
-    and its rows are judged by the quality rules. Returns the row count of every stage.
+    They are in its subfolders ``alerts``, ``assets`` and ``roster``, unless ``locations`` gives another
+    file, folder or pattern in it for one of these. A file with the wrong columns does not stop the
+    load: it is listed in the table ``schema_report``, and its rows are judged by the quality rules.
     """
     spark = store.spark
-    exports = {kind: CsvFiles(spark, f"{raw_dir}/{kind}", multiline) for kind in RAW_EXPORTS}
+    paths = {kind: f"{raw_dir}/{(locations or {}).get(kind, kind)}" for kind in RAW_EXPORTS}
+    exports = {kind: CsvFiles(spark, path, multiline) for kind, path in paths.items()}
     # Parsing is the dearest step and its result is read several times, so it is done once.
     alerts, assets, roster = run_together(
         spark,

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.concurrency import run_together
+from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.clock import wall_clock
 from watchfloor.operators.enrich import add_calendar_fields, alerts_enriched
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
@@ -64,7 +64,7 @@ class IncrementalLoad:
                 F.max("batch_id").alias("last_batch"),
             )
         )
-        self.daily_volume.overwrite_dates(volumes)
+        self.daily_volume.overwrite_dates(spread(volumes, "alert_date"))
 
     def add_alerts(self, batch_id: int, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
         """Store a batch's valid alerts, enriched, and its rejected ones."""

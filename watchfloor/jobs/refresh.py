@@ -54,7 +54,7 @@ def daily_refresh(
         lambda: store.write("total_volume_anomalies", total_spikes),
         lambda: store.write(f"run_log/run_date={run_date}", _log_entry(seen, tables, total_spikes, run_date, policy)),
     )
-    publish_scorecard(tables, store.path("scorecard"), policy)
+    publish_scorecard(tables, output_dir, policy)
 
 
 def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from watchfloor.operators.revisions import latest_revisions
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ALERT, REJECTED_REVISION, REVISED_ALERT
 from watchfloor.sources.partitioned import BatchTable, DatedTable, dates_of
-from watchfloor.sources.scratch import cached
+from watchfloor.sources.scratch import staged
 
 
 class RevisedAlerts:
@@ -49,7 +49,7 @@ class RevisedAlerts:
         """Find the revised alerts by a scan of two columns, then rewrite only the dates they leave or enter."""
         self.table.recover()
         stored = self.table.read()
-        with cached(add_calendar_fields(latest_revisions(revisions))) as newest, cached(_due(newest, stored)) as due:
+        with staged(add_calendar_fields(latest_revisions(revisions))) as newest, staged(_due(newest, stored)) as due:
             left_dates = due.selectExpr("explode(old_dates) AS alert_date")
             dates = dates_of(left_dates.union(due.select("alert_date")))
             if dates:

@@ -10,7 +10,7 @@ from watchfloor.operators.joins import lookup_join, prefilter, union_sources
 from watchfloor.operators.quality import breaks, meets, valid_alerts
 from watchfloor.policy import QUALITY_RULES
 from watchfloor.schemas import ALERT, ASSET
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import checkpoint, materialize
 
 
 def quality_rule_report(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
@@ -114,7 +114,7 @@ def with_key_count(records: DataFrame, key: str) -> DataFrame:
     """
     repeats = records.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("repeats")).filter("repeats > 1")
     key_count = F.when(F.isnotnull(key), F.coalesce("repeats", F.lit(1)))
-    return lookup_join(records, repeats, [key]).select(*records.columns, key_count.alias("key_count"))
+    return lookup_join(records, checkpoint(repeats), [key]).select(*records.columns, key_count.alias("key_count"))
 
 
 def inventory_export_diff(exported: DataFrame, assets: DataFrame) -> DataFrame:

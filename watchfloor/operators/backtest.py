@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.concurrency import spread
 from watchfloor.functions.clock import minutes
 from watchfloor.operators.anomalies import tool_series
 from watchfloor.operators.joins import union_sources
@@ -24,13 +25,9 @@ def inject_spikes(alerts: DataFrame, plan: DataFrame, severity: str = "Low", tri
 
     Nothing is random. Bursts are cut into chunks, so that many tasks share the making of a large one.
     """
-    tasks = alerts.sparkSession.sparkContext.defaultParallelism
-    numbered = (
-        _usable(plan)
-        .selectExpr("*", f"explode(sequence(1L, n_extra, {_ALERTS_PER_CHUNK})) AS first")
-        .repartition(tasks, "spike_id", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {_ALERTS_PER_CHUNK - 1}, n_extra))) AS number")
-    )
+    chunks = _usable(plan).selectExpr("*", f"explode(sequence(1L, n_extra, {_ALERTS_PER_CHUNK})) AS first")
+    numbers = f"explode(sequence(first, least(first + {_ALERTS_PER_CHUNK - 1}, n_extra))) AS number"
+    numbered = spread(chunks, "spike_id", "first").selectExpr("*", numbers)
     fired = F.col("alert_date").cast("timestamp_ntz") + minutes((F.col("number") % _MINUTES_PER_DAY).cast("int"))
     bursts = numbered.select(
         F.concat_ws("-", F.lit("INJ"), "spike_id", "number").alias("alert_id"),

@@ -1,7 +1,7 @@
 """Enrichment: what an alert's asset, analyst, firing time and severity say about it."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def flag_high_severity(alerts: DataFrame, levels: tuple[str, ...] = HIGH_SEVERIT
     return alerts.withColumn("is_high_severity", F.col("severity").isin(*levels))
 
 
-def add_alert_age(alerts: DataFrame, as_of: datetime) -> DataFrame:
+def add_alert_age(alerts: DataFrame, as_of: date) -> DataFrame:
     """Add ``alert_age_minutes``: whole minutes from firing until ``as_of``, negative for later alerts."""
     return alerts.withColumn("alert_age_minutes", minutes_between(F.col("alert_timestamp"), wall_clock(as_of)))
 

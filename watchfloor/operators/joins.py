@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.concurrency import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIELD_OVERHEAD_BYTES = 16
@@ -43,7 +45,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     are copied. Each key must have the same type on both sides.
     """
     _check_join_type(how)
-    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts)
     hot = heavy_buckets(facts, keys, _HOT_SHARE).selectExpr(
         "bucket AS _bucket", f"int(ceil(bucket_rows / total_rows * {pieces})) AS _pieces"
     )
@@ -54,7 +56,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     split_facts = salted(facts, "spark_partition_id() % coalesce(_pieces, 1)")
     copied_lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return split_facts.join(copied_lookup, [*keys, "_piece"], how).drop("_piece")
+    # Without the hint Spark might still broadcast a side, on the strength of its compressed size.
+    return split_facts.join(copied_lookup.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
 def prefilter(facts: DataFrame, wanted_keys: DataFrame) -> DataFrame:

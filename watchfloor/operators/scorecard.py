@@ -67,10 +67,10 @@ def anomaly_digest(scored_totals: DataFrame) -> DataFrame:
 
 
 def severity_totals(by_source: DataFrame) -> DataFrame:
-    """Alerts per severity, most severe first, from ``severity_by_source``."""
+    """Alerts per severity, from ``severity_by_source``. ``position`` is 1 for the most severe level."""
     position = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")).cast("int").alias("position")
     totals = by_source.groupBy("severity").agg(F.sum("alert_count").alias("alert_count"))
-    return totals.select(position, "severity", "alert_count").orderBy("position")
+    return totals.select(position, "severity", "alert_count")
 
 
 def severity_mix(totals: DataFrame) -> DataFrame:

@@ -49,8 +49,11 @@ def _removal_steps(residuals: DataFrame, days_per_spike: int) -> DataFrame:
     residuals from place i on. A tool's array has one entry per calendar day.
     """
     day = F.struct((-F.col("residual")).alias("largest_first"), "alert_date", "alert_count", "residual")
-    series = residuals.groupBy("source_system").agg(F.sort_array(F.collect_list(day)).alias("days"))
-    removed = series.selectExpr(
+    series = residuals.groupBy("source_system").agg(
+        F.sort_array(F.collect_list(day)).alias("days"), F.expr("count_if(residual = 0) AS usual_days")
+    )
+    # A series of mostly zeros, as one stray old timestamp makes it, would end at its first step anyway.
+    removed = series.filter("usual_days * 2 <= size(days)").selectExpr(
         "source_system",
         "days.residual AS residuals",
         f"posexplode(slice(days, 1, int(size(days) div {days_per_spike:d}))) AS (removed_before, day)",

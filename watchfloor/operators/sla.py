@@ -1,7 +1,7 @@
 """Triage against its targets: the effect of other targets, the backlog over time, and how long alerts wait."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def sla_policy_what_if(alerts: DataFrame, target_pcts: Sequence[int] = (50, 75,
     return rows.withColumn("sla_breach_rate_pct", percent("breached_count", "alert_count"))
 
 
-def triage_backlog_by_hour(alerts: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def triage_backlog_by_hour(alerts: DataFrame, start: date, end: date) -> DataFrame:
     """For every severity and hour from ``start`` through ``end``: alerts waiting for triage, and those overdue.
 
     An alert is not repeated for each hour it waits. It raises a counter at the first hour that sees
@@ -72,7 +72,7 @@ def triage_backlog_by_hour(alerts: DataFrame, start: datetime, end: datetime) ->
     )
 
 
-def triage_survival(alerts: DataFrame, as_of: datetime) -> DataFrame:
+def triage_survival(alerts: DataFrame, as_of: date) -> DataFrame:
     """Per severity, the Kaplan-Meier estimate of the share of alerts triaged by the end of each hour of waiting.
 
     The KPIs see only triaged alerts, which flatters them. This takes unvalidated alerts and also uses

@@ -55,11 +55,16 @@ def analyst_performance(alerts: DataFrame) -> DataFrame:
     return figures.orderBy(F.desc("alerts_triaged"), *keys)
 
 
-def risk_by_business_unit(alerts: DataFrame) -> DataFrame:
-    """Volume and the share of severe alerts per business unit and asset tier."""
+def unit_risks(alerts: DataFrame) -> DataFrame:
+    """Volume and the share of severe alerts per business unit and asset tier, in no order."""
     keys = ("business_unit", "asset_criticality")
     severe_share = round_metric(high_severity_rate()).alias("pct_high_or_critical")
-    return tally(alerts, *keys).select(*keys, "alert_count", severe_share).orderBy(*keys)
+    return tally(alerts, *keys).select(*keys, "alert_count", severe_share)
+
+
+def risk_by_business_unit(alerts: DataFrame) -> DataFrame:
+    """The ``unit_risks``, by unit and tier."""
+    return unit_risks(alerts).orderBy("business_unit", "asset_criticality")
 
 
 def summary_tallies(enriched: DataFrame) -> list[DataFrame]:

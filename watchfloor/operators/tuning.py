@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import time_slot
@@ -15,17 +15,16 @@ from watchfloor.operators.periods import period_start
 from watchfloor.operators.series import exceeds
 from watchfloor.operators.tally import false_positive_rate, tally
 from watchfloor.policy import HIGH_SEVERITIES
+from watchfloor.sources.scratch import checkpoint
 
 
 def rule_tuning_candidates(alerts: DataFrame) -> DataFrame:
     """Each tool's rules by the false positives they raise at Medium and Low severity.
 
     A rule is a candidate if its false-positive rate is above that of all these alerts together.
-    The windows run over one row per tool and rule.
     """
-    rules = tally(alerts.filter(~F.col("severity").isin(*HIGH_SEVERITIES)), "source_system", "alert_type")
-    all_rules = Window.partitionBy()
-    overall_rate = percent(F.sum("false_positive_count").over(all_rules), F.sum("judged_count").over(all_rules))
+    rules = checkpoint(tally(alerts.filter(~F.col("severity").isin(*HIGH_SEVERITIES)), "source_system", "alert_type"))
+    overall_rate = tally(rules).select(false_positive_rate()).scalar()
     judged = rules.select(
         "source_system",
         "alert_type",

@@ -1,6 +1,6 @@
 """How the work is spread over shifts and analysts, and how to even it out."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def shift_coverage_by_hour(alerts: DataFrame) -> DataFrame:
     )
 
 
-def open_alert_aging(alerts: DataFrame, roster: DataFrame, as_of: datetime) -> DataFrame:
+def open_alert_aging(alerts: DataFrame, roster: DataFrame, as_of: date) -> DataFrame:
     """Each analyst's unfinished alerts by severity and age at ``as_of``.
 
     It takes unvalidated alerts and applies every rule but the one on triage time, because the alerts

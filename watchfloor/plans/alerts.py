@@ -1,6 +1,6 @@
 """Queries that return one row per alert."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +51,7 @@ ALERT_TIMELINE_SQL = f"""{WITH_ALERTS}
 SELECT row_number() OVER (ORDER BY alert_timestamp, alert_id) AS position, alert_timestamp, alert_id FROM valid"""
 
 
-def add_alert_age(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def add_alert_age(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each valid alert's age in whole minutes at a stated moment."""
     alerts = inputs.valid(spark, data_dir).select("alert_id", "alert_timestamp", "status")
     return enrich.add_alert_age(alerts, as_of)

@@ -1,6 +1,6 @@
 """The inputs that the named queries share, for Spark and as DuckDB SQL."""
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,11 @@ from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.line_archive import restore_files
 from watchfloor.sources.scratch import new_folder
 
-# The reporting calendar that queries use unless they are given other dates. None reads the clock.
-HISTORY_START = datetime(2025, 1, 6)
+# The reporting calendar that queries use unless they are given other dates; no query reads the clock.
+# Where a moment is needed, a date stands for the midnight at which it starts.
+HISTORY_START = date(2025, 1, 6)
 PERIOD_END = date(2025, 5, 11)
-AS_OF = datetime(2025, 5, 12)
+AS_OF = date(2025, 5, 12)
 
 # The landing table that archives each kind of raw export.
 LINE_ARCHIVES = {"alerts": "alert_csv_lines", "assets": "asset_csv_lines", "roster": "roster_csv_lines"}

@@ -114,7 +114,7 @@ ASSET_INCIDENTS_SQL = f"""{WITH_ALERTS}, gaps AS (
     FROM valid WHERE asset_id IS NOT NULL
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY asset_id ORDER BY alert_timestamp) AS incident
+        sum(if(gap > INTERVAL 30 MINUTE, 1, 0)) OVER (PARTITION BY asset_id ORDER BY alert_timestamp) AS incident
     FROM gaps
 )
 SELECT asset_id, min(alert_timestamp) AS started_at, max(alert_timestamp) AS ended_at, count(*) AS alert_count,

@@ -1,6 +1,6 @@
 """Queries for running the shifts: performance, triage times, backlog and workload."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,7 +127,7 @@ def approx_triage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles.approx_triage_percentiles(inputs.assessed(spark, data_dir), group)
 
 
-def triage_survival(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def triage_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each severity's alerts triaged by each hour of waiting, allowing for those that still wait."""
     return sla.triage_survival(read_landing(spark, data_dir, "alerts"), as_of)
 
@@ -167,7 +167,7 @@ FROM tried GROUP BY 1, 2, 3"""
 
 
 def triage_backlog_by_hour(
-    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession, data_dir: str, end: date = AS_OF, start: date = HISTORY_START
 ) -> DataFrame:
     """For every hour and severity, how many alerts were waiting for triage and how many of them were overdue."""
     return sla.triage_backlog_by_hour(inputs.assessed(spark, data_dir), start, end)
@@ -187,7 +187,7 @@ FROM (SELECT as_of, unnest(['Critical', 'High', 'Medium', 'Low']) AS severity FR
 LEFT JOIN backlog USING (as_of, severity)"""
 
 
-def open_alert_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def open_alert_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each analyst's Open and In Progress alerts by severity and age, including those not yet triaged."""
     alerts, _, roster = read_inputs(spark, data_dir)
     return workload.open_alert_aging(alerts, roster, as_of)

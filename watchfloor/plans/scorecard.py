@@ -104,7 +104,7 @@ FROM enriched GROUP BY business_unit"""
 
 def critical_asset_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business units ranked by the share of Critical and High alerts on their top-tier assets."""
-    return scorecard.critical_asset_risk(kpis.risk_by_business_unit(spark, data_dir))
+    return scorecard.critical_asset_risk(summaries.unit_risks(inputs.per_asset(spark, data_dir)))
 
 
 CRITICAL_ASSET_RISK_SQL = f"""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from watchfloor.concurrency import spread
+
 LINES_PER_FILE = 1_000_000
 
 
@@ -20,8 +22,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     continuations = parts.filter(f"line_no > {lines_per_file:d}").select("file_name", "part").distinct()
     repeated_headers = lines.filter("line_no = 1").join(continuations, "file_name")
     (
-        parts.unionByName(repeated_headers)
-        .repartition("file_name", "part")
+        spread(parts.unionByName(repeated_headers), "file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "part")

@@ -19,13 +19,14 @@ from watchfloor.schemas import INT, table
 from watchfloor.sources.files import hadoop_path, list_folder, touch
 
 
-def writer_by_date(rows: DataFrame, replace: Literal["static", "dynamic"], *inner_keys: str) -> DataFrameWriter:
-    """A writer that partitions by ``alert_date`` and replaces the table (static) or just the partitions it writes.
+def gather_dates(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together, for few and large files. A date that is too large for one task is split."""
+    return rows.hint("rebalance", "alert_date")
 
-    Rebalancing gathers each date into few files, and splits a date that is too large for one task.
-    """
-    writer = rows.hint("rebalance", "alert_date").write.partitionBy("alert_date", *inner_keys)
-    return writer.mode("overwrite").option("partitionOverwriteMode", replace)
+
+def writer_by_date(rows: DataFrame, replace: Literal["static", "dynamic"], *inner_keys: str) -> DataFrameWriter:
+    """A writer that partitions by ``alert_date`` and replaces the table (static) or just the partitions it writes."""
+    return rows.write.partitionBy("alert_date", *inner_keys).mode("overwrite").option("partitionOverwriteMode", replace)
 
 
 def dates_of(rows: DataFrame) -> set[date]:
@@ -48,7 +49,8 @@ class BatchTable:
         """Store one batch and leave all the others as they are."""
         batch = rows.selectExpr(*self.schema.names)
         if "alert_date" in self.schema.names:
-            writer_by_date(batch.withColumn("batch_id", F.lit(batch_id)), "dynamic", "batch_id").parquet(self.path)
+            numbered = gather_dates(batch).withColumn("batch_id", F.lit(batch_id))
+            writer_by_date(numbered, "dynamic", "batch_id").parquet(self.path)
         else:
             batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:d}")
 
@@ -71,10 +73,10 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer_by_date(rows.selectExpr(*self.schema.names), "static").parquet(self.path)
+        writer_by_date(gather_dates(rows.selectExpr(*self.schema.names)), "static").parquet(self.path)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows``, which must not be computed from this table."""
+        """Replace the dates that occur in ``rows``, which are already arranged by date and do not read this table."""
         writer_by_date(rows.selectExpr(*self.schema.names), "dynamic").parquet(self.path)
 
     def rewrite_dates(self, dates: Collection[date], rows: DataFrame) -> None:
@@ -110,7 +112,7 @@ class DatedTable:
         rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
         dates = self.spark.read.schema("alert_date date").parquet(f"{entry}/dates")
         _, emptied = run_together(
-            self.spark, lambda: self.overwrite_dates(rows), lambda: dates_of(dates) - dates_of(rows)
+            self.spark, lambda: self.overwrite_dates(gather_dates(rows)), lambda: dates_of(dates) - dates_of(rows)
         )
         for day in emptied:
             self.read([]).drop("alert_date").write.mode("overwrite").parquet(f"{self.path}/alert_date={day}")

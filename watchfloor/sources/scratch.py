@@ -1,4 +1,4 @@
-"""Keeping intermediate results in ways that survive the loss of an executor."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
 import uuid
@@ -40,18 +40,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The folder made for it is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = new_folder(rows.sparkSession, "intermediate")
+    stored = _store(rows, folder)
+    file_system, made_here = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(made_here)
+    return stored
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a result on the executors for the length of a block. Its lineage stays, so a lost part is computed again."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that a long-running job leaves nothing behind."""
+    folder = new_folder(rows.sparkSession, "intermediate")
     try:
-        yield rows.persist()
+        yield _store(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, made_here = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(made_here, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from watchfloor.concurrency import run_together
 from watchfloor.schemas import CURATED_TABLES
 from watchfloor.sources.csv_tables import read_csv, write_csv
-from watchfloor.sources.partitioned import writer_by_date
+from watchfloor.sources.partitioned import gather_dates, writer_by_date
 
 
 @dataclass(frozen=True)
@@ -91,11 +91,5 @@ class CatalogStore(TableStore):
         return self.spark.table(f"{self.database}.{name}")
 
 
-def write_json_document(document: DataFrame, path: str) -> DataFrame:
-    """Replace a folder with the JSON of a one-row table, null fields included, and return it as stored."""
-    document.write.mode("overwrite").json(path, ignoreNullFields=False)
-    return document.sparkSession.read.schema(document.schema).json(path)
-
-
 def _replacing(rows: DataFrame, by_date: bool) -> DataFrameWriter:
-    return writer_by_date(rows, "static") if by_date else rows.write.mode("overwrite")
+    return writer_by_date(gather_dates(rows), "static") if by_date else rows.write.mode("overwrite")

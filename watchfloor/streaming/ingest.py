@@ -15,7 +15,7 @@ from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ALERT, DATE, REJECTED_CSV_ALERT, table
 from watchfloor.sources.csv_exports import CsvFiles
 from watchfloor.sources.partitioned import BatchTable, dates_of
-from watchfloor.sources.scratch import cached
+from watchfloor.sources.scratch import staged
 from watchfloor.streaming.job import StreamJob
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -36,7 +36,7 @@ class CsvIngestStream(StreamJob):
         # A batch has at most files_per_batch rows. Spark's readers take each path as a glob pattern.
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()]
         rules = self.policy.quality_rules
-        with cached(CsvFiles(self.spark, paths).alerts()) as alerts:
+        with staged(CsvFiles(self.spark, paths).alerts()) as alerts:
             run_together(
                 self.spark,
                 lambda: self.valid.write(batch_id, valid_alerts(alerts, rules)),

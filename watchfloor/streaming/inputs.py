@@ -12,7 +12,7 @@ from watchfloor.sources.scratch import new_folder
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_FILE_LISTING = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -47,4 +47,4 @@ def replay_files(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES
 
 def _share_of_files(spark: SparkSession, folder: str, batches: int) -> int:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    return max(math.ceil(len(files) / batches), 1)
+    return max(round(len(files) / batches), 1)

@@ -1,6 +1,8 @@
 """What all streaming jobs share: an output folder, checkpoints inside it, and a way to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +16,9 @@ class StreamJob(ABC):
     Spark repeats the batch that was under way at a stop, so ``store_batch`` must be safe to repeat.
     """
 
+    # The number of state stores, if the job should not get one per shuffle partition of the session.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
         self.output_dir = output_dir
@@ -39,9 +44,10 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            for name, writer in self.writers(stream).items():
-                checkpoints = f"{self.output_dir}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
+            with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+                for name, writer in self.writers(stream).items():
+                    checkpoints = f"{self.output_dir}/checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -49,3 +55,15 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
         return self.result()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting while queries start. Each keeps a copy of the settings that it started with."""
+    setting = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or original)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)

@@ -19,7 +19,7 @@ from watchfloor.operators.tally import breach_rate, false_positive_rate, mean_tr
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import DATE, DOUBLE, LONG, TEXT, table
 from watchfloor.sources.partitioned import read_if_present
-from watchfloor.sources.scratch import cached
+from watchfloor.sources.scratch import staged
 from watchfloor.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=48)
@@ -30,6 +30,7 @@ class Monitor(StreamJob):
 
     table_name: str
     schema: StructType
+    state_partitions = 8
 
     def aggregate(self, alerts: DataFrame) -> DataFrame:
         """The counts to keep; by default the alerts per day and tool."""
@@ -44,7 +45,7 @@ class Monitor(StreamJob):
         return {self.table_name: counts.writeStream.outputMode("complete").foreachBatch(self.store_batch)}
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.report(batch)) as report:
+        with staged(self.report(batch)) as report:
             # An overwrite removes the old table before it computes the new one, so the work is done first.
             report.count()
             report.write.mode("overwrite").parquet(f"{self.output_dir}/{self.table_name}")

@@ -13,7 +13,7 @@ from watchfloor.operators.quality import valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import DATE, LONG, TEXT, TIME, table
 from watchfloor.sources.partitioned import BatchTable, dates_of
-from watchfloor.sources.scratch import cached
+from watchfloor.sources.scratch import staged
 from watchfloor.streaming.job import StreamJob
 
 SLOT_COUNT = table(asset_id=TEXT, slot_start=TIME, alert_count=LONG, high_severity_count=LONG, alert_date=DATE)
@@ -50,7 +50,7 @@ class AssetStormStream(StreamJob):
         return super().writers(alerts.select("asset_id", "alert_timestamp", "is_high_severity"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._count_slots(batch)) as new_slots:
+        with staged(self._count_slots(batch)) as new_slots:
             nearby = self._earlier_slots_near(new_slots, batch_id)
             slots = new_slots.withColumn("batch_id", F.lit(batch_id)).unionByName(nearby)
             run_together(
