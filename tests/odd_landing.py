@@ -109,7 +109,7 @@ def _line_archives(chance: random.Random) -> dict[str, list[dict]]:
         "alert_csv_lines": {
             "siem/plain.csv": _export(ALERT.names, exported_alerts()) + stray_lines,
             "../edr [1]/100% reversed.csv": _export(ALERT.names[::-1], exported_alerts()),
-            "ids/wider.csv": _export(["sensor", *ALERT.names[:-1]], exported_alerts()),
+            "überall/" * 40 + "wider.csv": _export(["sensor", *ALERT.names[:-1]], exported_alerts()),
             "av/renamed.csv": _export(renamed, exported_alerts()),
             "av/header_only.csv": _export(ALERT.names, []),
         },

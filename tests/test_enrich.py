@@ -53,9 +53,10 @@ def test_a_policy_from_json_changes_the_derived_fields(spark):
     enriched = alerts_enriched(frame(spark, "alerts", [alert()]), frame(spark, "assets"), roster(spark), policy)
     assert values(enriched, "sla_target_minutes", "sla_breached_calc", "is_business_hours") == [(5, True, False)]
     assert policy.detector == Detector(window=28)
+    assert policy.sla_targets["Critical"] == 30
 
 
-@pytest.mark.parametrize("settings", ['{"sla_target": {}}', '{"detector": {"window": 3}}'])
+@pytest.mark.parametrize("settings", ['{"sla": {}}', '{"detector": {"window": 3}}', '{"sla_targets": {"Low": "1d"}}'])
 def test_a_misspelt_or_impossible_policy_is_refused(settings):
     with pytest.raises((TypeError, ValueError)):
         Policy.from_json(settings)

@@ -143,3 +143,10 @@ def test_forecast_follows_weekdays_and_ignores_a_storm(spark):
     assert by_tool["stormy"] == pytest.approx(week, rel=0.1)
     assert by_tool["weekly"] == pytest.approx([0, 7000, 0, 0, 0, 0, 0], rel=0.01, abs=10)
     assert max(by_tool["retired"]) < 50
+
+
+def test_forecast_follows_a_lasting_change(spark):
+    volumes = daily(spark, grown=[1000] * 63 + [3000] * 21, just_retired=[1000] * 63)
+    forecast = volume_forecast(volumes, MONDAY + timedelta(weeks=12), 1)
+    by_tool = dict(values(forecast, "source_system", "forecast_count"))
+    assert by_tool["grown"] > 2400 and by_tool["just_retired"] < 300

@@ -1,7 +1,7 @@
 """Security-alert analytics on Spark: batch jobs, streaming jobs and named queries."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -194,4 +194,7 @@ def _store(spark: SparkSession, arguments: Namespace) -> TableStore:
 
 
 def _policy_file(path: str) -> Policy:
-    return Policy.from_json(Path(path).read_text(encoding="utf-8"))
+    try:
+        return Policy.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error

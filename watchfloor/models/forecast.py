@@ -47,12 +47,14 @@ def volume_forecast(daily: DataFrame, start: date, horizon_days: int = 14) -> Da
 
 
 def _add_calm_count(days: DataFrame) -> DataFrame:
-    """Add ``calm_count``: a past day's count, or the weekday's median if it was a storm or an outage.
+    """Add ``calm_count``: a past day's count, or the usual one if the day was a storm or an outage.
 
-    A day is one of those if it is further from that median than half of it plus counting noise.
+    Usual is the median of the same weekday within two weeks either side, which follows a lasting change.
+    A day is replaced if it is further from that than half of it plus counting noise.
     """
     past = days.withColumn("past_count", F.expr("if(age > 0, alert_count, NULL)"))
-    usual = F.median("past_count").over(Window.partitionBy("source_system", "weekday"))
+    nearby_weeks = Window.partitionBy("source_system", "weekday").orderBy("alert_date").rowsBetween(-2, 2)
+    usual = F.percentile("past_count", 0.5).over(nearby_weeks)
     calm = F.expr("if(abs(past_count - usual) > usual / 2 + 3 * sqrt(usual + 1), usual, past_count)")
     return past.withColumn("usual", usual).withColumn("calm_count", calm)
 

@@ -67,11 +67,23 @@ class Policy:
     period_days: int = PERIOD_DAYS
     top_analysts: int = TOP_ANALYSTS
 
+    def __post_init__(self) -> None:
+        if not all(isinstance(minutes, int) for minutes in (*self.sla_targets.values(), self.fallback_sla_minutes)):
+            raise ValueError("SLA targets must be whole minutes")
+
     @classmethod
     def from_json(cls, text: str) -> Policy:
-        """Build a policy from a JSON object. Absent settings keep their defaults; unknown ones are an error."""
+        """Build a policy from a JSON object. An unknown setting is an error.
+
+        Whatever it leaves out keeps its default, also single rules, targets and detector settings.
+        """
         settings = json.loads(text)
-        return cls(**{**settings, "detector": Detector(**settings.get("detector", {}))})
+        return cls(
+            quality_rules=QUALITY_RULES | settings.pop("quality_rules", {}),
+            sla_targets=SLA_TARGET_MINUTES | settings.pop("sla_targets", {}),
+            detector=Detector(**settings.pop("detector", {})),
+            **settings,
+        )
 
 
 DEFAULT_POLICY = Policy()

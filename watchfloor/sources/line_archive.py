@@ -1,11 +1,15 @@
 """Raw exports as the landing zone archives them: one row of ``file_name, line_no, line`` per line."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.concurrency import spread
 
 LINES_PER_FILE = 1_000_000
 
+# An archived name is data, not a path to trust. Its folder gets the readable end of it and a hash.
+_FOLDER_NAME = "concat(regexp_replace(right(file_name, 80), '[^A-Za-z0-9.-]', '_'), '-', hex(xxhash64(file_name)))"
+
 
 def archived_headers(lines: DataFrame) -> DataFrame:
     """One row per archived file: ``file_name`` and ``header``, its first line split at commas."""
@@ -16,15 +20,15 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     """Write archived exports to a new folder as files again, so that they can be reprocessed.
 
     A long export becomes several files that each start with its header, so no task writes all of it.
-    Spark escapes the archived name into one folder name, which keeps every file inside ``folder``.
     """
     parts = lines.selectExpr("*", f"(line_no - 1) div {lines_per_file:d} AS part")
     continuations = parts.filter(f"line_no > {lines_per_file:d}").select("file_name", "part").distinct()
     repeated_headers = lines.filter("line_no = 1").join(continuations, "file_name")
     (
         spread(parts.unionByName(repeated_headers), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        .withColumn("export", F.expr(_FOLDER_NAME))
+        .sortWithinPartitions("export", "part", "line_no")
+        .select("export", "part", "line")
+        .write.partitionBy("export", "part")
         .text(folder)
     )

@@ -67,7 +67,7 @@ class DailyVolumeStream(Monitor):
         self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY, late_after: timedelta = LATE_AFTER
     ):
         super().__init__(spark, output_dir, policy)
-        self.is_late = F.col("received_at") - F.col("alert_timestamp") > F.lit(late_after)
+        self.is_late = (F.col("received_at") - F.col("alert_timestamp") > F.lit(late_after)).eqNullSafe(True)
 
     def aggregate(self, alerts: DataFrame) -> DataFrame:
         return alerts.groupBy("alert_date", "source_system").agg(
