@@ -10,11 +10,12 @@ from tests.odd_landing import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session that exposes mistakes: its zone has daylight saving, and accidental cross joins fail."""
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.codegen.cache.maxEntries", "1000")

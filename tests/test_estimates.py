@@ -10,7 +10,7 @@ from tests.compare import run_sql
 from watchfloor.operators.assets import approx_affected_assets
 from watchfloor.operators.percentiles import PERCENTILES, approx_triage_percentiles
 from watchfloor.plans import noise, operations
-from watchfloor.plans.inputs import WITH_ALERTS
+from watchfloor.plans.sql import WITH_ALERTS
 
 
 def test_percentile_estimates_are_within_half_a_percent_of_their_rank(spark, data_dir):

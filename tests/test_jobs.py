@@ -19,7 +19,7 @@ from watchfloor.jobs.refresh import daily_refresh, read_run_log
 from watchfloor.jobs.revisions import RevisedAlerts
 from watchfloor.operators.reconcile import reconcile_totals
 from watchfloor.plans.catalog import expected_sql
-from watchfloor.plans.inputs import WITH_ALERTS
+from watchfloor.plans.sql import WITH_ALERTS
 from watchfloor.sources.landing import read_inputs
 from watchfloor.sources.partitioned import DatedTable
 from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore

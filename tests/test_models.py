@@ -17,8 +17,8 @@ from watchfloor.models.isolation_trees import grow, relative_path_lengths
 from watchfloor.models.outcomes import FALSE_POSITIVE, SLA_BREACH, add_feature_vector
 from watchfloor.operators.enrich import join_assets
 from watchfloor.plans import inputs, predictions
-from watchfloor.plans.inputs import IS_SEVERE, WITH_ALERTS
 from watchfloor.plans.predictions import FORECAST_START, TRAINING_CUTOFF
+from watchfloor.plans.sql import IS_SEVERE, WITH_ALERTS
 
 # Each classifier's query, its outcome and probability columns, and the keys of the baseline that it should beat.
 CLASSIFIERS = [

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, values
 from tests.compare import assert_matches_sql, assert_same_rows
-from watchfloor.operators.joins import heavy_buckets, lookup_join
+from watchfloor.operators.joins import heavy_buckets, lookup_join, prefilter
 from watchfloor.operators.ordering import number_rows, sort_by_keys
 from watchfloor.operators.periods import reporting_period
 from watchfloor.plans import inputs
 from watchfloor.plans.catalog import QUERIES, expected_sql
-from watchfloor.sources.scratch import new_folder, shared_folder
+from watchfloor.sources.files import list_folder
+from watchfloor.sources.scratch import new_folder, shared_folder, staged
 from watchfloor.sources.stores import ParquetStore
 
 
@@ -70,6 +71,21 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, c
     assert "SortMergeJoin" in plan_of(lookup_join(skewed, wide, ["key"], broadcast_bytes=10_000))
 
 
+def test_a_prefilter_is_skipped_if_it_would_need_a_shuffle(spark, skewed, configure):
+    wanted = spark.range(2).selectExpr("'hot' AS key")
+    assert prefilter(skewed, wanted).count() == 10_000
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert prefilter(skewed, wanted) is skewed
+
+
+def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = spark.range(200_000, numPartitions=16).selectExpr("id", "DATE '2025-03-03' + int(id < 100) AS alert_date")
+    ParquetStore(spark, str(tmp_path)).write("alerts", rows, by_date=True)
+    files = Counter(file.parent.name for file in tmp_path.rglob("part-*"))
+    assert files["alert_date=2025-03-03"] > 4 and files["alert_date=2025-03-04"] == 1
+
+
 def test_only_the_buckets_of_hot_keys_are_heavy(skewed):
     heavy = heavy_buckets(skewed, ["key"], 0.01).collect()
     assert [bucket.bucket_rows / bucket.total_rows for bucket in heavy] == pytest.approx([1 / 3, 1 / 3], abs=0.001)
@@ -87,6 +103,7 @@ def test_sorting_and_numbering_split_identical_rows(skewed, as_if_large):
         "alerts_enriched",
         "alert_timeline",
         "anomaly_drilldown",
+        "duplicate_alert_audit",
         "read_assets_csv",
         "restate_daily_kpis",
         "triage_percentiles",
@@ -118,6 +135,14 @@ def test_a_reporting_period_prunes_row_groups_and_partitions(spark, odd_dir, tmp
     assert re.search(r"PartitionFilters: \[[^\]]*2025-02-11", plan_of(reporting_period(stored, inputs.PERIOD_END)))
 
 
+def test_a_staged_result_is_removed_after_its_block_even_if_that_fails(spark):
+    with pytest.raises(KeyError), staged(spark.range(3)) as rows:
+        folder = rows.inputFiles()[0].rsplit("/", 1)[0]
+        assert list_folder(spark, folder)
+        raise KeyError
+    assert not list_folder(spark, folder)
+
+
 def session_stub(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

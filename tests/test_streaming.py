@@ -9,7 +9,8 @@ from tests.builders import NOON, alert, values, write_lines, write_table
 from tests.compare import assert_matches_sql
 from tests.odd_landing import odd_tables
 from watchfloor.plans.catalog import expected_sql
-from watchfloor.plans.inputs import IS_VALID, restored_exports
+from watchfloor.plans.inputs import restored_exports
+from watchfloor.plans.sql import IS_VALID
 from watchfloor.sources.landing import read_landing
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
 from watchfloor.streaming.inputs import replay_table, watch_files, watch_table

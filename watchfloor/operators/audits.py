@@ -54,9 +54,13 @@ def quarantine_recovery(alerts: DataFrame, revisions: DataFrame, rules: Mapping[
 
 
 def duplicate_alert_audit(alerts: DataFrame) -> DataFrame:
-    """Ids that were delivered more than once. They conflict if the deliveries differ in more than arrival time."""
+    """Ids that were delivered more than once. They conflict if the deliveries differ in more than arrival time.
+
+    The ids are counted on their own first, so that whole rows are compared only for the few that repeat.
+    """
+    identified = alerts.filter("alert_id IS NOT NULL")
     versions = (
-        alerts.filter("alert_id IS NOT NULL")
+        lookup_join(identified, _repeated_keys(alerts, "alert_id").select("alert_id"), ["alert_id"], "left_semi")
         .groupBy(*ALERT.names)
         .agg(
             F.count("*").alias("deliveries"),
@@ -64,14 +68,13 @@ def duplicate_alert_audit(alerts: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
     )
-    per_id = versions.groupBy("alert_id").agg(
+    return versions.groupBy("alert_id").agg(
         F.sum("deliveries").alias("delivery_count"),
         F.count("*").alias("version_count"),
         (F.count("*") > 1).alias("is_conflict"),
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
     )
-    return per_id.filter("delivery_count > 1")
 
 
 def dimension_coverage(alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
@@ -112,9 +115,9 @@ def with_key_count(records: DataFrame, key: str) -> DataFrame:
 
     Only the keys that repeat are joined back, so a nearly clean table is not shuffled a second time.
     """
-    repeats = records.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("repeats")).filter("repeats > 1")
     key_count = F.when(F.isnotnull(key), F.coalesce("repeats", F.lit(1)))
-    return lookup_join(records, checkpoint(repeats), [key]).select(*records.columns, key_count.alias("key_count"))
+    counted = lookup_join(records, _repeated_keys(records, key), [key])
+    return counted.select(*records.columns, key_count.alias("key_count"))
 
 
 def inventory_export_diff(exported: DataFrame, assets: DataFrame) -> DataFrame:
@@ -148,3 +151,8 @@ def inventory_export_diff(exported: DataFrame, assets: DataFrame) -> DataFrame:
     )
     findings = compared.select("asset_id", problem.alias("problem"), "record_count", "differing_columns")
     return findings.filter("problem IS NOT NULL")
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    counts = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("repeats"))
+    return checkpoint(counts.filter("repeats > 1"))

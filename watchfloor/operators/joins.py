@@ -1,4 +1,4 @@
-"""Joining alerts to a lookup table of any size, when a few keys may hold most of the alerts."""
+"""Combining tables of any size, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce

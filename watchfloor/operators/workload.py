@@ -121,6 +121,7 @@ def workload_moves(alerts: DataFrame, targets: DataFrame) -> DataFrame:
         .filter("position - held_by_earlier <= give_away")
         .withColumn("place", F.expr("given_by_earlier + position - held_by_earlier"))
     )
+    # An alert is compared with the takers of its shift, at most the roster, and matches exactly one.
     return (
         lookup_join(queue, takers, ["analyst_shift"], "inner")
         .filter("place > taken_by_earlier AND place <= taken_by_earlier + take_over")

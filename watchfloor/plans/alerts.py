@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators import enrich
 from watchfloor.operators.ordering import number_rows
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import AS_OF, SLA_TARGET, WITH_ALERTS
+from watchfloor.plans.inputs import AS_OF
+from watchfloor.plans.sql import SLA_TARGET, WITH_ALERTS
 from watchfloor.schemas import ENRICHED_ALERT
 from watchfloor.sources.landing import read_inputs
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import anomalies, backtest, bursts, seasonal
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import SOURCE_COLUMNS, WITH_ALERTS, z_scores_sql
+from watchfloor.plans.sql import SOURCE_COLUMNS, WITH_ALERTS, z_scores_sql
 from watchfloor.sources.landing import read_landing
 
 _BURSTS = "SELECT * FROM spike_plan WHERE alert_date IS NOT NULL AND source_system IS NOT NULL AND n_extra > 0"

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators import audits
 from watchfloor.operators.enrich import roster_shifts
 from watchfloor.operators.quality import check_export_schemas
-from watchfloor.plans.inputs import LINE_ARCHIVES, WITH_CSV_RECORDS, restored_exports
+from watchfloor.plans.inputs import LINE_ARCHIVES, restored_exports
+from watchfloor.plans.sql import WITH_CSV_RECORDS
 from watchfloor.schemas import RAW_EXPORTS
 from watchfloor.sources import csv_exports
 from watchfloor.sources.landing import read_landing

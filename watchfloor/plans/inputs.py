@@ -1,4 +1,4 @@
-"""The inputs that the named queries share, for Spark and as DuckDB SQL."""
+"""The inputs that the named queries share."""
 
 from datetime import date
 from functools import partial
@@ -9,7 +9,6 @@ from watchfloor.concurrency import run_together
 from watchfloor.operators.enrich import add_derived_fields, alerts_enriched, tally_by_analyst, tally_by_asset
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.operators.summaries import daily_counts
-from watchfloor.schemas import ALERT, ANALYST, ASSET
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.line_archive import restore_files
 from watchfloor.sources.scratch import new_folder
@@ -61,81 +60,3 @@ def restored_exports(spark: SparkSession, data_dir: str, *kinds: str) -> str:
     archives = {kind: read_landing(spark, data_dir, LINE_ARCHIVES[kind]) for kind in kinds}
     run_together(spark, *(partial(restore_files, lines, f"{raw_dir}/{kind}") for kind, lines in archives.items()))
     return raw_dir
-
-
-SOURCE_COLUMNS = ", ".join(ALERT.names)
-
-IS_VALID = """alert_id IS NOT NULL AND alert_timestamp IS NOT NULL
-    AND severity IN ('Critical', 'High', 'Medium', 'Low') AND time_to_triage_minutes >= 0"""
-
-SLA_TARGET = """CASE severity
-    WHEN 'Critical' THEN 30 WHEN 'High' THEN 120 WHEN 'Medium' THEN 480 WHEN 'Low' THEN 1440 END"""
-
-FP_RATE = "avg(false_positive::INT) * 100"
-MEAN_TRIAGE = "avg(time_to_triage_minutes)"
-BREACH_RATE = "avg(sla_breached_calc::INT) * 100"
-IS_SEVERE = "severity IN ('Critical', 'High')"
-
-
-def z_scores_sql(series: str, key: str = "NULL", rows: int = 14) -> str:
-    """SQL for a series of ``alert_count`` by date with its rolling mean, deviation, z-score and flag."""
-    return f"""
-    SELECT *,
-        CASE WHEN count(*) OVER recent >= 5 THEN avg(alert_count) OVER recent END AS rolling_mean,
-        CASE WHEN count(*) OVER recent >= 5 THEN stddev_samp(alert_count) OVER recent END AS rolling_std,
-        (alert_count - rolling_mean) / nullif(rolling_std, 0) AS z_score,
-        coalesce(z_score > 3 + 1e-9, false) AS is_anomaly
-    FROM {series}
-    WINDOW recent AS (PARTITION BY {key} ORDER BY alert_date ROWS {rows - 1} PRECEDING)"""
-
-
-WITH_ALERTS = f"""
-WITH RECURSIVE valid AS (
-    SELECT *,
-        alert_timestamp::DATE AS alert_date,
-        hour(alert_timestamp)::INT AS alert_hour,
-        alert_hour BETWEEN 8 AND 18 AS is_business_hours,
-        {SLA_TARGET} AS sla_target_minutes,
-        time_to_triage_minutes > sla_target_minutes AS sla_breached_calc
-    FROM alerts WHERE {IS_VALID}
-), enriched AS (
-    SELECT valid.*, asset_criticality, business_unit, region, shift AS analyst_shift
-    FROM valid LEFT JOIN assets USING (asset_id) LEFT JOIN analysts ON assigned_analyst = analyst_id
-), daily AS (
-    SELECT alert_date, source_system, count(*) AS alert_count FROM valid GROUP BY ALL
-), tool_days AS (
-    SELECT * FROM daily WHERE source_system IS NOT NULL
-), total_days AS (
-    SELECT alert_date, count(*) AS alert_count FROM valid GROUP BY ALL
-), tool_scores AS ({z_scores_sql("tool_days", "source_system")}
-), total_scores AS ({z_scores_sql("total_days")}
-)"""
-
-
-def _csv_records_sql(lines: str, columns: list[str]) -> str:
-    picked = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in columns)
-    return f"""
-    SELECT {picked} FROM (
-        SELECT file_name, [
-            CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-        ] AS fields
-        FROM {lines} WHERE line_no > 1 AND line != ''
-    ) JOIN (SELECT file_name, string_split(line, ',') AS header FROM {lines} WHERE line_no = 1) USING (file_name)"""
-
-
-WITH_CSV_RECORDS = f"""
-WITH csv_alerts AS (
-    SELECT * REPLACE (
-        try_cast(alert_timestamp AS TIMESTAMP) AS alert_timestamp,
-        try_cast(time_to_triage_minutes AS DOUBLE) AS time_to_triage_minutes,
-        CASE WHEN lower(false_positive) IN ('true', 't', 'yes', 'y', '1') THEN true
-             WHEN lower(false_positive) IN ('false', 'f', 'no', 'n', '0') THEN false END AS false_positive
-    ) FROM ({_csv_records_sql("alert_csv_lines", ALERT.names)})
-), csv_assets AS ({_csv_records_sql("asset_csv_lines", ASSET.names)}
-), csv_roster AS ({_csv_records_sql("roster_csv_lines", ANALYST.names)}
-)"""
-
-LATEST_REVISIONS = f"""
-SELECT {SOURCE_COLUMNS}, revision_id FROM alert_revisions WHERE {IS_VALID}
-QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY revision_id DESC) = 1"""

@@ -7,16 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators import periods, revisions, summaries
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import (
-    BREACH_RATE,
-    FP_RATE,
-    IS_SEVERE,
-    LATEST_REVISIONS,
-    MEAN_TRIAGE,
-    PERIOD_END,
-    SLA_TARGET,
-    WITH_ALERTS,
-)
+from watchfloor.plans.inputs import PERIOD_END
+from watchfloor.plans.sql import BREACH_RATE, FP_RATE, IS_SEVERE, LATEST_REVISIONS, MEAN_TRIAGE, SLA_TARGET, WITH_ALERTS
 from watchfloor.sources.landing import read_landing
 
 _KPIS = f"""count(*) AS total_alerts, round({FP_RATE}, 1) AS false_positive_rate_pct,

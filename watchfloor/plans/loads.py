@@ -14,17 +14,10 @@ from watchfloor.jobs.incremental import IncrementalLoad, split_by_arrival
 from watchfloor.jobs.revisions import RevisedAlerts
 from watchfloor.operators.reconcile import reconcile_dates, reconcile_totals
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import (
-    IS_VALID,
-    LATEST_REVISIONS,
-    SOURCE_COLUMNS,
-    WITH_ALERTS,
-    WITH_CSV_RECORDS,
-    z_scores_sql,
-)
 from watchfloor.plans.kpis import KPI_SUMMARY_SQL
 from watchfloor.plans.noise import FALSE_POSITIVES_BY_SOURCE_SQL
 from watchfloor.plans.operations import SHIFT_PERFORMANCE_SQL
+from watchfloor.plans.sql import IS_VALID, LATEST_REVISIONS, SOURCE_COLUMNS, WITH_ALERTS, WITH_CSV_RECORDS, z_scores_sql
 from watchfloor.schemas import ALERT, ENRICHED_ALERT, RAW_EXPORTS, TEXT
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import checkpoint, new_folder

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import assets, findings, incidents, tuning
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import FP_RATE, IS_SEVERE, MEAN_TRIAGE, PERIOD_END, WITH_ALERTS
+from watchfloor.plans.inputs import PERIOD_END
+from watchfloor.plans.sql import FP_RATE, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
 from watchfloor.sources.landing import read_landing
 
 

@@ -9,7 +9,8 @@ from watchfloor.jobs.rebalance import plan_rebalance
 from watchfloor.operators import attribution, findings, percentiles, sla, workload
 from watchfloor.operators.enrich import join_roster
 from watchfloor.plans import inputs, kpis
-from watchfloor.plans.inputs import AS_OF, BREACH_RATE, HISTORY_START, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
+from watchfloor.plans.inputs import AS_OF, HISTORY_START
+from watchfloor.plans.sql import BREACH_RATE, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import audits, quality, revisions
 from watchfloor.plans import inputs
-from watchfloor.plans.inputs import IS_VALID, LATEST_REVISIONS, SLA_TARGET, SOURCE_COLUMNS, WITH_ALERTS
+from watchfloor.plans.sql import IS_VALID, LATEST_REVISIONS, SLA_TARGET, SOURCE_COLUMNS, WITH_ALERTS
 from watchfloor.schemas import ALERT
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder

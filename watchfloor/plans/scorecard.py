@@ -6,8 +6,8 @@ from watchfloor.jobs.analysis import publish_scorecard
 from watchfloor.operators import anomalies, scorecard, summaries
 from watchfloor.plans import inputs, kpis
 from watchfloor.plans.anomalies import TOTAL_VOLUME_ANOMALIES_SQL
-from watchfloor.plans.inputs import BREACH_RATE, FP_RATE, MEAN_TRIAGE, WITH_ALERTS
 from watchfloor.plans.operations import TOP_BREACH_ANALYSTS_SQL
+from watchfloor.plans.sql import BREACH_RATE, FP_RATE, MEAN_TRIAGE, WITH_ALERTS
 from watchfloor.sources.scratch import checkpoint, new_folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.plans import inputs
 from watchfloor.plans.alerts import ALERTS_ENRICHED_SQL
 from watchfloor.plans.anomalies import DETECTED_ANOMALIES_SQL
-from watchfloor.plans.inputs import (
+from watchfloor.plans.sql import (
     BREACH_RATE,
     FP_RATE,
     IS_SEVERE,

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.concurrency import run_together
+from watchfloor.functions.clock import time_slot
 from watchfloor.operators.enrich import flag_high_severity
 from watchfloor.operators.joins import prefilter
 from watchfloor.operators.quality import valid_alerts
@@ -84,8 +85,13 @@ class AssetStormStream(StreamJob):
         return prefilter(earlier, asset_days.distinct())
 
     def _storms_changed_by(self, batch_id: int, slots: DataFrame) -> DataFrame:
+        # Most slots have too few alerts around them to be in any storm, and are not copied into their windows.
+        reach = self.window_minutes // self.slide_minutes - 1
+        by_time = Window.partitionBy("asset_id").orderBy(time_slot(F.col("slot_start"), self.slide_minutes))
+        in_reach = F.sum("alert_count").over(by_time.rangeBetween(-reach, reach))
+        busy = slots.withColumn("in_reach", in_reach).filter(F.col("in_reach") >= self.threshold)
         window = F.window("slot_start", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
-        totals = slots.groupBy("asset_id", window).agg(
+        totals = busy.groupBy("asset_id", window).agg(
             F.sum("alert_count").alias("alert_count"),
             F.sum("high_severity_count").alias("high_severity_count"),
             F.max("batch_id").alias("last_batch"),
