@@ -61,8 +61,9 @@ def test_text_that_does_not_parse_is_kept_for_the_audit(spark, tmp_path):
 
 
 def test_a_long_archived_file_is_restored_in_parts_inside_the_folder(spark, tmp_path):
-    line = F.expr("if(id = 1, 'shift,analyst_id', concat('Day,', id))").alias("line")
-    lines = spark.range(1, 1001).select(F.lit("../team.csv").alias("file_name"), F.col("id").alias("line_no"), line)
+    numbered = enumerate(["shift,analyst_id", *(f"Day,{number}" for number in range(2, 1001))], start=1)
+    rows = ({"file_name": "../team.csv", "line_no": number, "line": line} for number, line in numbered)
+    lines = frame(spark, "roster_csv_lines", rows)
     restore_files(lines.orderBy(F.hash("line_no")), str(tmp_path / "raw"), lines_per_file=300)
     assert [part.read_text().split()[0] for part in (tmp_path / "raw").rglob("*.txt")] == ["shift,analyst_id"] * 4
     assert sorted(map(int, values(read_roster_csv(spark, str(tmp_path)), "analyst_id"))) == list(range(2, 1001))
