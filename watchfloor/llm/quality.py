@@ -1,21 +1,22 @@
 """Quality rules: length, repetition, and how far a text's distributions lie from those of a language."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from watchfloor.llm.columns import array_sum, bind, places, text_or_empty
+from watchfloor.llm.columns import array_sum, bind, text_or_empty
 from watchfloor.operators.ordering import rank_within
+from watchfloor.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 UNKNOWN_LANGUAGE = "und"
 
 _SYMBOLS = "#*$%&|<>"
-_PUNCTUATION = r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]"""
+_CLASS_PATTERNS = (r"\s", r"[\p{Ll}\p{Lo}\p{M}]", r"\p{Lu}", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]""")
 _REFERENCES = "array<struct<lang:string,char_shares:array<double>,words:array<string>,word_shares:array<double>>>"
 _POSITION_MASK = 2**31 - 1
 
@@ -47,38 +48,38 @@ class LanguageReference:
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 16, min_docs: int = 5, max_languages: int = 1000
+    docs: DataFrame, common_words: int = 16, max_word_length: int = 5, min_docs: int = 5, max_languages: int = 1000
 ) -> list[LanguageReference]:
     """A reference for each ``lang`` with at least ``min_docs`` texts, from all of them.
 
-    Character shares are medians over the documents, so a minority of junk does not move them and
-    a raw corpus can serve as its own reference. A null language is ``und``. More than
-    ``max_languages`` raise an error, as ``lang`` then hardly names languages.
+    Its words are the commonest of at most ``max_word_length`` characters: function words, which do
+    not depend on the topic. Character shares are medians over the documents, so a minority of junk
+    does not move them and a raw corpus can serve as its own reference. A null language is ``und``.
+    More than ``max_languages`` raise an error, as ``lang`` then hardly names languages.
     """
     text = F.col("text")
     rows = docs.select(_language().alias("lang"), text).filter(text.rlike(WORD))
-    sized = rows.select("lang", text, F.size(_words(text)).alias("n_words"))
-    measured = sized.select("lang", "n_words", _char_shares(text).alias("shares"))
     # Rounding bounds the distinct values that an exact median has to keep.
     medians = F.array(*[F.median(F.round(F.col("shares")[i], 3)) for i in range(len(CHARACTER_CLASSES))])
-    languages = measured.groupBy("lang").agg(
-        F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words"), medians.alias("medians")
-    )
+    measured = rows.select("lang", _char_shares(text).alias("shares"))
+    languages = measured.groupBy("lang").agg(F.count("*").alias("n_docs"), medians.alias("medians"))
     found = languages.filter(F.col("n_docs") >= min_docs).orderBy("lang").take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
 
     words = rows.filter(F.col("lang").isin([row.lang for row in found])).select("lang", F.explode(_words(text)))
-    counts = words.groupBy("lang", F.col("col").alias("word")).agg(F.count("*").alias("uses"))
-    leaders = sorted(rank_within(counts, ["lang"], "uses", "word", common_words).collect(), key=lambda row: row.position)
-    references = []
-    for language in found:
-        common = [row for row in leaders if row.lang == language.lang]
+    short_word = F.when(F.length("col") <= max_word_length, F.col("col")).alias("word")
+    counts = materialize(words.groupBy("lang", short_word).agg(F.count("*").alias("uses")))
+    totals = dict(counts.groupBy("lang").sum("uses").collect())
+    leaders = rank_within(counts.dropna(), ["lang"], "uses", "word", common_words).collect()
+
+    def reference(language: Row) -> LanguageReference:
+        common = sorted((row for row in leaders if row.lang == language.lang), key=lambda row: row.position)
         uses = [row.uses for row in common]
-        word_shares = _normalise([*uses, language.n_words - sum(uses)])
-        words = [row.word for row in common]
-        references.append(LanguageReference(language.lang, _normalise(language.medians), words, word_shares))
-    return references
+        word_shares = _normalise([*uses, totals[language.lang] - sum(uses)])
+        return LanguageReference(language.lang, _normalise(language.medians), [row.word for row in common], word_shares)
+
+    return [reference(language) for language in found]
 
 
 def assess_quality(
@@ -155,11 +156,11 @@ def _best_fit(text: Column, words: Column, references: Sequence[LanguageReferenc
 
     def fit(document: Column, reference: Column) -> Column:
         common = document["common"]
-        shares = F.transform(reference["words"], lambda w: (F.size(common) - F.size(F.array_remove(common, w))) / n_words)
-        with_rest = bind(shares, lambda found: F.array_append(found, F.greatest(1 - array_sum(found, "double"), F.lit(0.0))))
+        uses = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+        with_rest = bind(uses, lambda found: F.array_append(found, n_words - array_sum(found, "int")))
         distances = F.array(
             jensen_shannon_distance(document["chars"], reference["char_shares"]),
-            jensen_shannon_distance(with_rest, reference["word_shares"]),
+            jensen_shannon_distance(F.transform(with_rest, lambda count: count / n_words), reference["word_shares"]),
         )
         return bind(
             distances,
@@ -185,15 +186,16 @@ def _best_fit(text: Column, words: Column, references: Sequence[LanguageReferenc
 def _char_shares(text: Column) -> Column:
     """The shares of the ``CHARACTER_CLASSES`` in a text that is not empty. Caseless letters count as ``letter``."""
 
-    def shares(rest: Column, total: Column) -> Column:
-        space, capital, digit, punctuation = (_count(rest, kind) for kind in (r"\s", r"\p{Lu}", r"\p{N}", _PUNCTUATION))
-        named = F.array(space, total - F.length(rest), capital, digit, punctuation).cast("array<long>")
-        counts = bind(named, lambda found: F.array_append(found, total - array_sum(found)))
+    def shares(rest: Column, total: Column, blanks: Column) -> Column:
+        space, letter, capital, digit, punctuation = (_count(rest, kind) for kind in _CLASS_PATTERNS)
+        named = F.array(space + blanks, letter + total - blanks - F.length(rest), capital, digit, punctuation)
+        counts = bind(named.cast("array<long>"), lambda found: F.array_append(found, total - array_sum(found)))
         return F.transform(counts, lambda count: count / total)
 
-    # Small letters are most of a text, so the other classes are counted in what remains without them.
-    without_letters = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}]+", "")
-    return bind(without_letters, lambda rest: bind(F.length(text), lambda total: shares(rest, total)))
+    # Blanks and plain small letters are most of a text. Only the rest needs Unicode's slower classes.
+    rest = F.regexp_replace(text, "[ a-z]+", "")
+    sizes = F.array(F.length(text), F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))))
+    return bind(rest, lambda left: bind(sizes, lambda size: shares(left, size[0], size[1])))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -203,30 +205,31 @@ def _repeated_words(words: Column) -> Column:
     only the windows whose hashes tie are then sorted by their text, which makes the count exact.
     """
 
-    def tied(items: Column, key) -> Column:
-        def has_twin(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
-            )
+    def tied(items: Column, is_tie: Callable[[Column, Column], Column], start: Callable[[Column], Column]) -> Column:
+        def pairs(ordered: Column) -> Column:
+            following = F.slice(ordered, 2, F.size(ordered))
+            return F.zip_with(ordered, following, lambda a, b: F.when(is_tie(a, b), F.array(start(a), start(b))))
 
-        return bind(F.sort_array(items), has_twin)
+        return F.array_distinct(F.flatten(F.array_compact(bind(F.sort_array(items), pairs))))
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(3)]
+    def spelled(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("text"), start.alias("start"))
 
-    def spelled(code: Column) -> Column:
-        start = code.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
-
-    coded = F.transform(places(F.size(words) - 2), lambda i: F.xxhash64(*window(i)).bitwiseAND(~_POSITION_MASK) + i)
-    suspects = F.transform(tied(coded, lambda code: code.bitwiseAND(~_POSITION_MASK)), spelled)
-    starts = tied(suspects, lambda item: item["text"])["start"]
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    windows = F.arrays_zip(*[F.slice(words, first, count) for first in (1, 2, 3)])
+    suspects = tied(
+        F.transform(windows, lambda window, i: F.xxhash64(window).bitwiseAND(~_POSITION_MASK) + i),
+        lambda a, b: a.bitwiseOR(_POSITION_MASK) >= b,
+        lambda code: code.bitwiseAND(_POSITION_MASK).cast("int"),
+    )
+    starts = tied(F.transform(suspects, spelled), lambda a, b: a["text"] == b["text"], lambda item: item["start"])
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered)).cast("long")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is twice as fast as extracting them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _count(text: Column, character: str) -> Column:

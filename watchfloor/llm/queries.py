@@ -1,19 +1,31 @@
 """Named corpus queries: each applies one operator, with its production settings, to a folder of tables."""
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.llm import chat, packing, quality, sharding, token_store
+from watchfloor.llm import (
+    chat,
+    decontamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    token_store,
+    toxicity,
+)
 from watchfloor.llm.tables import read_table
 from watchfloor.sources.scratch import new_folder
 
 _SHARDS = 256
 _STORE_END_ID = 2
+_TOXIC_FROM = 0.3
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +33,17 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), _SHARDS)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the e-mail addresses, IP addresses, card numbers and phone numbers in every document."""
+    kinds = personal_data.BASE_KINDS
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    ranked = F.transform(
+        F.concat("base_spans", "learned_spans"),
+        lambda span: F.struct(F.array_position(F.lit(list(kinds)), span["kind"]).alias("rank"), span.alias("span")),
+    )
+    return found.select("doc_id", *_span_report(kinds, F.col("base_spans"), F.sort_array(ranked)["span"]))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums of their ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
@@ -36,6 +59,28 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.mapInArrow(_checksum_ids, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that has not seen the labels of the ``held_out`` quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    predicted = (F.col("score") >= _TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the credentials in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_identifiers(docs))
+    base = F.filter("spans", lambda span: span["kind"] != secret_scan.NOVEL)
+    return found.select("doc_id", *_span_report(secret_scan.BASE_KINDS, base, F.col("spans")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every benchmark item that a document contains."""
+    return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation that is no snapshot of a longer one as ChatML."""
     return chat.render_conversations(chat.collapse_snapshots(read_table(spark, data_dir, "conversations")))
@@ -47,6 +92,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(docs, quality.learn_references(docs))
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of its class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def _span_report(kinds: Sequence[str], base: Column, spans: Column) -> list[Column]:
+    """The count of each kind among the ``base`` spans, a digest of those, and all ``spans`` as text."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(items: Column) -> Column:
+        return F.array_join(F.transform(items, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return [*map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
 def _checksum_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, bounds = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_numpy()

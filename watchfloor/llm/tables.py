@@ -1,7 +1,9 @@
-"""The tables of a corpus folder."""
+"""The tables of a corpus folder, and choosing documents by id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchfloor.operators.joins import lookup_join
 from watchfloor.sources.landing import landing_path
 
 SCHEMAS = {
@@ -15,3 +17,19 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``SCHEMAS`` tables, stored as ``<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(landing_path(data_dir, name))
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``. They are shuffled only if the ids are too many to broadcast."""
+    return _filter_by_id(docs, ids, "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that ``with_ids`` leaves out, among them all that have no id."""
+    return _filter_by_id(docs, ids, "left_anti")
+
+
+def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    # Inside a struct, the documents' columns cannot clash with those that the join adds.
+    wrapped = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    return lookup_join(wrapped, ids.select("doc_id"), ["doc_id"], how).select("row.*")
