@@ -26,7 +26,8 @@ class QualityRules:
     """The limits that a document must keep.
 
     Distances are Jensen-Shannon distances in bits, from 0 to 1. A histogram of few words is noisy,
-    so the square of each limit is widened by its ``noise`` divided by the document's words.
+    so the square of each limit is widened by its ``noise`` divided by the document's words. The two
+    limits are the axes of an ellipse: a text that comes close to both is rejected too.
     """
 
     min_words: int = 50
@@ -146,7 +147,7 @@ def _assessment(references: Sequence[LanguageReference], rules: QualityRules) ->
 
 
 def _best_fit(text: Column, words: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    """The distances from one reference, and the larger one's ``excess``: its ratio to its limit."""
+    """The distances from one reference, and their ``excess``, which is above 1 outside the limits."""
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
     vocabulary = sorted({word for reference in references for word in reference.words})
     has_reference = _language().isin([reference.lang for reference in references])
@@ -165,7 +166,7 @@ def _best_fit(text: Column, words: Column, references: Sequence[LanguageReferenc
         return bind(
             distances,
             lambda pair: F.struct(
-                F.greatest(pair[0] / char_limit, F.when(has_reference, pair[1] / word_limit)).alias("excess"),
+                F.hypot(pair[0] / char_limit, has_reference.cast("int") * pair[1] / word_limit).alias("excess"),
                 reference["lang"].alias("reference_lang"),
                 pair[0].alias("char_distance"),
                 pair[1].alias("word_distance"),

@@ -81,11 +81,44 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH words AS (
+    SELECT side, id, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words
+    FROM (SELECT 'doc' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), shingles AS (
+    SELECT DISTINCT side, id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM words WHERE len(words) > 0
+), items AS (
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE side = 'item'
+)
+SELECT id AS doc_id, item_id, count(*) AS shared_shingles, item_shingles, count(*) / item_shingles AS containment
+FROM shingles JOIN items USING (shingle) WHERE side = 'doc'
+GROUP BY id, item_id, item_shingles HAVING containment >= 0.6"""
+
+
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation that is no snapshot of a longer one as ChatML."""
     return chat.render_conversations(chat.collapse_snapshots(read_table(spark, data_dir, "conversations")))
 
 
+# For conversations that have an id, fit one row and quote no marker.
+RENDERED_CHATS_SQL = """
+WITH turns AS (
+    SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
+        (sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY turn, role, text) - 1)::BIGINT AS stop
+    FROM (SELECT DISTINCT conv_id, turn, ifnull(role, 'unknown') AS role, ifnull(text, '') AS text FROM conversations)
+), chats AS (
+    SELECT conv_id, 0::BIGINT AS part, count(*) AS n_turns, string_agg(rendered, '' ORDER BY stop) AS text, coalesce(
+        list({'start': stop - length(text || '<|im_end|>'), 'end': stop} ORDER BY stop) FILTER (role = 'assistant'), []
+    ) AS trained_spans
+    FROM turns GROUP BY conv_id
+)
+SELECT * FROM chats WHERE NOT EXISTS (
+    FROM chats AS other
+    WHERE starts_with(other.text, chats.text) AND (other.n_turns > chats.n_turns OR other.conv_id < chats.conv_id)
+)"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it against references learned from the corpus itself."""
     docs = read_table(spark, data_dir, "documents")

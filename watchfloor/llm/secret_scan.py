@@ -71,7 +71,7 @@ class Novelty:
     min_length: int = 16
     reach: int = 48
     context: int = 1024
-    min_bytes_per_char: float = 0.9
+    min_bytes_per_char: float = 0.85
 
 
 class Scanner:
@@ -81,15 +81,14 @@ class Scanner:
         self._settings = settings
         self._candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.min_length},}}={{0,2}}")
         self._dictionary = "_".join([*identifiers, *CODE_WORDS, ""]).encode()
-        # The optimal parser with the shortest matches, and no frame fields that would depend on the input.
+        # A parser that takes even short matches, and no frame fields that would depend on the input.
         self._parameters = zstandard.ZstdCompressionParameters(
             window_log=17,
             hash_log=14,
             chain_log=16,
             search_log=5,
-            min_match=3,
-            target_length=64,
-            strategy=zstandard.STRATEGY_BTULTRA,
+            min_match=4,
+            strategy=zstandard.STRATEGY_LAZY2,
             write_content_size=False,
             write_dict_id=False,
         )
