@@ -7,8 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchfloor.concurrency import shuffle_partitions
 from watchfloor.sources.files import hadoop_path
 
+_NARROW_PARTITIONS_PER_FILE = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -47,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a table of keys and counts, in fewer files but still on all cores.
+
+    Shuffle partitions are sized for whole rows, so a file for each would be tiny.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(cores, shuffle_partitions(rows) // _NARROW_PARTITIONS_PER_FILE)))
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the length of a block, so that a long-running job leaves nothing behind."""
