@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.llm.columns import running_sums, text_or_empty
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize, materialize_narrow
 
 PART_TURNS = 1024
 
@@ -49,7 +49,7 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
     lanes = {lane: F.xxhash64(F.lit(lane), "position", "role", "text") for lane in _PREFIX[1:]}
     hashed = numbered.withColumns(lanes).select("conversation", "segment", *_PREFIX)
     prefixes = _accumulate(hashed, {lane: F.col(lane) for lane in lanes}, ["position"], F.bit_xor, Column.bitwiseXOR)
-    prefixes = materialize(prefixes)
+    prefixes = materialize_narrow(prefixes)
 
     whole = prefixes.filter("is_last").groupBy(*_PREFIX).agg(F.min("conversation").alias("conversation"))
     continued = prefixes.filter(~F.col("is_last")).select(*_PREFIX).distinct()

@@ -20,7 +20,7 @@ from watchfloor.llm.batches import bounded, bounds_of, ranges
 from watchfloor.llm.columns import text_or_empty, texts
 from watchfloor.llm.shingles import HASH_BYTES, Hashes, distinct_shingles, shingles
 from watchfloor.llm.tables import without_ids
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize_narrow
 
 _LEAKS = "doc_id long, item_id long, shared_shingles long, item_shingles long"
 _ROW_BYTES = 64
@@ -130,7 +130,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Containme
 
     All rows of a contaminated id go. Rows without an id count as one document for this.
     """
-    leaks = materialize(find_leaks(docs, benchmark, settings).select("doc_id").distinct())
+    leaks = materialize_narrow(find_leaks(docs, benchmark, settings).select("doc_id").distinct())
     clean = without_ids(docs, leaks)
     return clean if leaks.filter("doc_id IS NULL").isEmpty() else clean.filter("doc_id IS NOT NULL")
 

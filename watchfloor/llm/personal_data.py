@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.columns import array_sum, bind, running_sums, texts
 from watchfloor.operators.joins import lookup_join
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize, materialize_narrow
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -92,21 +92,21 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping = Boot
     Each step scores all patterns by the strings known so far and accepts the unknown strings of the
     trusted ones. It ends with the first step that accepts none.
     """
-    edges = materialize(edges.distinct())
+    edges = materialize_narrow(edges.distinct())
     known = seeds.groupBy("value").agg(F.max("kind").alias("kind"))
-    known = materialize(known.withColumns({"confidence": F.lit(1.0), "step": F.lit(0)}))
+    known = materialize_narrow(known.withColumns({"confidence": F.lit(1.0), "step": F.lit(0)}))
     step = 0
     while True:
         step += 1
         labelled = lookup_join(edges, known.drop("step"), ["value"])
-        trusted = materialize(_trusted_patterns(labelled, settings))
+        trusted = materialize_narrow(_trusted_patterns(labelled, settings))
         unknown = labelled.filter(F.col("kind").isNull()).select("value", "pattern")
         claims = lookup_join(unknown, trusted, ["pattern"], "inner")
         best = claims.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        accepted = materialize(best.select("value", "best.kind", "best.confidence", F.lit(step).alias("step")))
+        accepted = materialize_narrow(best.select("value", "best.kind", "best.confidence", F.lit(step).alias("step")))
         if accepted.isEmpty():
             return known
-        known = materialize(known.union(accepted))
+        known = materialize_narrow(known.union(accepted))
 
 
 def _trusted_patterns(labelled: DataFrame, settings: Bootstrapping) -> DataFrame:
