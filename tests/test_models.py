@@ -1,9 +1,10 @@
 """The models on held-out alerts, against simple baselines."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from tests.builders import MONDAY, alert, assessed, daily, frame, rows_of, value
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from watchfloor.functions.clock import wall_clock
 from watchfloor.models.forecast import volume_forecast
-from watchfloor.models.isolation_forest import FEATURES, score_asset_days
-from watchfloor.models.isolation_trees import grow, relative_path_lengths
+from watchfloor.models.isolation_forest import FEATURES, fit_forest, score_asset_days
+from watchfloor.models.isolation_trees import anomaly_scores
 from watchfloor.models.outcomes import FALSE_POSITIVE, SLA_BREACH, add_feature_vector
 from watchfloor.operators.enrich import join_assets
+from watchfloor.operators.series import fill_calendar
 from watchfloor.plans import inputs, predictions
 from watchfloor.plans.predictions import FORECAST_START, TRAINING_CUTOFF
 from watchfloor.plans.sql import IS_SEVERE, WITH_ALERTS
@@ -78,11 +80,20 @@ def test_a_one_sided_history_gives_a_model_that_survives_saving(spark, tmp_path)
     assert 0.8 < scored.first().fp_probability < 1
 
 
-def test_isolation_trees_isolate_an_outlier_first():
-    random = np.random.default_rng(1)
-    points = np.vstack([random.normal(size=(255, 3)), [[0, 9, 0]]])
-    lengths = sum(relative_path_lengths(grow(points, random), points) for _ in range(50))
-    assert lengths.argmin() == 255
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_dir):
+    history = inputs.enriched(spark, small_dir)
+    iterations = FALSE_POSITIVE.fit(history).summary.totalIterations
+    assert 2 < iterations < 200
+    with pytest.raises(RuntimeError, match="did not converge"):
+        FALSE_POSITIVE.fit(history, max_iterations=2)
+
+
+def test_every_point_counts_in_the_forest_and_an_outlier_is_isolated_first(spark):
+    points = np.vstack([np.random.default_rng(1).normal(size=(255, 3)), [[0, 9, 0]]])
+    profiles = pa.table({**dict(zip("xyz", points.T)), "count": [10**6] * 255 + [1]})
+    forest = fit_forest(spark.createDataFrame(profiles).repartition(3), "xyz", trees=50, depth=8, seed=1)
+    assert anomaly_scores(forest, points).argmax() == 255
+    assert ((forest.size * (forest.feature < 0)).sum(axis=1) == 255 * 10**6 + 1).all()
 
 
 def test_asset_days_are_complete_and_flagged_by_rank(spark, data_dir):
@@ -150,3 +161,12 @@ def test_forecast_follows_a_lasting_change(spark):
     forecast = volume_forecast(volumes, MONDAY + timedelta(weeks=12), 1)
     by_tool = dict(values(forecast, "source_system", "forecast_count"))
     assert by_tool["grown"] > 2400 and by_tool["just_retired"] < 300
+
+
+def test_a_stray_date_in_year_one_stays_but_fills_no_centuries(spark):
+    stray = {"alert_date": date.min, "source_system": "SIEM", "alert_count": 1}
+    volumes = daily(spark, SIEM=[100] * 140).union(frame(spark, "daily_volume_by_source", [stray]))
+    filled = fill_calendar(volumes, ["source_system"], ["alert_count"], gap_weeks=52)
+    assert filled.count() < 520 and sum(values(filled, "alert_count")) == 14_001
+    forecast = volume_forecast(volumes, MONDAY + timedelta(weeks=20), 1)
+    assert values(forecast, "forecast_count") == pytest.approx([100], rel=0.02)

@@ -12,6 +12,9 @@ BASELINE_DAYS = 28
 
 _LEVEL_HALF_LIFE_DAYS = 10
 
+# After a year of silence, earlier empty days weigh less than 1e-10, so one stray old date need not fill centuries.
+_SILENT_WEEKS = 52
+
 # A tool's weekday shares start from those of all tools, with the weight of this many alerts.
 _POOLED_SHARE_WEIGHT = 50
 
@@ -24,7 +27,7 @@ def volume_forecast(daily: DataFrame, start: date, horizon_days: int = 14) -> Da
     """
     last = start + timedelta(days=horizon_days - 1)
     series = tool_series(daily).filter(F.col("alert_date") <= last)
-    days = fill_calendar(series, ["source_system"], ["alert_count"], F.lit(last)).withColumns(
+    days = fill_calendar(series, ["source_system"], ["alert_count"], F.lit(last), _SILENT_WEEKS).withColumns(
         {"age": F.datediff(F.lit(start), "alert_date"), "weekday": F.weekday("alert_date")}
     )
     tool = Window.partitionBy("source_system")

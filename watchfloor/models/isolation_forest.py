@@ -1,7 +1,7 @@
 """Scoring how unusual each asset's day is, by volume, severity, tools and off-hours alerts together."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.models import isolation_trees
-from watchfloor.models.isolation_trees import MAX_DEPTH, Tree, grow, relative_path_lengths
+from watchfloor.models.isolation_trees import Forest, anomaly_scores, grow, seedlings, summarise
 from watchfloor.operators.enrich import flag_high_severity
 from watchfloor.operators.joins import lookup_join
 from watchfloor.sources.scratch import checkpoint, materialize
@@ -20,9 +20,6 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 
 FEATURES = ("alert_count", "high_severity_count", "off_hours_count", "source_count")
 
-_ROWS_PER_TREE = 2**MAX_DEPTH
-_TREE_SCHEMA = "tree long, feature array<long>, threshold array<double>, relative_length array<double>"
-
 # Scores lie between 0 and 1, so this leaves at most a million different ones to rank.
 _SCORE_DECIMALS = 6
 
@@ -41,53 +38,55 @@ def asset_day_features(alerts: DataFrame) -> DataFrame:
     )
 
 
-def score_asset_days(alerts: DataFrame, trees: int = 100, anomaly_pct: float = 1.0, seed: int = 0) -> DataFrame:
+def score_asset_days(
+    alerts: DataFrame, trees: int = 100, depth: int = 10, anomaly_pct: float = 1.0, seed: int = 0
+) -> DataFrame:
     """Every asset's day with its features, ``anomaly_score`` and ``is_anomaly``.
 
     A day is an anomaly if at most ``anomaly_pct`` percent of all days score at least as high. Most
-    days share their features with very many others, so each distinct combination is scored once.
+    days share their features with very many others, so each distinct combination is one weighted row
+    to learn from, and is scored once.
     """
     days = materialize(asset_day_features(alerts))
-    forest = fit_forest(days, ["asset_id", "alert_date"], FEATURES, trees, seed)
-    score = F.round(anomaly_score(forest, FEATURES), _SCORE_DECIMALS)
-    profiles = checkpoint(days.groupBy(*FEATURES).count().withColumn("anomaly_score", score))
+    profiles = materialize(days.groupBy(*FEATURES).count())
+    score = F.round(anomaly_score(fit_forest(profiles, FEATURES, trees, depth, seed), FEATURES), _SCORE_DECIMALS)
+    profiles = checkpoint(profiles.withColumn("anomaly_score", score))
     cutoff = _lowest_score_in_top(profiles, anomaly_pct)
     scored = lookup_join(days, profiles.drop("count"), FEATURES)
     return scored.select(*days.columns, "anomaly_score", (F.col("anomaly_score") >= cutoff).alias("is_anomaly"))
 
 
-def fit_forest(rows: DataFrame, keys: Sequence[str], features: Sequence[str], trees: int, seed: int) -> list[Tree]:
-    """Grow each tree in a task, on the few hundred random rows that the method prescribes.
+def fit_forest(profiles: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int) -> Forest:
+    """Grow every tree on all rows, each standing for ``count`` points, with one pass per level.
 
-    Rows are dealt into hands of that size by a hash of their unique ``keys``, and each tree takes one
-    hand; a small table is dealt several times. The forest thus depends on the rows, not on their order.
+    A leaf that still holds several points at ``depth`` is credited with the splits that they would
+    usually take. The forest depends on the rows, not on their order or partitioning.
     """
-    hands = max(rows.count() // _ROWS_PER_TREE, 1)
-    dealt = rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(trees / hands) - 1))))
-    hand = F.col("deal") * hands + F.pmod(F.xxhash64(*keys, "deal", F.lit(seed)), F.lit(hands))
-    columns = list(features)
-
-    def grow_tree(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        tree = grow(sample[columns].to_numpy(float), np.random.default_rng([seed, *key]))
-        return pd.DataFrame([{"tree": key[0], **tree._asdict()}])
-
-    grown = (
-        dealt.select(hand.alias("tree"), *features)
-        .filter(F.col("tree") < trees)
-        .groupBy("tree")
-        .applyInPandas(grow_tree, _TREE_SCHEMA)
-    )
-    # One row of fixed size per tree.
-    return [Tree(*map(np.array, arrays)) for _, *arrays in sorted(grown.collect())]
+    columns, random = list(features), np.random.default_rng(seed)
+    merges = {f"{end}_{place}": how for end, how in (("low", F.min), ("high", F.max)) for place in range(len(columns))}
+    merges["size"] = F.sum
+    schema = ", ".join(["tree long", "node long", *(f"{name} double" for name in merges)])
+
+    def deepest_level(forest: Forest) -> pd.DataFrame:
+        def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (summarise(forest, rows[columns].to_numpy(float), rows["count"].to_numpy(float)) for rows in batches)
+
+        nodes = profiles.mapInPandas(summaries, schema).groupBy("tree", "node")
+        # At most one row per node of the level.
+        return nodes.agg(*(merge(name).alias(name) for name, merge in merges.items())).toArrow().to_pandas()
+
+    forest = seedlings(trees)
+    for level in range(depth + 1):
+        forest = grow(forest, deepest_level(forest), random if level < depth else None)
+    return forest
 
 
-def anomaly_score(forest: Sequence[Tree], features: Sequence[str]) -> Column:
+def anomaly_score(forest: Forest, features: Sequence[str]) -> Column:
     """A row's score between 0 and 1. Ordinary rows get about 0.5 or less."""
 
     @F.pandas_udf("double")
     def score(rows: pd.DataFrame) -> pd.Series:
-        points = rows.to_numpy(float)
-        return pd.Series(2.0 ** -(sum(relative_path_lengths(tree, points) for tree in forest) / len(forest)))
+        return pd.Series(anomaly_scores(forest, rows.to_numpy(float)))
 
     return score(F.struct(*features))
 

@@ -1,53 +1,79 @@
-"""Growing and walking one isolation tree (Liu, Ting and Zhou, 2008). This module runs inside Spark tasks.
+"""Isolation trees (Liu, Ting and Zhou, 2008) that grow a level at a time. This module runs inside Spark tasks.
 
-A tree is three arrays in heap order: node n has the children 2n + 1 and 2n + 2.
+A random split needs only the range of the points in its node. Ranges can be merged, so each task
+summarises its own points and none has to hold them all.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-MAX_DEPTH = 8
 _LEAF = -1
 
 
-class Tree(NamedTuple):
-    """Per node: the feature and threshold that split it or, for a leaf, its path length relative to the usual one."""
+class Forest(NamedTuple):
+    """Per tree and node: the feature and threshold that split it, and the number of points in it.
+
+    Nodes are in heap order: node n has the children 2n + 1 and 2n + 2.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
-    relative_length: np.ndarray
+    size: np.ndarray
+
+
+def seedlings(trees: int) -> Forest:
+    """Trees of nothing but a root."""
+    return Forest(np.full((trees, 1), _LEAF, np.int16), np.zeros((trees, 1)), np.zeros((trees, 1)))
+
+
+def summarise(forest: Forest, points: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
+    """``tree, node, size, low_0, ..., high_0, ...`` of the weighted points in each node of the deepest level."""
+    nodes = _walk(forest, points)
+    trees, rows = np.nonzero(nodes >= forest.size.shape[1] // 2)
+    columns = {"tree": trees, "node": nodes[trees, rows], "size": weights[rows], **dict(enumerate(points[rows].T))}
+    ends = {"low": "min", "high": "max"}
+    ranges = {f"{end}_{place}": (place, how) for end, how in ends.items() for place in range(points.shape[1])}
+    return pd.DataFrame(columns).groupby(["tree", "node"], as_index=False).agg(size=("size", "sum"), **ranges)
+
 
+def grow(forest: Forest, level: pd.DataFrame, random: np.random.Generator | None) -> Forest:
+    """Record the merged summary of the deepest level and, given ``random``, split its nodes of differing points."""
+    level = level.sort_values(["tree", "node"])
+    trees, nodes = level["tree"].to_numpy(), level["node"].to_numpy()
+    children = [(0, 0), (0, forest.size.shape[1] + 1 if random else 0)]
+    grown = Forest(*(np.pad(part, children, constant_values=fill) for part, fill in zip(forest, (_LEAF, 0, 0))))
+    grown.size[trees, nodes] = level["size"]
+    if random:
+        low, high = level.filter(like="low_").to_numpy(), level.filter(like="high_").to_numpy()
+        rows = np.flatnonzero((low < high).any(axis=1))
+        features = (random.random(low.shape) * (low < high))[rows].argmax(axis=1)
+        grown.feature[trees[rows], nodes[rows]] = features
+        grown.threshold[trees[rows], nodes[rows]] = random.uniform(low[rows, features], high[rows, features])
+    return grown
 
-def usual_path_length(size: int) -> float:
+
+def anomaly_scores(forest: Forest, points: np.ndarray) -> np.ndarray:
+    """Scores between 0 and 1: 0.5 for a point that takes the usual number of splits to isolate, more for fewer."""
+    nodes = _walk(forest, points)
+    lengths = np.floor(np.log2(nodes + 1)) + _usual_path_length(np.take_along_axis(forest.size, nodes, axis=1))
+    usual = _usual_path_length(forest.size[0, 0])
+    return 2.0 ** -(lengths.mean(axis=0) / usual if usual else np.ones(len(points)))
+
+
+def _usual_path_length(size: np.ndarray) -> np.ndarray:
     """The mean number of random splits that it takes to isolate one of ``size`` points."""
-    return 2 * (np.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size if size > 2 else size - 1
-
-
-def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
-    """Split the points at random until they are alone, all equal or ``MAX_DEPTH`` deep. Their order does not matter."""
-    nodes = 2 ** (MAX_DEPTH + 1) - 1
-    tree = Tree(np.full(nodes, _LEAF), np.zeros(nodes), np.ones(nodes))
-    pending = [(0, 0, points)] if len(points) > 1 else []
-    while pending:
-        node, depth, here = pending.pop()
-        low, high = here.min(axis=0), here.max(axis=0)
-        if depth == MAX_DEPTH or (low == high).all():
-            tree.relative_length[node] = (depth + usual_path_length(len(here))) / usual_path_length(len(points))
-            continue
-        feature = tree.feature[node] = random.choice(np.flatnonzero(low < high))
-        tree.threshold[node] = random.uniform(low[feature], high[feature])
-        above = here[:, feature] > tree.threshold[node]
-        pending += [(2 * node + 1, depth + 1, here[~above]), (2 * node + 2, depth + 1, here[above])]
-    return tree
-
-
-def relative_path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
-    """Walk all points down the tree at once. Unusual points end well below 1."""
-    rows = np.arange(len(points))
-    node = np.zeros(len(points), dtype=int)
-    for _ in range(MAX_DEPTH):
-        feature = tree.feature[node]
-        child = 2 * node + 1 + (points[rows, feature] > tree.threshold[node])
-        node = np.where(feature == _LEAF, node, child)
-    return tree.relative_length[node]
+    others = np.maximum(size - 1, 0)
+    return np.where(size > 2, 2 * (np.log(np.maximum(others, 1)) + np.euler_gamma - others / (others + 1)), others)
+
+
+def _walk(forest: Forest, points: np.ndarray) -> np.ndarray:
+    """The node at which each point ends in each tree."""
+    trees, rows = np.arange(len(forest.size))[:, None], np.arange(len(points))
+    nodes = np.zeros((len(trees), len(points)), int)
+    for _ in range(forest.size.shape[1].bit_length() - 1):
+        features = forest.feature[trees, nodes]
+        children = 2 * nodes + 1 + (points[rows, features] > forest.threshold[trees, nodes])
+        nodes = np.where(features == _LEAF, nodes, children)
+    return nodes

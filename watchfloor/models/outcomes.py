@@ -1,6 +1,6 @@
 """Predicting how triage will end, from what is known about an alert when it is assigned."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,11 +33,12 @@ class Outcome:
     probability: str
     features: Sequence[str]
 
-    def fit(self, history: DataFrame) -> LogisticRegressionModel:
+    def fit(self, history: DataFrame, max_iterations: int = 1000) -> LogisticRegressionModel:
         """Learn from every alert whose outcome is known. The model can be saved like any MLlib model.
 
         Alerts with equal features and outcome become one weighted row first, so the history is read
-        once and the optimiser iterates over a table that hardly grows with it.
+        once and the optimiser iterates over a table that hardly grows with it. It runs until the loss
+        has settled; if that takes ``max_iterations``, this is an error and no model is returned.
         """
         label = F.col(self.label).cast("double").alias("label")
         cells = history.dropna(subset=[self.label]).groupBy(self.tokens(), label).count()
@@ -48,9 +49,16 @@ class Outcome:
         training = checkpoint(cells.unionByName(prior))
         alert_count = training.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / alert_count, standardization=False, maxIter=20, tol=1e-3
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / alert_count,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=1e-3,
         )
-        return regression.fit(add_feature_vector(training))
+        model = regression.fit(add_feature_vector(training))
+        if model.summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"The model of {self.label} did not converge within {max_iterations} iterations")
+        return model
 
     def predict(self, model: LogisticRegressionModel, alerts: DataFrame) -> DataFrame:
         """Add the probability of the outcome to each alert.
@@ -66,10 +74,15 @@ class Outcome:
         )
         return alerts.withColumn(self.probability, 1 / (1 + F.exp(-log_odds)))
 
-    def backtest(self, alerts: DataFrame, cutoff: date) -> DataFrame:
-        """Learn from the alerts that fired before ``cutoff``, and predict those from then on."""
+    def backtest(
+        self, alerts: DataFrame, cutoff: date, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Learn from the alerts that fired before ``cutoff``, and predict those from then on.
+
+        ``enrich`` is applied after the cut, because Spark cannot push a filter through a salted join.
+        """
         is_past = F.col("alert_timestamp") < wall_clock(cutoff)
-        return self.predict(self.fit(alerts.filter(is_past)), alerts.filter(~is_past))
+        return self.predict(self.fit(enrich(alerts.filter(is_past))), enrich(alerts.filter(~is_past)))
 
     def tokens(self) -> Column:
         """The array ``tokens``: for each feature, a number that stands for it and the alert's value of it."""

@@ -69,17 +69,24 @@ def flag_anomalies(
 
 
 def fill_calendar(
-    series: DataFrame, keys: Sequence[str], values: Sequence[str], through: Column | str = "alert_date"
+    series: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    through: Column | str = "alert_date",
+    gap_weeks: int | None = None,
 ) -> DataFrame:
     """Give each series a row for every date from its first, with zeros in ``values`` where it had none.
 
-    A series ends on its own last date unless ``through`` names a later one.
+    A series ends on its own last date unless ``through`` names a later one. A run of empty days that
+    is longer than ``gap_weeks`` loses whole weeks at its start; the rows of the series all stay.
     """
     next_date = F.lead("alert_date").over(Window.partitionBy(*keys).orderBy("alert_date"))
     spans = series.withColumn("_until", F.coalesce(F.date_sub(next_date, 1), through))
-    days = spans.selectExpr("*", "explode(sequence(0, datediff(_until, alert_date))) AS _offset")
+    gap = "datediff(_until, alert_date)"
+    skipped = "0" if gap_weeks is None else f"int(greatest({gap} div 7 - {gap_weeks:d}, 0)) * 7"
+    days = spans.selectExpr("*", f"posexplode(sequence({skipped}, {gap})) AS (_place, _offset)")
     return days.selectExpr(
         *keys,
-        "date_add(alert_date, _offset) AS alert_date",
-        *(f"if(_offset = 0, {value}, 0) AS {value}" for value in values),
+        "date_add(alert_date, if(_place = 0, 0, _offset)) AS alert_date",
+        *(f"if(_place = 0, {value}, 0) AS {value}" for value in values),
     )
