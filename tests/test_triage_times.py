@@ -80,6 +80,13 @@ def test_a_waiting_alert_counts_only_for_as_long_as_it_has_waited(spark):
     ]
 
 
+def test_alerts_that_have_just_fired_do_not_dilute_their_hour(spark):
+    fresh = alert(alert_timestamp=NOON + HOUR - timedelta(minutes=1), status="Open", time_to_triage_minutes=None)
+    alerts = frame(spark, "alerts", [alert(time_to_triage_minutes=30.0)] * 10 + [fresh] * 90)
+    curve = triage_survival(alerts, NOON + HOUR)
+    assert values(curve, "reached_count", "still_waiting_count", "triaged_pct") == [(100, 90, 100.0)]
+
+
 def test_a_hard_queue_does_not_count_against_an_analyst(spark):
     mostly_hard = batch(20, 10, source_system="hard") + batch(10, 1)
     mostly_easy = batch(2, 1, source_system="hard", assigned_analyst="bo") + batch(50, 5, assigned_analyst="bo")

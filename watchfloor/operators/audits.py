@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.metrics import percent
-from watchfloor.operators.joins import lookup_join, prefilter, union_sources
-from watchfloor.operators.quality import breaks, meets, valid_alerts
-from watchfloor.policy import QUALITY_RULES
+from watchfloor.operators.joins import lookup_join, prefilter, salted_join, union_sources
+from watchfloor.operators.quality import breaks, meets, repair_severity, rules_before_triage, valid_alerts
+from watchfloor.policy import QUALITY_RULES, UNFINISHED_STATUSES
 from watchfloor.schemas import ALERT, ASSET
 from watchfloor.sources.scratch import checkpoint, materialize
 
@@ -26,30 +26,38 @@ def quality_rule_report(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RU
 def quarantine_recovery(alerts: DataFrame, revisions: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
     """Per tool, how many rejected rows are really lost. Each gets the first ``outcome`` that applies.
 
-    'redelivered': a valid row of the same id landed too. 'revised': the id has a valid revision.
-    'repairable': the row is valid once the case and padding of its severity are put right. Else 'lost'.
+    'redelivered' or 'revised': a valid row or revision of the same alert arrived later. Ids collide, so
+    the tool and asset must agree too. 'repairable': the row is valid once the case and padding of its
+    severity are put right. 'awaiting_triage': it is unfinished and lacks only its triage time. Else 'lost'.
     """
-    rejected = alerts.filter(breaks(*rules.values()))
-    is_repairable = ~breaks(*rules.values())
-    rejected_ids = materialize(
-        rejected.withColumn("severity", F.initcap(F.trim("severity")))
-        .groupBy("alert_id", "source_system", is_repairable.alias("is_repairable"))
-        .count()
+    # Nulls inside a struct equal each other, so alerts without a tool or asset can match.
+    identity = F.struct("alert_id", "source_system", "asset_id").alias("alert")
+    arrivals = union_sources(
+        valid_alerts(alerts, rules).select("alert_id", identity, F.col("received_at").alias("delivered_at")),
+        valid_alerts(revisions, rules).select("alert_id", identity, F.col("received_at").alias("revised_at")),
+    )
+    is_waiting = F.expr(f"time_to_triage_minutes IS NULL AND status IN {UNFINISHED_STATUSES}")
+    by_itself = (
+        F.when(meets(*rules.values()), "repairable")
+        .when(is_waiting & meets(*rules_before_triage(rules).values()), "awaiting_triage")
+        .otherwise("lost")
     )
-    valid_ids = union_sources(
-        valid_alerts(alerts, rules).selectExpr("alert_id", "true AS is_delivery"),
-        valid_alerts(revisions, rules).selectExpr("alert_id", "false AS is_delivery"),
+    rejected = repair_severity(alerts.filter(breaks(*rules.values())))
+    rejected = materialize(rejected.select(identity, "received_at", by_itself.alias("by_itself")))
+    latest = (
+        prefilter(arrivals, rejected.select("alert.alert_id"))
+        .groupBy("alert")
+        .agg(F.max("delivered_at").alias("delivered_at"), F.max("revised_at").alias("revised_at"))
     )
-    replaced = (
-        prefilter(valid_ids, rejected_ids.select("alert_id"))
-        .groupBy("alert_id")
-        .agg(F.expr("if(bool_or(is_delivery), 'redelivered', 'revised') AS replacement"))
+    outcome = (
+        F.when(F.col("delivered_at") > F.col("received_at"), "redelivered")
+        .when(F.col("revised_at") > F.col("received_at"), "revised")
+        .otherwise(F.col("by_itself"))
     )
-    outcome = F.expr("coalesce(replacement, if(is_repairable, 'repairable', 'lost')) AS outcome")
     return (
-        rejected_ids.join(replaced, "alert_id", "left")
-        .groupBy("source_system", outcome)
-        .agg(F.sum("count").alias("rejected_count"))
+        salted_join(rejected, latest, ["alert"])
+        .groupBy("alert.source_system", outcome.alias("outcome"))
+        .agg(F.count("*").alias("rejected_count"))
     )
 
 

@@ -1,37 +1,31 @@
-"""Bursts that a tool's daily total hides: a single loud hour, or one rule spreading to new assets."""
+"""Bursts that a tool's daily total hides: a single loud hour, or one rule spreading to new assets.
 
-from pyspark.sql import DataFrame
+Both are judged against the days before, and against the same weekday of the weeks before, so that
+routine weekly work is no burst. Days without alerts count as 0 from a series' first date on, but need
+no row. The spread is never taken to be below counting noise, or a second alert in a quiet hour would flag.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.operators.series import exceeds, fill_calendar, flag_anomalies, preceding_baseline
+from watchfloor.operators.series import exceeds
 from watchfloor.operators.summaries import daily_counts
 from watchfloor.policy import DEFAULT_DETECTOR, Detector
 
 # Hours are tested 24 times as often as days, so their threshold is higher.
 HOURLY_DETECTOR = Detector(z_threshold=5.0)
 
+BASELINE_WEEKS = 4
 
-def hourly_volume_spikes(alerts: DataFrame, detector: Detector = HOURLY_DETECTOR) -> DataFrame:
-    """The hours in which a tool was far louder than at the same hour of the days before.
 
-    Hours without alerts count as 0 from the tool's first date on. The spread is never taken to be
-    below counting noise, or a second alert in a quiet hour would be a spike.
-    """
+def hourly_volume_spikes(alerts: DataFrame, detector: Detector = HOURLY_DETECTOR) -> DataFrame:
+    """The hours in which a tool was far louder than at the same hour of the days and weeks before."""
     series = ["source_system", "alert_hour"]
-    every_hour = (
-        daily_counts(alerts.filter("source_system IS NOT NULL"), *series)
-        .groupBy("source_system", "alert_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("alert_hour", "alert_count"))).alias("by_hour"))
-        .selectExpr("*", "explode(sequence(0, 23)) AS alert_hour")
-        .withColumn("alert_count", F.expr("coalesce(try_element_at(by_hour, alert_hour), 0)"))
-    )
-    judged = preceding_baseline(fill_calendar(every_hour, series, ["alert_count"]), series, detector)
-    z_score = F.expr("(alert_count - baseline_mean) / greatest(baseline_std, sqrt(baseline_mean + 1))")
-    return (
-        judged.withColumn("z_score", z_score)
-        .filter(exceeds(F.col("z_score"), detector.z_threshold))
-        .select("source_system", "alert_date", "alert_hour", "alert_count", "baseline_mean", "z_score")
-    )
+    hours = daily_counts(alerts.filter("source_system IS NOT NULL"), *series)
+    spikes = _bursts(hours, ["source_system"], series, "alert_count", detector)
+    return spikes.select("source_system", "alert_date", "alert_hour", "alert_count", "baseline_mean", "z_score")
 
 
 def rule_outbreaks(alerts: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
@@ -46,4 +40,22 @@ def rule_outbreaks(alerts: DataFrame, detector: Detector = DEFAULT_DETECTOR) ->
         .agg(F.min("alert_date").alias("alert_date"))
     )
     spread = first_hits.groupBy(*rule, "alert_date").agg(F.count("*").alias("new_assets"))
-    return flag_anomalies(spread, rule, "new_assets", detector).filter("is_anomaly").drop("rolling_std", "is_anomaly")
+    return _bursts(spread, rule, rule, "new_assets", detector).select(*spread.columns, "baseline_mean", "z_score")
+
+
+def _bursts(days: DataFrame, owner: Sequence[str], series: Sequence[str], value: str, detector: Detector) -> DataFrame:
+    """The rows that exceed both baselines, with the nearer one. All series of an ``owner`` start on its first date."""
+    day, count = F.unix_date("alert_date"), F.col(value).cast("double")
+
+    def against(step: int, steps: int) -> Column:
+        earlier = Window.partitionBy(*series, F.pmod(day, F.lit(step))).orderBy(day).rangeBetween(-step * steps, -1)
+        size = F.least(F.floor(F.col("age") / step), F.lit(steps))
+        total, squares = (F.coalesce(F.sum(term).over(earlier), F.lit(0.0)) for term in (count, count * count))
+        mean = F.try_divide(total, size)
+        variance = F.greatest(F.try_divide(squares - total * mean, size - 1), mean + 1)
+        return F.when(size > 0, F.struct(((count - mean) / F.sqrt(variance)).alias("z_score"), mean.alias("mean")))
+
+    aged = days.withColumn("age", day - F.min(day).over(Window.partitionBy(*owner)))
+    judged = aged.withColumn("nearer", F.least(against(1, detector.window), against(7, BASELINE_WEEKS)))
+    is_burst = (F.col("age") >= detector.min_periods) & exceeds(F.col("nearer.z_score"), detector.z_threshold)
+    return judged.filter(is_burst).selectExpr(*days.columns, "nearer.mean AS baseline_mean", "nearer.z_score")

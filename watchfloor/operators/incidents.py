@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import minutes, time_slot
 from watchfloor.functions.metrics import percent
-from watchfloor.operators.joins import salted_join
+from watchfloor.operators.joins import heavy_buckets, key_bucket, salted_join, union_sources
 from watchfloor.policy import SEVERITIES
+from watchfloor.sources.scratch import materialize
 
 GAP_MINUTES = 30
+HEAVY_SLOT_ROWS = 1_000_000
+
+# At most the inverse of this many key buckets can be heavy.
+_HEAVY_SHARE = 0.0001
 
 
 def asset_incidents(alerts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -49,28 +54,33 @@ def asset_incidents(alerts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     )
 
 
-def cross_source_correlation(alerts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def cross_source_correlation(
+    alerts: DataFrame, gap_minutes: int = GAP_MINUTES, heavy_rows: int = HEAVY_SLOT_ROWS
+) -> DataFrame:
     """For each ordered pair of tools, how often an alert of one is followed by the other on the same asset.
 
     A tool follows an alert within ``gap_minutes`` exactly if its last alert in the same slot is not
     earlier, or its first alert in the next slot is soon enough. So each alert is compared with one
-    summary row per tool, never with other alerts.
+    summary per tool, never with other alerts. The alerts are scanned once and shuffled once, by asset
+    and slot. Only slots that may hold more than ``heavy_rows`` are summarised apart and joined with salt.
     """
-    fired = F.col("alert_timestamp")
-    moments = (
-        alerts.filter("asset_id IS NOT NULL AND source_system IS NOT NULL")
-        .select("asset_id", "source_system", fired)
-        .withColumn("slot", time_slot(fired, gap_minutes))
-    )
-    seen_from = F.expr("stack(2, slot, alert_timestamp, null, slot - 1, null, alert_timestamp) AS (slot, here, next)")
-    followers = (
-        moments.select("asset_id", F.col("source_system").alias("following_source"), seen_from)
-        .groupBy("asset_id", "slot", "following_source")
-        .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
+    fired, place = F.col("alert_timestamp"), ["asset_id", "slot"]
+    named = alerts.filter("asset_id IS NOT NULL AND source_system IS NOT NULL")
+    moments = materialize(named.select("asset_id", "source_system", fired))
+    # An alert is seen from its own slot and from the one before.
+    seen = moments.withColumn("own", time_slot(fired, gap_minutes)).selectExpr(
+        "asset_id",
+        "source_system",
+        "stack(2, own, alert_timestamp, null, own - 1, null, alert_timestamp) AS (slot, here, next)",
     )
+    heavy = heavy_buckets(seen, place, _HEAVY_SHARE).filter(F.col("bucket_rows") > heavy_rows).collect()
+    is_heavy = key_bucket(place).isin([row.bucket for row in heavy])
+    compared = _followers_by_window(seen.filter(~is_heavy), place)
+    if heavy:
+        compared = union_sources(compared, _followers_by_join(seen.filter(is_heavy), place))
+    here = F.col("here")
     pairs = (
-        salted_join(moments, followers, ["asset_id", "slot"], "inner")
-        .filter((F.col("last_here") >= fired) | (F.col("first_next") <= fired + minutes(gap_minutes)))
+        compared.filter((F.col("last_here") >= here) | (F.col("first_next") <= here + minutes(gap_minutes)))
         .groupBy("source_system", "following_source")
         .agg(F.count("*").alias("followed_count"))
     )
@@ -81,3 +91,22 @@ def cross_source_correlation(alerts: DataFrame, gap_minutes: int = GAP_MINUTES)
         .filter("source_system != following_source")
         .withColumn("followed_pct", percent("followed_count", "source_alerts"))
     )
+
+
+def _followers_by_window(seen: DataFrame, place: list[str]) -> DataFrame:
+    tool = Window.partitionBy(*place, "source_system")
+    summary = F.struct(
+        F.col("source_system").alias("following_source"),
+        F.max("here").over(tool).alias("last_here"),
+        F.min("next").over(tool).alias("first_next"),
+    )
+    summarised = seen.repartition(*place).withColumn("summary", summary)
+    gathered = summarised.withColumn("tools", F.collect_set("summary").over(Window.partitionBy(*place)))
+    return gathered.filter("here IS NOT NULL").select("source_system", "here", F.inline("tools"))
+
+
+def _followers_by_join(seen: DataFrame, place: list[str]) -> DataFrame:
+    summaries = seen.groupBy(*place, F.col("source_system").alias("following_source")).agg(
+        F.max("here").alias("last_here"), F.min("next").alias("first_next")
+    )
+    return salted_join(seen.filter("here IS NOT NULL"), summaries, place, "inner")

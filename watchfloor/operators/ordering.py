@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.concurrency import shuffle_partitions
 from watchfloor.sources.scratch import materialize
 
 
 def sort_by_keys(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sort a table of any size. Rows with equal keys may span tasks, so a hot key fills none of them."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
+    """Sort a table of any size. Rows with equal keys may span tasks, so a hot key fills none of them.
+
+    The number of ranges is fixed. Spark would merge them by compressed bytes, of which identical rows have few.
+    """
+    order = [*keys, "_origin"]
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(shuffle_partitions(rows), *order)
+    return ranges.sortWithinPartitions(*order).drop("_origin")
 
 
 def sort_by_metric(

@@ -1,5 +1,6 @@
 """Validation: type raw alerts, split them into valid and rejected ones, and check file layouts."""
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.parsing import parse_number, parse_timestamp, parse_verdict
 from watchfloor.operators.joins import union_sources
-from watchfloor.policy import QUALITY_RULES
+from watchfloor.policy import QUALITY_RULES, SEVERITIES
 from watchfloor.schemas import RAW_EXPORTS
 
 
@@ -43,9 +44,21 @@ def valid_alerts(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) ->
     return alerts.filter(meets(*rules.values()))
 
 
+def rules_before_triage(rules: Mapping[str, str]) -> dict[str, str]:
+    """The rules that an alert can meet while it is still waiting: all but the one on triage time."""
+    return {reason: rule for reason, rule in rules.items() if reason != "bad_triage_time"}
+
+
 def valid_but_for_triage(alerts: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
     """The rows that meet every rule but the one on triage time, for reports on alerts that are still waiting."""
-    return valid_alerts(alerts, {reason: rule for reason, rule in rules.items() if reason != "bad_triage_time"})
+    return valid_alerts(alerts, rules_before_triage(rules))
+
+
+def repair_severity(alerts: DataFrame) -> DataFrame:
+    """Spell a severity exactly if it differs from a level only in ASCII case and outer spaces."""
+    folded = F.translate(F.trim("severity"), string.ascii_uppercase, string.ascii_lowercase)
+    spellings = [F.when(folded == level.lower(), level) for level in SEVERITIES]
+    return alerts.withColumn("severity", F.coalesce(*spellings, "severity"))
 
 
 def quarantined_alerts(

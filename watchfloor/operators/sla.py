@@ -1,6 +1,6 @@
 """Triage against its targets: the effect of other targets, the backlog over time, and how long alerts wait."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from watchfloor.functions.clock import minutes, seconds_between, wall_clock
 from watchfloor.functions.metrics import percent
 from watchfloor.operators.enrich import add_alert_age
 from watchfloor.operators.quality import valid_but_for_triage
-from watchfloor.policy import SEVERITIES, UNFINISHED_STATUSES
+from watchfloor.policy import QUALITY_RULES, SEVERITIES, UNFINISHED_STATUSES
 
 _SECONDS_PER_HOUR = 3600
 
@@ -72,22 +72,28 @@ def triage_backlog_by_hour(alerts: DataFrame, start: date, end: date) -> DataFra
     )
 
 
-def triage_survival(alerts: DataFrame, as_of: date) -> DataFrame:
+def triage_survival(alerts: DataFrame, as_of: date, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
     """Per severity, the Kaplan-Meier estimate of the share of alerts triaged by the end of each hour of waiting.
 
     The KPIs see only triaged alerts, which flatters them. This takes unvalidated alerts and also uses
-    those still waiting at ``as_of``, for as long as they have waited. Hours in which no alert was
-    triaged or last seen have no row.
+    those still waiting at ``as_of``, for as many minutes as they have waited. Hours in which no alert
+    was triaged or last seen have no row.
     """
     is_usable = f"time_to_triage_minutes >= 0 OR time_to_triage_minutes IS NULL AND status IN {UNFINISHED_STATUSES}"
-    fired = valid_but_for_triage(alerts).filter(is_usable).filter(F.col("alert_timestamp") <= wall_clock(as_of))
+    fired = valid_but_for_triage(alerts, rules).filter(is_usable).filter(F.col("alert_timestamp") <= wall_clock(as_of))
     is_triaged = F.expr("(time_to_triage_minutes <= alert_age_minutes) IS TRUE")
-    hours = (
+    by_minute = (
         add_alert_age(fired, as_of)
-        .groupBy("severity", F.expr("int(least(time_to_triage_minutes, alert_age_minutes) / 60) AS hours_waited"))
-        .agg(F.count_if(is_triaged).alias("triaged_count"), F.count_if(~is_triaged).alias("still_waiting_count"))
+        .groupBy("severity", F.expr("floor(least(time_to_triage_minutes, alert_age_minutes)) AS minute"))
+        .agg(F.count_if(is_triaged).alias("triaged"), F.count_if(~is_triaged).alias("still_waiting"))
     )
     level = Window.partitionBy("severity")
-    reached = F.sum(F.expr("triaged_count + still_waiting_count")).over(level.orderBy(F.desc("hours_waited")))
-    untriaged = F.product(F.expr("1 - triaged_count / reached_count")).over(level.orderBy("hours_waited"))
-    return hours.withColumn("reached_count", reached).withColumn("triaged_pct", (1 - untriaged) * 100)
+    reached = F.sum(F.expr("triaged + still_waiting")).over(level.orderBy(F.desc("minute")))
+    untriaged = F.product(F.expr("1 - triaged / reached")).over(level.orderBy("minute"))
+    curve = by_minute.withColumn("reached", reached).withColumn("untriaged", untriaged)
+    return curve.groupBy("severity", F.expr("int(minute div 60) AS hours_waited")).agg(
+        F.sum("triaged").alias("triaged_count"),
+        F.sum("still_waiting").alias("still_waiting_count"),
+        F.max("reached").alias("reached_count"),
+        ((1 - F.min("untriaged")) * 100).alias("triaged_pct"),
+    )

@@ -1,5 +1,6 @@
 """How the work is spread over shifts and analysts, and how to even it out."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +12,7 @@ from watchfloor.operators.joins import lookup_join
 from watchfloor.operators.ordering import number_rows
 from watchfloor.operators.quality import valid_but_for_triage
 from watchfloor.operators.tally import breach_rate, mean_triage_minutes, tally
-from watchfloor.policy import UNFINISHED_STATUSES
+from watchfloor.policy import QUALITY_RULES, UNFINISHED_STATUSES
 
 _DAY_MINUTES = 24 * 60
 _WEEK_MINUTES = 7 * _DAY_MINUTES
@@ -44,13 +45,15 @@ def shift_coverage_by_hour(alerts: DataFrame) -> DataFrame:
     )
 
 
-def open_alert_aging(alerts: DataFrame, roster: DataFrame, as_of: date) -> DataFrame:
+def open_alert_aging(
+    alerts: DataFrame, roster: DataFrame, as_of: date, rules: Mapping[str, str] = QUALITY_RULES
+) -> DataFrame:
     """Each analyst's unfinished alerts by severity and age at ``as_of``.
 
     It takes unvalidated alerts and applies every rule but the one on triage time, because the alerts
     that nobody has triaged yet are the ones this report is most needed for.
     """
-    waiting = _unfinished(valid_but_for_triage(alerts)).filter(F.col("alert_timestamp") <= wall_clock(as_of))
+    waiting = _unfinished(valid_but_for_triage(alerts, rules)).filter(F.col("alert_timestamp") <= wall_clock(as_of))
     age = F.col("alert_age_minutes")
     figures = {
         "open_count": F.count("*"),
