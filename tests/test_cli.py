@@ -44,7 +44,12 @@ def test_export_curate_and_publish_through_csv(run, tmp_path):
     [
         ("refresh ~/landing ~/out --run-date 2025-03-04", "run_log", "quarantined_count", [1]),
         ("load-batch ~/landing ~/out --batch-id 7 --since 2025-03-03", "daily_volume_by_source", "last_batch", [7]),
-        ("merge-revisions ~/landing ~/out --load", "alerts", "status", ["Closed", "Open"]),
+        ("merge-revisions ~/landing ~/out --load --batch-id 1", "alerts/copy-1", "status", ["Closed", "Open"]),
+        ("history ~/landing ~/out --at 2025-03-04", "alert_versions", "is_current", [False, True, True]),
+        ("inventory-snapshot ~/landing ~/out --taken-at 2025-03-01", "alerts_with_inventory", "was_listed", [0, 0]),
+        ("replay-quarantine ~/landing ~/out", "alerts_enriched", "alert_id", ["A1", "A2"]),
+        ("expire ~/out --load ~/landing --run-date 2026-01-01", "published/copy-1/daily_summary", "alert_count", [2]),
+        ("load-star ~/landing ~/out --batch-id 1", "fact_alerts", "date_key", [20250303] * 2),
         ("rebalance ~/landing ~/out", "workload_moves", "new_analyst", ["bo"]),
         ("query add_alert_age ~/landing --date 2025-03-04 --output ~/out", "*", "alert_age_minutes", [720, 720]),
         ("query kpi_summary ~/landing --output ~/out", "kpi_summary", "total_alerts", [2]),
@@ -59,7 +64,29 @@ def test_stream_needs_its_lookup_tables(run, tmp_path):
     with pytest.raises(SystemExit, match="--landing"):
         run("stream shift-kpis ~/inbox ~/out")
     stored = run("stream shift-kpis ~/inbox ~/out --landing ~/landing")
-    assert values(stored("out/shift_kpis"), "analyst_shift", "alert_count") == [("Day", 1)]
+    assert values(stored("out/published/copy-1/shift_kpis"), "analyst_shift", "alert_count") == [("Day", 1)]
+
+
+def test_published_tables_can_be_analysed(run):
+    run("publish ~/landing ~/curated --run-id 1 --format orc")
+    stored = run("analyse ~/curated ~/reports --published --format orc")
+    assert values(stored("reports/findings"), "total_alerts") == [2]
+
+
+def test_closures_are_streamed_from_two_inboxes(run, tmp_path):
+    write_table(tmp_path / "inbox/first.parquet", "alerts", [alert(status="Open")])
+    write_table(tmp_path / "changes/first.parquet", "alert_revisions", [alert(revision_id=7)])
+    assert values(run("stream-closures ~/inbox ~/changes ~/out")("out/closures"), "first_closing") == [7]
+
+
+def test_a_query_runs_under_a_policy_file(run, tmp_path):
+    (tmp_path / "policy.json").write_text('{"detector": {"window": 2, "min_periods": 1}, "warn_above_pct": -1}')
+    effects = [("source_volume_anomalies", "rolling_mean", 2), ("shift_sla_status", "sla_status", "warn")]
+    for name, column, expected in effects:
+        stored = run(f"query {name} ~/landing --policy ~/policy.json --output ~/out")
+        assert values(stored(f"out/{name}"), column) == [expected]
+    with pytest.raises(SystemExit, match="takes no policy"):
+        run("query check_schema ~/landing --policy ~/policy.json")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

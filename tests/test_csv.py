@@ -13,6 +13,7 @@ from watchfloor.schemas import ALERT, ANALYST
 from watchfloor.sources.csv_exports import CsvFiles, read_alerts_csv, read_assets_csv, read_roster_csv
 from watchfloor.sources.csv_tables import read_csv, write_csv
 from watchfloor.sources.line_archive import restore_files
+from watchfloor.sources.scratch import materialize
 
 
 def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
@@ -27,6 +28,23 @@ def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_a_quoted_comma_in_the_header_shifts_no_column(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", '"owner, team",asset_id,region', "ops,web-1,NA")
+    assert values(read_assets_csv(spark, str(tmp_path)), "asset_id", "region") == [("web-1", "NA")]
+
+
+def test_the_files_are_read_only_once(spark, tmp_path):
+    def stage_and_spoil_the_file(rows):
+        stored = materialize(rows)
+        write_lines(tmp_path / "team.csv", "shift", "spoilt")
+        return stored
+
+    write_lines(tmp_path / "team.csv", "analyst_id", "ana", " ")
+    files = CsvFiles(spark, str(tmp_path), stage=stage_and_spoil_the_file)
+    assert values(files.read(["analyst_id"]), "analyst_id") == ["ana", " "]
+    assert values(files.headers, "header") == [["analyst_id"]]
+
+
 def test_every_non_empty_line_is_one_record(spark, tmp_path):
     lines = ["analyst_id,shift", "  ", "#1,Day", 'ana,"never closed', '"",', "bo,Night"]
     write_lines(tmp_path / "team.csv", "analyst_id,shift", *lines)

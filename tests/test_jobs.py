@@ -18,11 +18,14 @@ from watchfloor.jobs.rebalance import plan_rebalance
 from watchfloor.jobs.refresh import daily_refresh, read_run_log
 from watchfloor.jobs.revisions import RevisedAlerts
 from watchfloor.operators.reconcile import reconcile_totals
+from watchfloor.plans import inputs, loads
 from watchfloor.plans.catalog import expected_sql
 from watchfloor.plans.sql import WITH_ALERTS
 from watchfloor.sources.landing import read_inputs
 from watchfloor.sources.partitioned import DatedTable
+from watchfloor.sources.publication import PublishedDates
 from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore
+from watchfloor.streaming.revisions import RevisionStream
 
 DAY = timedelta(days=1)
 
@@ -160,40 +163,74 @@ def assert_redated(revised):
     assert values(revised.quarantine.read(), "revision_id", "dq_reasons") == [(9, ["bad_severity"])]
 
 
-def test_a_redated_alert_leaves_its_old_date(revised, redating, tmp_path):
-    untouched = data_files(tmp_path / f"alerts/alert_date={MONDAY + 2 * DAY}")
-    revised.merge(redating)
+def dated_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("alert_date=*/part-*"))
+
+
+def test_a_redated_alert_leaves_its_old_date_and_each_date_is_written_once(revised, redating, tmp_path):
+    before = dated_files(tmp_path)
+    revised.merge(redating, batch_id=0)
     assert_redated(revised)
-    assert untouched <= data_files(tmp_path / "alerts")
-    assert not list((tmp_path / "alerts/_journal").iterdir())
+    assert [file.parent.name for file in dated_files(tmp_path) - before] == [f"alert_date={MONDAY + DAY}"]
+    assert before <= dated_files(tmp_path)
 
 
 def test_repeated_and_older_revisions_rewrite_nothing(spark, revised, redating, tmp_path):
-    revised.merge(redating)
-    merged = data_files(tmp_path / "alerts")
-    revised.merge(redating)
-    revised.merge(frame(spark, "alert_revisions", [alert(revision_id=1)]), batch_id=1)
-    assert data_files(tmp_path / "alerts") == merged
+    revised.merge(redating, batch_id=0)
+    merged = dated_files(tmp_path)
+    revised.merge(redating, batch_id=0)
+    older = [alert(revision_id=1), alert(revision_id=2, severity="")]
+    revised.merge(frame(spark, "alert_revisions", older), batch_id=1)
+    assert dated_files(tmp_path) == merged
+    assert sorted(values(revised.quarantine.read(), "revision_id")) == [2, 9]
+
 
+def test_a_merge_that_stops_while_writing_a_date_loses_nothing(revised, redating, monkeypatch):
+    write = DatedTable.overwrite_dates
 
-def test_a_merge_that_stops_while_replacing_a_date_loses_nothing(revised, redating, tmp_path, monkeypatch):
-    def stop_between_removing_and_moving(table, rows):
-        for file in data_files(tmp_path / f"alerts/alert_date={MONDAY + DAY}"):
-            file.unlink()
+    def write_some_and_stop(table, rows):
+        write(table, rows.limit(1))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(DatedTable, "overwrite_dates", stop_between_removing_and_moving)
-        revised.merge(redating)
-    revised.merge(redating)
+        patch.setattr(DatedTable, "overwrite_dates", write_some_and_stop)
+        revised.merge(redating, batch_id=0)
+    assert values(revised.read().orderBy("alert_id"), "revision_id") == [5, None, None]
+    revised.merge(redating, batch_id=0)
     assert_redated(revised)
 
     newer = redating.limit(1).replace(5, 6, "revision_id")
     revised.merge(newer, batch_id=1)
-    revised.merge(redating)
+    revised.merge(redating, batch_id=0)
     assert 6 in values(revised.read(), "revision_id")
 
 
+def test_a_streamed_batch_reads_no_stored_alert_until_it_is_time_to_fold(revised, redating, monkeypatch):
+    stream = RevisionStream(revised.spark, revised.output_dir, fold_every=2)
+    with monkeypatch.context() as patch:
+        patch.delattr(PublishedDates, "read")
+        stream.store_batch(redating, 0)
+    stream.store_batch(redating.limit(0), 1)
+    assert_redated(revised)
+    assert revised.pending_batches() == 0
+
+
+def test_a_catalog_load_that_is_run_again_leaves_one_copy(spark, empty_dir):
+    def location():
+        loads.curated_catalog_load(spark, empty_dir, "rerun_test")
+        return {file.rsplit("/", 1)[0] for file in spark.table("rerun_test.kpi_summary").inputFiles()}
+
+    assert location() == location()
+
+
+def test_rejected_records_of_restored_files_name_the_archived_file(spark, odd_dir, tmp_path):
+    raw_dir = inputs.restored_exports(spark, odd_dir, *inputs.LINE_ARCHIVES)
+    curate_from_csv(raw_dir, CsvStore(spark, str(tmp_path)), names=inputs.export_names(spark, odd_dir))
+    for name in ("quarantine", "schema_report"):
+        named = set(values(spark.read.parquet(str(tmp_path / name)), "file_name"))
+        assert {"av/renamed.csv", "überall/" * 40 + "wider.csv"} <= named
+
+
 def test_the_planned_moves_reach_the_targets(spark, data_dir, tmp_path):
     alerts, _, analysts = read_inputs(spark, data_dir)
     plan = plan_rebalance(alerts, analysts, str(tmp_path))

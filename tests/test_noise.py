@@ -1,11 +1,20 @@
 """Incidents, bursts and rule tuning, on rows with a known answer."""
 
-from datetime import timedelta
+from collections import defaultdict
+from datetime import datetime, timedelta
+from itertools import combinations
+
+import pytest
 
 from tests.builders import NOON, alert, assessed, values
+from tests.compare import run_sql
 from watchfloor.operators.bursts import hourly_volume_spikes, rule_outbreaks
+from watchfloor.operators.campaigns import alert_campaigns
+from watchfloor.operators.components import connected_components
 from watchfloor.operators.incidents import asset_incidents, cross_source_correlation
 from watchfloor.operators.tuning import noisy_asset_rules, rule_drift, suppression_what_if
+from watchfloor.plans import noise
+from watchfloor.plans.sql import IS_SEVERE, WITH_ALERTS
 
 
 def after(days=0, minutes=0, microseconds=0, **changes):
@@ -20,11 +29,13 @@ def test_an_incident_lasts_while_no_gap_exceeds_thirty_minutes(spark):
     assert values(incidents, "alert_count", "source_count", "top_severity") == [(101, 1, "High"), (1, 1, "Critical")]
 
 
-def test_an_alert_is_followed_once_and_both_ends_of_the_gap_count(spark):
+@pytest.mark.parametrize("heavy_rows", [1000, 6, 0])
+def test_an_alert_is_followed_once_and_both_ends_of_the_gap_count(spark, heavy_rows):
     followers = [after(minutes=40, source_system="EDR")] * 3
     offsets = [(10, -1), (10, 0), (40, 0), (40, 0), (40, 1)]
     leaders = [after(minutes=minutes, microseconds=micros) for minutes, micros in offsets]
-    pairs = cross_source_correlation(assessed(spark, [*leaders, *followers, after(minutes=39, asset_id="db-1")]))
+    alerts = assessed(spark, [*leaders, *followers, after(minutes=39, asset_id="db-1")])
+    pairs = cross_source_correlation(alerts, heavy_rows=heavy_rows)
     assert sorted(values(pairs, "source_system", "followed_count", "source_alerts")) == [("EDR", 3, 3), ("SIEM", 3, 6)]
 
 
@@ -49,6 +60,61 @@ def test_spreading_is_an_outbreak_and_a_storm_on_one_asset_is_not(spark):
     assert values(outbreaks, "alert_date", "new_assets") == [(NOON.date() + timedelta(days=28), 10)]
 
 
+def test_a_rule_that_kept_to_a_few_assets_for_weeks_can_break_out(spark):
+    usual = [after(days=day, asset_id=f"pc-{number}") for day in range(60) for number in range(3)]
+    worm = [after(days=60, asset_id=f"laptop-{number}") for number in range(5000)]
+    outbreaks = rule_outbreaks(assessed(spark, usual + worm + [after(days=30, asset_id="one more")]))
+    assert values(outbreaks, "new_assets", "baseline_mean", "z_score") == [(5000, 0.0, 5000.0)]
+
+
+def test_a_weekly_run_is_no_spike_until_it_grows(spark):
+    runs = [after(days=7 * week) for week, size in enumerate([80, 85, 78, 82, 80, 300]) for _ in range(size)]
+    stray = alert(source_system="EDR", alert_timestamp=datetime.min)
+    spikes = hourly_volume_spikes(assessed(spark, [*runs, stray, alert(source_system="EDR")]))
+    assert values(spikes, "alert_count") == [300]
+
+
+def test_campaigns_equal_those_of_comparing_all_pairs(spark, small_dir):
+    counted = f"{WITH_ALERTS} FROM valid WHERE {IS_SEVERE} AND asset_id IS NOT NULL AND false_positive IS NOT TRUE"
+    alerts = run_sql(small_dir, counted).to_pylist()
+    labels = list(range(len(alerts)))
+    for (i, a), (j, b) in combinations(enumerate(alerts), 2):
+        gap = abs(a["alert_timestamp"] - b["alert_timestamp"]) / timedelta(minutes=1)
+        same_rule = all(a[name] is not None and a[name] == b[name] for name in ("source_system", "alert_type"))
+        if (a["asset_id"] == b["asset_id"] and gap <= 30) or (same_rule and gap <= 5):
+            labels = [labels[i] if label == labels[j] else label for label in labels]
+    groups = defaultdict(list)
+    for label, row in zip(labels, alerts, strict=True):
+        groups[label].append((row["alert_timestamp"], row["asset_id"]))
+    expected = [(*min(rows), max(rows)[0], len(rows)) for rows in groups.values() if len({row[1] for row in rows}) > 1]
+    found = values(noise.alert_campaigns(spark, small_dir), "started_at", "first_asset_id", "ended_at", "alert_count")
+    assert expected and sorted(found) == sorted(expected)
+
+
+def test_a_campaign_follows_assets_and_rules_up_to_their_gaps(spark):
+    chain = [
+        *[after(asset_id="b")] * 2,
+        after(asset_id="a", false_positive=None),
+        after(minutes=30, asset_id="a", source_system=None),
+        after(minutes=60, asset_id="a", source_system="EDR", severity="Critical"),
+        after(minutes=65, asset_id="c", source_system="EDR"),
+    ]
+    apart = [
+        after(minutes=70, microseconds=1, asset_id="d", source_system="EDR"),
+        after(minutes=30, asset_id="e", source_system=None),
+        after(asset_id="f", false_positive=True),
+        after(asset_id="g", severity="Low"),
+        after(asset_id=None),
+    ]
+    campaigns = alert_campaigns(assessed(spark, chain + apart))
+    assert list(map(tuple, campaigns.collect())) == [(NOON, "a", NOON + timedelta(minutes=65), 6, 1, 3, 2)]
+
+
+def test_a_long_shuffled_path_is_one_component(spark):
+    links = spark.range(1, 100).selectExpr("id * 37 % 101 AS node", "(id + 1) * 37 % 101 AS other")
+    assert sorted(values(connected_components(links), "node", "component")) == [(node, 1) for node in range(2, 101)]
+
+
 def test_only_a_rule_whose_rate_moved_beyond_chance_has_drifted(spark):
     def verdicts(rule, day, false_positives):
         return [after(days=day, alert_type=rule, false_positive=number < false_positives) for number in range(100)]

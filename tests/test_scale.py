@@ -78,9 +78,10 @@ def test_a_prefilter_is_skipped_if_it_would_need_a_shuffle(spark, skewed, config
     assert prefilter(skewed, wanted) is skewed
 
 
-def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, configure):
+@pytest.mark.parametrize("content", ["id", "int(id < 0) AS identical"])
+def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, configure, content):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    rows = spark.range(200_000, numPartitions=16).selectExpr("id", "DATE '2025-03-03' + int(id < 100) AS alert_date")
+    rows = spark.range(200_000, numPartitions=16).selectExpr(content, "DATE '2025-03-03' + int(id < 100) AS alert_date")
     ParquetStore(spark, str(tmp_path)).write("alerts", rows, by_date=True)
     files = Counter(file.parent.name for file in tmp_path.rglob("part-*"))
     assert files["alert_date=2025-03-03"] > 4 and files["alert_date=2025-03-04"] == 1
@@ -112,6 +113,7 @@ def test_sorting_and_numbering_split_identical_rows(skewed, as_if_large):
         "curated_etl_from_csv",
         "alert_revision_upsert",
         "stream_asset_storms",
+        "report_star_schema",
     ],
 )
 def test_the_plans_for_large_tables_give_the_same_results(spark, odd_dir, as_if_large, name):
@@ -125,6 +127,18 @@ def test_validation_is_pushed_into_a_narrow_scan(spark, small_dir, plan_of):
     assert len(columns.split(",")) == 5
 
 
+@pytest.mark.parametrize("name", ["false_positive_model", "sla_breach_risk_model"])
+def test_the_cutoff_reaches_every_scan_under_a_salted_join(spark, odd_dir, as_if_large, plan_of, name):
+    scans = re.findall(r"FileScan.*/alerts\.parquet.*PushedFilters: \[(.*)\], ", plan_of(QUERIES[name](spark, odd_dir)))
+    assert scans and all("GreaterThanOrEqual(alert_timestamp" in pushed for pushed in scans)
+
+
+def test_correlation_scans_the_alerts_once_and_joins_nothing(spark, small_dir, as_if_large, plan_of):
+    plan = plan_of(QUERIES["cross_source_correlation"](spark, small_dir))
+    assert "alerts.parquet" not in plan and "Join" not in plan
+    assert plan.count("FileScan") == plan.count("hashpartitioning(asset_id") == 1
+
+
 def test_salting_does_not_widen_the_scan(spark, small_dir, as_if_large, plan_of):
     assert "alert_type" not in plan_of(QUERIES["scorecard_matrix"](spark, small_dir))
 

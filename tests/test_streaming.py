@@ -1,6 +1,7 @@
 """The streaming jobs under stops, restarts and any order of arrival."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from watchfloor.plans.catalog import expected_sql
 from watchfloor.plans.inputs import restored_exports
 from watchfloor.plans.sql import IS_VALID
 from watchfloor.sources.landing import read_landing
+from watchfloor.streaming.closures import ClosureStream
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
 from watchfloor.streaming.inputs import replay_table, watch_files, watch_table
 from watchfloor.streaming.monitors import DailyVolumeStream, ShiftKpiStream, VolumeAnomalyStream
@@ -96,6 +98,30 @@ def test_csv_files_with_odd_names_or_no_content_do_not_block_the_stream(spark, t
     assert values(result, "valid_count", "quarantined_count") == [(3, 0)]
 
 
+def test_closures_survive_a_stop_and_revisions_that_come_first(spark, odd_dir, tmp_path):
+    tables = {"alerts": 3, "alert_revisions": 2}
+    for table, parts in tables.items():
+        for part in range(parts):
+            write_table(tmp_path / f"{table}/{part}.parquet", table, odd_tables()[table][part::parts])
+    new_job = partial(ClosureStream, spark, str(tmp_path / "out"))
+    both = new_job().combine(*(watch_table(spark, str(tmp_path / table), table, 1) for table in tables))
+    assert_matches_sql(run_with_a_stop(new_job, both), odd_dir, expected_sql("stream_alert_closures"))
+
+
+def test_a_stream_does_not_change_the_settings_of_the_shared_session(spark, deliver):
+    seen = []
+
+    class Watching(DailyVolumeStream):
+        state_partitions = 2
+
+        def writers(self, stream):
+            seen.extend(session.conf.get("spark.sql.shuffle.partitions") for session in (spark, stream.sparkSession))
+            return super().writers(stream)
+
+    deliver(Watching, [alert()])
+    assert seen == ["8", "2"]
+
+
 def test_late_alerts_withdraw_a_flag(deliver):
     def volume(counts):
         days = (NOON + timedelta(days=day) for day, count in enumerate(counts) for _ in range(count))

@@ -9,18 +9,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.jobs.analysis import analyse, publish_scorecard
-from watchfloor.jobs.curate import curate, curate_from_csv
+from watchfloor.jobs.curate import curate, curate_from_csv, publish_curated
 from watchfloor.jobs.export import export_raw_extract
 from watchfloor.jobs.incremental import IncrementalLoad, received_between
+from watchfloor.jobs.inventory import InventoryHistory
 from watchfloor.jobs.rebalance import plan_rebalance
 from watchfloor.jobs.refresh import daily_refresh, read_run_log
-from watchfloor.jobs.revisions import RevisedAlerts
+from watchfloor.jobs.replay import RepairableLoad
+from watchfloor.jobs.retention import RetainedAlerts
+from watchfloor.jobs.revisions import RevisedAlerts, publish_version_history
+from watchfloor.jobs.star_schema import StarSchema
 from watchfloor.operators.reconcile import reconcile_totals
+from watchfloor.operators.revisions import alerts_current_at
 from watchfloor.plans.catalog import QUERIES
-from watchfloor.policy import DEFAULT_POLICY, Policy
+from watchfloor.policy import DEFAULT_POLICY, PERIOD_DAYS, Policy
 from watchfloor.schemas import RAW_EXPORTS
 from watchfloor.sources.landing import read_inputs, read_landing
-from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore, TableStore
+from watchfloor.sources.publication import Publication
+from watchfloor.sources.stores import CatalogStore, ParquetStore, TableStore, folder_store
+from watchfloor.streaming.closures import ClosureStream
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
 from watchfloor.streaming.inputs import FILES_PER_BATCH, watch_files, watch_table
 from watchfloor.streaming.monitors import DailyVolumeStream, ShiftKpiStream, VolumeAnomalyStream
@@ -44,6 +51,7 @@ _FOLDERS = {
     "raw": "folder of the raw CSV exports",
     "curated": "folder of the curated tables",
     "inbox": "folder to watch for new files",
+    "revisions": "folder to watch for new files of revisions",
     "output": "folder to write to",
 }
 
@@ -76,6 +84,9 @@ def _parser() -> ArgumentParser:
             place = sub.add_mutually_exclusive_group()
             place.add_argument("--csv", action="store_true", help="the curated tables are CSV, not Parquet")
             place.add_argument("--database", help="the curated tables are registered in this catalog database")
+            sub.add_argument("--format", default="parquet", help="format of the curated tables, such as orc or delta")
+        if folders[0] == "curated":
+            place.add_argument("--published", action="store_true", help="the curated tables were written by publish")
         if policy:
             sub.add_argument("--policy", type=_policy_file, default=DEFAULT_POLICY, help="JSON file of policy settings")
         return sub
@@ -89,26 +100,46 @@ def _parser() -> ArgumentParser:
     command("scorecard", _scorecard, "curated", "output")
     refresh = command("refresh", _refresh, "landing", "output")
     refresh.add_argument("--run-date", type=date.fromisoformat, required=True, help="the day after the period's last")
-    batch = command("load-batch", _load_batch, "landing", "output")
-    batch.add_argument("--batch-id", type=int, required=True, help="a batch with the same number is replaced")
-    batch.add_argument("--since", type=datetime.fromisoformat, help="first arrival time of the batch")
-    batch.add_argument("--before", type=datetime.fromisoformat, help="first arrival time after the batch")
+    _add_batch_options(command("load-batch", _load_batch, "landing", "output"))
     merge = command("merge-revisions", _merge_revisions, "landing", "output")
     merge.add_argument("--load", action="store_true", help="first replace the stored table with the landing alerts")
-    merge.add_argument("--batch-id", type=int, default=0, help="number under which invalid revisions are quarantined")
+    merge.add_argument("--batch-id", type=int, required=True, help="a number that stands for these revisions")
+    publish = command("publish", _publish, "landing", "output")
+    publish.add_argument("--run-id", type=int, required=True, help="a number by which readers can tell this run")
+    publish.add_argument("--format", default="parquet", help="format of the tables, such as parquet, orc or csv")
+    compact = command("compact", _compact, "output", policy=False)
+    compact.add_argument("--first-open", type=date.fromisoformat, required=True, help="the first date to leave alone")
+    history = command("history", _history, "landing", "output")
+    history.add_argument("--at", type=datetime.fromisoformat, help="show the alerts as they were known at this moment")
+    snapshot = command("inventory-snapshot", _inventory_snapshot, "landing", "output")
+    snapshot.add_argument("--taken-at", type=datetime.fromisoformat, required=True, help="time of the inventory")
+    command("replay-quarantine", _replay_quarantine, "landing", "output")
+    expire = command("expire", _expire, "output")
+    expire.add_argument("--run-date", type=date.fromisoformat, required=True, help="the day to count back from")
+    expire.add_argument("--keep-days", type=int, default=PERIOD_DAYS, help="days of single alerts to keep")
+    expire.add_argument("--load", metavar="LANDING", help="first replace the stored alerts with those of this folder")
+    _add_batch_options(command("load-star", _load_star, "landing", "output"))
     command("rebalance", _rebalance, "landing", "output")
     command("export", _export, "landing", "output", policy=False)
     stream = command("stream", _stream, "inbox", "output", names=list(_STREAMS))
     stream.add_argument("--landing", help="folder with the inventory and the roster, for enrich and shift-kpis")
-    stream.add_argument("--every", help="keep running with a batch at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
+    for watcher in (stream, command("stream-closures", _stream_closures, "inbox", "revisions", "output")):
+        watcher.add_argument("--every", help="keep running with a batch at this interval, such as '5 minutes'")
+        watcher.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     query = command("query", _query, "landing", names=list(QUERIES), policy=False)
+    query.add_argument("--policy", type=_policy_file, help="JSON file of policy settings")
     query.add_argument("--output", help="write the whole result as Parquet to a subfolder of this folder")
     query.add_argument("--date", type=date.fromisoformat, help="the query's period end, cutoff or as-of date")
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
+def _add_batch_options(batch: ArgumentParser) -> None:
+    batch.add_argument("--batch-id", type=int, required=True, help="a batch with the same number is replaced")
+    batch.add_argument("--since", type=datetime.fromisoformat, help="first arrival time of the batch")
+    batch.add_argument("--before", type=datetime.fromisoformat, help="first arrival time after the batch")
+
+
 def _curate(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Validate and enrich the landing alerts, and publish the curated tables."""
     return reconcile_totals(curate(*read_inputs(spark, arguments.landing), _store(spark, arguments), arguments.policy))
@@ -153,6 +184,57 @@ def _merge_revisions(spark: SparkSession, arguments: Namespace) -> None:
     stored.merge(read_landing(spark, arguments.landing, "alert_revisions"), arguments.batch_id)
 
 
+def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Curate the landing alerts so that readers see all new tables at once, or else keep the old ones."""
+    publication = Publication(spark, arguments.output, arguments.format)
+    publish_curated(*read_inputs(spark, arguments.landing), publication, arguments.run_id, arguments.policy)
+    return reconcile_totals(publication.current().read_curated())
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the batch folders of the closed dates of an incrementally loaded wide table."""
+    IncrementalLoad(spark, arguments.output).enriched.compact(arguments.first_open)
+
+
+def _history(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Write every version of each alert with the span in which it was current."""
+    tables = (read_landing(spark, arguments.landing, name) for name in ("alerts", "alert_revisions"))
+    history = publish_version_history(*tables, ParquetStore(spark, arguments.output), arguments.policy)
+    return alerts_current_at(history, arguments.at) if arguments.at else history
+
+
+def _inventory_snapshot(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the landing inventory to its history, and give each alert the attributes of its time."""
+    history = InventoryHistory(spark, arguments.output, arguments.policy)
+    history.submit(read_landing(spark, arguments.landing, "assets"), arguments.taken_at)
+    history.attribute(read_landing(spark, arguments.landing, "alerts"))
+
+
+def _replay_quarantine(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Readmit the quarantined alerts that pass once their severity is repaired. A new folder is loaded first."""
+    alerts, assets, roster = read_inputs(spark, arguments.landing)
+    load = RepairableLoad(spark, arguments.output, assets, roster, arguments.policy)
+    load.load(alerts)
+    load.replay()
+    return load.readmitted.read()
+
+
+def _expire(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Fold the oldest stored alerts into a daily summary."""
+    retained = RetainedAlerts(spark, arguments.output, arguments.policy)
+    if arguments.load:
+        retained.load(read_landing(spark, arguments.load, "alerts"))
+    retained.expire(arguments.run_date, arguments.keep_days)
+    return retained.monthly_kpis()
+
+
+def _load_star(spark: SparkSession, arguments: Namespace) -> None:
+    """Add newly arrived alerts to a star schema."""
+    alerts, assets, roster = read_inputs(spark, arguments.landing)
+    batch = received_between(alerts, arguments.since, arguments.before)
+    StarSchema(spark, arguments.output, arguments.policy).submit(arguments.batch_id, batch, assets, roster)
+
+
 def _rebalance(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Plan the moves that even out each shift's unfinished alerts."""
     alerts, _, roster = read_inputs(spark, arguments.landing)
@@ -177,20 +259,32 @@ def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return job_type(spark, arguments.output, *tables, policy=arguments.policy).run(stream, arguments.every)
 
 
+def _stream_closures(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Match arriving unfinished alerts with the arriving revisions that close them."""
+    job = ClosureStream(spark, arguments.output, arguments.policy)
+    alerts = watch_table(spark, arguments.inbox, "alerts", arguments.files_per_batch)
+    revisions = watch_table(spark, arguments.revisions, "alert_revisions", arguments.files_per_batch)
+    return job.run(job.combine(alerts, revisions), arguments.every)
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a named query and show its first rows."""
     query = QUERIES[arguments.name]
-    dated = [name for name, parameter in inspect.signature(query).parameters.items() if parameter.annotation is date]
-    if arguments.date and not dated:
-        raise SystemExit(f"The query {arguments.name} takes no date")
-    result = query(spark, arguments.landing, **({dated[0]: arguments.date} if arguments.date else {}))
+    parameters = inspect.signature(query).parameters
+    dated = next((name for name, parameter in parameters.items() if parameter.annotation is date), "date")
+    given = {name: value for name, value in {dated: arguments.date, "policy": arguments.policy}.items() if value}
+    if unknown := sorted(given.keys() - parameters.keys()):
+        raise SystemExit(f"The query {arguments.name} takes no {' and no '.join(unknown)}")
+    result = query(spark, arguments.landing, **given)
     return ParquetStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 
 def _store(spark: SparkSession, arguments: Namespace) -> TableStore:
     if arguments.database:
-        return CatalogStore(spark, arguments.curated, arguments.database)
-    return (CsvStore if arguments.csv else ParquetStore)(spark, arguments.curated)
+        return CatalogStore(spark, arguments.curated, arguments.database, arguments.format)
+    if getattr(arguments, "published", False):
+        return Publication(spark, arguments.curated, arguments.format).current()
+    return folder_store(spark, arguments.curated, "csv" if arguments.csv else arguments.format)
 
 
 def _policy_file(path: str) -> Policy:

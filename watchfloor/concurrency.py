@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MOST_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time and return their results in order.
@@ -14,7 +16,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A small write leaves most of a cluster idle, so jobs overlap them. The actions inherit the
     caller's job group. If one fails, the error is raised after all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -25,3 +25,14 @@ def parse_number(text: Column) -> Column:
 def parse_verdict(text: Column) -> Column:
     """True for true, t, yes, y or 1 and false for false, f, no, n or 0, in any case."""
     return text.try_cast("boolean")
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of one line of RFC 4180 CSV. A quote that does not enclose a whole field is ordinary text."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit('("(?:[^"]++|"")*+"|[^,]*+),'))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

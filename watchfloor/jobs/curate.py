@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together
 from watchfloor.operators.enrich import add_calendar_fields, alerts_enriched
@@ -13,13 +14,15 @@ from watchfloor.operators.quality import check_export_schemas, quarantined_alert
 from watchfloor.operators.reconcile import row_counts
 from watchfloor.operators.summaries import summary_tables, summary_tallies
 from watchfloor.policy import DEFAULT_POLICY, Policy
-from watchfloor.schemas import ANALYST, ASSET, RAW_EXPORTS
+from watchfloor.schemas import ANALYST, ASSET, LONG, RAW_EXPORTS, table
 from watchfloor.sources.csv_exports import CsvFiles
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.publication import Publication
 from watchfloor.sources.stores import ParquetStore, TableStore
 
 logger = logging.getLogger(__name__)
 
+RUN = table(run_id=LONG)
+
 
 def curate(
     alerts: DataFrame,
@@ -54,30 +57,54 @@ def curate_from_csv(
     policy: Policy = DEFAULT_POLICY,
     multiline: bool = False,
     locations: Mapping[str, str] | None = None,
+    names: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Curate the CSV exports in ``raw_dir``, and return the row count of every stage.
 
     They are in its subfolders ``alerts``, ``assets`` and ``roster``, unless ``locations`` gives another
     file, folder or pattern in it for one of these. A file with the wrong columns does not stop the
     load: it is listed in the table ``schema_report``, and its rows are judged by the quality rules.
+    For files restored from line archives, ``names`` has the ``archived_names`` of each kind.
     """
     spark = store.spark
     paths = {kind: f"{raw_dir}/{(locations or {}).get(kind, kind)}" for kind in RAW_EXPORTS}
-    exports = {kind: CsvFiles(spark, path, multiline) for kind, path in paths.items()}
-    # Parsing is the dearest step and its result is read several times, so it is done once.
+    exports = {kind: CsvFiles(spark, path, multiline, (names or {}).get(kind)) for kind, path in paths.items()}
     alerts, assets, roster = run_together(
         spark,
-        lambda: materialize(exports["alerts"].alerts()),
-        lambda: materialize(exports["assets"].read(ASSET.names)),
-        lambda: materialize(exports["roster"].read(ANALYST.names)),
+        exports["alerts"].alerts,
+        lambda: exports["assets"].read(ASSET.names),
+        lambda: exports["roster"].read(ANALYST.names),
     )
-    tables, _ = run_together(
+    tables, ingested, _ = run_together(
         spark,
         lambda: curate(alerts, assets, roster, store, policy),
+        alerts.count,
         lambda: _report_layouts(exports, ParquetStore(spark, store.folder)),
     )
-    valid = valid_alerts(alerts, policy.quality_rules)
-    return row_counts({"ingested": alerts, "valid": valid, "quarantined": tables.pop("quarantine"), **tables})
+    # The large stages are not read again: their counts follow from the quarantine and the stored total.
+    validation = tables.pop("quarantine").selectExpr("count(*) AS rejected").selectExpr(
+        f"stack(3, 'ingested', {ingested}L, 'valid', {ingested} - rejected, 'quarantined', rejected)"
+    )
+    del tables["alerts_enriched"]
+    enrichment = tables["kpi_summary"].selectExpr("'alerts_enriched'", "total_alerts")
+    return validation.union(enrichment).union(row_counts(tables)).toDF("stage", "row_count")
+
+
+def publish_curated(
+    alerts: DataFrame,
+    assets: DataFrame,
+    roster: DataFrame,
+    publication: Publication,
+    run_id: int,
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
+    """``curate`` into a publication, so that readers get all tables of one run or all of the one before.
+
+    The one-row table ``run`` tells them its ``run_id``.
+    """
+    with publication.publish() as store:
+        store.write("run", store.spark.range(1, numPartitions=1).select(F.lit(run_id).cast("long").alias("run_id")))
+        curate(alerts, assets, roster, store, policy)
 
 
 def _report_layouts(exports: dict[str, CsvFiles], store: TableStore) -> None:

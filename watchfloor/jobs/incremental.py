@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.clock import wall_clock
-from watchfloor.operators.enrich import add_calendar_fields, alerts_enriched
+from watchfloor.operators.enrich import (
+    add_calendar_fields,
+    add_derived_fields,
+    alerts_enriched,
+    join_assets,
+    join_roster,
+)
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import CURATED_TABLES, ENRICHED_ALERT, INT, REJECTED_ALERT, table
@@ -75,3 +81,28 @@ class IncrementalLoad:
             lambda: self.enriched.write(batch_id, alerts_enriched(valid, assets, roster, self.policy)),
             lambda: self.quarantine.write(batch_id, quarantined_alerts(alerts, rules)),
         )
+
+    def add_daily_batches(self, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
+        """``add_alerts`` for whole days of arrivals at once. Each is a batch, numbered by its days since 1970."""
+        rules = self.policy.quality_rules
+        batches = alerts.withColumn("batch_id", F.unix_date(F.to_date("received_at")))
+        joined = join_assets(join_roster(valid_alerts(batches, rules), roster), assets)
+        run_together(
+            self.spark,
+            lambda: self.enriched.write_many(add_derived_fields(joined, self.policy)),
+            lambda: self.quarantine.write_many(quarantined_alerts(batches, rules)),
+        )
+
+    def storage_report(self, first_open: date) -> DataFrame:
+        """Per stored date: the batches that fed it, the folders that hold them, and control totals."""
+        return (
+            self.enriched.read_with_folders()
+            .groupBy("alert_date", (F.col("alert_date") < first_open).alias("is_closed"))
+            .agg(
+                F.size(F.collect_set("batch_id")).alias("batch_count"),
+                F.size(F.collect_set("folder")).alias("folder_count"),
+                F.count("*").alias("alert_count"),
+                F.count_if("false_positive").alias("false_positive_count"),
+                F.sum("time_to_triage_minutes").alias("total_triage_minutes"),
+            )
+        )

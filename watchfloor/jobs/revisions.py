@@ -1,61 +1,103 @@
-"""A stored table of alerts into which later revisions are merged."""
+"""A stored table of alerts into which later revisions are merged, and the history of all their versions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together
-from watchfloor.functions.literals import constant_array
 from watchfloor.operators.enrich import add_calendar_fields
 from watchfloor.operators.joins import lookup_join
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
-from watchfloor.operators.revisions import latest_revisions
+from watchfloor.operators.revisions import latest_revisions, version_history
 from watchfloor.policy import DEFAULT_POLICY, Policy
-from watchfloor.schemas import ALERT, REJECTED_REVISION, REVISED_ALERT
-from watchfloor.sources.partitioned import BatchTable, DatedTable, dates_of
-from watchfloor.sources.scratch import staged
+from watchfloor.schemas import ALERT, LONG, REJECTED_REVISION, REVISED_ALERT, table
+from watchfloor.sources.files import list_folder
+from watchfloor.sources.partitioned import BatchTable, dates_of, on_dates
+from watchfloor.sources.publication import PublishedDates
+from watchfloor.sources.scratch import materialize, staged
+from watchfloor.sources.stores import TableStore
+
+_REVISION = table(*ALERT, revision_id=LONG)
 
 
 class RevisedAlerts:
-    """The tables ``alerts``, partitioned by date, and ``revision_quarantine`` of a folder."""
+    """The tables ``alerts``, partitioned by date, ``revision_log`` and ``revision_quarantine`` of a folder.
+
+    An alert's newest revision replaces all its stored rows, unless one of them is at least as new.
+    Neither the order of the batches nor repeating one changes the outcome. Revisions take effect for
+    ``read`` as soon as they are in the log, and are folded into the dates when that is worth it.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
+        self.output_dir = output_dir
         self.rules = policy.quality_rules
-        self.table = DatedTable(spark, f"{output_dir}/alerts", REVISED_ALERT)
+        self.table = PublishedDates(spark, f"{output_dir}/alerts", REVISED_ALERT)
         self.quarantine = BatchTable(spark, f"{output_dir}/revision_quarantine", REJECTED_REVISION)
 
     def read(self) -> DataFrame:
         """The ten source columns and ``revision_id``, which is null for an alert that was never revised."""
-        return self.table.read().drop("alert_date")
+        stored = self.table.read()
+        if self.pending_batches():
+            stored = _apply(materialize(_due(materialize(self._newest_pending()), stored)), stored)
+        return stored.drop("alert_date")
 
     def load(self, alerts: DataFrame) -> None:
         """Replace the table with the valid ones of these alerts."""
         valid = add_calendar_fields(valid_alerts(alerts, self.rules))
-        self.table.overwrite(valid.withColumn("revision_id", F.lit(None).cast("long")))
+        self.table.replace_dates(None, valid.withColumn("revision_id", F.lit(None).cast("long")), dates_of(valid))
 
-    def merge(self, revisions: DataFrame, batch_id: int = 0) -> None:
-        """Upsert the valid revisions by ``alert_id``, and quarantine the others under ``batch_id``.
+    def merge(self, revisions: DataFrame, batch_id: int) -> None:
+        """``append`` a batch and ``fold`` it in at once."""
+        self.append(revisions, batch_id)
+        self.fold()
 
-        An alert's newest revision replaces all its stored rows, unless one of them is at least as new.
-        Neither the order of the merges nor repeating one changes the outcome.
+    def append(self, revisions: DataFrame, batch_id: int) -> None:
+        """Log each alert's newest valid revision and quarantine the invalid ones, without reading any stored row.
+
+        A batch number must always stand for the same revisions.
         """
+        valid = valid_alerts(revisions, self.rules).select(*_REVISION.names)
         run_together(
             self.spark,
-            lambda: self._upsert(valid_alerts(revisions, self.rules).select(*ALERT.names, "revision_id")),
+            lambda: self._pending().write(batch_id, latest_revisions(valid)),
             lambda: self.quarantine.write(batch_id, quarantined_alerts(revisions, self.rules)),
         )
 
-    def _upsert(self, revisions: DataFrame) -> None:
+    def pending_batches(self) -> int:
+        """The number of batches that are logged but not folded in."""
+        return len(list_folder(self.spark, self._pending().path))
+
+    def fold(self) -> None:
         """Find the revised alerts by a scan of two columns, then rewrite only the dates they leave or enter."""
-        self.table.recover()
         stored = self.table.read()
-        with staged(add_calendar_fields(latest_revisions(revisions))) as newest, staged(_due(newest, stored)) as due:
-            left_dates = due.selectExpr("explode(old_dates) AS alert_date")
-            dates = dates_of(left_dates.union(due.select("alert_date")))
-            if dates:
-                affected = stored.filter(F.array_contains(constant_array(dates, "date"), F.col("alert_date")))
-                kept = lookup_join(affected, due.select("alert_id"), ["alert_id"], "left_anti")
-                self.table.rewrite_dates(dates, kept.unionByName(due.select(*REVISED_ALERT.names)))
+        with staged(self._newest_pending()) as newest, staged(_due(newest, stored)) as due:
+            dates = dates_of(due.selectExpr("explode(old_dates) AS alert_date").union(due.select("alert_date")))
+            rows = _apply(due, on_dates(stored, dates))
+            self.table.replace_dates(dates, rows, dates_of(rows))
+
+    def _pending(self) -> BatchTable:
+        """Each version of the table has a log of its own, so the step that publishes a fold also ends its log."""
+        version = self.table.manifest.version()
+        return BatchTable(self.spark, f"{self.output_dir}/revision_log/after_version={version}", _REVISION)
+
+    def _newest_pending(self) -> DataFrame:
+        return add_calendar_fields(latest_revisions(self._pending().read().drop("batch_id")))
+
+
+def publish_version_history(
+    alerts: DataFrame, revisions: DataFrame, store: TableStore, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Replace ``alert_versions`` and the quarantines of both inputs, and return the history as stored.
+
+    ``operators.revisions.alerts_current_at`` reads any past state from it.
+    """
+    rules = policy.quality_rules
+    tables = {
+        "alert_versions": version_history(valid_alerts(alerts, rules), valid_alerts(revisions, rules)),
+        "quarantine": quarantined_alerts(alerts, rules),
+        "revision_quarantine": quarantined_alerts(revisions, rules),
+    }
+    return store.write_all(tables)["alert_versions"]
 
 
 def _due(newest: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,3 +108,8 @@ def _due(newest: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max("revision_id").alias("stored_revision"), F.collect_set("alert_date").alias("old_dates"))
     )
     return newest.join(present, "alert_id", "left").filter("stored_revision IS NULL OR revision_id > stored_revision")
+
+
+def _apply(due: DataFrame, stored: DataFrame) -> DataFrame:
+    kept = lookup_join(stored, due.select("alert_id"), ["alert_id"], "left_anti")
+    return kept.unionByName(due.select(*REVISED_ALERT.names))

@@ -1,13 +1,20 @@
 """Later versions of alerts. A revision is a full alert, and a larger ``revision_id`` is newer."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.functions.clock import wall_clock
 from watchfloor.operators.enrich import add_derived_fields
 from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.policy import DEFAULT_POLICY, SEVERITIES, UNFINISHED_STATUSES, Policy
+from watchfloor.schemas import ALERT
 from watchfloor.sources.scratch import materialize
 
+# A window covers the revisions of one alert whose ids agree in all but this many low bits.
+_SEGMENT_BITS = 20
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The newest revision of each alert. Every task keeps one per id before anything is shuffled."""
@@ -16,6 +23,39 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return newest.select("alert_id", "newest.*")
 
 
+def version_history(alerts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every delivery and distinct revision, with the span ``valid_from`` up to ``valid_to`` in which it was current.
+
+    Both inputs must be valid. A version is current from its arrival until any newer revision arrives,
+    so one that arrives outdated has an empty span. Deliveries have no ``revision_id`` and are the oldest.
+    """
+    segment = F.shiftright("revision_id", _SEGMENT_BITS).alias("segment")
+    changes = materialize(revisions.select(*ALERT.names, "revision_id", "received_at", segment).distinct())
+    newer = Window.unboundedPreceding, -1
+    segments = changes.groupBy("alert_id", "segment").agg(F.min("received_at").alias("first_arrival"))
+    across = F.min("first_arrival").over(Window.partitionBy("alert_id").orderBy(F.desc("segment")).rowsBetween(*newer))
+    within = Window.partitionBy("alert_id", "segment").orderBy(F.desc("revision_id")).rowsBetween(*newer)
+    revised = changes.join(segments.withColumn("across", across), ["alert_id", "segment"])
+    first_changes = segments.groupBy("alert_id").agg(F.min("first_arrival").alias("outdated_at"))
+    versions = union_sources(
+        revised.withColumn("outdated_at", F.least("across", F.min("received_at").over(within))),
+        lookup_join(alerts, first_changes, ["alert_id"]),
+    )
+    return versions.selectExpr(
+        *ALERT.names,
+        "revision_id",
+        "received_at AS valid_from",
+        "if(outdated_at < received_at, received_at, outdated_at) AS valid_to",
+        "outdated_at IS NULL AS is_current",
+    )
+
+
+def alerts_current_at(history: DataFrame, moment: date) -> DataFrame:
+    """The alerts as they were known at a moment, from their ``version_history``."""
+    at = wall_clock(moment)
+    return history.filter((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
+
+
 def restate_daily_kpis(alerts: DataFrame, revisions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each date's alerts, false positives and breaches, before and after the revisions are applied.
 

@@ -32,6 +32,19 @@ def kpi_cards(kpi: DataFrame) -> DataFrame:
     return kpi.select(F.inline(F.array(*rows)))
 
 
+def kpi_card_footers(alerts: DataFrame) -> DataFrame:
+    """One row: the number of named tools and the mean triage minutes, also as the texts under their cards."""
+    tools = tally(alerts, "source_system").agg(
+        F.count("source_system").alias("source_count"),
+        round_metric(F.try_divide(F.sum("triage_minutes"), F.sum("alert_count"))).alias("avg_triage_minutes"),
+    )
+    return tools.selectExpr(
+        "*",
+        "concat('Across ', source_count, ' source systems') AS total_alerts_footer",
+        "concat(format_number(avg_triage_minutes, '#,##0.#'), ' min average') AS triage_footer",
+    )
+
+
 def daily_trend(daily: DataFrame) -> DataFrame:
     """``date, count`` over all tools, in date order, from the daily volumes."""
     totals = daily.groupBy(F.col("alert_date").alias("date")).agg(F.sum("alert_count").alias("count"))

@@ -3,6 +3,8 @@
 Where SQL can state a query's result, a constant beside the query does so for DuckDB, over views
 named after the landing tables: ``kpi_summary`` has ``KPI_SUMMARY_SQL``. The tests compare the two.
 
+A query that depends on the rules, targets or detector settings takes them as ``policy``.
+
 Throughout, repeated rows count, text is compared exactly, and a null key is a group of its own unless
 the query says otherwise. Queries that write do so in a new folder under ``spark.checkpoint.dir``.
 """

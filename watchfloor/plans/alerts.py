@@ -9,22 +9,23 @@ from watchfloor.operators.ordering import number_rows
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import AS_OF
 from watchfloor.plans.sql import SLA_TARGET, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ENRICHED_ALERT
 from watchfloor.sources.landing import read_inputs
 
 
-def alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_enriched(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The wide table: valid alerts with asset and shift attributes, calendar fields and the SLA verdict."""
-    return inputs.enriched(spark, data_dir)
+    return inputs.enriched(spark, data_dir, policy)
 
 
 ALERTS_ENRICHED_SQL = f"{WITH_ALERTS} SELECT {', '.join(ENRICHED_ALERT.names)} FROM enriched"
 
 
-def lookup_sla_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_sla_policy(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All alerts, valid or not, with shift and SLA target. An unknown severity gets no target and so no breach."""
     alerts, _, roster = read_inputs(spark, data_dir)
-    looked_up = enrich.add_sla_target(enrich.join_roster(alerts, roster), default=None)
+    looked_up = enrich.add_sla_target(enrich.join_roster(alerts, roster), policy.sla_targets, default=None)
     return enrich.flag_sla_breach(looked_up).selectExpr(
         "alert_id",
         "assigned_analyst",
@@ -42,19 +43,21 @@ SELECT alert_id, assigned_analyst, severity, time_to_triage_minutes, shift AS an
 FROM alerts LEFT JOIN analysts ON assigned_analyst = analyst_id"""
 
 
-def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_timeline(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All valid alerts in one sequence by firing time and id, numbered from 1 without gaps."""
     order = ("alert_timestamp", "alert_id")
-    return number_rows(inputs.valid(spark, data_dir).select(*order), *order)
+    return number_rows(inputs.valid(spark, data_dir, policy).select(*order), *order)
 
 
 ALERT_TIMELINE_SQL = f"""{WITH_ALERTS}
 SELECT row_number() OVER (ORDER BY alert_timestamp, alert_id) AS position, alert_timestamp, alert_id FROM valid"""
 
 
-def add_alert_age(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def add_alert_age(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each valid alert's age in whole minutes at a stated moment."""
-    alerts = inputs.valid(spark, data_dir).select("alert_id", "alert_timestamp", "status")
+    alerts = inputs.valid(spark, data_dir, policy).select("alert_id", "alert_timestamp", "status")
     return enrich.add_alert_age(alerts, as_of)
 
 

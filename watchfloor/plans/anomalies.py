@@ -9,39 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators import anomalies, backtest, bursts, seasonal
 from watchfloor.plans import inputs
 from watchfloor.plans.sql import SOURCE_COLUMNS, WITH_ALERTS, z_scores_sql
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_landing
 
 _BURSTS = "SELECT * FROM spike_plan WHERE alert_date IS NOT NULL AND source_system IS NOT NULL AND n_extra > 0"
 
 
-def source_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_volume_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every day of every named tool with its rolling baseline, z-score and flag, by tool and date."""
-    return anomalies.source_volume_anomalies(inputs.daily(spark, data_dir)).orderBy("source_system", "alert_date")
+    scored = anomalies.source_volume_anomalies(inputs.daily(spark, data_dir, policy), policy.detector)
+    return scored.orderBy("source_system", "alert_date")
 
 
 SOURCE_VOLUME_ANOMALIES_SQL = f"{WITH_ALERTS} SELECT * FROM tool_scores"
 
 
-def detected_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detected_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The days on which a tool's volume spiked."""
-    return anomalies.detected_anomalies(anomalies.source_volume_anomalies(inputs.daily(spark, data_dir)))
+    scored = anomalies.source_volume_anomalies(inputs.daily(spark, data_dir, policy), policy.detector)
+    return anomalies.detected_anomalies(scored)
 
 
 DETECTED_ANOMALIES_SQL = f"""{WITH_ALERTS}
 SELECT alert_date, source_system, alert_count, rolling_mean, z_score FROM tool_scores WHERE is_anomaly"""
 
 
-def total_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_volume_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The days on which the volume of all tools together spiked."""
-    return anomalies.total_volume_anomalies(inputs.daily(spark, data_dir))
+    return anomalies.total_volume_anomalies(inputs.daily(spark, data_dir, policy), policy.detector)
 
 
 TOTAL_VOLUME_ANOMALIES_SQL = f"{WITH_ALERTS} SELECT alert_date, alert_count AS count FROM total_scores WHERE is_anomaly"
 
 
-def asset_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_volume_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The days on which a single asset's volume spiked, whether the inventory lists it or not."""
-    return anomalies.asset_volume_anomalies(inputs.assessed(spark, data_dir))
+    return anomalies.asset_volume_anomalies(inputs.assessed(spark, data_dir, policy), policy.detector)
 
 
 ASSET_VOLUME_ANOMALIES_SQL = f"""{WITH_ALERTS}, asset_days AS (
@@ -51,9 +54,10 @@ SELECT asset_id, alert_date, alert_count, rolling_mean, z_score
 FROM ({z_scores_sql("asset_days", "asset_id")}) WHERE is_anomaly"""
 
 
-def anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_drilldown(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The three alert types that contributed most to each spike of a tool."""
-    return anomalies.anomaly_drilldown(inputs.assessed(spark, data_dir), detected_anomalies(spark, data_dir))
+    spikes = detected_anomalies(spark, data_dir, policy)
+    return anomalies.anomaly_drilldown(inputs.assessed(spark, data_dir, policy), spikes)
 
 
 ANOMALY_DRILLDOWN_SQL = f"""{WITH_ALERTS}
@@ -67,9 +71,9 @@ WINDOW spike AS (PARTITION BY alert_date, source_system)
 QUALIFY position <= 3"""
 
 
-def source_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_volume_drops(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every calendar day of every tool, checked for the silence or drop that the spike detector cannot see."""
-    return anomalies.source_volume_drops(inputs.daily(spark, data_dir))
+    return anomalies.source_volume_drops(inputs.daily(spark, data_dir, policy), policy.detector)
 
 
 SOURCE_VOLUME_DROPS_SQL = f"""{WITH_ALERTS}, calendar AS (
@@ -89,49 +93,69 @@ FROM filled
 WINDOW earlier AS (PARTITION BY source_system ORDER BY alert_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)"""
 
 
-def unmask_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmask_volume_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each tool's spikes, including those that show only once earlier ones are taken out of the baseline."""
-    return anomalies.unmask_volume_anomalies(inputs.daily(spark, data_dir))
+    return anomalies.unmask_volume_anomalies(inputs.daily(spark, data_dir, policy), policy.detector)
 
 
-def seasonal_esd_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_esd_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each tool's spikes by the seasonal-hybrid ESD test, which allows for weekdays and for several spikes."""
-    return seasonal.seasonal_esd_anomalies(inputs.daily(spark, data_dir))
+    return seasonal.seasonal_esd_anomalies(inputs.daily(spark, data_dir, policy))
 
 
-def hourly_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_volume_spikes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The hours in which a tool was far louder than at the same hour of the 14 days before."""
-    return bursts.hourly_volume_spikes(inputs.assessed(spark, data_dir))
+    return bursts.hourly_volume_spikes(inputs.assessed(spark, data_dir, policy))
+
+
+def _bursts_sql(series: str, threshold: int) -> str:
+    """SQL for the bursts in a table ``filled`` that has an ``amount`` for every date of every series."""
+    baselines = ", ".join(
+        f"""CASE WHEN count(*) OVER {frame} > 0 THEN {{
+            'z_score': (amount - avg(amount) OVER {frame})
+                / greatest(stddev_samp(amount) OVER {frame}, sqrt(avg(amount) OVER {frame} + 1)),
+            'mean': avg(amount) OVER {frame}
+        }} END"""
+        for frame in ("days", "weeks")
+    )
+    return f"""
+    SELECT * EXCLUDE nearer, nearer.mean AS baseline_mean, nearer.z_score FROM (
+        SELECT *, least({baselines}) AS nearer FROM filled
+        WINDOW days AS (PARTITION BY {series} ORDER BY alert_date ROWS 14 PRECEDING EXCLUDE CURRENT ROW),
+            weeks AS (PARTITION BY {series}, isodow(alert_date) ORDER BY alert_date
+                ROWS 4 PRECEDING EXCLUDE CURRENT ROW)
+        QUALIFY count(*) OVER days >= 5
+    ) WHERE nearer.z_score > {threshold} + 1e-9"""
 
 
 HOURLY_VOLUME_SPIKES_SQL = f"""{WITH_ALERTS}, clock AS (
     SELECT source_system, unnest(range(min(alert_date), max(alert_date) + 1, INTERVAL 1 HOUR)) AS start
     FROM tool_days GROUP BY 1
-), hours AS (
-    SELECT source_system, alert_date, alert_hour, count(alert_id) AS alert_count
+), filled AS (
+    SELECT source_system, alert_date, alert_hour, count(alert_id) AS amount
     FROM (SELECT source_system, start::DATE AS alert_date, hour(start)::INT AS alert_hour FROM clock)
     LEFT JOIN valid USING (source_system, alert_date, alert_hour) GROUP BY ALL
 )
-SELECT *, avg(alert_count) OVER earlier AS baseline_mean,
-    (alert_count - baseline_mean) / greatest(stddev_samp(alert_count) OVER earlier, sqrt(baseline_mean + 1)) AS z_score
-FROM hours
-WINDOW earlier AS (PARTITION BY source_system, alert_hour ORDER BY alert_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
-QUALIFY count(*) OVER earlier >= 5 AND z_score > 5 + 1e-9"""
+SELECT * RENAME (amount AS alert_count) FROM ({_bursts_sql("source_system, alert_hour", 5)})"""
 
 
-def rule_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_outbreaks(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The days on which a rule spread to unusually many assets that it had never fired on."""
-    return bursts.rule_outbreaks(inputs.assessed(spark, data_dir))
+    return bursts.rule_outbreaks(inputs.assessed(spark, data_dir, policy), policy.detector)
 
 
 RULE_OUTBREAKS_SQL = f"""{WITH_ALERTS}, first_hits AS (
     SELECT * FROM valid WHERE source_system IS NOT NULL AND alert_type IS NOT NULL AND asset_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY source_system, alert_type, asset_id ORDER BY alert_timestamp) = 1
-), spread AS (
-    SELECT source_system, alert_type, alert_date, count(*) AS alert_count FROM first_hits GROUP BY ALL
+), calendar AS (
+    SELECT source_system, alert_type,
+        unnest(range(min(alert_date), max(alert_date) + 1, INTERVAL 1 DAY))::DATE AS alert_date
+    FROM first_hits GROUP BY 1, 2
+), filled AS (
+    SELECT source_system, alert_type, alert_date, count(asset_id) AS amount
+    FROM calendar LEFT JOIN first_hits USING (source_system, alert_type, alert_date) GROUP BY ALL
 )
-SELECT source_system, alert_type, alert_date, alert_count AS new_assets, rolling_mean, z_score
-FROM ({z_scores_sql("spread", "source_system, alert_type")}) WHERE is_anomaly"""
+SELECT * RENAME (amount AS new_assets) FROM ({_bursts_sql("source_system, alert_type", 3)})"""
 
 
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +171,10 @@ SELECT concat('INJ-', spike_id, '-', i) AS alert_id, alert_date + to_minutes(i %
 FROM (SELECT *, unnest(generate_series(1, n_extra)) AS i FROM ({_BURSTS}))"""
 
 
-def detector_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Which bursts of the spike plan the detector catches when they are added to the real volumes."""
-    return backtest.detector_backtest(inputs.daily(spark, data_dir), read_landing(spark, data_dir, "spike_plan"))
+    plan = read_landing(spark, data_dir, "spike_plan")
+    return backtest.detector_backtest(inputs.daily(spark, data_dir, policy), plan, policy.detector)
 
 
 DETECTOR_BACKTEST_SQL = f"""{WITH_ALERTS}, planned AS (
@@ -165,9 +190,9 @@ FROM ({z_scores_sql("combined", "source_system")}) AS spiked LEFT JOIN tool_scor
 WHERE injected_count IS NOT NULL"""
 
 
-def detector_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_parameter_sweep(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many days each tool has flagged with windows of 7, 14 and 28 rows and thresholds from 2 to 3.5."""
-    return backtest.detector_parameter_sweep(inputs.daily(spark, data_dir))
+    return backtest.detector_parameter_sweep(inputs.daily(spark, data_dir, policy))
 
 
 _SCORES_BY_WINDOW = " UNION ALL ".join(

@@ -17,12 +17,14 @@ from watchfloor.plans import (
     quality,
     scorecard,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 # Every public function that one of these modules defines is a query.
-_TOPICS = (exports, quality, alerts, kpis, anomalies, scorecard, operations, noise, predictions, loads, streams)
+_REPORTS = (exports, quality, alerts, kpis, anomalies, scorecard, operations, noise, predictions)
+_TOPICS = (*_REPORTS, loads, upkeep, streams)
 
 QUERIES: dict[str, Query] = {
     name: member

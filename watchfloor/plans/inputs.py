@@ -9,8 +9,9 @@ from watchfloor.concurrency import run_together
 from watchfloor.operators.enrich import add_derived_fields, alerts_enriched, tally_by_analyst, tally_by_asset
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.operators.summaries import daily_counts
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_inputs, read_landing
-from watchfloor.sources.line_archive import restore_files
+from watchfloor.sources.line_archive import archived_names, restore_files
 from watchfloor.sources.scratch import new_folder
 
 # The reporting calendar that queries use unless they are given other dates; no query reads the clock.
@@ -23,35 +24,40 @@ AS_OF = date(2025, 5, 12)
 LINE_ARCHIVES = {"alerts": "alert_csv_lines", "assets": "asset_csv_lines", "roster": "roster_csv_lines"}
 
 
-def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The valid alerts."""
-    return valid_alerts(read_landing(spark, data_dir, "alerts"))
+    return valid_alerts(read_landing(spark, data_dir, "alerts"), policy.quality_rules)
 
 
-def assessed(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessed(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The valid alerts with calendar fields and the SLA verdict, which is all that most queries need."""
-    return add_derived_fields(valid(spark, data_dir))
+    return add_derived_fields(valid(spark, data_dir, policy), policy)
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The wide alert table."""
-    alerts, assets, roster = read_inputs(spark, data_dir)
-    return alerts_enriched(valid_alerts(alerts), assets, roster)
+    _, assets, roster = read_inputs(spark, data_dir)
+    return alerts_enriched(valid(spark, data_dir, policy), assets, roster, policy)
 
 
-def daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The valid alerts per day and tool."""
-    return daily_counts(assessed(spark, data_dir), "source_system")
+    return daily_counts(assessed(spark, data_dir, policy), "source_system")
 
 
-def per_analyst(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+def per_analyst(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *keys: str) -> DataFrame:
     """A tally of the valid alerts per analyst and keys, with the analyst's shift."""
-    return tally_by_analyst(assessed(spark, data_dir), read_landing(spark, data_dir, "analysts"), *keys)
+    return tally_by_analyst(assessed(spark, data_dir, policy), read_landing(spark, data_dir, "analysts"), *keys)
 
 
-def per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_asset(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A tally of the valid alerts per asset, with its inventory attributes."""
-    return tally_by_asset(assessed(spark, data_dir), read_landing(spark, data_dir, "assets"))
+    return tally_by_asset(assessed(spark, data_dir, policy), read_landing(spark, data_dir, "assets"))
+
+
+def export_names(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The real names of the files that ``restored_exports`` writes, for each kind of export."""
+    return {kind: archived_names(read_landing(spark, data_dir, lines)) for kind, lines in LINE_ARCHIVES.items()}
 
 
 def restored_exports(spark: SparkSession, data_dir: str, *kinds: str) -> str:

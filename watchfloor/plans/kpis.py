@@ -9,40 +9,41 @@ from watchfloor.operators.quality import valid_alerts
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import PERIOD_END
 from watchfloor.plans.sql import BREACH_RATE, FP_RATE, IS_SEVERE, LATEST_REVISIONS, MEAN_TRIAGE, SLA_TARGET, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_landing
 
 _KPIS = f"""count(*) AS total_alerts, round({FP_RATE}, 1) AS false_positive_rate_pct,
     round({MEAN_TRIAGE}, 1) AS avg_time_to_triage_minutes, round({BREACH_RATE}, 1) AS sla_breach_rate_pct"""
 
 
-def daily_volume_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_by_source(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Alerts per day and tool, by the day on which they fired."""
-    return summaries.daily_volume_by_source(inputs.assessed(spark, data_dir))
+    return summaries.daily_volume_by_source(inputs.assessed(spark, data_dir, policy))
 
 
 DAILY_VOLUME_BY_SOURCE_SQL = f"{WITH_ALERTS} SELECT * FROM daily"
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The top-line KPIs: total, false-positive rate among judged alerts, mean triage time and SLA breach rate."""
-    return summaries.kpi_summary(inputs.assessed(spark, data_dir))
+    return summaries.kpi_summary(inputs.assessed(spark, data_dir, policy))
 
 
 KPI_SUMMARY_SQL = f"{WITH_ALERTS} SELECT {_KPIS} FROM valid"
 
 
-def severity_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_by_source(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each tool's volume by severity."""
-    return summaries.severity_by_source(inputs.assessed(spark, data_dir))
+    return summaries.severity_by_source(inputs.assessed(spark, data_dir, policy))
 
 
 SEVERITY_BY_SOURCE_SQL = f"""{WITH_ALERTS}
 SELECT source_system, severity, count(*) AS alert_count FROM valid GROUP BY ALL"""
 
 
-def analyst_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_performance(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each analyst's load, mean triage time and breach rate, busiest first, whether on the roster or not."""
-    return summaries.analyst_performance(inputs.per_analyst(spark, data_dir))
+    return summaries.analyst_performance(inputs.per_analyst(spark, data_dir, policy))
 
 
 ANALYST_PERFORMANCE_SQL = f"""{WITH_ALERTS}
@@ -51,9 +52,9 @@ SELECT assigned_analyst, analyst_shift, count(*) AS alerts_triaged,
 FROM enriched GROUP BY ALL"""
 
 
-def risk_by_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_by_business_unit(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Volume and the share of Critical and High alerts per business unit and asset tier."""
-    return summaries.risk_by_business_unit(inputs.per_asset(spark, data_dir))
+    return summaries.risk_by_business_unit(inputs.per_asset(spark, data_dir, policy))
 
 
 RISK_BY_BUSINESS_UNIT_SQL = f"""{WITH_ALERTS}
@@ -62,18 +63,20 @@ SELECT business_unit, asset_criticality, count(*) AS alert_count,
 FROM enriched GROUP BY ALL"""
 
 
-def dataset_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_span(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many alerts there are and which dates they cover."""
-    return summaries.dataset_span(inputs.assessed(spark, data_dir))
+    return summaries.dataset_span(inputs.assessed(spark, data_dir, policy))
 
 
 DATASET_SPAN_SQL = f"""{WITH_ALERTS}
 SELECT count(*) AS alert_count, min(alert_date) AS first_date, max(alert_date) AS last_date FROM valid"""
 
 
-def reporting_period_kpis(spark: SparkSession, data_dir: str, end: date = PERIOD_END) -> DataFrame:
+def reporting_period_kpis(
+    spark: SparkSession, data_dir: str, end: date = PERIOD_END, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The top-line KPIs of the 90 dates that end on a given one."""
-    return periods.reporting_period_kpis(inputs.assessed(spark, data_dir), end)
+    return periods.reporting_period_kpis(inputs.assessed(spark, data_dir, policy), end, policy.period_days)
 
 
 REPORTING_PERIOD_KPIS_SQL = f"""{WITH_ALERTS}
@@ -81,9 +84,9 @@ SELECT DATE '{PERIOD_END}' - 89 AS period_start, DATE '{PERIOD_END}' AS period_e
 FROM valid WHERE DATE '{PERIOD_END}' - alert_date BETWEEN 0 AND 89"""
 
 
-def rolling_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_period_kpis(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The history of the 90-day scorecard: its unrounded KPIs as of every calendar date."""
-    return periods.rolling_period_kpis(inputs.assessed(spark, data_dir))
+    return periods.rolling_period_kpis(inputs.assessed(spark, data_dir, policy), policy.period_days)
 
 
 ROLLING_PERIOD_KPIS_SQL = f"""{WITH_ALERTS}, calendar AS (
@@ -94,10 +97,10 @@ SELECT period_end, count(alert_id) AS total_alerts, {FP_RATE} AS false_positive_
 FROM calendar LEFT JOIN valid ON alert_date BETWEEN period_end - 89 AND period_end GROUP BY ALL"""
 
 
-def restate_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_daily_kpis(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How the newest valid revisions change each date's published counts of alerts, false positives and breaches."""
-    changes = valid_alerts(read_landing(spark, data_dir, "alert_revisions"))
-    return revisions.restate_daily_kpis(inputs.valid(spark, data_dir), changes)
+    changes = valid_alerts(read_landing(spark, data_dir, "alert_revisions"), policy.quality_rules)
+    return revisions.restate_daily_kpis(inputs.valid(spark, data_dir, policy), changes, policy)
 
 
 RESTATE_DAILY_KPIS_SQL = f"""{WITH_ALERTS}, latest AS ({LATEST_REVISIONS}

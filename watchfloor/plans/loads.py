@@ -18,9 +18,10 @@ from watchfloor.plans.kpis import KPI_SUMMARY_SQL
 from watchfloor.plans.noise import FALSE_POSITIVES_BY_SOURCE_SQL
 from watchfloor.plans.operations import SHIFT_PERFORMANCE_SQL
 from watchfloor.plans.sql import IS_VALID, LATEST_REVISIONS, SOURCE_COLUMNS, WITH_ALERTS, WITH_CSV_RECORDS, z_scores_sql
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ALERT, ENRICHED_ALERT, RAW_EXPORTS, TEXT
 from watchfloor.sources.landing import read_inputs, read_landing
-from watchfloor.sources.scratch import checkpoint, new_folder
+from watchfloor.sources.scratch import checkpoint, new_folder, shared_folder
 from watchfloor.sources.stores import CatalogStore, CsvStore, ParquetStore
 
 REFRESH_DATES = (date(2025, 5, 11), date(2025, 5, 12))
@@ -42,10 +43,11 @@ def _without_empty_text_sql(schema: StructType) -> str:
     return ", ".join(f"nullif({f.name}, '') AS {f.name}" if f.dataType == TEXT else f.name for f in schema)
 
 
-def curated_etl_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_etl_from_csv(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Curates the raw CSV exports into six CSV tables and a quarantine, and counts the rows of every stage."""
     raw_dir = inputs.restored_exports(spark, data_dir, *RAW_EXPORTS)
-    return curate_from_csv(raw_dir, CsvStore(spark, new_folder(spark, "curated")))
+    store = CsvStore(spark, new_folder(spark, "curated"))
+    return curate_from_csv(raw_dir, store, policy, names=inputs.export_names(spark, data_dir))
 
 
 CURATED_ETL_FROM_CSV_SQL = f"""{WITH_CSV_RECORDS}, enriched AS (
@@ -59,10 +61,10 @@ UNION ALL SELECT 'quarantined', count(*) FROM csv_alerts WHERE ({IS_VALID}) IS N
 UNION ALL {_CURATED_ROW_COUNTS}"""
 
 
-def curated_parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_parquet_load(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Curates the landing tables into Parquet, and checks each stored date against the stored daily volumes."""
     store = ParquetStore(spark, new_folder(spark, "curated"))
-    return reconcile_dates(curate(*read_inputs(spark, data_dir), store))
+    return reconcile_dates(curate(*read_inputs(spark, data_dir), store, policy))
 
 
 CURATED_PARQUET_LOAD_SQL = f"""{WITH_ALERTS}
@@ -72,20 +74,23 @@ SELECT alert_date, count(*) AS alert_count, count(*) FILTER (sla_breached_calc)
 FROM enriched GROUP BY ALL"""
 
 
-def curated_catalog_load(spark: SparkSession, data_dir: str, database: str = "watchfloor_curated") -> DataFrame:
+def curated_catalog_load(
+    spark: SparkSession, data_dir: str, database: str = "watchfloor_curated", policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Publishes the six curated tables in the catalog, over those of the last run, and reconciles their totals."""
-    store = CatalogStore(spark, new_folder(spark, "curated"), database)
-    # The names will point elsewhere after the next run, so the totals are taken now.
-    return checkpoint(reconcile_totals(curate(*read_inputs(spark, data_dir), store)))
+    store = CatalogStore(spark, f"{shared_folder(spark)}/watchfloor/{database}.db", database)
+    # The next run replaces the files, so the totals are taken now.
+    return checkpoint(reconcile_totals(curate(*read_inputs(spark, data_dir), store, policy)))
 
 
 CURATED_CATALOG_LOAD_SQL = f"""{WITH_ALERTS}
 SELECT *, (SELECT count(*) FROM valid) AS alert_total FROM ({_CURATED_ROW_COUNTS})"""
 
 
-def curated_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_csv_reload(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The wide table after a trip through CSV, in which only empty text changes: it becomes null."""
-    return CsvStore(spark, new_folder(spark, "curated")).write("alerts_enriched", inputs.enriched(spark, data_dir))
+    store = CsvStore(spark, new_folder(spark, "curated"))
+    return store.write("alerts_enriched", inputs.enriched(spark, data_dir, policy))
 
 
 CURATED_CSV_RELOAD_SQL = f"{WITH_ALERTS} SELECT {_without_empty_text_sql(ENRICHED_ALERT)} FROM enriched"
@@ -99,12 +104,12 @@ def raw_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_EXTRACT_EXPORT_SQL = f"SELECT {_without_empty_text_sql(ALERT)} FROM alerts"
 
 
-def anomaly_analysis_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_analysis_findings(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Curates the landing tables, analyses them as stored, and returns the one row of headline findings."""
     folder = new_folder(spark, "analysis")
     curated = ParquetStore(spark, f"{folder}/curated")
-    curate(*read_inputs(spark, data_dir), curated)
-    return analyse(curated.read_curated(), ParquetStore(spark, f"{folder}/reports"))["findings"]
+    curate(*read_inputs(spark, data_dir), curated, policy)
+    return analyse(curated.read_curated(), ParquetStore(spark, f"{folder}/reports"), policy)["findings"]
 
 
 ANOMALY_ANALYSIS_FINDINGS_SQL = f"""{WITH_ALERTS}
@@ -116,11 +121,13 @@ LEFT JOIN ({FALSE_POSITIVES_BY_SOURCE_SQL}) AS tool ON tool.position = 1 AND too
 LEFT JOIN ({SHIFT_PERFORMANCE_SQL}) AS shift ON shift.position = 1"""
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = REFRESH_DATES) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = REFRESH_DATES, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Runs the daily batch for consecutive dates into one folder, and returns its run log."""
     folder = new_folder(spark, "refresh")
     for run_date in run_dates:
-        refresh.daily_refresh(*read_inputs(spark, data_dir), run_date, folder)
+        refresh.daily_refresh(*read_inputs(spark, data_dir), run_date, folder, policy)
     return refresh.read_run_log(spark, folder)
 
 
@@ -144,11 +151,12 @@ def incremental_daily_load(
     data_dir: str,
     boundaries: Sequence[date] = BATCH_BOUNDARIES,
     submissions: Sequence[int] = BATCH_SUBMISSIONS,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Loads the alerts in batches by arrival, and returns the stored daily volumes with the batches that fed them."""
     alerts, assets, roster = read_inputs(spark, data_dir)
     batches = split_by_arrival(alerts, boundaries)
-    load = IncrementalLoad(spark, new_folder(spark, "incremental"))
+    load = IncrementalLoad(spark, new_folder(spark, "incremental"), policy)
     for batch_id in submissions:
         load.submit(batch_id, batches[batch_id], assets, roster)
     return load.daily_volume.read()
@@ -160,11 +168,11 @@ FROM (SELECT *, 1 + {" + ".join(f"(received_at >= DATE '{day}')::INT" for day in
 GROUP BY ALL"""
 
 
-def alert_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_revision_upsert(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stores the valid alerts, merges each alert's newest valid revision into them, and returns the stored table."""
-    stored = RevisedAlerts(spark, new_folder(spark, "revised"))
+    stored = RevisedAlerts(spark, new_folder(spark, "revised"), policy)
     stored.load(read_landing(spark, data_dir, "alerts"))
-    stored.merge(read_landing(spark, data_dir, "alert_revisions"))
+    stored.merge(read_landing(spark, data_dir, "alert_revisions"), batch_id=1)
     return stored.read()
 
 

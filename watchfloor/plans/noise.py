@@ -4,16 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.operators import assets, findings, incidents, tuning
+from watchfloor.operators import assets, campaigns, findings, incidents, tuning
 from watchfloor.plans import inputs
 from watchfloor.plans.inputs import PERIOD_END
 from watchfloor.plans.sql import FP_RATE, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_landing
 
 
-def false_positives_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positives_by_source(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The named tools ranked by false-positive rate, the signal for rule tuning."""
-    return findings.false_positives_by_source(inputs.assessed(spark, data_dir))
+    return findings.false_positives_by_source(inputs.assessed(spark, data_dir, policy))
 
 
 FALSE_POSITIVES_BY_SOURCE_SQL = f"""{WITH_ALERTS}
@@ -24,9 +25,9 @@ SELECT row_number() OVER (ORDER BY false_positive_rate_pct DESC NULLS LAST, sour
 )"""
 
 
-def rule_tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_tuning_candidates(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each tool's rules ranked by false positives at Medium and Low severity, marked if above the overall rate."""
-    return tuning.rule_tuning_candidates(inputs.assessed(spark, data_dir))
+    return tuning.rule_tuning_candidates(inputs.assessed(spark, data_dir, policy))
 
 
 RULE_TUNING_CANDIDATES_SQL = f"""{WITH_ALERTS}, minor AS (
@@ -43,9 +44,11 @@ SELECT *, coalesce(false_positive_rate_pct > (SELECT {FP_RATE} FROM minor), fals
 FROM rules"""
 
 
-def rule_drift(spark: SparkSession, data_dir: str, end: date = PERIOD_END) -> DataFrame:
+def rule_drift(
+    spark: SparkSession, data_dir: str, end: date = PERIOD_END, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each rule's false-positive rate in the last 28 days against its earlier one, marked if it moved beyond chance."""
-    return tuning.rule_drift(inputs.assessed(spark, data_dir), end)
+    return tuning.rule_drift(inputs.assessed(spark, data_dir, policy), end)
 
 
 RULE_DRIFT_SQL = f"""{WITH_ALERTS}
@@ -59,9 +62,9 @@ FROM (SELECT *, DATE '{PERIOD_END}' - alert_date AS age, false_positive::INT * 1
 WHERE verdict IS NOT NULL AND age >= 0 GROUP BY 1, 2"""
 
 
-def suppression_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def suppression_what_if(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each tool would save and risk by merging a rule's alerts on one asset per quarter hour, hour or day."""
-    return tuning.suppression_what_if(inputs.valid(spark, data_dir))
+    return tuning.suppression_what_if(inputs.valid(spark, data_dir, policy))
 
 
 SUPPRESSION_WHAT_IF_SQL = f"""{WITH_ALERTS}, tickets AS (
@@ -75,9 +78,10 @@ SELECT source_system, window_minutes, sum(alerts)::BIGINT AS alert_count, count(
 FROM tickets GROUP BY 1, 2"""
 
 
-def approx_noisy_asset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_noisy_asset_rules(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The pairs of asset and rule that each make at least 0.1% of the alerts, as candidates for suppression."""
-    return tuning.noisy_asset_rules(inputs.valid(spark, data_dir)).withColumnRenamed("alert_count", "estimated_count")
+    pairs = tuning.noisy_asset_rules(inputs.valid(spark, data_dir, policy))
+    return pairs.withColumnRenamed("alert_count", "estimated_count")
 
 
 APPROX_NOISY_ASSET_RULES_SQL = f"""{WITH_ALERTS}
@@ -86,9 +90,10 @@ FROM valid WHERE asset_id IS NOT NULL AND alert_type IS NOT NULL GROUP BY 1, 2
 QUALIFY estimated_count * 1000 >= total_alerts"""
 
 
-def noisiest_assets_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def noisiest_assets_by_unit(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each business unit's ten listed assets with the most alerts."""
-    return assets.noisiest_assets_by_unit(inputs.assessed(spark, data_dir), read_landing(spark, data_dir, "assets"))
+    inventory = read_landing(spark, data_dir, "assets")
+    return assets.noisiest_assets_by_unit(inputs.assessed(spark, data_dir, policy), inventory)
 
 
 NOISIEST_ASSETS_BY_UNIT_SQL = f"""{WITH_ALERTS}
@@ -100,14 +105,14 @@ WINDOW unit AS (PARTITION BY business_unit)
 QUALIFY position <= 10"""
 
 
-def approx_affected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_affected_assets(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Estimates of how many different assets each tool alerted on, per day and over the 90 dates ending there."""
-    return assets.approx_affected_assets(inputs.assessed(spark, data_dir))
+    return assets.approx_affected_assets(inputs.assessed(spark, data_dir, policy), policy.period_days)
 
 
-def asset_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_incidents(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The alerts of all tools on one asset, grouped into incidents that end after 30 quiet minutes."""
-    return incidents.asset_incidents(inputs.valid(spark, data_dir))
+    return incidents.asset_incidents(inputs.valid(spark, data_dir, policy))
 
 
 ASSET_INCIDENTS_SQL = f"""{WITH_ALERTS}, gaps AS (
@@ -123,9 +128,9 @@ SELECT asset_id, min(alert_timestamp) AS started_at, max(alert_timestamp) AS end
 FROM numbered GROUP BY asset_id, incident"""
 
 
-def cross_source_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_correlation(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How often one tool's alert is followed within 30 minutes by another tool's alert on the same asset."""
-    return incidents.cross_source_correlation(inputs.valid(spark, data_dir))
+    return incidents.cross_source_correlation(inputs.valid(spark, data_dir, policy))
 
 
 CROSS_SOURCE_CORRELATION_SQL = f"""{WITH_ALERTS}, counted AS MATERIALIZED (
@@ -139,3 +144,8 @@ FROM counted AS earlier JOIN counted AS later
     ON later.asset_id = earlier.asset_id AND later.source_system != earlier.source_system
     AND later.fired BETWEEN earlier.fired AND earlier.fired + INTERVAL 30 MINUTE
 GROUP BY 1, 2, 4"""
+
+
+def alert_campaigns(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Chains of severe alerts that share an asset or a rule in quick succession and reach several assets."""
+    return campaigns.alert_campaigns(inputs.valid(spark, data_dir, policy))

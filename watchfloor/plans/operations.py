@@ -11,13 +11,14 @@ from watchfloor.operators.enrich import join_roster
 from watchfloor.plans import inputs, kpis
 from watchfloor.plans.inputs import AS_OF, HISTORY_START
 from watchfloor.plans.sql import BREACH_RATE, IS_SEVERE, MEAN_TRIAGE, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
 
 
-def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_performance(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The shifts ranked by SLA breach rate, with their load and mean triage time."""
-    return findings.shift_performance(inputs.per_analyst(spark, data_dir))
+    return findings.shift_performance(inputs.per_analyst(spark, data_dir, policy))
 
 
 SHIFT_PERFORMANCE_SQL = f"""{WITH_ALERTS}
@@ -28,9 +29,9 @@ SELECT row_number() OVER (ORDER BY sla_breach_rate_pct DESC, analyst_shift)::INT
 )"""
 
 
-def top_breach_analysts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_breach_analysts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The five analysts with the highest SLA breach rate, whatever their load or shift."""
-    return findings.top_breach_analysts(kpis.analyst_performance(spark, data_dir))
+    return findings.top_breach_analysts(kpis.analyst_performance(spark, data_dir, policy), policy.top_analysts)
 
 
 TOP_BREACH_ANALYSTS_SQL = f"""
@@ -38,9 +39,9 @@ SELECT row_number() OVER (ORDER BY sla_breach_rate_pct DESC, assigned_analyst NU
 FROM ({kpis.ANALYST_PERFORMANCE_SQL}) QUALIFY position <= 5"""
 
 
-def analyst_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_case_mix(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each analyst's breaches beside those to be expected from the tools, severities and hours of their alerts."""
-    return attribution.analyst_case_mix(inputs.per_analyst(spark, data_dir, *attribution.CASE_MIX))
+    return attribution.analyst_case_mix(inputs.per_analyst(spark, data_dir, policy, *attribution.CASE_MIX))
 
 
 ANALYST_CASE_MIX_SQL = f"""{WITH_ALERTS}
@@ -53,9 +54,9 @@ FROM (
 ) GROUP BY 1, 2"""
 
 
-def breach_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def breach_rate_attribution(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each week's change in the breach rate, split into every tool's own rate and its share of the volume."""
-    return attribution.breach_rate_attribution(inputs.assessed(spark, data_dir))
+    return attribution.breach_rate_attribution(inputs.assessed(spark, data_dir, policy))
 
 
 BREACH_RATE_ATTRIBUTION_SQL = f"""{WITH_ALERTS}, dated AS (
@@ -79,9 +80,9 @@ SELECT week_start, source_system, alert_count, previous_alert_count,
 FROM tools"""
 
 
-def weekly_shift_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_shift_review(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each shift's weekly load per analyst, and its breach rate beside that of the week before."""
-    return workload.weekly_shift_review(inputs.per_analyst(spark, data_dir, "alert_date"))
+    return workload.weekly_shift_review(inputs.per_analyst(spark, data_dir, policy, "alert_date"))
 
 
 WEEKLY_SHIFT_REVIEW_SQL = f"""{WITH_ALERTS}, weeks AS (
@@ -95,9 +96,10 @@ FROM weeks LEFT JOIN weeks AS previous
     ON previous.analyst_shift = weeks.analyst_shift AND previous.week_start = weeks.week_start - 7"""
 
 
-def shift_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_coverage_by_hour(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """At which hours of the day each shift gets its alerts and misses its SLA."""
-    return workload.shift_coverage_by_hour(inputs.per_analyst(spark, data_dir, "alert_hour", "is_business_hours"))
+    hours = inputs.per_analyst(spark, data_dir, policy, "alert_hour", "is_business_hours")
+    return workload.shift_coverage_by_hour(hours)
 
 
 SHIFT_COVERAGE_BY_HOUR_SQL = f"""{WITH_ALERTS}
@@ -107,9 +109,9 @@ SELECT alert_hour, analyst_shift, is_business_hours, count(*) AS alert_count,
 FROM enriched GROUP BY ALL"""
 
 
-def triage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def triage_percentiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The exact median, 90th and 99th percentile and maximum of the triage time per severity and shift."""
-    alerts = join_roster(inputs.valid(spark, data_dir), read_landing(spark, data_dir, "analysts"))
+    alerts = join_roster(inputs.valid(spark, data_dir, policy), read_landing(spark, data_dir, "analysts"))
     return percentiles.triage_percentiles(alerts, ["severity", "analyst_shift"])
 
 
@@ -122,39 +124,43 @@ SELECT severity, analyst_shift, count(*) AS alert_count,
 FROM enriched GROUP BY ALL"""
 
 
-def approx_triage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_triage_percentiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One-pass estimates of the median and tail triage time per week, tool and severity."""
     group = [week_start("alert_date").alias("week_start"), "source_system", "severity"]
-    return percentiles.approx_triage_percentiles(inputs.assessed(spark, data_dir), group)
+    return percentiles.approx_triage_percentiles(inputs.assessed(spark, data_dir, policy), group)
 
 
-def triage_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def triage_survival(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The share of each severity's alerts triaged by each hour of waiting, allowing for those that still wait."""
-    return sla.triage_survival(read_landing(spark, data_dir, "alerts"), as_of)
+    return sla.triage_survival(read_landing(spark, data_dir, "alerts"), as_of, policy.quality_rules)
 
 
 TRIAGE_SURVIVAL_SQL = f"""
 WITH waits AS (
     SELECT severity, (epoch_us(TIMESTAMP '{AS_OF}') - epoch_us(alert_timestamp)) // 60000000 AS age,
         coalesce(time_to_triage_minutes <= age, false) AS is_triaged,
-        floor(if(is_triaged, time_to_triage_minutes, age) / 60)::INT AS hours_waited
+        floor(if(is_triaged, time_to_triage_minutes, age))::BIGINT AS waited
     FROM alerts
     WHERE alert_id IS NOT NULL AND alert_timestamp <= TIMESTAMP '{AS_OF}'
         AND severity IN ('Critical', 'High', 'Medium', 'Low')
         AND coalesce(time_to_triage_minutes >= 0, status IN ('Open', 'In Progress'))
-), hours AS (
-    SELECT severity, hours_waited, count(*) FILTER (is_triaged) AS triaged_count,
-        count(*) FILTER (NOT is_triaged) AS still_waiting_count,
-        sum(count(*)) OVER (PARTITION BY severity ORDER BY hours_waited DESC)::BIGINT AS reached_count
+), minutes AS (
+    SELECT severity, waited, count(*) FILTER (is_triaged) AS triaged, count(*) FILTER (NOT is_triaged) AS waiting,
+        sum(count(*)) OVER (PARTITION BY severity ORDER BY waited DESC)::BIGINT AS reached
     FROM waits GROUP BY 1, 2
 )
-SELECT *, 100 - 100 * product(1 - triaged_count / reached_count) OVER so_far AS triaged_pct
-FROM hours WINDOW so_far AS (PARTITION BY severity ORDER BY hours_waited)"""
+SELECT severity, (waited // 60)::INT AS hours_waited, sum(triaged)::BIGINT AS triaged_count,
+    sum(waiting)::BIGINT AS still_waiting_count, arg_min(reached, waited) AS reached_count,
+    100 - 100 * arg_max(untriaged, waited) AS triaged_pct
+FROM (SELECT *, product(1 - triaged / reached) OVER (PARTITION BY severity ORDER BY waited) AS untriaged FROM minutes)
+GROUP BY 1, 2"""
 
 
-def sla_policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_policy_what_if(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each severity's breach rate under SLA targets from half to twice the present ones."""
-    return sla.sla_policy_what_if(inputs.assessed(spark, data_dir))
+    return sla.sla_policy_what_if(inputs.assessed(spark, data_dir, policy))
 
 
 SLA_POLICY_WHAT_IF_SQL = f"""{WITH_ALERTS}, tried AS (
@@ -168,10 +174,10 @@ FROM tried GROUP BY 1, 2, 3"""
 
 
 def triage_backlog_by_hour(
-    spark: SparkSession, data_dir: str, end: date = AS_OF, start: date = HISTORY_START
+    spark: SparkSession, data_dir: str, end: date = AS_OF, start: date = HISTORY_START, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """For every hour and severity, how many alerts were waiting for triage and how many of them were overdue."""
-    return sla.triage_backlog_by_hour(inputs.assessed(spark, data_dir), start, end)
+    return sla.triage_backlog_by_hour(inputs.assessed(spark, data_dir, policy), start, end)
 
 
 TRIAGE_BACKLOG_BY_HOUR_SQL = f"""{WITH_ALERTS}, hours AS (
@@ -188,10 +194,12 @@ FROM (SELECT as_of, unnest(['Critical', 'High', 'Medium', 'Low']) AS severity FR
 LEFT JOIN backlog USING (as_of, severity)"""
 
 
-def open_alert_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def open_alert_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each analyst's Open and In Progress alerts by severity and age, including those not yet triaged."""
     alerts, _, roster = read_inputs(spark, data_dir)
-    return workload.open_alert_aging(alerts, roster, as_of)
+    return workload.open_alert_aging(alerts, roster, as_of, policy.quality_rules)
 
 
 OPEN_ALERT_AGING_SQL = f"""
@@ -208,10 +216,10 @@ WHERE alert_id IS NOT NULL AND alert_timestamp <= TIMESTAMP '{AS_OF}'
 GROUP BY ALL"""
 
 
-def workload_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_rebalance(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each analyst's even share of the shift's unfinished alerts. Also writes the moves that reach it."""
     alerts, _, roster = read_inputs(spark, data_dir)
-    return plan_rebalance(alerts, roster, new_folder(spark, "rebalance"))["workload_targets"]
+    return plan_rebalance(alerts, roster, new_folder(spark, "rebalance"), policy)["workload_targets"]
 
 
 WORKLOAD_REBALANCE_SQL = f"""{WITH_ALERTS}, loads AS (

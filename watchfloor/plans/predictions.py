@@ -1,31 +1,39 @@
 """Queries that learn a model from the valid alerts and apply it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.models import forecast
 from watchfloor.models.isolation_forest import score_asset_days
 from watchfloor.models.outcomes import FALSE_POSITIVE, SLA_BREACH
-from watchfloor.operators.enrich import join_assets
+from watchfloor.operators.enrich import alerts_enriched, join_assets
 from watchfloor.plans import inputs
-from watchfloor.sources.landing import read_landing
+from watchfloor.policy import DEFAULT_POLICY, Policy
+from watchfloor.sources.landing import read_inputs, read_landing
 
 TRAINING_CUTOFF = date(2025, 4, 14)
 FORECAST_START = date(2025, 4, 28)
 
 
-def false_positive_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def false_positive_model(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """How likely each alert from a cutoff on is a false positive, learned from the verdicts before it."""
-    alerts = join_assets(inputs.valid(spark, data_dir), read_landing(spark, data_dir, "assets"))
-    return FALSE_POSITIVE.backtest(alerts, cutoff).select(
+    enrich = partial(join_assets, assets=read_landing(spark, data_dir, "assets"))
+    return FALSE_POSITIVE.backtest(inputs.valid(spark, data_dir, policy), cutoff, enrich).select(
         "alert_id", "alert_timestamp", "alert_type", "severity", "false_positive", "fp_probability"
     )
 
 
-def sla_breach_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def sla_breach_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """How likely each alert from a cutoff on is to miss its SLA, learned from the alerts before it."""
-    return SLA_BREACH.backtest(inputs.enriched(spark, data_dir), cutoff).selectExpr(
+    _, assets, roster = read_inputs(spark, data_dir)
+    enrich = partial(alerts_enriched, assets=assets, roster=roster, policy=policy)
+    return SLA_BREACH.backtest(inputs.valid(spark, data_dir, policy), cutoff, enrich).selectExpr(
         "alert_id",
         "alert_timestamp",
         "severity",
@@ -35,11 +43,13 @@ def sla_breach_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRA
     )
 
 
-def isolation_forest_asset_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolation_forest_asset_days(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every asset's day, scored by an isolation forest on its volume, severity, tools and off-hours alerts."""
-    return score_asset_days(inputs.assessed(spark, data_dir))
+    return score_asset_days(inputs.assessed(spark, data_dir, policy))
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each tool's daily volume forecast for two weeks, beside the actual counts and a flat baseline."""
-    return forecast.volume_forecast(inputs.daily(spark, data_dir), start)
+    return forecast.volume_forecast(inputs.daily(spark, data_dir, policy), start)

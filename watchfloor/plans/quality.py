@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators import audits, quality, revisions
 from watchfloor.plans import inputs
 from watchfloor.plans.sql import IS_VALID, LATEST_REVISIONS, SLA_TARGET, SOURCE_COLUMNS, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ALERT
 from watchfloor.sources.landing import read_inputs, read_landing
 from watchfloor.sources.scratch import new_folder
@@ -19,17 +20,17 @@ SELECT *,
 FROM alerts"""
 
 
-def valid_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_alerts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The alerts with an id, a timestamp, one of the four severities and a triage time of at least 0."""
-    return inputs.valid(spark, data_dir).selectExpr(*ALERT.names)
+    return inputs.valid(spark, data_dir, policy).selectExpr(*ALERT.names)
 
 
 VALID_ALERTS_SQL = f"SELECT {SOURCE_COLUMNS} FROM alerts WHERE {IS_VALID}"
 
 
-def quarantined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantined_alerts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every alert that is not valid, with the rules it broke, as written to a quarantine table."""
-    rejected = quality.quarantined_alerts(read_landing(spark, data_dir, "alerts"))
+    rejected = quality.quarantined_alerts(read_landing(spark, data_dir, "alerts"), policy.quality_rules)
     return ParquetStore(spark, new_folder(spark, "audit")).write("quarantine", rejected.hint("rebalance"))
 
 
@@ -41,9 +42,9 @@ SELECT {SOURCE_COLUMNS}, received_at, list_where(
 FROM ({_FAULTS}) WHERE len(dq_reasons) > 0"""
 
 
-def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_report(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many alerts each quality rule rejects per arrival day and tool, to find the feed that broke."""
-    return audits.quality_rule_report(read_landing(spark, data_dir, "alerts"))
+    return audits.quality_rule_report(read_landing(spark, data_dir, "alerts"), policy.quality_rules)
 
 
 QUALITY_RULE_REPORT_SQL = f"""
@@ -58,21 +59,29 @@ SELECT received_at::DATE AS received_date, source_system,
 FROM ({_FAULTS}) GROUP BY 1, 2"""
 
 
-def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each tool's rejected alerts were made good by a redelivery or revision, or could be repaired."""
+def quarantine_recovery(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How many of each tool's rejected alerts were made good later, could be repaired, await triage or are lost."""
     alerts, changes = (read_landing(spark, data_dir, name) for name in ("alerts", "alert_revisions"))
-    return audits.quarantine_recovery(alerts, changes)
+    return audits.quarantine_recovery(alerts, changes, policy.quality_rules)
 
 
+_LATER_VERSION = f"""AS later WHERE {IS_VALID} AND later.alert_id = rejected.alert_id
+    AND later.source_system IS NOT DISTINCT FROM rejected.source_system
+    AND later.asset_id IS NOT DISTINCT FROM rejected.asset_id AND later.received_at > rejected.received_at"""
+
 QUARANTINE_RECOVERY_SQL = f"""
 SELECT source_system,
-    CASE WHEN alert_id IN (SELECT alert_id FROM alerts WHERE {IS_VALID}) THEN 'redelivered'
-         WHEN alert_id IN (SELECT alert_id FROM alert_revisions WHERE {IS_VALID}) THEN 'revised'
-         WHEN NOT (missing_id OR missing_timestamp OR bad_triage_time)
-            AND lower(trim(severity)) IN ('critical', 'high', 'medium', 'low') THEN 'repairable'
+    CASE WHEN EXISTS (FROM alerts {_LATER_VERSION}) THEN 'redelivered'
+         WHEN EXISTS (FROM alert_revisions {_LATER_VERSION}) THEN 'revised'
+         WHEN is_sound AND NOT bad_triage_time THEN 'repairable'
+         WHEN is_sound AND time_to_triage_minutes IS NULL AND status IN ('Open', 'In Progress') THEN 'awaiting_triage'
          ELSE 'lost' END AS outcome,
     count(*) AS rejected_count
-FROM ({_FAULTS}) WHERE ({IS_VALID}) IS NOT TRUE GROUP BY 1, 2"""
+FROM (
+    SELECT *, NOT (missing_id OR missing_timestamp)
+        AND lower(trim(severity)) IN ('critical', 'high', 'medium', 'low') AS is_sound
+    FROM ({_FAULTS}) WHERE ({IS_VALID}) IS NOT TRUE
+) AS rejected GROUP BY 1, 2"""
 
 
 def duplicate_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +95,10 @@ SELECT alert_id, count(*) AS delivery_count, count(DISTINCT row({SOURCE_COLUMNS}
 FROM alerts WHERE alert_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
 
 
-def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_coverage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The assets and analysts that valid alerts name but nobody listed, and the listed ones without any alert."""
     alerts, assets, roster = read_inputs(spark, data_dir)
-    return audits.dimension_coverage(quality.valid_alerts(alerts), assets, roster)
+    return audits.dimension_coverage(quality.valid_alerts(alerts, policy.quality_rules), assets, roster)
 
 
 DIMENSION_COVERAGE_SQL = f"""{WITH_ALERTS}, named AS (
@@ -103,9 +112,9 @@ FROM named ANTI JOIN listed USING (dimension, key_value)
 UNION ALL SELECT *, 'unused', 0 FROM listed ANTI JOIN named USING (dimension, key_value)"""
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many days each tool's valid alerts take to arrive, and so how far back a refresh must reach."""
-    return audits.late_arrival_report(inputs.valid(spark, data_dir))
+    return audits.late_arrival_report(inputs.valid(spark, data_dir, policy))
 
 
 LATE_ARRIVAL_REPORT_SQL = f"""{WITH_ALERTS}
@@ -117,10 +126,10 @@ FROM (
 )"""
 
 
-def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_changes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many of each tool's revised alerts were closed, reassigned, regraded, judged otherwise or redated."""
-    changes = quality.valid_alerts(read_landing(spark, data_dir, "alert_revisions"))
-    return revisions.revision_changes(inputs.valid(spark, data_dir), changes)
+    changes = quality.valid_alerts(read_landing(spark, data_dir, "alert_revisions"), policy.quality_rules)
+    return revisions.revision_changes(inputs.valid(spark, data_dir, policy), changes)
 
 
 REVISION_CHANGES_SQL = f"""{WITH_ALERTS}, latest AS (

@@ -8,12 +8,13 @@ from watchfloor.plans import inputs, kpis
 from watchfloor.plans.anomalies import TOTAL_VOLUME_ANOMALIES_SQL
 from watchfloor.plans.operations import TOP_BREACH_ANALYSTS_SQL
 from watchfloor.plans.sql import BREACH_RATE, FP_RATE, MEAN_TRIAGE, WITH_ALERTS
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.scratch import checkpoint, new_folder
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The four KPIs as the labelled cards at the top of the scorecard."""
-    return scorecard.kpi_cards(kpis.kpi_summary(spark, data_dir))
+    return scorecard.kpi_cards(kpis.kpi_summary(spark, data_dir, policy))
 
 
 KPI_CARDS_SQL = f"""
@@ -26,10 +27,23 @@ SELECT unnest([1, 2, 3, 4]) AS position,
 FROM ({kpis.KPI_SUMMARY_SQL})"""
 
 
-def mark_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_card_footers(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The figures under the KPI cards: the number of tools, and the mean triage time in minutes."""
+    return scorecard.kpi_card_footers(inputs.assessed(spark, data_dir, policy))
+
+
+KPI_CARD_FOOTERS_SQL = f"""{WITH_ALERTS}
+SELECT count(DISTINCT source_system) AS source_count, round({MEAN_TRIAGE}, 1) AS avg_triage_minutes,
+    'Across ' || source_count || ' source systems' AS total_alerts_footer,
+    replace(format('{{:,.1f}}', avg_triage_minutes), '.0', '') || ' min average' AS triage_footer
+FROM valid"""
+
+
+def mark_anomaly_days(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The daily trend of all alerts, with the days marked on which any tool spiked."""
-    daily = checkpoint(inputs.daily(spark, data_dir))
-    return scorecard.mark_anomaly_days(scorecard.daily_trend(daily), anomalies.source_volume_anomalies(daily))
+    daily = checkpoint(inputs.daily(spark, data_dir, policy))
+    scored = anomalies.source_volume_anomalies(daily, policy.detector)
+    return scorecard.mark_anomaly_days(scorecard.daily_trend(daily), scored)
 
 
 MARK_ANOMALY_DAYS_SQL = f"""{WITH_ALERTS}
@@ -38,9 +52,10 @@ SELECT alert_date AS date, total_days.alert_count AS count,
 FROM total_days LEFT JOIN tool_scores USING (alert_date) GROUP BY 1, 2"""
 
 
-def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_digest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ticker line that names each spike of the total volume with its count and baseline."""
-    return scorecard.anomaly_digest(anomalies.total_volume_scores(inputs.daily(spark, data_dir)))
+    scored = anomalies.total_volume_scores(inputs.daily(spark, data_dir, policy), policy.detector)
+    return scorecard.anomaly_digest(scored)
 
 
 ANOMALY_DIGEST_SQL = f"""{WITH_ALERTS}
@@ -54,9 +69,9 @@ SELECT count(*) AS spike_count, concat(
 FROM total_scores WHERE is_anomaly"""
 
 
-def severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_mix(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each severity's alerts and their share of the total, most severe first."""
-    return scorecard.severity_mix(scorecard.severity_totals(kpis.severity_by_source(spark, data_dir)))
+    return scorecard.severity_mix(scorecard.severity_totals(kpis.severity_by_source(spark, data_dir, policy)))
 
 
 SEVERITY_MIX_SQL = f"""{WITH_ALERTS}
@@ -65,9 +80,9 @@ SELECT list_position(['Critical', 'High', 'Medium', 'Low'], severity) AS positio
 FROM valid GROUP BY severity"""
 
 
-def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The tools ranked by volume, with their KPIs and their size relative to the largest."""
-    return scorecard.source_summary(inputs.assessed(spark, data_dir))
+    return scorecard.source_summary(inputs.assessed(spark, data_dir, policy))
 
 
 SOURCE_SUMMARY_SQL = f"""{WITH_ALERTS}
@@ -80,9 +95,10 @@ FROM (
 )"""
 
 
-def shift_sla_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_sla_status(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each shift's load and breach rate, labelled 'warn' above 44% and 'ok' otherwise."""
-    return scorecard.shift_sla_status(scorecard.shift_summary(inputs.per_analyst(spark, data_dir)))
+    shifts = scorecard.shift_summary(inputs.per_analyst(spark, data_dir, policy))
+    return scorecard.shift_sla_status(shifts, policy.warn_above_pct)
 
 
 SHIFT_SLA_STATUS_SQL = f"""{WITH_ALERTS}
@@ -91,9 +107,9 @@ SELECT analyst_shift, count(*) AS alerts, round({BREACH_RATE}, 1) AS sla_breach,
 FROM enriched WHERE analyst_shift IS NOT NULL GROUP BY 1"""
 
 
-def business_unit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_unit_volume(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The business units ranked by volume. Alerts without a known unit are one group."""
-    return scorecard.business_unit_volume(inputs.per_asset(spark, data_dir))
+    return scorecard.business_unit_volume(inputs.per_asset(spark, data_dir, policy))
 
 
 BUSINESS_UNIT_VOLUME_SQL = f"""{WITH_ALERTS}
@@ -102,9 +118,9 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, business_unit NULLS LAST)::INT
 FROM enriched GROUP BY business_unit"""
 
 
-def critical_asset_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_asset_risk(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The business units ranked by the share of Critical and High alerts on their top-tier assets."""
-    return scorecard.critical_asset_risk(summaries.unit_risks(inputs.per_asset(spark, data_dir)))
+    return scorecard.critical_asset_risk(summaries.unit_risks(inputs.per_asset(spark, data_dir, policy)))
 
 
 CRITICAL_ASSET_RISK_SQL = f"""
@@ -114,9 +130,9 @@ SELECT row_number() OVER (ORDER BY pct_high_or_critical DESC, business_unit NULL
 FROM ({kpis.RISK_BY_BUSINESS_UNIT_SQL}) WHERE asset_criticality = 'Tier 1 - Critical'"""
 
 
-def scorecard_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_matrix(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The KPIs of every slice by tool, severity, business unit and shift, with all subtotals."""
-    return scorecard.scorecard_matrix(inputs.enriched(spark, data_dir))
+    return scorecard.scorecard_matrix(inputs.enriched(spark, data_dir, policy))
 
 
 SCORECARD_MATRIX_SQL = f"""{WITH_ALERTS}
@@ -126,12 +142,12 @@ SELECT grouping(source_system, severity, business_unit, analyst_shift)::INT AS r
 FROM enriched GROUP BY CUBE (source_system, severity, business_unit, analyst_shift) HAVING count(*) > 0"""
 
 
-def scorecard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_payload(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The nine-section JSON document that feeds the scorecard page, as written and read back."""
-    by_origin, by_owner = summaries.summary_tallies(inputs.enriched(spark, data_dir))
+    by_origin, by_owner = summaries.summary_tallies(inputs.enriched(spark, data_dir, policy))
     # The scorecard only tallies the wide table, so a tally stands in for it and the alerts are read once.
     curated = {"alerts_enriched": by_origin, **summaries.summary_tables(by_origin, by_owner)}
-    return publish_scorecard(curated, new_folder(spark, "scorecard"))
+    return publish_scorecard(curated, new_folder(spark, "scorecard"), policy)
 
 
 def _section_sql(panel: str, fields: str, order: str = "position") -> str:

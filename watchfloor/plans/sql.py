@@ -54,11 +54,12 @@ WITH RECURSIVE valid AS (
 )"""
 
 
-def _csv_records_sql(lines: str, columns: list[str]) -> str:
+def csv_records_sql(lines: str, columns: list[str]) -> str:
+    """SQL for the named columns of every record in a line archive."""
     picked = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in columns)
     return f"""
     SELECT {picked} FROM (
-        SELECT file_name, [
+        SELECT file_name, line_no, [
             CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
@@ -73,9 +74,9 @@ WITH csv_alerts AS (
         try_cast(time_to_triage_minutes AS DOUBLE) AS time_to_triage_minutes,
         CASE WHEN lower(false_positive) IN ('true', 't', 'yes', 'y', '1') THEN true
              WHEN lower(false_positive) IN ('false', 'f', 'no', 'n', '0') THEN false END AS false_positive
-    ) FROM ({_csv_records_sql("alert_csv_lines", ALERT.names)})
-), csv_assets AS ({_csv_records_sql("asset_csv_lines", ASSET.names)}
-), csv_roster AS ({_csv_records_sql("roster_csv_lines", ANALYST.names)}
+    ) FROM ({csv_records_sql("alert_csv_lines", ALERT.names)})
+), csv_assets AS ({csv_records_sql("asset_csv_lines", ASSET.names)}
+), csv_roster AS ({csv_records_sql("roster_csv_lines", ANALYST.names)}
 )"""
 
 LATEST_REVISIONS = f"""

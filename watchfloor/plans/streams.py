@@ -19,8 +19,10 @@ from watchfloor.plans.sql import (
     WITH_ALERTS,
     WITH_CSV_RECORDS,
 )
+from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.sources.landing import read_inputs, read_landing
-from watchfloor.sources.scratch import new_folder
+from watchfloor.sources.scratch import checkpoint, new_folder
+from watchfloor.streaming.closures import ClosureStream
 from watchfloor.streaming.ingest import CsvIngestStream, DeduplicationStream, EnrichmentStream
 from watchfloor.streaming.inputs import replay_files, replay_table
 from watchfloor.streaming.monitors import DailyVolumeStream, ShiftKpiStream, VolumeAnomalyStream
@@ -28,10 +30,11 @@ from watchfloor.streaming.revisions import RevisionStream
 from watchfloor.streaming.storms import AssetStormStream
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Picks up the alert CSV files from a folder, and counts each tool's valid and quarantined records."""
     files = replay_files(spark, inputs.restored_exports(spark, data_dir, "alerts"))
-    return CsvIngestStream(spark, new_folder(spark, "csv_ingest")).run(files)
+    names = checkpoint(inputs.export_names(spark, data_dir)["alerts"])
+    return CsvIngestStream(spark, new_folder(spark, "csv_ingest"), policy, names).run(files)
 
 
 STREAM_CSV_INGEST_SQL = f"""{WITH_CSV_RECORDS}
@@ -40,19 +43,20 @@ SELECT source_system, count(*) AS record_count, count(*) FILTER ({IS_VALID}) AS
 FROM csv_alerts GROUP BY 1"""
 
 
-def stream_alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts_enriched(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Validates and enriches alerts continuously into the wide table."""
     _, assets, roster = read_inputs(spark, data_dir)
-    job = EnrichmentStream(spark, new_folder(spark, "enrichment"), assets, roster)
+    job = EnrichmentStream(spark, new_folder(spark, "enrichment"), assets, roster, policy)
     return job.run(replay_table(spark, data_dir, "alerts"))
 
 
 STREAM_ALERTS_ENRICHED_SQL = ALERTS_ENRICHED_SQL
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_volume(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keeps the daily volume per tool current, and sets aside the alerts that come over 48 hours late."""
-    return DailyVolumeStream(spark, new_folder(spark, "daily_volume")).run(replay_table(spark, data_dir, "alerts"))
+    job = DailyVolumeStream(spark, new_folder(spark, "daily_volume"), policy)
+    return job.run(replay_table(spark, data_dir, "alerts"))
 
 
 STREAM_DAILY_VOLUME_SQL = f"""{WITH_ALERTS}
@@ -62,17 +66,18 @@ SELECT alert_date, source_system,
 FROM valid GROUP BY 1, 2"""
 
 
-def stream_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Flags each tool's spike days while alerts stream in, and withdraws flags that later alerts disprove."""
-    return VolumeAnomalyStream(spark, new_folder(spark, "spikes")).run(replay_table(spark, data_dir, "alerts"))
+    job = VolumeAnomalyStream(spark, new_folder(spark, "spikes"), policy)
+    return job.run(replay_table(spark, data_dir, "alerts"))
 
 
 STREAM_VOLUME_ANOMALIES_SQL = DETECTED_ANOMALIES_SQL
 
 
-def stream_shift_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shift_kpis(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keeps live KPIs per shift and severity for the operations wall."""
-    job = ShiftKpiStream(spark, new_folder(spark, "shift_kpis"), read_landing(spark, data_dir, "analysts"))
+    job = ShiftKpiStream(spark, new_folder(spark, "shift_kpis"), read_landing(spark, data_dir, "analysts"), policy)
     return job.run(replay_table(spark, data_dir, "alerts"))
 
 
@@ -82,25 +87,28 @@ SELECT analyst_shift, severity, count(*) AS alert_count, {FP_RATE} AS false_posi
 FROM enriched GROUP BY ALL"""
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Passes each valid alert on once, although tools deliver it again, sometimes days later."""
-    return DeduplicationStream(spark, new_folder(spark, "distinct")).run(replay_table(spark, data_dir, "alerts"))
+    job = DeduplicationStream(spark, new_folder(spark, "distinct"), policy)
+    return job.run(replay_table(spark, data_dir, "alerts"))
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"SELECT DISTINCT {SOURCE_COLUMNS} FROM alerts WHERE {IS_VALID}"
 
 
-def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_upsert(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keeps the newest valid version of each revised alert from revisions that arrive out of order."""
-    return RevisionStream(spark, new_folder(spark, "revised")).run(replay_table(spark, data_dir, "alert_revisions"))
+    job = RevisionStream(spark, new_folder(spark, "revised"), policy)
+    return job.run(replay_table(spark, data_dir, "alert_revisions"))
 
 
 STREAM_REVISION_UPSERT_SQL = LATEST_REVISIONS
 
 
-def stream_asset_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_asset_storms(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Raises a notice for each hour, in steps of 15 minutes, in which one asset gets at least five alerts."""
-    return AssetStormStream(spark, new_folder(spark, "storms")).run(replay_table(spark, data_dir, "alerts"))
+    job = AssetStormStream(spark, new_folder(spark, "storms"), policy)
+    return job.run(replay_table(spark, data_dir, "alerts"))
 
 
 STREAM_ASSET_STORMS_SQL = f"""{WITH_ALERTS}
@@ -110,3 +118,26 @@ FROM (
     SELECT *, time_bucket(INTERVAL 15 MINUTE, alert_timestamp) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM valid WHERE asset_id IS NOT NULL
 ) GROUP BY 1, 2 HAVING count(*) >= 5"""
+
+
+def stream_alert_closures(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Matches unfinished alerts with the revisions that close or reopen them, as both streams arrive."""
+    job = ClosureStream(spark, new_folder(spark, "closures"), policy)
+    return job.run(job.combine(*(replay_table(spark, data_dir, name) for name in ("alerts", "alert_revisions"))))
+
+
+STREAM_ALERT_CLOSURES_SQL = f"""
+WITH revisions AS (FROM alert_revisions WHERE {IS_VALID}), opened AS (
+    SELECT alert_id, min(alert_timestamp) AS fired_at FROM alerts
+    WHERE alert_id IS NOT NULL AND alert_timestamp IS NOT NULL AND severity IN ('Critical', 'High', 'Medium', 'Low')
+        AND status IN ('Open', 'In Progress')
+    GROUP BY 1
+), closed AS (
+    SELECT alert_id, min(received_at) AS closed_at FROM revisions WHERE status = 'Closed' GROUP BY 1
+)
+SELECT *, (epoch_us(closed_at) - epoch_us(fired_at)) // 60000000 AS minutes_to_close, alert_id IN (
+    SELECT alert_id FROM revisions AS closing JOIN revisions AS later USING (alert_id)
+    WHERE closing.status = 'Closed' AND later.status IN ('Open', 'In Progress')
+        AND later.revision_id > closing.revision_id
+) AS was_reopened
+FROM opened LEFT JOIN closed USING (alert_id)"""

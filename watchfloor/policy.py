@@ -56,7 +56,7 @@ DEFAULT_DETECTOR = Detector()
 
 @dataclass(frozen=True)
 class Policy:
-    """The settings that the batch and streaming jobs pass on to their operators."""
+    """The settings that jobs and named queries pass on to their operators."""
 
     quality_rules: Mapping[str, str] = field(default_factory=QUALITY_RULES.copy)
     sla_targets: Mapping[str, int] = field(default_factory=SLA_TARGET_MINUTES.copy)
@@ -66,6 +66,7 @@ class Policy:
     detector: Detector = DEFAULT_DETECTOR
     period_days: int = PERIOD_DAYS
     top_analysts: int = TOP_ANALYSTS
+    warn_above_pct: float = WARN_ABOVE_PCT
 
     def __post_init__(self) -> None:
         if not all(isinstance(minutes, int) for minutes in (*self.sla_targets.values(), self.fallback_sla_minutes)):

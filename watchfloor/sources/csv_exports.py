@@ -1,22 +1,22 @@
 """Reading the CSV files that tools export, each with its own header and column order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.operators.joins import lookup_join, union_sources
+from watchfloor.functions.parsing import split_fields
 from watchfloor.operators.quality import cast_alert_types
-from watchfloor.schemas import ALERT, ANALYST, ASSET
+from watchfloor.schemas import ALERT, ANALYST, ASSET, RAW_EXPORTS
 from watchfloor.sources.csv_tables import RFC_4180_QUOTING
-from watchfloor.sources.scratch import checkpoint
+from watchfloor.sources.line_archive import name_restored_files, pick_fields
+from watchfloor.sources.scratch import materialize
 
-# Room for the layouts of about a million files. Beyond it the records are shuffled to meet them.
-_LAYOUT_BROADCAST_BYTES = 384 * 1024 * 1024
+_KNOWN_COLUMNS = tuple(name for schema in RAW_EXPORTS.values() for name in schema.names)
 
-# The lines that Spark's CSV reader skips: those with nothing but white space and control characters.
-_IS_BLANK = r"ascii(line) <= 32 AND line RLIKE r'\A[\x00-\x20]*\z'"
+# A line with nothing but white space and control characters cannot be the header.
+_IS_BLANK = r"ascii(value) <= 32 AND value RLIKE r'\A[\x00-\x20]*\z'"
 
 
 class CsvFiles:
@@ -24,13 +24,26 @@ class CsvFiles:
 
     Fields are quoted as in RFC 4180 and never trimmed. Empty and absent fields are null and surplus
     ones are ignored. Every non-empty line after the header is one record, so large files are split
-    among tasks. With ``multiline`` a quoted field may span lines, but each file takes a single task.
+    among tasks. A first line that names no column of any export is an empty header.
+
+    The files are read once, into a table of fields that ``stage`` stores. With ``multiline`` a quoted
+    field may span lines, but each file takes a single task and a second pass. ``archived_names`` gives
+    files that were restored from a line archive their real names.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str], multiline: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: str | Sequence[str],
+        multiline: bool = False,
+        archived_names: DataFrame | None = None,
+        stage: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         self._spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._multiline = multiline
+        self._archived_names = archived_names
+        self._stage = stage
 
     @property
     def headers(self) -> DataFrame:
@@ -40,19 +53,13 @@ class CsvFiles:
     def read(self, columns: Sequence[str]) -> DataFrame:
         """The named columns of all records as text, followed by ``file_name``.
 
-        Spark would apply one header to all files. Instead the fields are read by place, in one scan
-        whatever the number of layouts, and each record then picks them by its own file's header.
+        Spark would apply one header to all files. Here each record picks its fields by its own file's.
         """
-        width, has_blanks = self._layouts.selectExpr("max(size(header))", "bool_or(has_blank_records)").first()
-        fields = self._fields_by_place(width or 1)
-        if has_blanks and not self._multiline:
-            blanks = self._lines.filter(f"line != '' AND {_IS_BLANK}")
-            fields = union_sources(fields, blanks.selectExpr("file_name", "array(line) AS fields"))
-        place_of = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-        places = self._layouts.select("file_name", place_of.alias("places"))
-        records = lookup_join(fields, places, ["file_name"], broadcast_bytes=_LAYOUT_BROADCAST_BYTES)
-        picked = [F.expr(f"get(fields, places[{index}])").alias(name) for index, name in enumerate(columns)]
-        return records.select(*picked, "file_name")
+        if self._multiline:
+            records = pick_fields(self._spanning_records(), self._layouts, "path", columns)
+        else:
+            records = pick_fields(self._lines, self._layouts, "path", columns).filter("place != header_place")
+        return records.select(*columns, "file_name")
 
     def alerts(self) -> DataFrame:
         """Typed alerts, with what an audit of a rejected one needs: its file and any text that did not parse."""
@@ -68,32 +75,38 @@ class CsvFiles:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return self._spark.read.text(self._paths, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value AS line"
+        """Every line's ``fields``. The few that could be a header have them as ``names`` too, a nearly empty column."""
+        lines = self._spark.read.text(self._paths, recursiveFileLookup=True).filter("value != ''")
+        split = lines.withColumn("fields", split_fields(F.col("value"))).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS place",
+            f"{_IS_BLANK} AS is_blank",
+            "fields",
         )
+        named = split.selectExpr("*", f"if(arrays_overlap(fields, array{_KNOWN_COLUMNS}), fields, NULL) AS names")
+        return self._stage(named.drop("fields") if self._multiline else named)
 
     @cached_property
     def _layouts(self) -> DataFrame:
-        """Each file's header, from one pass over the unparsed lines that shuffles a row per file."""
-        lines = self._lines.selectExpr("*", "monotonically_increasing_id() AS place", f"{_IS_BLANK} AS is_blank")
-        files = lines.groupBy("file_name").agg(
-            F.expr("min_by(line, struct(block_start, place)) FILTER (WHERE NOT is_blank) AS first_line"),
-            # A set of at most two flags. Unlike bool_or, it makes Spark aggregate without sorting the lines.
-            F.expr("array_contains(collect_set(is_blank AND line != ''), true) AS has_blank_records"),
-        )
-        header = F.split(F.replace("first_line", F.lit('"')), ",").alias("header")
-        return checkpoint(files.filter("first_line IS NOT NULL").select("file_name", header, "has_blank_records"))
-
-    def _fields_by_place(self, width: int) -> DataFrame:
+        first = F.expr("min(struct(block_start, place, names)) AS first")
+        files = self._lines.filter("NOT is_blank").groupBy("path").agg(first)
+        layouts = files.selectExpr("path", "first.place AS header_place", "coalesce(first.names, array()) AS header")
+        if self._archived_names is None:
+            return self._stage(layouts.withColumn("file_name", F.col("path")))
+        return self._stage(name_restored_files(layouts, self._archived_names))
+
+    def _spanning_records(self) -> DataFrame:
+        width = self._layouts.selectExpr("max(size(header))").first()[0] or 1
         names = [f"field_{place}" for place in range(width)]
         records = self._spark.read.options(**RFC_4180_QUOTING).csv(
             self._paths,
             schema=", ".join(f"{name} string" for name in names),
             header=True,
-            multiLine=self._multiline,
+            multiLine=True,
             recursiveFileLookup=True,
         )
-        return records.selectExpr("_metadata.file_path AS file_name", f"array({', '.join(names)}) AS fields")
+        return records.selectExpr("_metadata.file_path AS path", f"array({', '.join(names)}) AS fields")
 
 
 def read_alerts_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:

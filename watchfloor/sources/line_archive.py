@@ -1,9 +1,13 @@
 """Raw exports as the landing zone archives them: one row of ``file_name, line_no, line`` per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.concurrency import spread
+from watchfloor.functions.parsing import split_fields
+from watchfloor.operators.joins import lookup_join
 
 LINES_PER_FILE = 1_000_000
 
@@ -16,6 +20,33 @@ def archived_headers(lines: DataFrame) -> DataFrame:
     return lines.filter("line_no = 1").selectExpr("file_name", "split(line, ',') AS header")
 
 
+def pick_fields(records: DataFrame, headers: DataFrame, file_key: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` from each record's ``fields``, by the ``header`` of its file. Empty and absent ones are null."""
+    place_of = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    placed = lookup_join(records, headers.withColumn("places", place_of).drop("header"), [file_key], "inner")
+    picked = [f"nullif(get(fields, places[{index}]), '') AS `{name}`" for index, name in enumerate(columns)]
+    return placed.selectExpr("*", *picked)
+
+
+def archived_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file_name, line_no`` and the named columns of every archived record, without restoring any file."""
+    split = lines.filter("line != ''").withColumn("fields", split_fields(F.col("line")))
+    headers = split.filter("line_no = 1").selectExpr("file_name", "fields AS header")
+    records = pick_fields(split.filter("line_no > 1"), headers, "file_name", columns)
+    return records.select("file_name", "line_no", *columns)
+
+
+def archived_names(lines: DataFrame) -> DataFrame:
+    """Each archived ``file_name``, and the folder name ``export`` that ``restore_files`` gives it."""
+    return lines.filter("line_no = 1").selectExpr("file_name", f"{_FOLDER_NAME} AS export")
+
+
+def name_restored_files(files: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``file_name``: the one among the ``archived_names`` that ``path`` was restored from, or else the path."""
+    located = files.withColumn("export", F.regexp_extract("path", "/export=([^/]+)/part=", 1))
+    return located.join(names, "export", "left").select(*files.columns, F.expr("nvl(file_name, path) AS file_name"))
+
+
 def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write archived exports to a new folder as files again, so that they can be reprocessed.
 

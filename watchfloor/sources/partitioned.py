@@ -7,21 +7,35 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchfloor.concurrency import run_together
+from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.literals import constant_array
+from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.schemas import INT, table
 from watchfloor.sources.files import hadoop_path, list_folder, touch
 
+_MERGED = -1
 
-def gather_dates(rows: DataFrame) -> DataFrame:
-    """Bring each date's rows together, for few and large files. A date that is too large for one task is split."""
-    return rows.hint("rebalance", "alert_date")
+
+def gather_dates(rows: DataFrame, *inner_keys: str) -> DataFrame:
+    """Bring each date's rows together in their input order, for few and large files. A large date is split.
+
+    Spark splits by compressed bytes, and identical rows have almost none. Each row carries its place
+    through the shuffle, which does not compress away, so a task's bytes also bound its rows.
+    """
+    placed = rows.withColumn("_place", F.monotonically_increasing_id()).hint("rebalance", "alert_date")
+    return placed.sortWithinPartitions("alert_date", *inner_keys, "_place").drop("_place")
+
+
+def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The rows of some dates. On a table stored by date, only their partitions are read."""
+    return rows.filter(F.array_contains(constant_array(dates, "date"), F.col("alert_date")))
 
 
 def writer_by_date(rows: DataFrame, replace: Literal["static", "dynamic"], *inner_keys: str) -> DataFrameWriter:
@@ -38,7 +52,8 @@ def dates_of(rows: DataFrame) -> set[date]:
 class BatchTable:
     """A table that grows by numbered batches. Writing a batch again replaces it, so it takes effect once.
 
-    It is partitioned by ``alert_date``, if the schema has that column, and by ``batch_id``.
+    It is partitioned by ``alert_date``, if the schema has that column, and by ``batch_id``. The folder
+    ``batch_id=-1`` of a date holds the batches that ``compact`` merged, with their ids in ``merged_batch``.
     """
 
     spark: SparkSession
@@ -48,15 +63,92 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store one batch and leave all the others as they are."""
         batch = rows.selectExpr(*self.schema.names)
-        if "alert_date" in self.schema.names:
-            numbered = gather_dates(batch).withColumn("batch_id", F.lit(batch_id))
-            writer_by_date(numbered, "dynamic", "batch_id").parquet(self.path)
+        if self._is_dated:
+            numbered = self._not_merged(batch.withColumn("batch_id", F.lit(batch_id)))
+            writer_by_date(gather_dates(numbered, "batch_id"), "dynamic", "batch_id").parquet(self.path)
         else:
             batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:d}")
 
+    def write_many(self, rows: DataFrame) -> None:
+        """Store several whole batches, told apart by ``batch_id``, in one pass."""
+        keys = ["alert_date", "batch_id"] if self._is_dated else ["batch_id"]
+        batches = self._not_merged(rows.selectExpr(*self.schema.names, "batch_id"))
+        # Creating many folders is the work here. No task gets more of one than a few input partitions hold.
+        spread_out = spread(batches.selectExpr("*", "spark_partition_id() div 32 AS _origin"), *keys, "_origin")
+        writer = spread_out.drop("_origin").write.partitionBy(*keys).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of all batches with their ``batch_id``; only those of ``dates`` if given."""
-        return read_if_present(self.spark, self.path, table(*self.schema, batch_id=INT), dates)
+        return self.read_with_folders(dates).drop("folder")
+
+    def read_with_folders(self, dates: Collection[date] | None = None) -> DataFrame:
+        """Like ``read``, with the number of the batch ``folder`` that holds each row."""
+        stored = table(*self.schema, merged_batch=INT, batch_id=INT)
+        parts = []
+        for journal in self._unfinished_journals():
+            saved = stored_dates(self.spark, journal)
+            wanted = set(stored_dates(self.spark, self.path) | saved if dates is None else dates)
+            parts.append(read_if_present(self.spark, journal, stored, wanted & saved))
+            dates = wanted - saved
+        rows = union_sources(read_if_present(self.spark, self.path, stored, dates), *parts)
+        return rows.selectExpr(*self.schema.names, "coalesce(merged_batch, batch_id) AS batch_id", "batch_id AS folder")
+
+    def compact(self, first_open: date) -> None:
+        """Merge the batch folders of each date before ``first_open`` into one. No result changes.
+
+        The merged rows are first saved in a journal. Until all dates are replaced from it, ``read``
+        takes them from there, and after a stop the next writer finishes the work.
+        """
+        self._recover()
+        closed = [day for day in stored_dates(self.spark, self.path) if day < first_open]
+        scattered = [day for day in closed if len(self._batch_folders(day)) > 1]
+        if not scattered:
+            return
+        journal = f"{self.path}/_journal/{uuid.uuid4().hex}"
+        merged = self.read(scattered).withColumnRenamed("batch_id", "merged_batch")
+        writer_by_date(gather_dates(merged.withColumn("batch_id", F.lit(_MERGED))), "static").parquet(journal)
+        touch(self.spark, f"{journal}/_ready")
+        self._replace_from(journal)
+        # The marker goes first, so that a half-removed journal is never taken for a complete one.
+        for made_here in (f"{journal}/_ready", journal):
+            file_system, location = hadoop_path(self.spark, made_here)
+            file_system.delete(location, True)
+
+    @property
+    def _is_dated(self) -> bool:
+        return "alert_date" in self.schema.names
+
+    def _batch_folders(self, day: date) -> list[str]:
+        return [name for name in list_folder(self.spark, f"{self.path}/alert_date={day}") if "=" in name]
+
+    def _not_merged(self, batches: DataFrame) -> DataFrame:
+        """Leave out the parts of resubmitted batches that are already in a merged folder."""
+        if "_journal" not in list_folder(self.spark, self.path):
+            return batches
+        self._recover()
+        keys = ["alert_date", "batch_id"]
+        merged = self.read_with_folders(dates_of(batches)).filter(F.col("folder") == _MERGED)
+        return lookup_join(batches, merged.select(*keys).distinct(), keys, "left_anti")
+
+    def _unfinished_journals(self) -> list[str]:
+        journals = [f"{self.path}/_journal/{name}" for name in list_folder(self.spark, f"{self.path}/_journal")]
+        return [path for path in journals if {"_ready", "_done"} & set(list_folder(self.spark, path)) == {"_ready"}]
+
+    def _recover(self) -> None:
+        for journal in self._unfinished_journals():
+            self._replace_from(journal)
+            touch(self.spark, f"{journal}/_done")
+
+    def _replace_from(self, journal: str) -> None:
+        saved = table(*(field for field in self.schema if field.name != "alert_date"), merged_batch=INT, batch_id=INT)
+
+        def replace(day: date) -> None:
+            rows = self.spark.read.schema(saved).parquet(f"{journal}/alert_date={day}")
+            writer = rows.write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/alert_date={day}", mode="overwrite")
+
+        run_together(self.spark, *(partial(replace, day) for day in stored_dates(self.spark, journal)))
 
 
 @dataclass(frozen=True)
@@ -76,46 +168,20 @@ class DatedTable:
         writer_by_date(gather_dates(rows.selectExpr(*self.schema.names)), "static").parquet(self.path)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows``, which are already arranged by date and do not read this table."""
+        """Replace the dates that occur in ``rows``, which are already arranged by date and are not read from them."""
         writer_by_date(rows.selectExpr(*self.schema.names), "dynamic").parquet(self.path)
 
-    def rewrite_dates(self, dates: Collection[date], rows: DataFrame) -> None:
-        """Replace ``dates`` with rows that were computed from this table. A date without rows is emptied.
+    def empty_dates(self, dates: Collection[date]) -> None:
+        """Replace each of ``dates`` with no rows."""
+        nothing = self.read([]).drop("alert_date")
+        paths = [f"{self.path}/alert_date={day}" for day in dates]
+        run_together(self.spark, *(partial(nothing.write.parquet, path, mode="overwrite") for path in paths))
 
-        Replacing partitions is not atomic, and a stop in the middle could lose rows that exist nowhere
-        else. So the new content is first saved in a journal, from which ``recover`` can finish the work.
-        """
-        entry = f"{self.path}/_journal/{uuid.uuid4().hex}"
-        replaced = self.spark.tvf.explode(constant_array(dates, "date")).toDF("alert_date")
-        run_together(
-            self.spark,
-            lambda: rows.selectExpr(*self.schema.names).write.parquet(f"{entry}/rows"),
-            lambda: replaced.write.parquet(f"{entry}/dates"),
-        )
-        touch(self.spark, f"{entry}/ready")
-        self._apply(entry)
-        # The marker goes first, so that a half-removed entry is never taken for a complete one.
-        for made_here in (f"{entry}/ready", entry):
-            file_system, location = hadoop_path(self.spark, made_here)
-            file_system.delete(location, True)
 
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped. Call this before reading the table in order to rewrite it."""
-        for name in list_folder(self.spark, f"{self.path}/_journal"):
-            entry = f"{self.path}/_journal/{name}"
-            markers = list_folder(self.spark, entry)
-            if "ready" in markers and "recovered" not in markers:
-                self._apply(entry)
-                touch(self.spark, f"{entry}/recovered")
-
-    def _apply(self, entry: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
-        dates = self.spark.read.schema("alert_date date").parquet(f"{entry}/dates")
-        _, emptied = run_together(
-            self.spark, lambda: self.overwrite_dates(gather_dates(rows)), lambda: dates_of(dates) - dates_of(rows)
-        )
-        for day in emptied:
-            self.read([]).drop("alert_date").write.mode("overwrite").parquet(f"{self.path}/alert_date={day}")
+def stored_dates(spark: SparkSession, path: str) -> set[date]:
+    """The dates that have a folder in a table."""
+    names = (name.partition("=") for name in list_folder(spark, path))
+    return {date.fromisoformat(value) for key, _, value in names if key == "alert_date"}
 
 
 def read_if_present(

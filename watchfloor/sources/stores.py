@@ -5,7 +5,7 @@ A write replaces the table whole, so running a job again leaves no stale dates a
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,14 +53,24 @@ class TableStore(ABC):
     def _load(self, name: str, schema: StructType) -> DataFrame: ...
 
 
-class ParquetStore(TableStore):
-    """Tables as folders of Parquet files."""
+@dataclass(frozen=True)
+class FileStore(TableStore):
+    """Tables as folders of any self-describing format that Spark can write, such as ORC."""
+
+    table_format: str
 
     def _save(self, name: str, rows: DataFrame, by_date: bool) -> None:
-        _replacing(rows, by_date).parquet(self.path(name))
+        _replacing(rows, by_date).save(self.path(name), self.table_format)
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.load(self.path(name), self.table_format, schema)
+
+
+@dataclass(frozen=True)
+class ParquetStore(FileStore):
+    """Tables as folders of Parquet files."""
+
+    table_format: str = field(default="parquet", init=False)
 
 
 class CsvStore(TableStore):
@@ -91,5 +101,10 @@ class CatalogStore(TableStore):
         return self.spark.table(f"{self.database}.{name}")
 
 
+def folder_store(spark: SparkSession, folder: str, table_format: str) -> TableStore:
+    """The store for a folder of tables in a format."""
+    return CsvStore(spark, folder) if table_format == "csv" else FileStore(spark, folder, table_format)
+
+
 def _replacing(rows: DataFrame, by_date: bool) -> DataFrameWriter:
     return writer_by_date(gather_dates(rows), "static") if by_date else rows.write.mode("overwrite")

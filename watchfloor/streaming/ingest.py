@@ -1,6 +1,7 @@
 """Streams that add alerts to tables: from CSV files, with enrichment, or without redeliveries."""
 
 import re
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,14 @@ class CsvIngestStream(StreamJob):
     """Reads alert CSV files as they land and appends each record to ``valid_alerts`` or to ``quarantine``.
 
     Its input is the stream of paths from ``watch_files``, because each file has a header of its own.
+    For files restored from a line archive, ``names`` are its ``archived_names``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY, names: DataFrame | None = None
+    ):
         super().__init__(spark, output_dir, policy)
+        self.names = names
         self.valid = BatchTable(spark, f"{output_dir}/valid_alerts", ALERT)
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", REJECTED_CSV_ALERT)
 
@@ -36,7 +41,9 @@ class CsvIngestStream(StreamJob):
         # A batch has at most files_per_batch rows. Spark's readers take each path as a glob pattern.
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()]
         rules = self.policy.quality_rules
-        with staged(CsvFiles(self.spark, paths).alerts()) as alerts:
+        with ExitStack() as scratch:
+            files = CsvFiles(self.spark, paths, False, self.names, lambda rows: scratch.enter_context(staged(rows)))
+            alerts = files.alerts()
             run_together(
                 self.spark,
                 lambda: self.valid.write(batch_id, valid_alerts(alerts, rules)),

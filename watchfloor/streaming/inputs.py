@@ -33,7 +33,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     """
     history = read_landing(spark, data_dir, name)
     folder = landing_path(data_dir, name)
-    if len(history.inputFiles()) < batches:
+    if _count_files(spark, folder) < batches:
         folder = new_folder(spark, f"{name}_replay")
         files = batches * math.ceil(max(history.rdd.getNumPartitions(), 1) / batches)
         history.repartitionByRange(files, "received_at", F.spark_partition_id()).write.parquet(folder)
@@ -46,5 +46,8 @@ def replay_files(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES
 
 
 def _share_of_files(spark: SparkSession, folder: str, batches: int) -> int:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    return max(round(len(files) / batches), 1)
+    return max(round(_count_files(spark, folder) / batches), 1)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()

@@ -1,8 +1,7 @@
 """What all streaming jobs share: an output folder, checkpoints inside it, and a way to run."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -42,12 +41,13 @@ class StreamJob(ABC):
         With an interval such as ``every="5 minutes"`` the job runs on until it is stopped or fails.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        if self.state_partitions:
+            stream = _with_shuffle_partitions(stream, self.state_partitions)
         queries: list[StreamingQuery] = []
         try:
-            with _shuffle_partitions(stream.sparkSession, self.state_partitions):
-                for name, writer in self.writers(stream).items():
-                    checkpoints = f"{self.output_dir}/checkpoints/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
+            for name, writer in self.writers(stream).items():
+                checkpoints = f"{self.output_dir}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -57,13 +57,15 @@ class StreamJob(ABC):
         return self.result()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting while queries start. Each keeps a copy of the settings that it started with."""
-    setting = "spark.sql.shuffle.partitions"
-    original = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or original)
+def _with_shuffle_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own, so that the setting does not reach what other threads are planning."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, original)
+        shared.catalog.dropGlobalTempView(view)

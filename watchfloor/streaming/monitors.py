@@ -18,8 +18,7 @@ from watchfloor.operators.summaries import daily_counts
 from watchfloor.operators.tally import breach_rate, false_positive_rate, mean_triage_minutes, tally
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import DATE, DOUBLE, LONG, TEXT, table
-from watchfloor.sources.partitioned import read_if_present
-from watchfloor.sources.scratch import staged
+from watchfloor.sources.publication import Publication
 from watchfloor.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=48)
@@ -45,13 +44,16 @@ class Monitor(StreamJob):
         return {self.table_name: counts.writeStream.outputMode("complete").foreachBatch(self.store_batch)}
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.report(batch)) as report:
-            # An overwrite removes the old table before it computes the new one, so the work is done first.
-            report.count()
-            report.write.mode("overwrite").parquet(f"{self.output_dir}/{self.table_name}")
+        with self.publication.publish() as store:
+            store.write(self.table_name, self.report(batch))
 
     def result(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.output_dir}/{self.table_name}", self.schema)
+        return self.publication.read(self.table_name, self.schema)
+
+    @property
+    def publication(self) -> Publication:
+        """Where the table is, so that a wall display never finds it missing or half written."""
+        return Publication(self.spark, f"{self.output_dir}/published")
 
 
 class DailyVolumeStream(Monitor):

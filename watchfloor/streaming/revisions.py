@@ -8,14 +8,20 @@ from watchfloor.streaming.job import StreamJob
 
 
 class RevisionStream(StreamJob):
-    """Merges every batch into the ``RevisedAlerts`` of the output folder, which may start empty or loaded."""
+    """Upserts every batch into the ``RevisedAlerts`` of the output folder, which may start empty or loaded.
 
-    def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY):
+    A batch costs only its own rows. The stored history is read once per ``fold_every`` batches.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY, fold_every: int = 100):
         super().__init__(spark, output_dir, policy)
         self.alerts = RevisedAlerts(spark, output_dir, policy)
+        self.fold_every = fold_every
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.merge(batch, batch_id)
+        self.alerts.append(batch, batch_id)
+        if self.alerts.pending_batches() >= self.fold_every:
+            self.alerts.fold()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
