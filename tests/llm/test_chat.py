@@ -25,7 +25,7 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     ]
 
     def is_covered(conv_id: int, texts: list[str]) -> bool:
-        return any(longer[: len(texts)] == texts and (longer != texts or other < conv_id) for other, longer in logs.items())
+        return any(log[: len(texts)] == texts and (log != texts or other < conv_id) for other, log in logs.items())
 
     kept = collapse_snapshots(table(spark, "conversations", rows), part_turns)
     maximal = {conv_id: texts for conv_id, texts in logs.items() if not is_covered(conv_id, texts)}

@@ -46,7 +46,7 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, sample_dir, tmp_pat
     dice = random.Random(1)
     parts = [*"@.-_+ ()\n😀a1", "255", "256", "007", "a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-0199"]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 14))) for _ in range(1500)]
-    texts += [None, "a@b.c_d@e.f", "10.0.0.1 " * 700, *(row["text"] for row in stored_rows(sample_dir, "documents"))]
+    texts += [None, "a@b.c_d@e.f", "10.0.0.1 " * 5000, *(row["text"] for row in stored_rows(sample_dir, "documents"))]
     report = personal_data_spans(spark, write_corpus(tmp_path, documents=enumerate(texts))).collect()
     assert len(report) == len(texts)
     for row in report:
@@ -69,7 +69,7 @@ def test_own_seeds_teach_a_kind_but_copies_and_vague_contexts_teach_nothing(spar
     texts = [f"staff badge {badge}" for badge in badges]
     texts += ["Hotline +44 20 7946 0000"] * 20 + ["Hotline 55512345"]
     texts += [f"see 10.0.0.{number}" for number in range(3)] + [f"see 9000{number:02}" for number in range(40)]
-    seeds = spark.createDataFrame([(badge, "badge") for badge in badges[:4]] + [(None, "x")], "value string, kind string")
+    seeds = spark.createDataFrame([(badge, "badge") for badge in [*badges[:4], None]], "value string, kind string")
     assert learned(spark, texts, seeds) == {("badge", badge) for badge in badges}
 
 

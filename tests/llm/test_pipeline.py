@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and from end to end. The password is made up for the tests."""
 
 import os
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -28,7 +29,8 @@ def test_each_stage_takes_effect_before_the_next(spark, tmp_path):
     ]
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=CLEAN + planted, benchmark=[(0, ITEM)]))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    packed = {row.doc_id: tokenizer.decode(np.frombuffer(row.token_bytes, "<u4")[:-1].tolist()) for row in pieces.collect()}
+    ids = {row.doc_id: np.frombuffer(row.token_bytes, "<u4").tolist() for row in pieces.collect()}
+    packed = {doc_id: tokenizer.decode(found[:-1]) for doc_id, found in ids.items()}
     assert packed == {doc_id: text for doc_id, text, _ in CLEAN} | {21: text, 25: f"{prose(25, 200)} [SECRET]"}
 
 
@@ -45,7 +47,7 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, data_dir)
         assert result.dtypes == docs.dtypes
-        assert [doc_id for doc_id in values(result.orderBy("doc_id"), "doc_id") if doc_id not in range(10)] == expected[name]
+        assert Counter(values(result, "doc_id")) == Counter([*range(len(CLEAN)), *expected[name]])
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

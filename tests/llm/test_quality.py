@@ -50,9 +50,8 @@ def test_odd_texts_are_measured_exactly(spark, references):
 
 
 def test_references_hold_the_function_words_of_the_languages_with_enough_documents(references):
-    assert {found.lang: set(found.words) for found in references} == {
-        lang: set(found.words) | set(FUNCTION_WORDS[lang]) for lang, found in zip(["de", "en"], references)
-    }
+    assert [found.lang for found in references] == ["de", "en"]
+    assert all(set(found.words[:8]) == set(FUNCTION_WORDS[found.lang]) for found in references)
     assert all(sum(found.char_shares) == pytest.approx(1) == sum(found.word_shares) for found in references)
 
 

@@ -83,7 +83,8 @@ def test_learned_identifiers_explain_a_name_but_never_a_much_copied_key(spark):
 
 def test_redaction_joins_overlapping_spans_and_leaves_all_else(spark):
     long = prose(1, 100_000)
-    texts = [None, "", "plain", "plain", f"😀 token = \"{'ab12' * 10}\" and bearer {KEY}.", f"{long} password: hunter22"]
+    leaky = f"😀 token = \"{'ab12' * 10}\" and bearer {KEY}."
+    texts = [None, "", "plain", "plain", leaky, f"{long} password: hunter22"]
     docs = documents(spark, [(None, text) for text in texts])
     redacted = redact_secrets(docs)
     assert values(redacted, "text") == [*texts[:4], '😀 [SECRET]" and bearer [SECRET].', f"{long} [SECRET]"]

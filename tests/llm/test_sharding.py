@@ -44,5 +44,6 @@ def test_null_and_repeated_keys_stay_together_and_other_columns_survive(spark, t
     assert sharded.count() == 4 and sharded.select("doc_id", "shard").distinct().count() == 2
     assert sharded.columns == [*docs.columns[:-1], "slot", "shard"]
     write_shards(sharded, str(tmp_path / "shards"))
-    assert {folder.name for folder in tmp_path.glob("shards/shard=*")} == {f"shard={n}" for n in values(sharded, "shard")}
+    folders = {folder.name for folder in tmp_path.glob("shards/shard=*")}
+    assert folders == {f"shard={shard}" for shard in values(sharded, "shard")}
     assert assign_shards(documents(spark), 5).isEmpty()

@@ -73,6 +73,7 @@ def fit_paired_logistic(
         return abs(step)
 
     while max(descend(column) for column in reversed(range(width))) > _TOLERANCE:
+        # Most weights stay at zero, so the others settle before all are tried again.
         while max((descend(column) for column in np.flatnonzero(weights)), default=0) > _TOLERANCE:
-            pass
+            continue
     return weights

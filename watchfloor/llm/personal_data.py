@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.llm.columns import array_sum, bind, running_sums, texts
-from watchfloor.operators.joins import lookup_join
+from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.sources.scratch import materialize, materialize_narrow
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -60,9 +60,9 @@ def find_personal_data(
 
     A span has a ``kind`` and a ``start`` and exclusive ``end`` in code points. ``base_spans`` are the
     identifiers of the ``BASE_KINDS``, in that order and then by start. ``learned_spans`` are, by start,
-    all mentions of the strings that bootstrapping found, and of any further ``seeds``, a table of
-    ``value, kind`` whose kinds are free. A string with equal claims to several kinds takes the last
-    in alphabetical order.
+    all further mentions of those, of the strings that bootstrapping found, and of any own ``seeds``,
+    a table of ``value, kind`` whose kinds are free. A string with equal claims to several kinds takes
+    the last in alphabetical order.
 
     A null or empty text has no spans. Texts are searched whole, and every row gets its own result,
     whatever its id. Other columns are ignored, and an empty table gives an empty result.
@@ -77,8 +77,8 @@ def find_personal_data(
     edges = candidates.select("value", F.explode("patterns").alias("pattern"))
     known = bootstrap(edges, recognised, settings)
 
-    hits = lookup_join(candidates.filter(~F.col("is_base")), known.select("value", "kind"), ["value"], "inner")
-    learned = hits.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
+    hits = lookup_join(candidates, known.select("value", "kind"), ["value"], "inner")
+    learned = _outside(mentions.select("row", F.inline("base")), hits)
     return mentions.join(learned.hint("merge"), "row", "left").select(
         "doc_id",
         _as_spans(F.col("base")).alias("base_spans"),
@@ -119,6 +119,14 @@ def _trusted_patterns(labelled: DataFrame, settings: Bootstrapping) -> DataFrame
     return scored.filter(is_trusted).select("pattern", "kind", "confidence")
 
 
+def _outside(base: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per ``row``, the array ``learned`` of the hits that lie within none of its base spans."""
+    spans = union_sources(base.selectExpr("row", "start", "end AS base_end"), hits)
+    reach = F.max("base_end").over(Window.partitionBy("row").orderBy("start"))
+    new = spans.withColumn("reach", reach).filter("end > coalesce(reach, 0)")
+    return new.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
+
+
 def _mentions(text: Column, min_length: int) -> Column:
     """A text's ``base`` identifiers, and its ``candidates`` with their patterns."""
 
@@ -134,23 +142,19 @@ def _mentions(text: Column, min_length: int) -> Column:
             recognise("phone", _PHONE, lambda value: F.length(_digits(value)).between(9, 15), text.contains("+")),
         )
 
-    def candidates(has_digit: Column, recognised: Column) -> Column:
+    def candidates(has_digit: Column) -> Column:
         hint = has_digit | text.contains("@") | text.contains("[at]") | text.contains("(at)")
         found = _matches(F.when(hint, text).otherwise(""), _CANDIDATE)
         return F.transform(
             F.filter(found, lambda match: F.length(match["value"]) >= min_length),
             lambda match: F.struct(
                 *[match[name].alias(name) for name in ("start", "end", "value")],
-                F.exists(recognised, lambda span: _covers(span, match)).alias("is_base"),
                 _patterns(match).alias("patterns"),
             ),
         )
 
     def both(has_digit: Column) -> Column:
-        return bind(
-            base(has_digit),
-            lambda spans: F.struct(spans.alias("base"), candidates(has_digit, spans).alias("candidates")),
-        )
+        return F.struct(base(has_digit).alias("base"), candidates(has_digit).alias("candidates"))
 
     return bind(text.rlike("[0-9]"), both)
 
@@ -206,10 +210,6 @@ def _is_card_number(value: Column) -> Column:
     return bind(_digits(value), passes)
 
 
-def _covers(span: Column, match: Column) -> Column:
-    return (span["start"] <= match["start"]) & (match["end"] <= span["end"])
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 

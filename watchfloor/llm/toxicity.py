@@ -98,8 +98,8 @@ class Counterfactuals:
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Fit the classifier to the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Any other label, or one without an id, is ignored; an id with both labels is toxic. Repeated
-    documents are one example each time. Without examples every text scores 0.5, and with one class
+    Any other label, or one without an id, is ignored; an id with both labels is toxic. Rows
+    that share an id are one example in the fit. Without examples every text scores 0.5, and with one class
     all score near it. The fit runs until it has converged.
     """
     usable = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -108,9 +108,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
     examples = texts(docs).join(F.broadcast(chosen), "doc_id")
     features = _select_features(examples, settings.max_features)
 
+    # One row per chosen id and variant, however often the documents repeat.
     described = _describe(examples, features, settings).groupBy("doc_id", "variant")
-    table = described.agg(F.max(F.struct("toxic", "columns", "values")).alias("row")).select("*", "row.*").drop("row")
-    table = table.toArrow().sort_by([("doc_id", "ascending"), ("variant", "ascending")])
+    rows = described.agg(F.max(F.struct("toxic", "columns", "values")).alias("row"))
+    table = rows.select("doc_id", "variant", "row.*").toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
     is_original = table["variant"].to_numpy() == 0
     originals, gaps = table.filter(is_original), table.filter(~is_original)
     weights = fit_paired_logistic(
