@@ -52,8 +52,9 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(spread):
 
 def test_common_shingles_weigh_less_and_repeated_ones_more(spark):
     docs = documents(spark, [(number, f"common own{number}") for number in range(9)])
+    rare = 1 + math.log(5)
     vectors = learn_weighting(docs, 1, idf_offset=1.0).vectors(pa.array(["common", "own1", "own1 own1"]))
-    assert vectors.weights == pytest.approx([1, 1 + math.log(5), 2 + 2 * math.log(5)])
+    assert vectors.weights == pytest.approx([1, rare, (1 + math.log(2)) * rare])
 
 
 def test_sample_classes_equal_those_of_all_pairs(spark, small_dir):

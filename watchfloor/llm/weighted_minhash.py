@@ -38,9 +38,9 @@ class Weighting(NamedTuple):
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> Vectors:
-        """The vectors of a batch of texts."""
+        """The vectors of a batch of texts. Counts enter by their logarithm, so no repeated line dominates."""
         found, counts = distinct_shingles(texts, self.width)
-        return Vectors(found.values, counts * self.idf[_bucket(found.values)], found.bounds)
+        return Vectors(found.values, (1 + np.log(counts)) * self.idf[_bucket(found.values)], found.bounds)
 
     def rarest(self, shingles: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
         """As many of a vector's rarest shingles as guarantee that two vectors this similar share one."""
