@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from watchfloor.llm.batches import bounded
 from watchfloor.llm.columns import texts
 from watchfloor.llm.shingles import HASH_BYTES
 from watchfloor.llm.tables import with_ids, without_ids
-from watchfloor.llm.weighted_minhash import Sampler, learn_weighting, merge_classes
+from watchfloor.llm.weighted_minhash import Sampler, Weighting, learn_weighting, merge_classes
 from watchfloor.operators.components import connected_components
 from watchfloor.operators.joins import lookup_join
 from watchfloor.sources.scratch import materialize
@@ -62,9 +61,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDupli
     has one, or else a null class, and is then kept. Other columns are ignored; an empty table gives no rows.
     """
     rows = texts(docs)
-    weighting = docs.sparkSession.sparkContext.broadcast(
-        learn_weighting(rows, settings.shingle_words, settings.idf_offset)
-    )
+    weighting = learn_weighting(rows, settings.shingle_words, settings.idf_offset)
     signed = materialize(_sign(rows, weighting, settings))
     originals = signed.groupBy("digest").agg(
         F.min("doc_id").alias("node"),
@@ -101,12 +98,12 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     return without_ids(docs, exceptions).union(repeated)
 
 
-def _sign(rows: DataFrame, weighting: Broadcast, settings: NearDuplicates) -> DataFrame:
+def _sign(rows: DataFrame, weighting: Weighting, settings: NearDuplicates) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = None
         for batch in bounded(batches, HASH_BYTES):
             sampler = sampler or Sampler(settings.bands, settings.band_samples, settings.seed)
-            buckets = [sampler.buckets(*vector) for vector in weighting.value.vectors(batch["text"]).each()]
+            buckets = [sampler.buckets(*vector) for vector in weighting.vectors(batch["text"]).each()]
             yield batch.drop_columns("text").append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
     described = rows.withColumns(
@@ -128,7 +125,7 @@ class _Verifier:
     """Finds the classes among the members of neighbourhoods. ``candidates`` has their ``node, text``."""
 
     candidates: DataFrame
-    weighting: Broadcast
+    weighting: Weighting
     settings: NearDuplicates
 
     def components(self, members: DataFrame) -> DataFrame:
@@ -149,7 +146,7 @@ class _Verifier:
 
         def link(tile: pa.Table) -> pa.Table:
             before = tile["component"].to_numpy()
-            after = merge_classes(weighting.value.vectors(tile["text"].combine_chunks()), before, threshold)
+            after = merge_classes(weighting.vectors(tile["text"].combine_chunks()), before, threshold)
             return pa.table({"node": before[before != after], "other": after[before != after]})
 
         filled = tiles.select("pivot", "tile", "node", "component").join(self.candidates.hint("merge"), "node")
@@ -164,8 +161,8 @@ class _Verifier:
 
         def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, HASH_BYTES):
-                vectors = weighting.value.vectors(batch["text"]).each()
-                found = [weighting.value.rarest(*vector, threshold).view(np.int64) for vector in vectors]
+                vectors = weighting.vectors(batch["text"]).each()
+                found = [weighting.rarest(*vector, threshold).view(np.int64) for vector in vectors]
                 yield pa.record_batch({"node": batch["node"], "rarest": pa.array(found, pa.list_(pa.int64()))})
 
         crowded = lookup_join(self.candidates, members.select("node"), ["node"], "left_semi")

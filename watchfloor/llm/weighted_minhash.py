@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from watchfloor.llm.batches import bounded, bounds_of, ranges
@@ -35,16 +36,16 @@ class Weighting(NamedTuple):
     """Turns texts into TF-IDF vectors of ``width``-word shingles. ``idf`` has a weight per hash bucket."""
 
     width: int
-    idf: np.ndarray
+    idf: Broadcast
 
     def vectors(self, texts: pa.Array) -> Vectors:
         """The vectors of a batch of texts. Counts enter by their logarithm, so no repeated line dominates."""
         found, counts = distinct_shingles(texts, self.width)
-        return Vectors(found.values, (1 + np.log(counts)) * self.idf[_bucket(found.values)], found.bounds)
+        return Vectors(found.values, (1 + np.log(counts)) * self.idf.value[_bucket(found.values)], found.bounds)
 
     def rarest(self, shingles: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
         """As many of a vector's rarest shingles as guarantee that two vectors this similar share one."""
-        order = np.argsort(-self.idf[_bucket(shingles)], kind="stable")
+        order = np.argsort(-self.idf.value[_bucket(shingles)], kind="stable")
         before = np.cumsum(weights[order]) - weights[order]
         return shingles[order[before <= (1 - threshold + _TOLERANCE) * weights.sum()]]
 
@@ -75,7 +76,8 @@ def learn_weighting(rows: DataFrame, width: int, idf_offset: float) -> Weighting
     for row in rows.select("text").mapInArrow(tally, schema).groupBy("slice").applyInArrow(add_up, schema).collect():
         frequencies[row.slice] = np.frombuffer(row.counts, np.int64)
     n_docs = rows.count()
-    return Weighting(width, idf_offset + np.log((1 + n_docs) / (1 + np.minimum(frequencies.ravel(), n_docs))))
+    idf = idf_offset + np.log((1 + n_docs) / (1 + np.minimum(frequencies.ravel(), n_docs)))
+    return Weighting(width, rows.sparkSession.sparkContext.broadcast(idf))
 
 
 class Sampler:
