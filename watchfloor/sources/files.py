@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, path)

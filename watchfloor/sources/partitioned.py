@@ -18,7 +18,7 @@ from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.literals import constant_array
 from watchfloor.operators.joins import lookup_join, union_sources
 from watchfloor.schemas import INT, table
-from watchfloor.sources.files import hadoop_path, list_folder, touch
+from watchfloor.sources.files import exists, hadoop_path, list_folder, touch
 
 _MERGED = -1
 
@@ -108,6 +108,7 @@ class BatchTable:
         journal = f"{self.path}/_journal/{uuid.uuid4().hex}"
         merged = self.read(scattered).withColumnRenamed("batch_id", "merged_batch")
         writer_by_date(gather_dates(merged.withColumn("batch_id", F.lit(_MERGED))), "static").parquet(journal)
+        touch(self.spark, f"{self.path}/_compacted")
         touch(self.spark, f"{journal}/_ready")
         self._replace_from(journal)
         # The marker goes first, so that a half-removed journal is never taken for a complete one.
@@ -124,7 +125,7 @@ class BatchTable:
 
     def _not_merged(self, batches: DataFrame) -> DataFrame:
         """Leave out the parts of resubmitted batches that are already in a merged folder."""
-        if "_journal" not in list_folder(self.spark, self.path):
+        if not exists(self.spark, f"{self.path}/_compacted"):
             return batches
         self._recover()
         keys = ["alert_date", "batch_id"]

@@ -6,10 +6,12 @@ and the next attempt writes over the remains, so nothing piles up. A reader that
 way is safe until the second next publication begins. There may be one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from watchfloor.functions.literals import constant_array
 from watchfloor.operators.joins import union_sources
 from watchfloor.schemas import DATE, INT, table
-from watchfloor.sources.files import list_folder, touch
+from watchfloor.sources.files import exists, touch
 from watchfloor.sources.partitioned import DatedTable, gather_dates, on_dates
 from watchfloor.sources.stores import TableStore, folder_store
 
@@ -35,8 +37,13 @@ class Publication:
     table_format: str = "parquet"
 
     def version(self) -> int:
-        """The number of completed publications."""
-        return max(map(int, list_folder(self.spark, f"{self.folder}/_versions")), default=0)
+        """The number of completed publications. Their markers are consecutive, so a search finds the last."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, f"{self.folder}/_versions/{version}")
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def current(self) -> TableStore:
         """The tables of the last completed publication. All that are read from this store belong together."""
