@@ -2,26 +2,37 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from watchfloor.llm.batches import bounds_of, cut_bytes, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 8 * 1024 * 1024
+ENCODE_BYTES = 4 * 1024 * 1024
 
-_MEMO_BYTES = 80 * 1024 * 1024
+_MEMO_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 128
 
-# The first bytes of characters that are certainly not white space. Unicode's spaces begin with the four left out.
-_OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# What a byte of UTF-8 says for certain about its character. All from _VISIBLE on are no white space.
+_UNSURE, _SPACE, _VISIBLE, _LETTER, _SIGN = range(5)
+_UNICODE_SPACE_OPENERS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BYTE_KINDS = bytes(
+    (
+        dict.fromkeys(range(128), _UNSURE)
+        | dict.fromkeys(range(128, 256), _VISIBLE)
+        | dict.fromkeys(_UNICODE_SPACE_OPENERS, _UNSURE)
+        | dict.fromkeys(b" \t\n\r", _SPACE)
+        | dict.fromkeys(string.ascii_letters.encode(), _LETTER)
+        | dict.fromkeys((string.digits + string.punctuation).encode(), _SIGN)
+    ).values()
+)
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], "Encoder"]:
@@ -44,7 +55,7 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level BPE never merges across the space before a word. Texts are cut there, and only the
+    A byte-level BPE never merges across the ends of words. Texts are cut there, and only the
     words that this worker has not met yet reach the tokenizer. Other tokenizers get whole texts.
     The string of a special token is ordinary text, so that a document cannot forge a boundary.
     """
@@ -114,11 +125,12 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Marks the spaces that are followed by a word of the same text."""
+    """Marks two kinds of places that no token spans: before the white space that precedes a word, and after letters."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    cuts[spaces] = _OPENS_WORD[data[spaces + 1]]
+    cuts[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _VISIBLE)
     cuts[text_bounds - 1] = False
+    cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
     return cuts
 
 
