@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.concurrency import spread
+from watchfloor.concurrency import shuffle_partitions
 from watchfloor.llm.batches import bounded
 from watchfloor.llm.columns import texts
 from watchfloor.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
@@ -116,7 +116,9 @@ def pack_documents(
             yield pa.record_batch(columns | {"doc_id": pa.array(columns["doc_id"], pa.int64())})
             first_sequence += max(numbers) + 1
 
-    return spread(rows.withColumn("pool", pool), "pool").groupBy("pool").applyInArrow(pack, _PIECES)
+    # Pools are equally large, so dealing them out in turn loads the tasks more evenly than hashing would.
+    dealt = rows.withColumn("pool", pool.cast("int")).repartitionById(shuffle_partitions(rows), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
