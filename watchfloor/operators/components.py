@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.joins import lookup_join
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _directed(links)
     while True:
-        edges = materialize(edges.distinct())
-        parents = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        edges = materialize_narrow(edges.distinct())
+        parents = materialize_narrow(edges.groupBy("node").agg(F.min("other").alias("parent")))
         with_parent = lookup_join(edges, parents, ["node"])
         marked = lookup_join(with_parent, parents.toDF("other", "others_parent"), ["other"])
         if marked.filter("other != parent OR others_parent IS NOT NULL").count() == 0:
