@@ -33,7 +33,7 @@ def plain_classes(texts: list[str], settings: NearDuplicates = NearDuplicates())
 
 def test_shingle_hashes_are_equal_exactly_if_their_words_are():
     dice = random.Random(1)
-    texts = ["".join(dice.choices(["a", "B", "é", "É", " ", "—", ".\n"], k=dice.randint(0, 30))) for _ in range(300)]
+    texts = ["".join(dice.choices("aBéÉ —.\n", k=dice.randint(0, 30))) for _ in range(300)]
     found = shingles(pa.array(texts), 5)
     pairs = {pair for i, text in enumerate(texts) for pair in zip(word_shingles(text), found.of(i), strict=True)}
     assert len(pairs) == len({words for words, _ in pairs}) == len({value for _, value in pairs})
@@ -54,7 +54,7 @@ def test_common_shingles_weigh_less_and_repeated_ones_more(spark):
     docs = documents(spark, [(number, f"common own{number}") for number in range(9)])
     rare = 1 + math.log(5)
     vectors = learn_weighting(docs, 1, idf_offset=1.0).vectors(pa.array(["common", "own1", "own1 own1"]))
-    assert vectors.weights == pytest.approx([1, rare, (1 + math.log(2)) * rare])
+    assert [vector.weights.item() for vector in vectors] == pytest.approx([1, rare, (1 + math.log(2)) * rare])
 
 
 def test_sample_classes_equal_those_of_all_pairs(spark, small_dir):

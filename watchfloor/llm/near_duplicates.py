@@ -9,6 +9,8 @@ class then meet the other blocks.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from watchfloor.llm.tables import with_ids, without_ids
 from watchfloor.llm.weighted_minhash import Sampler, Weighting, learn_weighting, merge_classes
 from watchfloor.operators.components import connected_components
 from watchfloor.operators.joins import lookup_join
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize, materialize_narrow
 
 _LINKS = "node long, other long"
 
@@ -69,16 +71,16 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDupli
         F.first("cost").alias("cost"),
         F.first("buckets").alias("buckets"),
     )
-    originals = materialize(originals.filter(F.col("node").isNotNull()))
+    originals = materialize_narrow(originals.filter(F.col("node").isNotNull()))
 
-    members = materialize(_neighbourhoods(originals))
+    members = materialize_narrow(_neighbourhoods(originals))
     wanted = with_ids(rows, members.select(F.col("node").alias("doc_id")))
     verifier = _Verifier(materialize(wanted.distinct().withColumnRenamed("doc_id", "node")), weighting, settings)
     components = verifier.components(members)
 
     classed = lookup_join(originals.select("digest", "node", "copies"), components, ["node"])
     shared = classed.filter("copies > 1 OR component IS NOT NULL")
-    shared = materialize(shared.select("digest", F.coalesce("component", "node").alias("class_id")))
+    shared = materialize_narrow(shared.select("digest", F.coalesce("component", "node").alias("class_id")))
     class_id = F.coalesce("class_id", "doc_id")
     return lookup_join(signed.select("doc_id", "digest"), shared, ["digest"]).select(
         "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -93,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     """
     classes = near_duplicate_classes(docs, settings)
     verdicts = classes.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
-    exceptions = materialize(verdicts.filter("n_rows > 1 OR NOT kept"))
+    exceptions = materialize_narrow(verdicts.filter("n_rows > 1 OR NOT kept"))
     repeated = with_ids(docs, exceptions.filter("kept")).dropDuplicates(["doc_id", "text"])
     return without_ids(docs, exceptions).union(repeated)
 
@@ -103,7 +105,7 @@ def _sign(rows: DataFrame, weighting: Weighting, settings: NearDuplicates) -> Da
         sampler = None
         for batch in bounded(batches, HASH_BYTES):
             sampler = sampler or Sampler(settings.bands, settings.band_samples, settings.seed)
-            buckets = [sampler.buckets(*vector) for vector in weighting.vectors(batch["text"]).each()]
+            buckets = [sampler.buckets(*vector) for vector in weighting.vectors(batch["text"])]
             yield batch.drop_columns("text").append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
     described = rows.withColumns(
@@ -116,7 +118,7 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """``pivot, node, cost`` for the texts that share a bucket with another. A pivot is its own member."""
     entries = originals.select("node", "cost", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = materialize(buckets.filter("size > 1").drop("size"))
+    pivots = materialize_narrow(buckets.filter("size > 1").drop("size"))
     return lookup_join(entries, pivots, ["bucket"], "inner").select("pivot", "node", "cost").distinct()
 
 
@@ -130,27 +132,35 @@ class _Verifier:
 
     def components(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("pivot").agg(F.ceil(F.sum("cost") / self.settings.block_bytes).alias("blocks"))
-        large = materialize(sizes.filter("blocks > 1"))
+        large = materialize_narrow(sizes.filter("blocks > 1"))
         members = lookup_join(members, large, ["pivot"]).fillna({"blocks": 1})
         tiles = "explode(IF(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))) AS tile"
         components = connected_components(self._links(members.selectExpr("pivot", "node", "node AS component", tiles)))
         if large.isEmpty():
             return components
         unsettled = lookup_join(self._without_loners(members.filter("blocks > 1")), components, ["node"])
-        unsettled = materialize(unsettled.withColumn("component", F.coalesce("component", "node")))
+        unsettled = materialize_narrow(unsettled.withColumn("component", F.coalesce("component", "node")))
         return connected_components(components.toDF("node", "other").union(self._links(self._pair_blocks(unsettled))))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Links between the classes that turn out to be one within a ``pivot, tile``."""
         weighting, threshold = self.weighting, self.settings.threshold
 
-        def link(tile: pa.Table) -> pa.Table:
-            before = tile["component"].to_numpy()
-            after = merge_classes(weighting.vectors(tile["text"].combine_chunks()), before, threshold)
-            return pa.table({"node": before[before != after], "other": after[before != after]})
+        def each_member(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in bounded(batches, HASH_BYTES):
+                keys = (batch[name].to_pylist() for name in ("pivot", "tile", "component"))
+                yield from zip(*keys, weighting.vectors(batch["text"]))
+
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, members in groupby(each_member(batches), key=itemgetter(0, 1)):
+                _, _, classes, vectors = zip(*members)
+                before = np.array(classes)
+                after = merge_classes(vectors, before, threshold)
+                if (moved := before != after).any():
+                    yield pa.record_batch({"node": before[moved], "other": after[moved]})
 
         filled = tiles.select("pivot", "tile", "node", "component").join(self.candidates.hint("merge"), "node")
-        return spread(filled, "pivot", "tile").groupBy("pivot", "tile").applyInArrow(link, _LINKS)
+        return spread(filled, "pivot", "tile").sortWithinPartitions("pivot", "tile").mapInArrow(link, _LINKS)
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Drop the members whose rarest shingles are all their own, and which therefore have no near copy.
@@ -161,7 +171,7 @@ class _Verifier:
 
         def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, HASH_BYTES):
-                vectors = weighting.vectors(batch["text"]).each()
+                vectors = weighting.vectors(batch["text"])
                 found = [weighting.rarest(*vector, threshold).view(np.int64) for vector in vectors]
                 yield pa.record_batch({"node": batch["node"], "rarest": pa.array(found, pa.list_(pa.int64()))})
 
@@ -169,9 +179,12 @@ class _Verifier:
         entries = crowded.mapInArrow(rarest, "node long, rarest array<long>").select(
             "node", F.size("rarest").alias("size"), F.explode("rarest").alias("shingle")
         )
-        holders = entries.groupBy("shingle").agg(*[F.min(name).alias(name) for name in ("node", "size")], F.count("*"))
-        own = holders.filter(F.col("count(1)") == 1).groupBy("node", "size").count()
-        return lookup_join(members, materialize(own.filter("count = size").select("node")), ["node"], "left_anti")
+        shingles = entries.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
+        own = shingles.filter("holders = 1").groupBy("node", "size").count()
+        loners = materialize_narrow(own.filter("count = size").select("node"))
+        return lookup_join(members, loners, ["node"], "left_anti")
 
     def _pair_blocks(self, members: DataFrame) -> DataFrame:
         """Tiles of two blocks each, in which every member outside the largest class meets every other member.
@@ -184,7 +197,7 @@ class _Verifier:
             F.ceil((F.sum("cost") - F.max("cost")) / self.settings.block_bytes).alias("outside"),
             F.ceil(F.max("cost") / self.settings.block_bytes).alias("inside"),
         )
-        planned = lookup_join(members, materialize(plans.filter("outside > 0")), ["pivot"], "inner")
+        planned = lookup_join(members, materialize_narrow(plans.filter("outside > 0")), ["pivot"], "inner")
         block = "IF(component = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
         partners = "explode(sequence(0, outside - 1 + IF(component = largest, 0, inside)))"
         paired = planned.selectExpr("pivot", "node", "component", f"{block} AS block", f"{partners} AS partner")

@@ -1,6 +1,7 @@
 """TF-IDF vectors of word shingles, their consistent weighted samples, and their exact similarity."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +20,11 @@ _SAMPLE_CHUNK = 300
 _TOLERANCE = 1e-9
 
 
-class Vectors(NamedTuple):
-    """Sparse vectors, end to end: each text's shingles in ascending order, their weights, and its bounds."""
+class Vector(NamedTuple):
+    """A text's different shingles in ascending order, and their weights."""
 
     shingles: np.ndarray
     weights: np.ndarray
-    bounds: np.ndarray
-
-    def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The shingles and weights of one text after another."""
-        for start, end in zip(self.bounds.tolist(), self.bounds[1:].tolist()):
-            yield self.shingles[start:end], self.weights[start:end]
 
 
 class Weighting(NamedTuple):
@@ -38,10 +33,11 @@ class Weighting(NamedTuple):
     width: int
     idf: Broadcast
 
-    def vectors(self, texts: pa.Array) -> Vectors:
+    def vectors(self, texts: pa.Array) -> list[Vector]:
         """The vectors of a batch of texts. Counts enter by their logarithm, so no repeated line dominates."""
         found, counts = distinct_shingles(texts, self.width)
-        return Vectors(found.values, (1 + np.log(counts)) * self.idf.value[_bucket(found.values)], found.bounds)
+        weights = (1 + np.log(counts)) * self.idf.value[_bucket(found.values)]
+        return [Vector(found.values[start:end], weights[start:end]) for start, end in pairwise(found.bounds.tolist())]
 
     def rarest(self, shingles: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
         """As many of a vector's rarest shingles as guarantee that two vectors this similar share one."""
@@ -123,18 +119,19 @@ class Sampler:
         return placed.reshape(self._bands, -1).sum(axis=1).view(np.int64)
 
 
-def merge_classes(vectors: Vectors, classes: np.ndarray, threshold: float) -> np.ndarray:
+def merge_classes(vectors: Sequence[Vector], classes: np.ndarray, threshold: float) -> np.ndarray:
     """The class of each vector after joining all those with a weighted Jaccard similarity of at least ``threshold``.
 
     A joined class takes the smallest of its ids. The result is exact, although two kinds of pairs are
     never measured: those in one class already, and those that share too little with anyone at all.
     """
     classes, threshold = classes.copy(), threshold - _TOLERANCE
-    owners = np.repeat(np.arange(len(classes)), np.diff(vectors.bounds))
-    totals = np.bincount(owners, vectors.weights, len(classes))
-    _, columns, holders = np.unique(vectors.shingles, return_inverse=True, return_counts=True)
+    shingles, weights = map(np.concatenate, zip(*vectors))
+    owners = np.repeat(np.arange(len(classes)), [len(vector.shingles) for vector in vectors])
+    totals = np.bincount(owners, weights, len(classes))
+    _, columns, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = holders[columns] > 1
-    owners, columns, weights = owners[is_shared], columns[is_shared], vectors.weights[is_shared]
+    owners, columns, weights = owners[is_shared], columns[is_shared], weights[is_shared]
     sizes, shared = np.bincount(owners, minlength=len(classes)), np.bincount(owners, weights, len(classes))
     bounds, dense = bounds_of(sizes), np.zeros(len(holders))
 
