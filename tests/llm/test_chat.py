@@ -1,11 +1,12 @@
 """Collapsing snapshots and rendering conversations. The turns are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of, values
+from tests.builders import rows_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import sql_rows, table
 from watchfloor.llm.chat import collapse_snapshots, render_conversations
@@ -27,11 +28,11 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     def is_covered(conv_id: int, texts: list[str]) -> bool:
         return any(log[: len(texts)] == texts and (log != texts or other < conv_id) for other, log in logs.items())
 
-    kept = collapse_snapshots(table(spark, "conversations", rows), part_turns)
-    maximal = {conv_id: texts for conv_id, texts in logs.items() if not is_covered(conv_id, texts)}
-    expected = [(conv_id, place, text) for conv_id, texts in maximal.items() for place, text in enumerate(texts)]
-    assert sorted(values(kept, "conv_id", "position", "text")) == expected
-    assert max(values(render_conversations(kept, part_turns=part_turns), "n_turns")) == min(part_turns, 7)
+    kept = defaultdict(list)
+    for row in collapse_snapshots(table(spark, "conversations", rows), part_turns).orderBy("part").collect():
+        assert len(row.turns) < 2 * part_turns
+        kept[row.conv_id] += [turn.text for turn in row.turns]
+    assert kept == {conv_id: texts for conv_id, texts in logs.items() if not is_covered(conv_id, texts)}
 
 
 def test_odd_turns_are_rendered_in_a_defined_order(spark):

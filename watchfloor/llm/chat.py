@@ -1,5 +1,6 @@
 """Turning chat logs into training texts, without the snapshots that a log keeps of growing conversations."""
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.llm.columns import running_sums, text_or_empty
-from watchfloor.sources.scratch import materialize, materialize_narrow
+from watchfloor.operators.joins import lookup_join
+from watchfloor.sources.scratch import materialize_narrow
 
 PART_TURNS = 1024
 
+_SEGMENT = ["conversation", "segment"]
 _PREFIX = ["position", "prefix_high", "prefix_low"]
 
 
@@ -24,63 +27,62 @@ class Template:
 
 
 def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """The turns of the conversations that are no prefix of another, as ``conv_id, position, role, text``.
+    """The conversations that are no prefix of another, as ``conv_id, part, turns``, an array of roles and texts.
 
     ``turns`` has ``conv_id, turn, role, text``. Every turn gets a 128-bit rolling hash of its
     conversation so far. A conversation goes if its last hash is an inner hash of any other; of
-    equal conversations, the lowest ``conv_id`` stays. Branches of one opening all stay. Windows
-    cover ``part_turns`` turn numbers at a time, so a huge conversation is shared among tasks.
+    equal conversations, the lowest ``conv_id`` stays. Branches of one opening all stay. This is
+    decided on digests, so the texts are shuffled only once.
 
-    Turns go by their number, null last, then by role and text; gaps in the numbers mean nothing.
-    A repeated row counts once. A null text is empty and a null role is ``unknown``. Rows without
-    a ``conv_id`` form one conversation. Other columns are ignored; an empty table gives no rows.
-    """
-    rows = turns.select(
-        # A struct equals another with the same null inside, so null ids survive the joins.
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("segment"),
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        text_or_empty().alias("text"),
-    ).distinct()
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = materialize(_accumulate(rows, {"position": F.lit(1)}, order, F.sum, Column.__add__))
-
-    lanes = {lane: F.xxhash64(F.lit(lane), "position", "role", "text") for lane in _PREFIX[1:]}
-    hashed = numbered.withColumns(lanes).select("conversation", "segment", *_PREFIX)
-    prefixes = _accumulate(hashed, {lane: F.col(lane) for lane in lanes}, ["position"], F.bit_xor, Column.bitwiseXOR)
-    prefixes = materialize_narrow(prefixes)
+    A conversation is one row, with ``part`` 0, and goes on in another after about ``part_turns`` turns.
+    Windows also cover only that many turn numbers, so a huge conversation is shared among tasks.
 
+    Turns go by their number, null last, then by role and the digest of their text; gaps in the numbers
+    mean nothing. A repeated row counts once. A null text is empty and a null role is ``unknown``. Rows
+    without a ``conv_id`` form one conversation. Other columns are ignored; an empty table gives no rows.
+    """
+    number = F.coalesce(F.col("turn"), F.lit(2**63 - 1)).alias("number")
+    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text")
+    # A struct equals another with the same null inside, so null ids survive the joins.
+    conversation = F.struct("conv_id").alias("conversation")
+    keyed = turns.select(conversation, F.struct(number, role, F.unhex(F.md5(text)).alias("digest")).alias("key"), text)
+    rows = keyed.withColumn("segment", F.expr(f"key.number div {part_turns:d}"))
+
+    prefixes = materialize_narrow(_rolling_hashes(rows))
     whole = prefixes.filter("is_last").groupBy(*_PREFIX).agg(F.min("conversation").alias("conversation"))
     continued = prefixes.filter(~F.col("is_last")).select(*_PREFIX).distinct()
-    maximal = whole.join(continued, _PREFIX, "left_anti")
-    segments = prefixes.select("conversation", "segment").distinct().join(maximal, "conversation", "left_semi")
-    kept = numbered.join(segments, ["conversation", "segment"], "left_semi")
-    return kept.select("conversation.conv_id", (F.col("position") - 1).alias("position"), "role", "text")
+    maximal = whole.join(continued, _PREFIX, "left_anti").select("conversation")
+
+    segments = prefixes.groupBy(*_SEGMENT).agg(F.expr(f"(min(position) - 1) div {part_turns:d} AS part"))
+    sequels = materialize_narrow(segments.filter("part > 0"))
+    kept = maximal.join(sequels, "conversation", "left").selectExpr("conversation", "stack(2, 0L, part) AS part")
+    return (
+        lookup_join(rows, sequels, _SEGMENT)
+        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("key", "text"))).alias("turns"))
+        .join(kept, ["conversation", "part"], "left_semi")
+        .selectExpr("conversation.conv_id", "part", "arrays_zip(turns.key.role, turns.text) AS turns")
+    )
 
 
-def render_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
-    """Render the result of ``collapse_snapshots`` as ``conv_id, part, n_turns, text, trained_spans``.
+def render_conversations(conversations: DataFrame, template: Template = Template()) -> DataFrame:
+    """Render each row of ``collapse_snapshots`` as ``conv_id, part, n_turns, text, trained_spans``.
 
-    A conversation is one row, with ``part`` 0, and goes on in another row after every ``part_turns``
-    turns. ``trained_spans`` has the code point ranges of the trained role's texts with their closing
-    markers. A marker inside a role or text is broken by a space, so that it cannot forge a turn.
+    ``trained_spans`` has the code point ranges of the trained role's texts with their closing markers.
+    A marker inside a role or text is broken by a space, so that it cannot forge a turn.
     """
-    header = F.concat(F.lit(template.opening), _defuse(F.col("role"), template), F.lit("\n"))
-    body = F.concat(_defuse(F.col("text"), template), F.lit(template.closing))
-    turn = F.struct(
-        "position",
-        F.concat(header, body, F.lit("\n")).alias("rendered"),
-        F.when(F.col("role") == template.trained_role, F.length(body)).alias("trained_length"),
-    )
-    part = F.floor(F.col("position") / part_turns).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def span(item: Column, end: Column) -> Column:
-        return F.struct((end - 1 - item["trained_length"]).alias("start"), (end - 1).alias("end"))
+    def render(turn: Column) -> Column:
+        header = F.concat(F.lit(template.opening), _defuse(turn["role"], template), F.lit("\n"))
+        body = F.concat(_defuse(turn["text"], template), F.lit(template.closing))
+        trained_length = F.when(turn["role"] == template.trained_role, F.length(body))
+        return F.struct(F.concat(header, body, F.lit("\n")).alias("rendered"), trained_length.alias("trained_length"))
 
-    ends = running_sums(F.transform("turns", lambda item: F.length(item["rendered"])))
-    return parts.select(
+    def span(turn: Column, end: Column) -> Column:
+        return F.struct((end - 1 - turn["trained_length"]).alias("start"), (end - 1).alias("end"))
+
+    ends = running_sums(F.transform("turns", lambda turn: F.length(turn["rendered"])))
+    return conversations.withColumn("turns", F.transform("turns", render)).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -89,10 +91,17 @@ def render_conversations(turns: DataFrame, template: Template = Template(), part
     )
 
 
+def _rolling_hashes(rows: DataFrame) -> DataFrame:
+    """Each distinct turn's ``position`` from 1, and the exclusive or of the hashes of all placed turns up to it."""
+    distinct = rows.groupBy(*_SEGMENT).agg(F.explode(F.collect_set("key")).alias("key"))
+    numbered = _accumulate(distinct, {"position": F.lit(1)}, F.sum, operator.add)
+    lanes = {lane: F.xxhash64(F.lit(lane), "position", "key.role", "key.digest") for lane in _PREFIX[1:]}
+    return _accumulate(numbered, lanes, F.bit_xor, Column.bitwiseXOR).drop("key")
+
+
 def _accumulate(
     rows: DataFrame,
     values: dict[str, Column],
-    order: list[Column | str],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
@@ -100,23 +109,22 @@ def _accumulate(
 
     Each is the aggregate within a segment, combined with the totals of the segments before.
     """
-    keys = ["conversation", "segment"]
     across = Window.partitionBy("conversation").orderBy("segment")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    totals = rows.groupBy(*_SEGMENT).agg(*[aggregate(value).alias(name) for name, value in values.items()])
     carried = totals.select(
-        *keys,
+        *_SEGMENT,
         F.lead("segment").over(across).isNull().alias("ends_here"),
         F.struct(*[aggregate(F.col(name)).over(earlier).alias(name) for name in values]).alias("carried"),
     )
-    within = Window.partitionBy(*keys).orderBy(*order)
+    within = Window.partitionBy(*_SEGMENT).orderBy("key")
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: combine(aggregate(value).over(so_far), F.coalesce(F.col("carried")[name], F.lit(0)))
         for name, value in values.items()
     }
     is_last = F.col("ends_here") & F.lead("segment").over(within).isNull()
-    return rows.join(carried, keys).withColumns(running | {"is_last": is_last}).drop("carried", "ends_here")
+    return rows.join(carried, _SEGMENT).withColumns(running | {"is_last": is_last}).drop("carried", "ends_here")
 
 
 def _defuse(text: Column, template: Template) -> Column:

@@ -105,7 +105,7 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 RENDERED_CHATS_SQL = """
 WITH turns AS (
     SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
-        (sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY turn, role, text) - 1)::BIGINT AS stop
+        (sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY turn, role, md5(text)) - 1)::BIGINT AS stop
     FROM (SELECT DISTINCT conv_id, turn, ifnull(role, 'unknown') AS role, ifnull(text, '') AS text FROM conversations)
 ), chats AS (
     SELECT conv_id, 0::BIGINT AS part, count(*) AS n_turns, string_agg(rendered, '' ORDER BY stop) AS text, coalesce(
