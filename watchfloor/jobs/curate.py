@@ -17,6 +17,7 @@ from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import ANALYST, ASSET, LONG, RAW_EXPORTS, table
 from watchfloor.sources.csv_exports import CsvFiles
 from watchfloor.sources.publication import Publication
+from watchfloor.sources.scratch import materialize
 from watchfloor.sources.stores import ParquetStore, TableStore
 
 logger = logging.getLogger(__name__)
@@ -72,8 +73,8 @@ def curate_from_csv(
     alerts, assets, roster = run_together(
         spark,
         exports["alerts"].alerts,
-        lambda: exports["assets"].read(ASSET.names),
-        lambda: exports["roster"].read(ANALYST.names),
+        lambda: materialize(exports["assets"].read(ASSET.names)),
+        lambda: materialize(exports["roster"].read(ANALYST.names)),
     )
     tables, ingested, _ = run_together(
         spark,
@@ -82,7 +83,8 @@ def curate_from_csv(
         lambda: _report_layouts(exports, ParquetStore(spark, store.folder)),
     )
     # The large stages are not read again: their counts follow from the quarantine and the stored total.
-    validation = tables.pop("quarantine").selectExpr("count(*) AS rejected").selectExpr(
+    rejected = tables.pop("quarantine").selectExpr("count(*) AS rejected")
+    validation = rejected.selectExpr(
         f"stack(3, 'ingested', {ingested}L, 'valid', {ingested} - rejected, 'quarantined', rejected)"
     )
     del tables["alerts_enriched"]

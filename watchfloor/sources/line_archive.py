@@ -43,7 +43,7 @@ def archived_names(lines: DataFrame) -> DataFrame:
 
 def name_restored_files(files: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``file_name``: the one among the ``archived_names`` that ``path`` was restored from, or else the path."""
-    located = files.withColumn("export", F.regexp_extract("path", "/export=([^/]+)/part=", 1))
+    located = files.withColumn("export", F.regexp_extract("path", "/export=([^/]+)-[0-9]+/", 1))
     return located.join(names, "export", "left").select(*files.columns, F.expr("nvl(file_name, path) AS file_name"))
 
 
@@ -57,9 +57,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     repeated_headers = lines.filter("line_no = 1").join(continuations, "file_name")
     (
         spread(parts.unionByName(repeated_headers), "file_name", "part")
-        .withColumn("export", F.expr(_FOLDER_NAME))
-        .sortWithinPartitions("export", "part", "line_no")
-        .select("export", "part", "line")
-        .write.partitionBy("export", "part")
+        .withColumn("export", F.expr(f"concat({_FOLDER_NAME}, '-', part)"))
+        .sortWithinPartitions("export", "line_no")
+        .select("export", "line")
+        .write.partitionBy("export")
         .text(folder)
     )
