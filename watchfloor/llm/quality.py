@@ -121,7 +121,7 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _assessment(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
     text = text_or_empty()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: (F.ascii(line) > 0x20) | line.rlike(WORD))
 
     def assess(words: Column, repeats: Column) -> Column:
         n_words = F.size(words).cast("long")
@@ -129,7 +129,7 @@ def _assessment(references: Sequence[LanguageReference], rules: QualityRules) ->
         counts = {
             "n_words": n_words,
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": _count(text, f"[{_SYMBOLS}]"),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
             "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": repeats,
         }
@@ -214,7 +214,9 @@ def _repeated_words(words: Column) -> Column:
         return F.array_distinct(F.flatten(F.array_compact(bind(F.sort_array(items), pairs))))
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("text"), start.alias("start"))
+        # Not a slice, which would walk the array from its beginning.
+        window = F.concat_ws(" ", *[words[start + step] for step in range(3)])
+        return F.struct(window.alias("text"), start.alias("start"))
 
     count = F.greatest(F.size(words) - 2, F.lit(0))
     windows = F.arrays_zip(*[F.slice(words, first, count) for first in (1, 2, 3)])
