@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, values
 from tests.compare import assert_matches_sql, assert_same_rows
-from watchfloor.operators.joins import heavy_buckets, lookup_join, prefilter
+from watchfloor.operators.joins import heavy_buckets, lookup_join, prefilter, with_file_split
 from watchfloor.operators.ordering import number_rows, sort_by_keys
 from watchfloor.operators.periods import reporting_period
 from watchfloor.plans import inputs
@@ -64,6 +64,13 @@ def test_a_shuffled_lookup_splits_hot_and_null_keys(spark, skewed, as_if_large):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 1 / 4
 
 
+def test_file_splits_separate_identical_rows_too(spark, skewed, tmp_path, as_if_large):
+    skewed.write.parquet(str(tmp_path / "facts"))
+    facts = with_file_split(spark.read.parquet(str(tmp_path / "facts")))
+    lookup = spark.range(9_000).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS attribute")
+    assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 1 / 4
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     wide = spark.range(10).selectExpr("string(id) AS key", "repeat('x', 1000) AS attribute")
@@ -133,6 +140,12 @@ def test_the_cutoff_reaches_every_scan_under_a_salted_join(spark, odd_dir, as_if
     assert scans and all("GreaterThanOrEqual(alert_timestamp" in pushed for pushed in scans)
 
 
+def test_a_callers_filter_reaches_the_wide_scan_under_salted_joins(spark, odd_dir, as_if_large, plan_of):
+    recent = QUERIES["alerts_enriched"](spark, odd_dir).filter("alert_timestamp >= TIMESTAMP_NTZ '2025-03-01'")
+    scans = re.findall(r"/alerts\.parquet.*PushedFilters: \[(.*)\], ReadSchema: .*alert_type", plan_of(recent))
+    assert len(scans) == 1 and "GreaterThanOrEqual(alert_timestamp" in scans[0]
+
+
 def test_correlation_scans_the_alerts_once_and_joins_nothing(spark, small_dir, as_if_large, plan_of):
     plan = plan_of(QUERIES["cross_source_correlation"](spark, small_dir))
     assert "alerts.parquet" not in plan and "Join" not in plan

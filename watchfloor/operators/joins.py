@@ -13,6 +13,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
 _KEY_BUCKETS = 65_536
 _HOT_SHARE = 0.0001
+_FILE_SPLIT = "_file_split"
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 # Pieces are hashed to partitions, so each must be small for the partitions to come out even.
@@ -42,7 +43,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     A row's piece comes from its input partition and not from its content, so that it also separates
     identical rows and stays the same when a lost task is run again. Only the lookup rows in hot buckets
-    are copied. Each key must have the same type on both sides.
+    are copied. Each key must have the same type on both sides. Later filters reach the scan of the facts
+    only if those come from ``with_file_split``.
     """
     _check_join_type(how)
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts)
@@ -54,12 +56,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         marked = side.withColumn("_bucket", key_bucket(keys)).join(F.broadcast(hot), "_bucket", "left")
         return marked.select(*side.columns, F.expr(piece).alias("_piece"))
 
-    split_facts = salted(facts, "spark_partition_id() % coalesce(_pieces, 1)")
+    origin = _FILE_SPLIT if _FILE_SPLIT in facts.columns else "spark_partition_id()"
+    split_facts = salted(facts, f"pmod({origin}, coalesce(_pieces, 1))")
     copied_lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     # Without the hint Spark might still broadcast a side, on the strength of its compressed size.
     return split_facts.join(copied_lookup.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
+def with_file_split(scan: DataFrame) -> DataFrame:
+    """Mark the rows of a table that was just read with the piece of a file that holds them, for ``salted_join``.
+
+    Spark moves no filter past a partition id. This mark splits hot keys as well, but is an ordinary column.
+    """
+    return scan.withColumn(_FILE_SPLIT, F.hash("_metadata.file_path", "_metadata.file_block_start"))
+
+
 def prefilter(facts: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """Keep only the facts with a wanted key, if a broadcast can do it; otherwise keep all.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.concurrency import run_together
 from watchfloor.operators.enrich import add_derived_fields, alerts_enriched, tally_by_analyst, tally_by_asset
+from watchfloor.operators.joins import with_file_split
 from watchfloor.operators.quality import valid_alerts
 from watchfloor.operators.summaries import daily_counts
 from watchfloor.policy import DEFAULT_POLICY, Policy
@@ -35,9 +36,9 @@ def assessed(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 
 
 def enriched(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The wide alert table."""
-    _, assets, roster = read_inputs(spark, data_dir)
-    return alerts_enriched(valid(spark, data_dir, policy), assets, roster, policy)
+    """The wide alert table. A filter on it reaches the scan of the alerts, however large the inventory is."""
+    alerts, assets, roster = read_inputs(spark, data_dir)
+    return alerts_enriched(valid_alerts(with_file_split(alerts), policy.quality_rules), assets, roster, policy)
 
 
 def daily(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
