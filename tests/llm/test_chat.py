@@ -1,5 +1,6 @@
 """Collapsing snapshots and rendering conversations. The turns are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -35,6 +36,16 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     assert kept == {conv_id: texts for conv_id, texts in logs.items() if not is_covered(conv_id, texts)}
 
 
+def test_a_mass_of_turns_with_the_same_numbers_is_cut_into_parts_and_keeps_its_order(spark):
+    turns = [(place % 3, ROLES[place % 2], f"line {place}") for place in range(3000)]
+    turns.sort(key=lambda turn: (*turn[:2], hashlib.md5(turn[2].encode()).digest()))
+    snapshot = [(1, place, role, text) for place, (_, role, text) in enumerate(turns[:1700])]
+    logs = table(spark, "conversations", [(None, *turn) for turn in reversed(turns)] + snapshot)
+    parts = collapse_snapshots(logs, part_turns=100).orderBy("part").collect()
+    assert {row.conv_id for row in parts} == {None} and max(len(row.turns) for row in parts) < 250
+    assert [tuple(turn) for row in parts for turn in row.turns] == [turn[1:] for turn in turns]
+
+
 def test_odd_turns_are_rendered_in_a_defined_order(spark):
     rows = [
         (1, None, None, None),

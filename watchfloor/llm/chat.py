@@ -13,6 +13,8 @@ from watchfloor.sources.scratch import materialize_narrow
 
 PART_TURNS = 1024
 
+_BLOCK = ["conversation", "block"]
+_TIE = [*_BLOCK, "number", "role"]
 _SEGMENT = ["conversation", "segment"]
 _PREFIX = ["position", "prefix_high", "prefix_low"]
 
@@ -35,7 +37,8 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
     decided on digests, so the texts are shuffled only once.
 
     A conversation is one row, with ``part`` 0, and goes on in another after about ``part_turns`` turns.
-    Windows also cover only that many turn numbers, so a huge conversation is shared among tasks.
+    Windows also cover only about that many, so a huge conversation is shared among tasks, even if all
+    its turns have one number.
 
     Turns go by their number, null last, then by role and the digest of their text; gaps in the numbers
     mean nothing. A repeated row counts once. A null text is empty and a null role is ``unknown``. Rows
@@ -46,7 +49,7 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
     # A struct equals another with the same null inside, so null ids survive the joins.
     conversation = F.struct("conv_id").alias("conversation")
     keyed = turns.select(conversation, F.struct(number, role, F.unhex(F.md5(text)).alias("digest")).alias("key"), text)
-    rows = keyed.withColumn("segment", F.expr(f"key.number div {part_turns:d}"))
+    rows = _segmented(keyed, part_turns)
 
     prefixes = materialize_narrow(_rolling_hashes(rows))
     whole = prefixes.filter("is_last").groupBy(*_PREFIX).agg(F.min("conversation").alias("conversation"))
@@ -91,6 +94,22 @@ def render_conversations(conversations: DataFrame, template: Template = Template
     )
 
 
+def _segmented(turns: DataFrame, size: int) -> DataFrame:
+    """Add a ``segment`` that ascends with the ``key`` and holds about ``size`` turns of a conversation at most.
+
+    A block of that many turn numbers will do, unless numbers repeat. A crowded block is cut by estimated
+    rank: the turns of earlier numbers and roles are counted, and the digests of tied ones lie evenly.
+    """
+    blocks = turns.selectExpr("*", f"key.number div {size:d} AS block", "key.number", "key.role")
+    crowded = materialize_narrow(blocks.groupBy(*_BLOCK).count().filter(F.col("count") > size).select(*_BLOCK))
+    ties = lookup_join(blocks, crowded, _BLOCK, "left_semi").groupBy(*_TIE).agg(F.count("*").alias("tied"))
+    earlier = F.sum("tied").over(Window.partitionBy(*_BLOCK).orderBy("number", "role")) - F.col("tied")
+    ranked = lookup_join(blocks, materialize_narrow(ties.withColumn("earlier", earlier)), _TIE)
+    fraction = F.conv(F.hex(F.substring("key.digest", 1, 6)), 16, 10).cast("double") / 2**48
+    cut = F.coalesce(F.floor((F.col("earlier") + fraction * F.col("tied")) / size), F.lit(0))
+    return ranked.select(*turns.columns, F.struct("block", cut.alias("cut")).alias("segment"))
+
+
 def _rolling_hashes(rows: DataFrame) -> DataFrame:
     """Each distinct turn's ``position`` from 1, and the exclusive or of the hashes of all placed turns up to it."""
     distinct = rows.groupBy(*_SEGMENT).agg(F.explode(F.collect_set("key")).alias("key"))
