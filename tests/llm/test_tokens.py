@@ -103,6 +103,14 @@ def test_odd_rows_are_packed_whatever_the_partitioning(spark, plain_ids):
     assert pack_documents(documents(spark)).isEmpty()
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_a_mass_of_identical_rows_is_packed_by_many_tasks(spark, others):
+    docs = documents(spark, [(None, "again and again")] * 20_001 + [(number, "once") for number in range(others)])
+    pieces = pack_documents(docs, window=64, pool_bytes=20_000).selectExpr("doc_id", "spark_partition_id() AS task")
+    tasks = Counter(task for doc_id, task in values(pieces, "doc_id", "task") if doc_id is None)
+    assert tasks.total() == 20_001 and max(tasks.values()) < tasks.total() / 3
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, [(1, "a a"), (2, "a"), (3, "a a a a"), (4, "a a a")]), window=6)
     sequences = assemble_sequences(pieces, window=6, pad_id=9).orderBy("sequence_id")

@@ -1,11 +1,13 @@
 """Packing documents into training sequences by best-fit decreasing (Ding et al., ICML 2024)."""
 
 import math
+import statistics
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from watchfloor.concurrency import shuffle_partitions
 from watchfloor.llm.batches import bounded
 from watchfloor.llm.columns import texts
 from watchfloor.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
+from watchfloor.operators.joins import key_bucket, union_sources
 
 WINDOW = 1024
 POOL_BYTES = 6 * 1024 * 1024
@@ -93,7 +96,8 @@ def pack_documents(
 
     Documents are hashed into pools of about ``pool_bytes`` of text, which are packed independently.
     That mixes the sources and makes the result independent of the input's order and partitioning.
-    Sequence ids are unique but not consecutive.
+    A row that is repeated more often than a pool can hold is shared among several. Sequence ids are
+    unique but not consecutive.
 
     A null or empty text is the end id alone. Every row is packed, also one whose ``doc_id`` is null
     or repeated. Pieces of equal length go by ``doc_id``. Other columns are ignored, and an empty
@@ -101,10 +105,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError(f"window must be positive, got {window}")
-    rows = texts(docs)
     encoder = shared_encoder(docs.sparkSession, tokenizer)
-    total_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / pool_bytes)))
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = key[0].as_py() << _SEQUENCE_BITS
@@ -117,7 +118,7 @@ def pack_documents(
             first_sequence += max(numbers) + 1
 
     # Pools are equally large, so dealing them out in turn loads the tasks more evenly than hashing would.
-    dealt = rows.withColumn("pool", pool.cast("int")).repartitionById(shuffle_partitions(rows), "pool")
+    dealt = _pooled(texts(docs), pool_bytes).repartitionById(shuffle_partitions(docs), "pool")
     return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
@@ -140,18 +141,42 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
+def _pooled(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """``doc_id, text, copies, pool``, where a row stands for ``copies`` identical ones.
+
+    Identical rows hash alike, so a mass of them shows as a swollen one among a fixed number of buckets.
+    Only there are rows counted first, and their copies dealt out in lots that fill a pool each.
+    """
+    keys = ["doc_id", "text"]
+    cost = F.octet_length("text").cast("long") + _ROW_BYTES
+    sizes = dict(rows.groupBy(key_bucket(keys)).agg(F.sum(cost)).collect())
+    most_bytes = 2 * statistics.median_low([0, *sizes.values()]) + pool_bytes
+    is_swollen = key_bucket(keys).isin([bucket for bucket, size in sizes.items() if size > most_bytes])
+
+    counted = rows.filter(is_swollen).groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    lots = (
+        counted.withColumn("lot_size", F.ceil(pool_bytes / cost))
+        .withColumn("first_copy", F.expr("explode(sequence(0, n_rows - 1, lot_size))"))
+        .selectExpr(*keys, "first_copy", "least(lot_size, n_rows - first_copy) AS copies")
+    )
+    singles = rows.filter(~is_swollen).withColumn("copies", F.lit(1))
+    pool = F.pmod(F.xxhash64(*keys, "first_copy"), F.lit(math.ceil(sum(sizes.values()) / pool_bytes) or 1))
+    return union_sources(singles, lots).select(*keys, "copies", pool.cast("int").alias("pool"))
+
+
 def _cut_documents(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, window: int, end_id: int, max_bytes: int
 ) -> Iterator[list[Piece]]:
-    """The pieces of a pool: in one list, or in several if repeated rows have swollen it beyond ``max_bytes``."""
+    """The pieces of a pool: in one list, or in several if chance has swollen it beyond ``max_bytes``."""
     pieces, held = [], 0
     for batch in bounded(batches, ENCODE_BYTES):
         ids, bounds = encoder.encode(batch["text"], end_id)
-        for doc_id, first, last in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+        doc_ids, copies = batch["doc_id"].to_pylist(), batch["copies"].to_numpy()
+        for doc_id, times, first, last in zip(doc_ids, copies.tolist(), bounds.tolist(), bounds[1:].tolist()):
             for start in range(first, last, window):
                 part = ids[start : min(start + window, last)].astype("<u4")
-                pieces.append(Piece(doc_id, start - first, len(part), last - first, part.tobytes()))
-        held += batch["text"].nbytes + _ROW_BYTES * batch.num_rows
+                pieces += [Piece(doc_id, start - first, len(part), last - first, part.tobytes())] * times
+        held += copies @ (pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
         if held > max_bytes:
             yield pieces
             pieces, held = [], 0
