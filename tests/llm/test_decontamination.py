@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import functions as F
 
 from tests.builders import rows_of, values
 from tests.compare import assert_same_rows
@@ -46,7 +48,24 @@ def test_odd_rows_on_both_sides(spark):
     long = f"{prose(1, 200_000)} {item}"
     rows = [(1, None), (2, ""), (3, "?!"), (4, "One of the two"), (5, "Of the."), (6, long), (6, long), (None, item)]
     docs = documents(spark, rows)
-    assert values(find_leaks(docs, benchmark), "doc_id", "item_id") == [(5, 3), (6, None), (6, None), (None, None)]
+    leaks = find_leaks(docs, benchmark).orderBy(F.asc_nulls_last("doc_id"))
+    assert values(leaks, "doc_id", "item_id") == [(5, 3), (6, None), (6, None), (None, None)]
     clean = drop_contaminated(docs, benchmark)
     assert sorted(values(clean, "doc_id")) == [1, 2, 3, 4] and clean.columns == docs.columns
     assert find_leaks(docs, table(spark, "benchmark")).isEmpty() and find_leaks(documents(spark), benchmark).isEmpty()
+
+
+def test_a_clean_row_stays_although_a_contaminated_one_has_its_id(spark):
+    item = prose(7, 20)
+    docs = documents(spark, [(1, item), (1, "clean"), (None, f"{item} and more"), (None, "also clean"), (None, None)])
+    clean = drop_contaminated(docs, table(spark, "benchmark", [(0, item)]))
+    assert values(clean.orderBy("text"), "doc_id", "text") == [(None, None), (None, "also clean"), (1, "clean")]
+
+
+def test_each_block_of_the_benchmark_is_released_before_the_next_is_sent(spark, monkeypatch):
+    events, send, release = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("sent") or send(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("released") or release(shared))
+    items = [(number, prose(number, 20)) for number in range(10)]
+    leaks = find_leaks(documents(spark, items), table(spark, "benchmark", items), Containment(block_bytes=1000))
+    assert leaks.count() == len(items) and events == ["sent", "released"] * 2

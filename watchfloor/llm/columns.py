@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of ``text_or_empty``, as bytes."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null, so that no other column can clash with an operator's."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))

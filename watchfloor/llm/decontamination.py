@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.batches import bounded, bounds_of, ranges
-from watchfloor.llm.columns import text_or_empty, texts
+from watchfloor.llm.columns import text_digest, text_or_empty, texts
 from watchfloor.llm.shingles import HASH_BYTES, Hashes, distinct_shingles, shingles
-from watchfloor.llm.tables import without_ids
-from watchfloor.sources.scratch import materialize_narrow
+from watchfloor.llm.tables import without_texts
+from watchfloor.sources.scratch import materialize, materialize_narrow
 
-_LEAKS = "doc_id long, item_id long, shared_shingles long, item_shingles long"
+_MATCH = "item_id long, shared_shingles long, item_shingles long"
 _ROW_BYTES = 64
 _MAX_FILTER_BITS = 26
 
@@ -33,7 +33,8 @@ class Containment:
 
     A leak escapes the sketches with a probability of at most ``miss_rate``. ``min_hits`` sketch
     hashes make a candidate, so that one common phrase does not. The benchmark is indexed and
-    broadcast in blocks of about ``block_bytes`` of text, and the corpus is read once per block.
+    broadcast in blocks of about ``block_bytes`` of text, and the corpus is read once per block. Only one
+    block is in memory at a time, however large the benchmark is.
     """
 
     shingle_words: int = 5
@@ -117,25 +118,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Containment = Co
     only a document of just its words. Repeated benchmark rows count once, while each row of ``docs``
     is reported, also with a null or repeated id. Other columns are ignored; an empty table gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
-    blocks = math.ceil(total_bytes / settings.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_search(texts(docs), items.filter(block == number).toArrow(), settings) for number in range(blocks)]
-    return reduce(DataFrame.union, found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    leaks = _search_blocks(texts(docs), benchmark, settings)
+    return leaks.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
-    All rows of a contaminated id go. Rows without an id count as one document for this.
+    Each row is judged by its own text, so a clean one stays even if it shares its id, or its lack of
+    one, with a contaminated row.
     """
-    leaks = materialize_narrow(find_leaks(docs, benchmark, settings).select("doc_id").distinct())
-    clean = without_ids(docs, leaks)
-    return clean if leaks.filter("doc_id IS NULL").isEmpty() else clean.filter("doc_id IS NOT NULL")
+    rows = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
+    leaks = _search_blocks(rows, benchmark, settings)
+    return without_texts(docs, materialize_narrow(leaks.select("digest").distinct()))
+
+
+def _search_blocks(rows: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    total_bytes = items.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
+    blocks = math.ceil(total_bytes / settings.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = [_search(rows, items.filter(block == number).toArrow(), settings) for number in range(blocks)]
+    return reduce(DataFrame.union, found)
 
 
 def _search(rows: DataFrame, items: pa.Table, settings: Containment) -> DataFrame:
+    """The leaks of one block, named by the first column of ``rows``. They are stored so that its index can go."""
+    key, key_type = rows.dtypes[0]
     block = items["item_id"].combine_chunks(), ItemIndex.build(items, settings)
     shared = rows.sparkSession.sparkContext.broadcast(block)
 
@@ -144,7 +153,10 @@ def _search(rows: DataFrame, items: pa.Table, settings: Containment) -> DataFram
         index = ItemIndex(arrays, settings)
         for batch in bounded(batches, HASH_BYTES):
             text, item, n_shared, n_all = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 4).T
-            ids = {"doc_id": batch["doc_id"].take(text), "item_id": item_ids.take(item)}
+            ids = {key: batch[key].take(text), "item_id": item_ids.take(item)}
             yield pa.record_batch(ids | {"shared_shingles": n_shared, "item_shingles": n_all})
 
-    return rows.mapInArrow(search, _LEAKS)
+    try:
+        return materialize(rows.mapInArrow(search, f"{key} {key_type}, {_MATCH}").hint("rebalance"))
+    finally:
+        shared.destroy()

@@ -1,8 +1,9 @@
-"""The tables of a corpus folder, and choosing documents by id."""
+"""The tables of a corpus folder, and choosing documents by id or by text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.llm.columns import text_digest
 from watchfloor.operators.joins import lookup_join
 from watchfloor.sources.landing import landing_path
 
@@ -21,15 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``. They are shuffled only if the ids are too many to broadcast."""
-    return _filter_by_id(docs, ids, "left_semi")
+    return _filter(docs, F.col("doc_id").cast("long"), ids.select("doc_id"), "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that ``with_ids`` leaves out, among them all that have no id."""
-    return _filter_by_id(docs, ids, "left_anti")
+    return _filter(docs, F.col("doc_id").cast("long"), ids.select("doc_id"), "left_anti")
 
 
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def without_texts(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """The documents whose ``text_digest`` is no ``digest`` of ``digests``, whatever their ids."""
+    return _filter(docs, text_digest(), digests.select("digest"), "left_anti")
+
+
+def _filter(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     # Inside a struct, the documents' columns cannot clash with those that the join adds.
-    wrapped = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return lookup_join(wrapped, ids.select("doc_id"), ["doc_id"], how).select("row.*")
+    wrapped = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return lookup_join(wrapped, keys.toDF("key"), ["key"], how).select("row.*")
