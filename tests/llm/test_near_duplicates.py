@@ -21,10 +21,11 @@ def plain_classes(texts: list[str], settings: NearDuplicates = NearDuplicates())
     counts = [Counter(word_shingles(text)) for text in texts]
     holders = Counter(shingle for found in counts for shingle in found)
     idf = {shingle: settings.idf_offset + math.log((1 + len(texts)) / (1 + n)) for shingle, n in holders.items()}
-    totals = [sum(n * idf[shingle] for shingle, n in found.items()) for found in counts]
+    weights = [{shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in found.items()} for found in counts]
+    totals = [sum(found.values()) for found in weights]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        overlap = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in counts[a].keys() & counts[b].keys())
+        overlap = sum(min(weights[a][s], weights[b][s]) for s in counts[a].keys() & counts[b].keys())
         if texts[a] == texts[b] or overlap and overlap / (totals[a] + totals[b] - overlap) >= settings.threshold:
             low, high = sorted([classes[a], classes[b]])
             classes = [low if label == high else label for label in classes]
