@@ -84,5 +84,14 @@ def test_one_document_of_each_class_stays_however_odd(spark):
     assert values(kept.orderBy("doc_id"), "doc_id") == [None, 1, 3, 4, 6, 8] and kept.columns == docs.columns
 
 
+def test_texts_are_judged_apart_although_they_share_an_id_or_have_none(spark):
+    first, second, unnamed = prose(1), prose(2), prose(3)
+    rows = [(1, first), (5, edited(first, 9)), (5, second), (9, edited(second, 9)), (None, edited(second, 50))]
+    rows += [(None, unnamed), (None, unnamed), (None, edited(unnamed, 9)), (7, None), (7, "")]
+    kept = values(drop_near_duplicates(documents(spark, rows)).orderBy("doc_id"), "doc_id", "text")
+    assert [doc_id for doc_id, _ in kept] == [None, 1, 5, 7]
+    assert kept[0][1] in (unnamed, edited(unnamed, 9)) and kept[1:3] == [(1, first), (5, second)]
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark)).isEmpty()

@@ -1,10 +1,10 @@
 """Near-duplicate classes by weighted MinHash: banded samples propose, weighted Jaccard similarity decides.
 
-No pair of documents is ever a row. The buckets that have the same smallest member, their pivot, form
-a neighbourhood. Tasks compare a bounded block of a neighbourhood's texts and return only the classes
-that they joined. Most neighbourhoods are one block. In a larger one every block first meets the pivot,
-which settles a mass of near copies in linear time; only the members that are left outside its largest
-class then meet the other blocks.
+Each different text is a numbered node, and no pair of them is ever a row. The buckets that have the
+same earliest member, their pivot, form a neighbourhood. Tasks compare a bounded block of a
+neighbourhood's texts and return only the classes that they joined. Most neighbourhoods are one block.
+In a larger one every block first meets the pivot, which settles a mass of near copies in linear time;
+only the members that are left outside its largest class then meet the other blocks.
 """
 
 from collections.abc import Iterator
@@ -14,14 +14,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.concurrency import spread
 from watchfloor.llm.batches import bounded
-from watchfloor.llm.columns import texts
+from watchfloor.llm.columns import text_digest, texts
 from watchfloor.llm.shingles import HASH_BYTES
-from watchfloor.llm.tables import with_ids, without_ids
+from watchfloor.llm.tables import keyed
 from watchfloor.llm.weighted_minhash import Sampler, Weighting, learn_weighting, merge_classes
 from watchfloor.operators.components import connected_components
 from watchfloor.operators.joins import lookup_join
@@ -58,46 +58,62 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicates = NearDupli
     document is ``kept``. No bucket is capped or sampled, and texts are compared whole.
 
     A null text is empty. Texts without words are copies only of identical ones, and texts shorter than
-    a shingle only of those with the same words. Repeated rows each get their row. Different texts
-    under one id share the links of both. A row without an id takes the class of an identical text that
-    has one, or else a null class, and is then kept. Other columns are ignored; an empty table gives no rows.
+    a shingle only of those with the same words. Every row is classed by its own text, and repeated rows
+    each get their row. A null id counts as the largest, and a tie between different texts goes by their
+    digest. Classes whose kept texts share an id, or have none, show the same ``class_id``. Other columns
+    are ignored; an empty table gives no rows.
     """
+    return _classify(docs, settings).selectExpr("key.doc_id", "leader.doc_id AS class_id", "key = leader AS kept")
+
+
+def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
+    """The kept document of each of the ``near_duplicate_classes``, once and with all its columns."""
+    verdicts = _classify(docs, settings).groupBy("key", F.expr("key = leader").alias("kept")).count()
+    exceptions = materialize_narrow(verdicts.filter("count > 1 OR NOT kept"))
+    rows = keyed(docs, _row_key())
+    single = lookup_join(rows, exceptions.select("key"), ["key"], "left_anti")
+    repeated = lookup_join(rows, exceptions.filter("kept").select("key"), ["key"], "left_semi")
+    return single.union(repeated.dropDuplicates(["key"])).select("row.*")
+
+
+def _row_key() -> Column:
+    """Names a row even if its id is null or shared: a struct equals another with the same null inside."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
+
+
+def _classify(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Each row's ``key``, and that of the ``leader`` of its class."""
     rows = texts(docs)
     weighting = learn_weighting(rows, settings.shingle_words, settings.idf_offset)
     signed = materialize(_sign(rows, weighting, settings))
-    originals = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("node"),
+    nodes = signed.groupBy("digest").agg(
+        F.struct(F.min("doc_id").alias("doc_id"), "digest").alias("key"),
         F.count("*").alias("copies"),
         F.first("cost").alias("cost"),
         F.first("buckets").alias("buckets"),
     )
-    originals = materialize_narrow(originals.filter(F.col("node").isNotNull()))
-
-    members = materialize_narrow(_neighbourhoods(originals))
-    wanted = with_ids(rows, members.select(F.col("node").alias("doc_id")))
-    verifier = _Verifier(materialize(wanted.distinct().withColumnRenamed("doc_id", "node")), weighting, settings)
-    components = verifier.components(members)
-
-    classed = lookup_join(originals.select("digest", "node", "copies"), components, ["node"])
-    shared = classed.filter("copies > 1 OR component IS NOT NULL")
-    shared = materialize_narrow(shared.select("digest", F.coalesce("component", "node").alias("class_id")))
-    class_id = F.coalesce("class_id", "doc_id")
-    return lookup_join(signed.select("doc_id", "digest"), shared, ["digest"]).select(
-        "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    nodes = materialize_narrow(nodes.drop("digest").withColumn("node", F.monotonically_increasing_id()))
 
+    members = materialize_narrow(_neighbourhoods(nodes))
+    wanted = materialize_narrow(nodes.select("key", "node").join(members, "node", "left_semi"))
+    candidates = lookup_join(rows.select(_row_key().alias("key"), "text"), wanted, ["key"], "inner")
+    verifier = _Verifier(materialize(candidates.select("node", "text").distinct()), weighting, settings)
 
-def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One document of each class, with all its columns.
+    copied = materialize_narrow(_leaders(nodes, verifier.components(members)))
+    key = F.struct("doc_id", "digest")
+    led = lookup_join(signed.select("doc_id", "digest"), copied, ["digest"])
+    return led.select(key.alias("key"), F.coalesce("leader", key).alias("leader"))
 
-    An id stays if any of its rows is kept; rows that repeat both id and text stay once. Rows without
-    an id cannot be named, so they all stay.
-    """
-    classes = near_duplicate_classes(docs, settings)
-    verdicts = classes.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
-    exceptions = materialize_narrow(verdicts.filter("n_rows > 1 OR NOT kept"))
-    repeated = with_ids(docs, exceptions.filter("kept")).dropDuplicates(["doc_id", "text"])
-    return without_ids(docs, exceptions).union(repeated)
+
+def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``digest, leader`` for the texts in the classes of more than one row."""
+    classed = lookup_join(nodes.select("key", "node", "copies"), components, ["node"])
+    classed = classed.withColumn("component", F.coalesce("component", "node"))
+    classes = classed.groupBy("component").agg(
+        F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("leader"), F.sum("copies").alias("size")
+    )
+    leaders = materialize_narrow(classes.filter("size > 1").drop("size"))
+    return lookup_join(classed, leaders, ["component"], "inner").select("key.digest", "leader")
 
 
 def _sign(rows: DataFrame, weighting: Weighting, settings: NearDuplicates) -> DataFrame:
@@ -108,16 +124,14 @@ def _sign(rows: DataFrame, weighting: Weighting, settings: NearDuplicates) -> Da
             buckets = [sampler.buckets(*vector) for vector in weighting.vectors(batch["text"])]
             yield batch.drop_columns("text").append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
-    described = rows.withColumns(
-        {"digest": F.unhex(F.sha2("text", 256)), "cost": F.octet_length("text").cast("long") + _ROW_BYTES}
-    )
+    described = rows.withColumns({"digest": text_digest(), "cost": F.octet_length("text").cast("long") + _ROW_BYTES})
     return described.mapInArrow(sign, "doc_id long, digest binary, cost long, buckets array<long>")
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """``pivot, node, cost`` for the texts that share a bucket with another. A pivot is its own member."""
-    entries = originals.select("node", "cost", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    entries = nodes.selectExpr("node", "cost", "coalesce(key.doc_id, node) AS rank", "explode(buckets) AS bucket")
+    buckets = entries.groupBy("bucket").agg(F.min_by("node", "rank").alias("pivot"), F.count("*").alias("size"))
     pivots = materialize_narrow(buckets.filter("size > 1").drop("size"))
     return lookup_join(entries, pivots, ["bucket"], "inner").select("pivot", "node", "cost").distinct()
 

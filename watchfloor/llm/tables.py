@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, and choosing documents by id or by text."""
+"""The tables of a corpus folder, and choosing documents by a key."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(landing_path(data_dir, name))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. They are shuffled only if the ids are too many to broadcast."""
-    return _filter(docs, F.col("doc_id").cast("long"), ids.select("doc_id"), "left_semi")
-
-
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that ``with_ids`` leaves out, among them all that have no id."""
-    return _filter(docs, F.col("doc_id").cast("long"), ids.select("doc_id"), "left_anti")
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """``key, row``. Inside ``row``, the documents' columns cannot clash with those that a join adds."""
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def without_texts(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """The documents whose ``text_digest`` is no ``digest`` of ``digests``, whatever their ids."""
-    return _filter(docs, text_digest(), digests.select("digest"), "left_anti")
-
-
-def _filter(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    # Inside a struct, the documents' columns cannot clash with those that the join adds.
-    wrapped = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return lookup_join(wrapped, keys.toDF("key"), ["key"], how).select("row.*")
+    unwanted = digests.select(F.col("digest").alias("key"))
+    return lookup_join(keyed(docs, text_digest()), unwanted, ["key"], "left_anti").select("row.*")
