@@ -2,12 +2,18 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and sees only what the one before it kept. ``sf_dir`` is the
 folder of the corpus tables. All but the last return the columns of ``documents``.
+
+As a job: ``python corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.llm import decontamination, near_duplicates, packing, quality, secret_scan
+from watchfloor.llm.stages import run_stages
 from watchfloor.llm.tables import read_table
 from watchfloor.sources.scratch import materialize
 
@@ -18,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of exact and near copies, and one of its repeated rows."""
+    """Keep one row of each group of exact and near copies: that of the lowest ``doc_id``, with null last."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -57,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's result, and list their rows and folders. After a stop, the same call resumes the run."""
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus. Finished stages are not run again.")
+    parser.add_argument("corpus", help="folder of the corpus tables")
+    parser.add_argument("output", help="folder for the results of this corpus")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("watchfloor corpus pipeline").getOrCreate()
+    for name, path in run_stages(spark, STAGES, arguments.corpus, arguments.output).items():
+        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()
