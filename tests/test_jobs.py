@@ -139,6 +139,17 @@ def test_a_batch_takes_effect_once_and_touches_only_its_dates(spark, lookups, tm
     assert len(untouched) == 2 and untouched <= data_files(tmp_path)
 
 
+def test_volumes_are_corrected_without_reading_the_stored_alerts(spark, lookups, tmp_path):
+    load = IncrementalLoad(spark, str(tmp_path))
+    load.submit(1, frame(spark, "alerts", [alert(), alert(source_system=None)]), *lookups)
+    for file in tmp_path.glob("alerts_enriched/*/*/*.parquet"):
+        # Made-up damage for the test: any read of these files would fail.
+        file.write_text("unreadable")
+    load.submit(2, frame(spark, "alerts", [alert(), alert()]), *lookups)
+    volumes = load.daily_volume.read().orderBy("source_system")
+    assert values(volumes, "source_system", "alert_count", "last_batch") == [(None, 1, 1), ("SIEM", 3, 2)]
+
+
 @pytest.fixture
 def revised(spark, tmp_path):
     """A stored table with two rows of one alert on Monday, and one alert on each of the next two days."""

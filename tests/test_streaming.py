@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOON, alert, values, write_lines, write_table
+from tests.builders import NOON, alert, frame, roster, values, write_lines, write_table
 from tests.compare import assert_matches_sql
 from tests.odd_landing import odd_tables
+from watchfloor.operators import joins
 from watchfloor.plans.catalog import expected_sql
 from watchfloor.plans.inputs import restored_exports
 from watchfloor.plans.sql import IS_VALID
@@ -83,6 +84,15 @@ def test_a_stopped_stream_resumes_without_losing_or_repeating_rows(spark, odd_di
         assert_matches_sql(set_aside, odd_dir, f"SELECT alert_id, received_at FROM {table} WHERE {condition}")
 
 
+def test_the_inventory_and_roster_are_measured_once_for_all_batches(spark, tmp_path, monkeypatch):
+    measured, measure = [], joins.fits_broadcast
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *given: measured.append(given) or measure(*given))
+    job = EnrichmentStream(spark, str(tmp_path), frame(spark, "assets"), roster(spark, ana="Day"))
+    for batch_id in range(2):
+        job.store_batch(frame(spark, "alerts", [alert()]), batch_id)
+    assert len(measured) == 2 and values(job.result(), "analyst_shift") == ["Day", "Day"]
+
+
 def test_a_stopped_csv_stream_stores_every_record_once(spark, odd_dir, tmp_path):
     files = watch_files(spark, restored_exports(spark, odd_dir, "alerts"), files_per_batch=2)
     result = run_with_a_stop(lambda: CsvIngestStream(spark, str(tmp_path)), files)

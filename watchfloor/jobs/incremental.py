@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.clock import wall_clock
-from watchfloor.operators.enrich import (
-    add_calendar_fields,
-    add_derived_fields,
-    alerts_enriched,
-    join_assets,
-    join_roster,
-)
+from watchfloor.operators.enrich import Enricher, enricher
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
-from watchfloor.schemas import CURATED_TABLES, ENRICHED_ALERT, INT, REJECTED_ALERT, table
-from watchfloor.sources.partitioned import BatchTable, DatedTable, dates_of
+from watchfloor.schemas import CURATED_TABLES, DATE, ENRICHED_ALERT, INT, LONG, REJECTED_ALERT, TEXT, table
+from watchfloor.sources.partitioned import BatchTable, DatedTable, dates_of, on_dates
 
 DAILY_VOLUME = table(*CURATED_TABLES["daily_volume_by_source"], first_batch=INT, last_batch=INT)
+BATCH_VOLUME = table(fired_on=DATE, source_system=TEXT, alert_count=LONG)
 
 
 def received_between(alerts: DataFrame, start: date | None, end: date | None) -> DataFrame:
@@ -40,7 +35,8 @@ def split_by_arrival(alerts: DataFrame, boundaries: Sequence[date]) -> dict[int,
 class IncrementalLoad:
     """The tables ``alerts_enriched``, ``quarantine`` and ``daily_volume_by_source`` of a folder, loaded by batch.
 
-    A batch number must always stand for the same rows. After a stop, submit the batch again.
+    ``batch_volumes`` holds what each batch added per date and tool. A batch number must always stand
+    for the same rows. After a stop, submit the batch again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY):
@@ -48,24 +44,22 @@ class IncrementalLoad:
         self.policy = policy
         self.enriched = BatchTable(spark, f"{output_dir}/alerts_enriched", ENRICHED_ALERT)
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", REJECTED_ALERT)
+        self.batch_volumes = BatchTable(spark, f"{output_dir}/batch_volumes", BATCH_VOLUME)
         self.daily_volume = DatedTable(spark, f"{output_dir}/daily_volume_by_source", DAILY_VOLUME)
 
     def submit(self, batch_id: int, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
         """Add a batch of landing alerts, and correct the volumes of the dates on which they fired.
 
-        Those dates are counted again from the stored alerts instead of being added to, so no repeat
-        can count twice. Other dates are neither read nor written.
+        Those dates are summed again from the counts of all batches instead of being added to, so no
+        repeat can count twice. No stored alert is counted again, and other dates are not written.
         """
-        _, touched = run_together(
-            self.spark,
-            lambda: self.add_alerts(batch_id, alerts, assets, roster),
-            lambda: dates_of(add_calendar_fields(valid_alerts(alerts, self.policy.quality_rules))),
-        )
+        self.add_alerts(batch_id, alerts, assets, roster)
+        counts = self.batch_volumes.read().withColumnRenamed("fired_on", "alert_date")
         volumes = (
-            self.enriched.read(touched)
+            on_dates(counts, dates_of(counts.filter(F.col("batch_id") == batch_id)))
             .groupBy("alert_date", "source_system")
             .agg(
-                F.count("*").alias("alert_count"),
+                F.sum("alert_count").alias("alert_count"),
                 F.min("batch_id").alias("first_batch"),
                 F.max("batch_id").alias("last_batch"),
             )
@@ -73,24 +67,30 @@ class IncrementalLoad:
         self.daily_volume.overwrite_dates(spread(volumes, "alert_date"))
 
     def add_alerts(self, batch_id: int, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
-        """Store a batch's valid alerts, enriched, and its rejected ones."""
+        """Store a batch's valid alerts, enriched and counted, and its rejected ones."""
+        self.add_alerts_with(batch_id, alerts, enricher(assets, roster, self.policy))
+
+    def add_alerts_with(self, batch_id: int, alerts: DataFrame, enrich: Enricher) -> None:
+        """``add_alerts`` for a caller that keeps one ``enricher`` for many batches."""
         rules = self.policy.quality_rules
         valid = valid_alerts(alerts, rules)
         run_together(
             self.spark,
-            lambda: self.enriched.write(batch_id, alerts_enriched(valid, assets, roster, self.policy)),
+            lambda: self.enriched.write(batch_id, enrich(valid)),
             lambda: self.quarantine.write(batch_id, quarantined_alerts(alerts, rules)),
+            lambda: self.batch_volumes.write(batch_id, _volumes(valid)),
         )
 
     def add_daily_batches(self, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
         """``add_alerts`` for whole days of arrivals at once. Each is a batch, numbered by its days since 1970."""
         rules = self.policy.quality_rules
         batches = alerts.withColumn("batch_id", F.unix_date(F.to_date("received_at")))
-        joined = join_assets(join_roster(valid_alerts(batches, rules), roster), assets)
+        valid = valid_alerts(batches, rules)
         run_together(
             self.spark,
-            lambda: self.enriched.write_many(add_derived_fields(joined, self.policy)),
+            lambda: self.enriched.write_many(enricher(assets, roster, self.policy)(valid)),
             lambda: self.quarantine.write_many(quarantined_alerts(batches, rules)),
+            lambda: self.batch_volumes.write_many(_volumes(valid, "batch_id")),
         )
 
     def storage_report(self, first_open: date) -> DataFrame:
@@ -106,3 +106,8 @@ class IncrementalLoad:
                 F.sum("time_to_triage_minutes").alias("total_triage_minutes"),
             )
         )
+
+
+def _volumes(valid: DataFrame, *keys: str) -> DataFrame:
+    fired_on = F.to_date("alert_timestamp").alias("fired_on")
+    return valid.groupBy(fired_on, "source_system", *keys).agg(F.count("*").alias("alert_count"))

@@ -1,13 +1,13 @@
 """Enrichment: what an alert's asset, analyst, firing time and severity say about it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import minutes_between, wall_clock
-from watchfloor.operators.joins import lookup_join
+from watchfloor.operators.joins import lookup_joiner
 from watchfloor.operators.tally import tally
 from watchfloor.policy import (
     DEFAULT_POLICY,
@@ -20,6 +20,8 @@ from watchfloor.policy import (
 )
 from watchfloor.schemas import ASSET, ENRICHED_ALERT
 
+Enricher = Callable[[DataFrame], DataFrame]
+
 
 def add_calendar_fields(alerts: DataFrame) -> DataFrame:
     """Add ``alert_date`` and ``alert_hour`` (0 to 23), as the alert's own clock showed them."""
@@ -82,20 +84,25 @@ def join_assets(alerts: DataFrame, assets: DataFrame) -> DataFrame:
 
     An asset that is listed twice doubles its alerts. ``audits.with_key_count`` finds such keys.
     """
-    return lookup_join(alerts, assets.select(*ASSET.names), ["asset_id"])
+    return _asset_joiner(assets)(alerts)
 
 
 def join_roster(alerts: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``analyst_shift``; null if the roster lacks the analyst."""
-    return lookup_join(alerts, roster_shifts(roster), ["assigned_analyst"])
+    return _roster_joiner(roster)(alerts)
 
 
 def alerts_enriched(
     valid: DataFrame, assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The wide alert table: valid alerts with asset and shift attributes, calendar fields and the SLA verdict."""
-    joined = valid.transform(join_roster, roster).transform(join_assets, assets)
-    return add_derived_fields(joined, policy).selectExpr(*ENRICHED_ALERT.names)
+    return enricher(assets, roster, policy)(valid).selectExpr(*ENRICHED_ALERT.names)
+
+
+def enricher(assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> Enricher:
+    """Adds the columns of ``alerts_enriched`` to batch after batch, and measures the two static tables only once."""
+    with_shift, with_asset = _roster_joiner(roster), _asset_joiner(assets)
+    return lambda valid: add_derived_fields(with_asset(with_shift(valid)), policy)
 
 
 def tally_by_asset(alerts: DataFrame, assets: DataFrame, how: str = "left") -> DataFrame:
@@ -109,3 +116,11 @@ def tally_by_asset(alerts: DataFrame, assets: DataFrame, how: str = "left") -> D
 def tally_by_analyst(alerts: DataFrame, roster: DataFrame, *keys: Column | str) -> DataFrame:
     """A tally per analyst and any further keys, with the analyst's shift."""
     return tally(alerts, "assigned_analyst", *keys).join(roster_shifts(roster), "assigned_analyst", "left")
+
+
+def _asset_joiner(assets: DataFrame) -> Enricher:
+    return lookup_joiner(assets.select(*ASSET.names), ["asset_id"])
+
+
+def _roster_joiner(roster: DataFrame) -> Enricher:
+    return lookup_joiner(roster_shifts(roster), ["assigned_analyst"])

@@ -1,6 +1,6 @@
 """Combining tables of any size, when a few keys may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +32,17 @@ def lookup_join(
     The lookup side is measured first. If it fits a broadcast the facts are not shuffled at all;
     otherwise this is a ``salted_join``.
     """
+    return lookup_joiner(lookup, keys, how, broadcast_bytes)(facts)
+
+
+def lookup_joiner(
+    lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup_join`` for batch after batch of facts. The lookup is measured once, so it must not grow."""
     _check_join_type(how)
     if fits_broadcast(lookup, broadcast_bytes):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+        return lambda facts: facts.join(F.broadcast(lookup), list(keys), how)
+    return lambda facts: salted_join(facts, lookup, keys, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
