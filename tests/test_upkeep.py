@@ -1,6 +1,6 @@
 """Publishing, compaction, histories, replay and expiry: what readers find, also after a stop."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -12,7 +12,7 @@ from watchfloor.jobs.replay import RepairableLoad
 from watchfloor.jobs.retention import RetainedAlerts
 from watchfloor.jobs.star_schema import DIM_DATE, StarSchema
 from watchfloor.operators.reconcile import reconcile_totals
-from watchfloor.operators.revisions import alerts_current_at, version_history
+from watchfloor.operators.revisions import alerts_current_at, scorecard_as_of, version_history
 from watchfloor.schemas import CURATED_TABLES
 from watchfloor.sources import publication
 from watchfloor.sources.partitioned import BatchTable, DatedTable
@@ -89,6 +89,17 @@ def test_compaction_changes_nothing_for_readers_even_if_it_stops_or_a_batch_retu
     assert values(load.daily_volume.read([MONDAY]), "alert_count", "first_batch", "last_batch") == [(4, 1, 2)]
 
 
+def test_a_past_scorecard_knows_only_what_had_arrived_by_its_midnight(spark):
+    midnight = datetime(2025, 3, 4)
+    just_after = midnight + timedelta(microseconds=1)
+    alerts = [alert(received_at=midnight), alert(alert_id="late", received_at=just_after, time_to_triage_minutes=200.0)]
+    outside = [alert(alert_id="other", alert_timestamp=NOON + days * DAY) for days in (-90, 1)]
+    overturned = frame(spark, "alert_revisions", [alert(revision_id=1, false_positive=True, received_at=just_after)])
+    history = version_history(frame(spark, "alerts", alerts + outside), overturned)
+    views = scorecard_as_of(history, [MONDAY + DAY] * 2).drop("report_date").orderBy("known")
+    assert values(views, *views.columns) == [("now", 2, 50.0, 105.0, 50.0), ("then", 1, 0.0, 10.0, 0.0)]
+
+
 def test_at_any_moment_the_newest_version_that_has_arrived_is_current(spark):
     arrivals = {7: 1, 2**40: 2, 9: 3}
     revisions = [alert(revision_id=number, received_at=NOON + days * DAY) for number, days in arrivals.items()]

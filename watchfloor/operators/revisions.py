@@ -1,14 +1,17 @@
 """Later versions of alerts. A revision is a full alert, and a larger ``revision_id`` is newer."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import wall_clock
+from watchfloor.functions.literals import constant_array
 from watchfloor.operators.enrich import add_derived_fields
 from watchfloor.operators.joins import lookup_join, union_sources
-from watchfloor.policy import DEFAULT_POLICY, SEVERITIES, UNFINISHED_STATUSES, Policy
+from watchfloor.operators.tally import breach_rate, false_positive_rate, mean_triage_minutes, tally
+from watchfloor.policy import DEFAULT_POLICY, PERIOD_DAYS, SEVERITIES, UNFINISHED_STATUSES, Policy
 from watchfloor.schemas import ALERT
 from watchfloor.sources.scratch import materialize
 
@@ -56,6 +59,33 @@ def alerts_current_at(history: DataFrame, moment: date) -> DataFrame:
     return history.filter((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
 
 
+def scorecard_as_of(
+    history: DataFrame, report_dates: Collection[date], policy: Policy = DEFAULT_POLICY, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Unrounded KPIs of the ``days`` before each report date, as known ``then``, at its start, and as known ``now``.
+
+    The ``version_history`` is tallied once, by the midnights between which its versions were current,
+    and only those tallies meet the report dates. A view without alerts has no row.
+    """
+    midnights = [
+        F.expr(f"date(valid_{end} - INTERVAL 1 MICROSECOND) + 1 AS midnight_{end}") for end in ("from", "to")
+    ]
+    cells = tally(add_derived_fields(history, policy), "alert_date", "is_current", *midnights)
+    reported = cells.withColumn("report_date", F.explode(constant_array(sorted(set(report_dates)), "date")))
+    was_current = "midnight_from <= report_date AND (is_current OR midnight_to > report_date)"
+    views = reported.filter(F.datediff("report_date", "alert_date").between(1, days)).withColumn(
+        "known", F.expr(f"explode(array_compact(array(if({was_current}, 'then', NULL), if(is_current, 'now', NULL))))")
+    )
+    return tally(views, "report_date", "known").select(
+        "report_date",
+        "known",
+        "alert_count",
+        false_positive_rate().alias("false_positive_rate_pct"),
+        mean_triage_minutes().alias("avg_triage_minutes"),
+        breach_rate().alias("sla_breach_rate_pct"),
+    )
+
+
 def restate_daily_kpis(alerts: DataFrame, revisions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each date's alerts, false positives and breaches, before and after the revisions are applied.
 

@@ -17,9 +17,11 @@ from watchfloor.jobs.retention import RetainedAlerts
 from watchfloor.jobs.review import review_policy
 from watchfloor.jobs.revisions import publish_version_history
 from watchfloor.jobs.star_schema import StarSchema
+from watchfloor.operators import revisions as versions
 from watchfloor.operators.joins import union_sources
+from watchfloor.operators.quality import valid_alerts
 from watchfloor.operators.reconcile import reconcile_totals
-from watchfloor.plans import kpis
+from watchfloor.plans import inputs, kpis
 from watchfloor.plans.loads import CURATED_CATALOG_LOAD_SQL
 from watchfloor.plans.sql import (
     BREACH_RATE,
@@ -44,6 +46,7 @@ from watchfloor.sources.stores import ParquetStore
 # The arrivals before this date make a first load, and the others a later one.
 SECOND_LOAD = date(2025, 5, 1)
 OPEN_DAYS = 7
+RESTATED_WEEKS = 18
 SNAPSHOT_DATE = date(2025, 3, 10)
 EXPIRY_RUNS = (date(2025, 5, 1), date(2025, 5, 12), date(2025, 5, 12))
 
@@ -100,6 +103,26 @@ SELECT * EXCLUDE outdated, if(outdated < valid_from, valid_from, outdated) AS va
 FROM versions"""
 
 
+def scorecard_as_of(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The KPIs of each past week's scorecard as they stood then, beside today's figures for the same dates."""
+    revisions = valid_alerts(read_landing(spark, data_dir, "alert_revisions"), policy.quality_rules)
+    history = versions.version_history(inputs.valid(spark, data_dir, policy), revisions)
+    return versions.scorecard_as_of(history, [as_of - timedelta(weeks=week) for week in range(RESTATED_WEEKS)], policy)
+
+
+SCORECARD_AS_OF_SQL = f"""
+SELECT report_date, known, count(*) AS alert_count, {FP_RATE} AS false_positive_rate_pct,
+    {MEAN_TRIAGE} AS avg_triage_minutes, {BREACH_RATE} AS sla_breach_rate_pct
+FROM (SELECT *, time_to_triage_minutes > {SLA_TARGET} AS sla_breached_calc FROM ({ALERT_VERSION_HISTORY_SQL})),
+    (SELECT DATE '{inputs.AS_OF}' - 7 * range::INT AS report_date FROM range({RESTATED_WEEKS})),
+    (SELECT unnest(['then', 'now']) AS known)
+WHERE report_date - alert_timestamp::DATE BETWEEN 1 AND 90
+    AND if(known = 'now', is_current, valid_from <= report_date AND (valid_to IS NULL OR valid_to > report_date))
+GROUP BY 1, 2"""
+
+
 def compact_alert_batches(
     spark: SparkSession, data_dir: str, run_date: date = SECOND_LOAD, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
