@@ -62,6 +62,22 @@ def test_a_clean_row_stays_although_a_contaminated_one_has_its_id(spark):
     assert values(clean.orderBy("text"), "doc_id", "text") == [(None, None), (None, "also clean"), (1, "clean")]
 
 
+def test_a_benchmark_of_one_block_never_moves_the_corpus(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    item = prose(7, 20)
+    clean = drop_contaminated(documents(spark, [(1, item), (2, "clean")]), table(spark, "benchmark", [(0, item)]))
+    clean.explain()
+    assert "Exchange" not in capsys.readouterr().out and values(clean, "doc_id") == [2]
+
+
+def test_leaks_of_every_block_are_dropped(spark):
+    items = [(number, prose(number, 20)) for number in range(10)]
+    docs = documents(spark, [*items, (0, "clean"), (None, None)])
+    clean = drop_contaminated(docs, table(spark, "benchmark", items), Containment(block_bytes=700))
+    assert values(clean.orderBy("text"), "doc_id", "text") == [(None, None), (0, "clean")]
+    assert clean.columns == docs.columns and drop_contaminated(docs, table(spark, "benchmark")).count() == 12
+
+
 def test_each_block_of_the_benchmark_is_released_before_the_next_is_sent(spark, monkeypatch):
     events, send, release = [], SparkContext.broadcast, Broadcast.destroy
     monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("sent") or send(*given))

@@ -7,13 +7,14 @@ partitioned by size, and each partition has the shortest sketch that keeps the p
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.batches import bounded, bounds_of, ranges
@@ -118,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Containment = Co
     only a document of just its words. Repeated benchmark rows count once, while each row of ``docs``
     is reported, also with a null or repeated id. Other columns are ignored; an empty table gives no rows.
     """
-    leaks = _search_blocks(texts(docs), benchmark, settings)
+    leaks = _search_blocks(texts(docs), _blocks(benchmark, settings), settings)
     return leaks.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
@@ -126,27 +127,52 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Containme
     """The documents that hold no benchmark item, with all their columns.
 
     Each row is judged by its own text, so a clean one stays even if it shares its id, or its lack of
-    one, with a contaminated row.
+    one, with a contaminated row. The last block of the benchmark, usually the only one, filters the
+    documents where they are read. The leaks of any others are stored as digests and joined.
     """
-    rows = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
-    leaks = _search_blocks(rows, benchmark, settings)
-    return without_texts(docs, materialize_narrow(leaks.select("digest").distinct()))
+    *others, last = _blocks(benchmark, settings)
+    if others:
+        rows = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
+        leaks = _search_blocks(rows, others, settings)
+        docs = without_texts(docs, materialize_narrow(leaks.select("digest").distinct()))
+    return docs.filter(_is_clean(_send_index(last, settings), settings))
 
 
-def _search_blocks(rows: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
+def _blocks(benchmark: DataFrame, settings: Containment) -> list[DataFrame]:
+    """The different items, hashed into at least one block."""
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     blocks = math.ceil(total_bytes / settings.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_search(rows, items.filter(block == number).toArrow(), settings) for number in range(blocks)]
-    return reduce(DataFrame.union, found)
+    return [items.filter(block == number) for number in range(blocks)]
 
 
-def _search(rows: DataFrame, items: pa.Table, settings: Containment) -> DataFrame:
+def _send_index(block: DataFrame, settings: Containment) -> Broadcast:
+    """Broadcast the ids of one block's items and the arrays of their index."""
+    items = block.toArrow()
+    index = items["item_id"].combine_chunks(), ItemIndex.build(items, settings)
+    return block.sparkSession.sparkContext.broadcast(index)
+
+
+def _is_clean(shared: Broadcast, settings: Containment) -> Column:
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = ItemIndex(shared.value[1], settings)
+        for batch in bounded((pa.record_batch({"text": column}) for column in columns), HASH_BYTES):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[text for text, *_ in index.search(batch["text"])]] = False
+            yield pa.array(clean)
+
+    return F.arrow_udf(judge, "boolean")(text_or_empty())
+
+
+def _search_blocks(rows: DataFrame, blocks: Sequence[DataFrame], settings: Containment) -> DataFrame:
+    return reduce(DataFrame.union, [_search(rows, block, settings) for block in blocks])
+
+
+def _search(rows: DataFrame, block: DataFrame, settings: Containment) -> DataFrame:
     """The leaks of one block, named by the first column of ``rows``. They are stored so that its index can go."""
     key, key_type = rows.dtypes[0]
-    block = items["item_id"].combine_chunks(), ItemIndex.build(items, settings)
-    shared = rows.sparkSession.sparkContext.broadcast(block)
+    shared = _send_index(block, settings)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, arrays = shared.value
