@@ -50,5 +50,12 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
         assert Counter(values(result, "doc_id")) == Counter([*range(len(CLEAN)), *expected[name]])
 
 
+def test_the_job_lists_the_rows_and_the_folder_of_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", corpus_pipeline.drop_benchmark_leaks)])
+    corpus = write_corpus(tmp_path, documents=[*CLEAN, (20, ITEM)], benchmark=[(0, ITEM)])
+    corpus_pipeline.main([corpus, str(tmp_path / "out")])
+    assert capsys.readouterr().out == f"decontamination: 10 rows in {tmp_path}/out/1_decontamination/attempt_1\n"
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
