@@ -13,7 +13,7 @@ from tests.builders import values
 from tests.llm.corpus import documents, edited, prose, stored_rows, word_shingles
 from watchfloor.llm.near_duplicates import NearDuplicates, drop_near_duplicates, near_duplicate_classes
 from watchfloor.llm.queries import duplicate_classes
-from watchfloor.llm.shingles import shingles
+from watchfloor.llm.shingles import distinct_shingles, shingles
 from watchfloor.llm.weighted_minhash import Sampler, learn_weighting
 
 
@@ -32,6 +32,12 @@ def plain_classes(texts: list[str], settings: NearDuplicates = NearDuplicates())
     return classes
 
 
+def long_text_and_repeating_copy(seed: int, passage_words: int, times: int) -> list[str]:
+    """A made-up text of 200,000 words, and a copy in which its last passage stands several times."""
+    words = [f"w{number}" for number in np.random.default_rng(seed).integers(0, 10_000, 200_000).tolist()]
+    return [" ".join(words), " ".join(words + words[-passage_words:] * (times - 1))]
+
+
 def test_shingle_hashes_are_equal_exactly_if_their_words_are():
     dice = random.Random(1)
     texts = ["".join(dice.choices("aBéÉ —.\n", k=dice.randint(0, 30))) for _ in range(300)]
@@ -51,6 +57,23 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(spread):
     assert abs(np.mean(errors)) < 0.02
 
 
+@pytest.mark.parametrize("passage_words, times", [(16_000, 5), (24_000, 3), (40_000, 2)])
+def test_samples_of_long_texts_agree_as_they_should_although_one_repeats_a_passage(passage_words, times):
+    sampler, errors = Sampler(20, 5, seed=0), []
+    for seed in range(5):
+        found, counts = distinct_shingles(pa.array(long_text_and_repeating_copy(seed, passage_words, times)), 5)
+        weights, other = np.split(16 * (1 + np.log(counts)), found.bounds[1:2])
+        agreement = np.mean(sampler.sample(found.of(0), weights) == sampler.sample(found.of(1), other))
+        errors.append(agreement - weights.sum() / other.sum())
+    assert abs(np.mean(errors)) < 0.05
+
+
+def test_long_copies_that_repeat_a_passage_are_found(spark):
+    texts = [text for seed in range(8) for text in long_text_and_repeating_copy(seed, 16_000, 5)]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert values(classes.orderBy("doc_id"), "class_id") == [number // 2 * 2 for number in range(len(texts))]
+
+
 def test_common_shingles_weigh_less_and_repeated_ones_more(spark):
     docs = documents(spark, [(number, f"common own{number}") for number in range(9)])
     rare = 1 + math.log(5)

@@ -15,10 +15,12 @@ from watchfloor.llm.shingles import HASH_BYTES, distinct_shingles, mix
 IDF_BUCKETS = 2**20
 
 _IDF_SLICES = 256
-_VARIATE_ROWS = 2**14
 _SAMPLE_CHUNK = 300
 _TOLERANCE = 1e-9
 
+# Just under 2**-32, so that no 32-bit number is rounded up to a uniform variate of 1.
+_UNIT = np.float32(2**-32 - 2**-55)
+
 
 class Vector(NamedTuple):
     """A text's different shingles in ascending order, and their weights."""
@@ -80,34 +82,30 @@ class Sampler:
     """Improved consistent weighted sampling (Ioffe, ICDM 2010).
 
     Two vectors draw the same sample with a probability that equals their weighted Jaccard
-    similarity. A shingle's random variates are looked up by its hash in a seeded table.
+    similarity. That holds at any length only if no two shingles share their random variates, so
+    these are computed from a shingle's whole hash, with seeded factors of each sample's own.
     """
 
     def __init__(self, bands: int, band_samples: int, seed: int) -> None:
-        self._bands = bands
-        random, shape = np.random.default_rng(seed), (_VARIATE_ROWS, bands * band_samples)
-        self._step = random.standard_gamma(2, shape, np.float32)
-        self._phase = random.random(shape, np.float32)
-        self._base = np.log(random.standard_gamma(2, shape, np.float32)) + self._step * (self._phase - 1)
+        self._bands, self._samples = bands, np.arange(bands * band_samples)
+        shape = (2, 5, len(self._samples), 1)
+        self._factors = np.random.default_rng(seed).integers(0, 2**32, shape, np.uint32) | np.uint32(1)
 
     def sample(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The samples of a vector that is not empty: each a hash of the shingle drawn and of its weight's level."""
-        rows = (shingles >> np.uint64(32)).view(np.int64) & (_VARIATE_ROWS - 1)
-        logs = np.log(weights).astype(np.float32)
-        columns = np.arange(self._step.shape[1])
-        least, drawn = np.full(len(columns), np.inf, np.float32), np.zeros(len(columns), np.intp)
-        for start in range(0, len(rows), _SAMPLE_CHUNK):
+        hashes, logs, samples = mix(shingles), np.log(weights).astype(np.float32), self._samples
+        least = np.full(len(samples), np.inf, np.float32)
+        drawn, levels = np.zeros(len(samples), np.intp), np.zeros(len(samples), np.float32)
+        for start in range(0, len(hashes), _SAMPLE_CHUNK):
             chunk = slice(start, start + _SAMPLE_CHUNK)
-            step = self._step.take(rows[chunk], axis=0)
-            cost = logs[chunk, None] / step
-            cost += self._phase.take(rows[chunk], axis=0)
-            np.floor(cost, out=cost)
-            cost *= step
-            np.subtract(self._base.take(rows[chunk], axis=0), cost, out=cost)
-            winners = cost.argmin(axis=0)
-            costs = cost[winners, columns]
-            least, drawn = np.minimum(least, costs), np.where(costs < least, start + winners, drawn)
-        levels = np.floor(logs[drawn] / self._step[rows[drawn], columns] + self._phase[rows[drawn], columns])
+            step, scale, phase = self._variates(hashes[chunk])
+            level = np.floor(logs[chunk] / step + phase)
+            cost = np.log(scale) - step * (level - phase + 1)
+            winners = cost.argmin(axis=1)
+            costs = cost[samples, winners]
+            is_better, least = costs < least, np.minimum(least, costs)
+            drawn = np.where(is_better, start + winners, drawn)
+            levels = np.where(is_better, level[samples, winners], levels)
         return shingles[drawn] + levels.astype(np.int64).view(np.uint64)
 
     def buckets(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -118,6 +116,18 @@ class Sampler:
         placed = mix(samples ^ (np.arange(len(samples), dtype=np.uint64) << np.uint64(48)))
         return placed.reshape(self._bands, -1).sum(axis=1).view(np.int64)
 
+    def _variates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two Gamma(2, 1) variates and a uniform one, each with a row per sample and a column per hash."""
+        bits = self._factors[0] * hashes.astype(np.uint32)
+        bits ^= self._factors[1] * (hashes >> np.uint64(32)).astype(np.uint32)
+        bits |= np.uint32(1)
+        uniforms = bits.astype(np.float32)
+        uniforms *= _UNIT
+        gammas = uniforms[:2]
+        gammas *= uniforms[2:4]
+        np.negative(np.log(gammas, out=gammas), out=gammas)
+        return gammas[0], gammas[1], uniforms[4]
+
 
 def merge_classes(vectors: Sequence[Vector], classes: np.ndarray, threshold: float) -> np.ndarray:
     """The class of each vector after joining all those with a weighted Jaccard similarity of at least ``threshold``.
