@@ -1,9 +1,11 @@
 """Secrets by pattern and by novelty. Every key and password is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
 
 import pytest
 
@@ -57,6 +59,30 @@ def test_random_keys_of_no_known_format_are_found(length):
     assert [novel(f"{prose(1)}\nAuthorization: Bearer {key}\n") for key in keys] == [[key] for key in keys]
 
 
+@pytest.mark.parametrize("n_bytes", [480, 481, 483, 489, 491, 510])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+def test_every_line_of_a_wrapped_key_is_found(line_break, n_bytes):
+    # Random bytes made up for the test, not a real key.
+    lines = textwrap.wrap(base64.b64encode(random.Random(n_bytes).randbytes(n_bytes)).decode(), 64)
+    found = novel(line_break.join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"]))
+    assert len(found) == len(lines) and all(part in (line, f"n{line}") for part, line in zip(found, lines))
+
+
+@pytest.mark.parametrize("payload_length", [0, 3, 120])
+def test_every_part_of_a_dotted_token_is_found(payload_length):
+    # A token made up for the test.
+    dice = random.Random(1)
+    parts = ["".join(dice.choices(string.ascii_letters + string.digits, k=k)) for k in (60, payload_length, 43)]
+    assert novel(f"Authorization: Bearer {'.'.join(parts)}") == [part for part in parts if len(part) > 3]
+
+
+@pytest.mark.parametrize("sequel", [" {}", ". {}", "\n\n{}", "\nBuild {}", "\nThanks\n", ".decode()", '\nNAME="x"'])
+def test_a_secret_does_not_spread_to_what_merely_follows_it(sequel):
+    # A key made up for the test.
+    key = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=64))
+    assert novel(f"Bearer {key}{sequel.format(KEY)}") == [key]
+
+
 def test_a_key_that_is_used_twice_does_not_hide_itself():
     assert novel(f"signing key {KEY}, and the same key again: {KEY}") == [KEY, KEY]
 

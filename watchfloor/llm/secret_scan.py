@@ -55,6 +55,12 @@ _SPANS = "array<struct<kind:string,start:long,end:long>>"
 _PIECE_BYTES = 48
 _KIND_ORDER = {kind: rank for rank, kind in enumerate([*BASE_KINDS, NOVEL])}
 
+# What joins the parts of one secret: a line break, also indented or escaped, or dots with any short parts between.
+_SYMBOL = "[A-Za-z0-9+/_-]"
+_LINE_BREAK = r"[ \t]*(?:\r\n?|\n|(?:\\r)?\\n)[ \t]*"
+_JOINT = re.compile(rf"{_LINE_BREAK}|\.(?:{_SYMBOL}*={{0,2}}\.)*")
+_LAST_LINE = re.compile(rf"""{_LINE_BREAK}({_SYMBOL}+={{0,2}})(?=({_LINE_BREAK}-----END)|{_LINE_BREAK}|["']\B|\Z)""")
+
 # Pays for the headers of a compressed block, without which a short string would be stored raw.
 _FILLER = bytes(64)
 
@@ -66,6 +72,10 @@ class Novelty:
     A candidate has at least ``min_length`` characters, mixes letters with digits or both cases, and
     starts within ``reach`` characters after a sensitive word. It is a secret if it adds at least
     ``min_bytes_per_char`` compressed bytes per character to ``context`` characters on either side.
+
+    The reach is carried on from one such string to the next across a line break or a dot, so every
+    line of a wrapped key and every part of a token is measured. A secret's last line may be too short
+    to measure; it counts if it is mixed like a candidate, ends in padding or precedes an ``END`` marker.
     """
 
     min_length: int = 16
@@ -104,6 +114,7 @@ class Scanner:
         for start, end in self._candidates(text):
             if not all(covered[start:end]) and self.novelty(text, start, end) >= self._settings.min_bytes_per_char:
                 spans.append((NOVEL, start, end))
+                spans += self._short_last_line(text, end)
         return sorted(spans, key=lambda span: (span[1], _KIND_ORDER[span[0]]))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -122,10 +133,25 @@ class Scanner:
         return sum(len(compressor.compress(_FILLER + piece + _FILLER)) - overhead for piece in pieces) / len(folded)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        reach, last_end = self._settings.reach, None
         for match in self._candidate.finditer(text):
-            classes = sum(any(map(test, match[0][1:])) for test in (str.islower, str.isupper, str.isdigit))
-            if classes > 1 and _SENSITIVE.search(text, max(0, match.start() - self._settings.reach), match.start()):
-                yield match.span()
+            start, end = match.span()
+            # The "n" of an escaped line break is matched as the first character of the next line.
+            joint_end = start + text.startswith("\\n", start - 1)
+            continues = last_end is not None and _JOINT.fullmatch(text, last_end, joint_end)
+            in_reach = continues or _SENSITIVE.search(text, max(0, start - reach), start)
+            last_end = end if in_reach else None
+            if in_reach and _is_mixed(match[0]):
+                yield start, end
+
+    def _short_last_line(self, text: str, secret_end: int) -> list[Span]:
+        line = _LAST_LINE.match(text, secret_end)
+        if not line or len(line[1].rstrip("=")) >= self._settings.min_length:
+            return []
+        # After an escaped line break, the "n" can make the line just long enough to be measured itself.
+        if self._candidate.match(text, line.start(1) - 1):
+            return []
+        return [(NOVEL, *line.span(1))] if _is_mixed(line[1]) or line[1].endswith("=") or line[2] else []
 
 
 def learn_identifiers(docs: DataFrame, size: int = 2048, context: int = 256) -> list[str]:
@@ -201,5 +227,9 @@ def _masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*parts, text[position:]])
 
 
+def _is_mixed(value: str) -> bool:
+    return sum(any(map(test, value[1:])) for test in (str.islower, str.isupper, str.isdigit)) > 1
+
+
 def _fold(text: str) -> bytes:
     return text.lower().replace("-", "_").replace("/", "_").encode()
