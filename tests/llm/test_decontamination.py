@@ -78,6 +78,15 @@ def test_leaks_of_every_block_are_dropped(spark):
     assert clean.columns == docs.columns and drop_contaminated(docs, table(spark, "benchmark")).count() == 12
 
 
+def test_items_are_sketched_in_tasks_and_their_texts_never_collected(spark, monkeypatch):
+    items = [(number, prose(number, 20)) for number in range(10)]
+    docs, benchmark = documents(spark, items), table(spark, "benchmark", items)
+    collected, collect = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: collected.extend(rows.dtypes) or collect(rows))
+    assert find_leaks(docs, benchmark).count() == len(items) and drop_contaminated(docs, benchmark).isEmpty()
+    assert {kind for _, kind in collected} == {"bigint", "array<bigint>"}
+
+
 def test_each_block_of_the_benchmark_is_released_before_the_next_is_sent(spark, monkeypatch):
     events, send, release = [], SparkContext.broadcast, Broadcast.destroy
     monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("sent") or send(*given))

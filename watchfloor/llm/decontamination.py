@@ -9,10 +9,11 @@ partitioned by size, and each partition has the shortest sketch that keeps the p
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from watchfloor.llm.tables import without_texts
 from watchfloor.sources.scratch import materialize, materialize_narrow
 
 _MATCH = "item_id long, shared_shingles long, item_shingles long"
+_SKETCHED = "item_id long, shingles array<long>, sketch array<long>, hits long"
 _ROW_BYTES = 64
 _MAX_FILTER_BITS = 26
 
@@ -70,23 +72,16 @@ class ItemIndex:
         self._filter[self._sketches & self._mask] = True
 
     @staticmethod
-    def build(items: pa.Table, settings: Containment) -> dict[str, np.ndarray]:
-        """The arrays of an index over the ``text`` of the items."""
-        batches = bounded(items.to_batches(), HASH_BYTES)
-        found = [distinct_shingles(batch["text"], settings.shingle_words)[0] for batch in batches]
-        values = np.concatenate([np.empty(0, np.uint64), *[part.values for part in found]])
-        sizes = np.concatenate([np.empty(0, np.int64), *[np.diff(part.bounds) for part in found]])
-        partitions = np.log2(np.maximum(sizes, 1)).astype(int)
-        tuning = np.array([settings.tune(partition) for partition in range(partitions.max(initial=0) + 1)])
-        lengths, bounds = np.minimum(tuning[partitions, 0], sizes), bounds_of(sizes)
-        sketches = values[ranges(bounds[:-1], lengths)]
+    def build(items: pa.Table) -> dict[str, np.ndarray]:
+        """The arrays of an index over items that are already sketched."""
+        (values, sizes), (sketches, lengths) = _flat(items["shingles"]), _flat(items["sketch"])
         order = np.argsort(sketches)
         return {
             "shingles": values,
-            "bounds": bounds,
+            "bounds": bounds_of(sizes),
             "sketches": sketches[order],
             "owners": np.repeat(np.arange(len(sizes)), lengths)[order],
-            "hits": tuning[partitions, 1],
+            "hits": items["hits"].to_numpy(),
         }
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
@@ -147,10 +142,42 @@ def _blocks(benchmark: DataFrame, settings: Containment) -> list[DataFrame]:
     return [items.filter(block == number) for number in range(blocks)]
 
 
+def _sketch(items: DataFrame, settings: Containment) -> DataFrame:
+    """Each item's shingle hashes, the sketch of its size partition, and the hits that make it a candidate."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune = cache(settings.tune)
+        for batch in bounded(batches, HASH_BYTES):
+            found = distinct_shingles(batch["text"], settings.shingle_words)[0]
+            sizes = np.diff(found.bounds)
+            partitions = np.log2(np.maximum(sizes, 1)).astype(int)
+            tuning = np.array([tune(partition) for partition in range(partitions.max() + 1)])
+            lengths = np.minimum(tuning[partitions, 0], sizes)
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"],
+                    "shingles": _lists(found.values, sizes),
+                    "sketch": _lists(found.values[ranges(found.bounds[:-1], lengths)], lengths),
+                    "hits": tuning[partitions, 1],
+                }
+            )
+
+    return items.mapInArrow(sketch, _SKETCHED)
+
+
+def _lists(hashes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), hashes.view(np.int64))
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``_lists``: the hashes end to end, and how many each list has."""
+    return pc.list_flatten(lists).to_numpy().view(np.uint64), pc.list_value_length(lists).to_numpy()
+
+
 def _send_index(block: DataFrame, settings: Containment) -> Broadcast:
-    """Broadcast the ids of one block's items and the arrays of their index."""
-    items = block.toArrow()
-    index = items["item_id"].combine_chunks(), ItemIndex.build(items, settings)
+    """Broadcast the ids of one block's items and the arrays of their index. Only hashes are collected for it."""
+    items = _sketch(block, settings).toArrow()
+    index = items["item_id"].combine_chunks(), ItemIndex.build(items)
     return block.sparkSession.sparkContext.broadcast(index)
 
 
