@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -129,3 +129,23 @@ def test_longer_suppression_saves_more_and_mixes_verdicts(spark):
     alerts = [after(minutes=minutes, false_positive=minutes < 15) for minutes in (0, 14, 15, 60)]
     outcome = suppression_what_if(assessed(spark, alerts)).orderBy("window_minutes")
     assert values(outcome, "ticket_count", "mixed_tickets", "saved_pct") == [(3, 0, 25.0), (2, 1, 50.0), (1, 1, 75.0)]
+
+
+@pytest.mark.parametrize("windows", [(15, 60, 1440), (20, 45), (7,)])
+def test_tickets_equal_those_of_grouping_each_window_apart(spark, windows):
+    verdicts = (True, None, False, True, True)
+    fired = [(f"pc-{n % 3}", None if n % 4 else "EDR", n**3 % 3001, verdicts[n % 5]) for n in range(900)]
+    alerts = [
+        after(minutes=minute - 720, asset_id=asset, source_system=tool, false_positive=verdict)
+        for asset, tool, minute, verdict in fired
+    ]
+    tickets = defaultdict(lambda: defaultdict(list))
+    for row, length in product(alerts, windows):
+        window = (row["alert_timestamp"] - datetime.min) // timedelta(minutes=length)
+        tickets[row["source_system"], length][row["asset_id"], window].append(row["false_positive"])
+    expected = {
+        (*key, sum(map(len, found.values())), len(found), sum({True, False} <= set(seen) for seen in found.values()))
+        for key, found in tickets.items()
+    }
+    outcome = suppression_what_if(assessed(spark, alerts), windows).drop("saved_pct").collect()
+    assert len(outcome) == len(expected) and set(map(tuple, outcome)) == expected

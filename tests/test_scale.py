@@ -152,6 +152,12 @@ def test_correlation_scans_the_alerts_once_and_joins_nothing(spark, small_dir, a
     assert plan.count("FileScan") == plan.count("hashpartitioning(asset_id") == 1
 
 
+def test_suppression_holds_no_table_of_tickets(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["suppression_what_if"](spark, odd_dir))
+    per_asset = re.findall(r"HashAggregate\(keys=\[([^\]]*asset_id[^\]]*)\]", plan)
+    assert len(per_asset) == 2 and not any("window_minutes" in keys for keys in per_asset)
+
+
 def test_salting_does_not_widen_the_scan(spark, small_dir, as_if_large, plan_of):
     assert "alert_type" not in plan_of(QUERIES["scorecard_matrix"](spark, small_dir))
 

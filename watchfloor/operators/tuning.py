@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import time_slot
@@ -85,25 +85,48 @@ def suppression_what_if(alerts: DataFrame, window_minutes: Sequence[int] = (15,
     """Per tool, the triage saved if a rule's alerts on one asset were merged into one ticket per window.
 
     Windows are fixed by the clock. ``mixed_tickets`` is the risk: tickets in which a real alert would
-    sit among false positives. Alerts are counted once, in slots that divide every window.
+    sit among false positives. Alerts are counted once, in slots that divide every window. There are
+    nearly as many tickets as alerts, so none is held in memory: one pass over the slots in time order
+    counts, for all windows, the slots that open a ticket and those that make one mixed.
     """
-    stream = ("source_system", "alert_type", "asset_id")
+    stream = ("asset_id", "source_system", "alert_type")
     slot_minutes = math.gcd(*window_minutes)
+    slot, verdict = F.col("slot"), F.col("false_positive")
     slots = (
         alerts.dropna(subset=["alert_type", "asset_id"])
         .groupBy(*stream, time_slot(F.col("alert_timestamp"), slot_minutes).alias("slot"))
-        .agg(F.count("*").alias("alerts"), F.min("false_positive").alias("low"), F.max("false_positive").alias("high"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.min(verdict).eqNullSafe(False).alias("has_real"),
+            F.max(verdict).eqNullSafe(True).alias("has_false"),
+        )
     )
-    tickets = (
-        # One shuffle serves all the windows. A stream has at most one row per slot of the calendar.
-        slots.repartition(*stream)
-        .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
-        .groupBy(*stream, "window_minutes", F.expr(f"slot * {slot_minutes} div window_minutes"))
-        .agg(F.sum("alerts").alias("alerts"), (F.min("low") != F.max("high")).alias("is_mixed"))
+    # A stream has at most one row per slot of the calendar.
+    earlier = Window.partitionBy(*stream).orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
+    marked = slots.withColumns(
+        {
+            "last_slot": F.max(slot).over(earlier),
+            "last_real": F.max(F.when(F.col("has_real"), slot)).over(earlier),
+            "last_false": F.max(F.when(F.col("has_false"), slot)).over(earlier),
+        }
     )
-    tools = tickets.groupBy("source_system", "window_minutes").agg(
+    totals = [_ticket_totals(length, slot_minutes) for length in dict.fromkeys(window_minutes)]
+    tools = marked.groupBy("source_system").agg(F.array(*totals).alias("windows"))
+    outcomes = tools.select("source_system", F.inline("windows"))
+    return outcomes.withColumn("saved_pct", 100 - percent("ticket_count", "alert_count"))
+
+
+def _ticket_totals(window_minutes: int, slot_minutes: int) -> Column:
+    slots_per_ticket = window_minutes // slot_minutes
+
+    def in_ticket(earlier_slot: str) -> Column:
+        return F.expr(f"{earlier_slot} div {slots_per_ticket} = slot div {slots_per_ticket}").eqNullSafe(True)
+
+    had_real, had_false = in_ticket("last_real"), in_ticket("last_false")
+    is_mixed = (had_real | F.col("has_real")) & (had_false | F.col("has_false"))
+    return F.struct(
+        F.lit(window_minutes).alias("window_minutes"),
         F.sum("alerts").alias("alert_count"),
-        F.count("*").alias("ticket_count"),
-        F.count_if("is_mixed").alias("mixed_tickets"),
+        F.count_if(~in_ticket("last_slot")).alias("ticket_count"),
+        F.count_if(is_mixed & ~(had_real & had_false)).alias("mixed_tickets"),
     )
-    return tools.withColumn("saved_pct", 100 - percent("ticket_count", "alert_count"))
