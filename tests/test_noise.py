@@ -29,6 +29,13 @@ def test_an_incident_lasts_while_no_gap_exceeds_thirty_minutes(spark):
     assert values(incidents, "alert_count", "source_count", "top_severity") == [(101, 1, "High"), (1, 1, "Critical")]
 
 
+def test_tools_that_open_an_incident_together_give_one_row_and_count_once(spark):
+    tools = ("SIEM", "EDR", None, "EDR")
+    alerts = [after(minutes=minutes, source_system=tool) for minutes in (0, 30, 90) for tool in tools]
+    incidents = asset_incidents(assessed(spark, alerts)).orderBy("started_at")
+    assert values(incidents, "alert_count", "source_count") == [(8, 2), (4, 2)]
+
+
 @pytest.mark.parametrize("heavy_rows", [1000, 6, 0])
 def test_an_alert_is_followed_once_and_both_ends_of_the_gap_count(spark, heavy_rows):
     followers = [after(minutes=40, source_system="EDR")] * 3

@@ -158,6 +158,12 @@ def test_suppression_holds_no_table_of_tickets(spark, odd_dir, plan_of):
     assert len(per_asset) == 2 and not any("window_minutes" in keys for keys in per_asset)
 
 
+def test_incidents_are_summed_without_a_table_of_them_or_a_further_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["asset_incidents"](spark, odd_dir))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*incident", plan)
+    assert plan.count("Exchange") == 2
+
+
 def test_salting_does_not_widen_the_scan(spark, small_dir, as_if_large, plan_of):
     assert "alert_type" not in plan_of(QUERIES["scorecard_matrix"](spark, small_dir))
 

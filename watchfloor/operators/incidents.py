@@ -24,7 +24,8 @@ def asset_incidents(alerts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     """One row per incident: a chain of alerts on one asset, each at most ``gap_minutes`` after the one before.
 
     The alerts of one slot always share an incident. An asset's window therefore needs only one row
-    per slot and tool, and its size depends on the calendar, not on the number of alerts.
+    per slot and tool, and its size depends on the calendar, not on the number of alerts. There are
+    nearly as many incidents as alerts, so they are summed one after another instead of in a hash table.
     """
     levels = F.lit(list(SEVERITIES))
     bursts = (
@@ -39,18 +40,23 @@ def asset_incidents(alerts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     )
     timeline = Window.partitionBy("asset_id").orderBy("started_at", "source_system")
     latest_before = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    marked = bursts.withColumn("follows_gap", F.col("started_at") > latest_before + minutes(gap_minutes))
+    follows_gap = F.col("started_at") > latest_before + minutes(gap_minutes)
+    marked = bursts.withColumn("opens", follows_gap | (F.row_number().over(timeline) == 1))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    incident = Window.partitionBy("asset_id", "incident")
     return (
-        marked.withColumn("incident", F.count_if("follows_gap").over(timeline))
-        .groupBy("asset_id", "incident")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("alert_count").alias("alert_count"),
-            F.count_distinct("source_system").alias("source_count"),
-            F.element_at(levels, F.min("top_level")).alias("top_severity"),
+        marked.withColumn("incident", F.count_if("opens").over(so_far))
+        .select(
+            "asset_id",
+            "opens",
+            F.min("started_at").over(incident).alias("started_at"),
+            F.max("ended_at").over(incident).alias("ended_at"),
+            F.sum("alert_count").over(incident).alias("alert_count"),
+            F.size(F.collect_set("source_system").over(incident)).cast("long").alias("source_count"),
+            F.element_at(levels, F.min("top_level").over(incident)).alias("top_severity"),
         )
-        .drop("incident")
+        .filter("opens")
+        .drop("opens")
     )
 
 
