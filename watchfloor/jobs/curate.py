@@ -43,9 +43,14 @@ def curate(
     if period_end is not None:
         valid = reporting_period(add_calendar_fields(valid), period_end, policy.period_days)
     rejected = quarantined_alerts(alerts, policy.quality_rules)
+
+    def write_enriched() -> DataFrame:
+        wide = alerts_enriched(valid, assets, roster, policy, by_date=store.can_partition)
+        return store.write("alerts_enriched", wide, by_date=True, gathered=True)
+
     enriched, quarantine = run_together(
         store.spark,
-        lambda: store.write("alerts_enriched", alerts_enriched(valid, assets, roster, policy), by_date=True),
+        write_enriched,
         lambda: ParquetStore(store.spark, store.folder).write("quarantine", rejected.hint("rebalance")),
     )
     summaries = store.write_all(summary_tables(*summary_tallies(enriched)))

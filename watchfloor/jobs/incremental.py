@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.concurrency import run_together, spread
 from watchfloor.functions.clock import wall_clock
-from watchfloor.operators.enrich import Enricher, enricher
+from watchfloor.operators.enrich import Enricher, enricher, enricher_by_date
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
 from watchfloor.schemas import CURATED_TABLES, DATE, ENRICHED_ALERT, INT, LONG, REJECTED_ALERT, TEXT, table
@@ -68,15 +68,15 @@ class IncrementalLoad:
 
     def add_alerts(self, batch_id: int, alerts: DataFrame, assets: DataFrame, roster: DataFrame) -> None:
         """Store a batch's valid alerts, enriched and counted, and its rejected ones."""
-        self.add_alerts_with(batch_id, alerts, enricher(assets, roster, self.policy))
+        self.add_alerts_with(batch_id, alerts, enricher_by_date(assets, roster, self.policy), gathered=True)
 
-    def add_alerts_with(self, batch_id: int, alerts: DataFrame, enrich: Enricher) -> None:
-        """``add_alerts`` for a caller that keeps one ``enricher`` for many batches."""
+    def add_alerts_with(self, batch_id: int, alerts: DataFrame, enrich: Enricher, gathered: bool = False) -> None:
+        """``add_alerts`` for a caller that keeps one ``enricher`` for many batches; ``gathered`` if it is by date."""
         rules = self.policy.quality_rules
         valid = valid_alerts(alerts, rules)
         run_together(
             self.spark,
-            lambda: self.enriched.write(batch_id, enrich(valid)),
+            lambda: self.enriched.write(batch_id, enrich(valid), gathered),
             lambda: self.quarantine.write(batch_id, quarantined_alerts(alerts, rules)),
             lambda: self.batch_volumes.write(batch_id, _volumes(valid)),
         )

@@ -75,7 +75,8 @@ class RepairableLoad:
     def _admit(self, alerts: DataFrame) -> None:
         batch_id, rules = self.publication.version(), self.policy.quality_rules
         valid = valid_alerts(alerts, rules)
-        self.enriched.write(batch_id, alerts_enriched(valid, self.assets, self.roster, self.policy))
+        wide = alerts_enriched(valid, self.assets, self.roster, self.policy, by_date=True)
+        self.enriched.write(batch_id, wide, gathered=True)
         added = self.enriched.read(dates_of(add_calendar_fields(valid))).filter(F.col("batch_id") == batch_id)
         tallies = self._add_to_stored(summary_tallies(added))
         quarantine = quarantined_alerts(alerts, rules)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.clock import minutes_between, wall_clock
-from watchfloor.operators.joins import lookup_joiner
+from watchfloor.operators.joins import broadcast_joiner, lookup_joiner, salted_join_by_date
 from watchfloor.operators.tally import tally
 from watchfloor.policy import (
     DEFAULT_POLICY,
@@ -19,6 +19,7 @@ from watchfloor.policy import (
     Policy,
 )
 from watchfloor.schemas import ASSET, ENRICHED_ALERT
+from watchfloor.sources.partitioned import gather_dates
 
 Enricher = Callable[[DataFrame], DataFrame]
 
@@ -93,10 +94,14 @@ def join_roster(alerts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def alerts_enriched(
-    valid: DataFrame, assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
+    valid: DataFrame, assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY, by_date: bool = False
 ) -> DataFrame:
-    """The wide alert table: valid alerts with asset and shift attributes, calendar fields and the SLA verdict."""
-    return enricher(assets, roster, policy)(valid).selectExpr(*ENRICHED_ALERT.names)
+    """The wide alert table: valid alerts with asset and shift attributes, calendar fields and the SLA verdict.
+
+    With ``by_date`` the rows come gathered for a write by date, as from ``enricher_by_date``.
+    """
+    enrich = (enricher_by_date if by_date else enricher)(assets, roster, policy)
+    return enrich(valid).selectExpr(*ENRICHED_ALERT.names)
 
 
 def enricher(assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> Enricher:
@@ -105,6 +110,23 @@ def enricher(assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLI
     return lambda valid: add_derived_fields(with_asset(with_shift(valid)), policy)
 
 
+def enricher_by_date(assets: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> Enricher:
+    """An ``enricher`` that also gathers each date's rows in a few tasks, for a write by date.
+
+    If the inventory is too large to broadcast, one shuffle of the alerts serves both that and the join.
+    """
+    inventory = assets.select(*ASSET.names)
+    with_shift, with_asset = _roster_joiner(roster), broadcast_joiner(inventory, ["asset_id"])
+
+    def enrich(valid: DataFrame) -> DataFrame:
+        if with_asset:
+            return gather_dates(add_derived_fields(with_asset(with_shift(valid)), policy))
+        joined = salted_join_by_date(with_shift(valid), inventory, ["asset_id"], F.to_date("alert_timestamp"))
+        return add_derived_fields(joined, policy)
+
+    return enrich
+
+
 def tally_by_asset(alerts: DataFrame, assets: DataFrame, how: str = "left") -> DataFrame:
     """A tally per asset, with its inventory attributes.
 

@@ -1,14 +1,18 @@
 """Combining tables of any size, when a few keys may hold most of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.concurrency import shuffle_partitions
+from watchfloor.functions.literals import constant_array
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+TASK_ROWS = 1_000_000
 
 _FIELD_OVERHEAD_BYTES = 16
 _KEY_BUCKETS = 65_536
@@ -19,6 +23,9 @@ _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 # Pieces are hashed to partitions, so each must be small for the partitions to come out even.
 _PIECES_PER_PARTITION = 16
 
+# Longer spans of dates need fewer copies of a lookup, but spread each date over more tasks and files.
+_SPAN_FACTS_PER_LOOKUP_ROW = 2
+
 
 def lookup_join(
     facts: DataFrame,
@@ -39,10 +46,17 @@ def lookup_joiner(
     lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:
     """``lookup_join`` for batch after batch of facts. The lookup is measured once, so it must not grow."""
+    return broadcast_joiner(lookup, keys, how, broadcast_bytes) or (lambda facts: salted_join(facts, lookup, keys, how))
+
+
+def broadcast_joiner(
+    lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame] | None:
+    """A ``lookup_joiner`` that never shuffles the facts, or ``None`` if the lookup is too large for that."""
     _check_join_type(how)
     if fits_broadcast(lookup, broadcast_bytes):
         return lambda facts: facts.join(F.broadcast(lookup), list(keys), how)
-    return lambda facts: salted_join(facts, lookup, keys, how)
+    return None
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -54,22 +68,52 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     only if those come from ``with_file_split``.
     """
     _check_join_type(how)
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts)
-    hot = heavy_buckets(facts, keys, _HOT_SHARE).selectExpr(
-        "bucket AS _bucket", f"int(ceil(bucket_rows / total_rows * {pieces})) AS _pieces"
-    )
-
-    def salted(side: DataFrame, piece: str) -> DataFrame:
-        marked = side.withColumn("_bucket", key_bucket(keys)).join(F.broadcast(hot), "_bucket", "left")
-        return marked.select(*side.columns, F.expr(piece).alias("_piece"))
-
-    origin = _FILE_SPLIT if _FILE_SPLIT in facts.columns else "spark_partition_id()"
-    split_facts = salted(facts, f"pmod({origin}, coalesce(_pieces, 1))")
-    copied_lookup = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    split_facts, copied_lookup = _salted_sides(facts, lookup, keys)
     # Without the hint Spark might still broadcast a side, on the strength of its compressed size.
     return split_facts.join(copied_lookup.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
+def salted_join_by_date(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], day: Column, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """A left ``salted_join`` that leaves each ``day`` in a few tasks, so that a write by date needs no second shuffle.
+
+    Neighbouring dates form spans. Each span gets its own copy of the lookup and its own tasks of about
+    ``task_rows`` rows, among which the keys are dealt out. All spans but the last have more facts than
+    the lookup has rows, so the copies grow no faster than the input. Facts too few for one span are
+    joined first and gathered afterwards.
+    """
+    day_number = F.coalesce(F.unix_date(day), F.lit(0))
+    # One row per calendar day.
+    dates = dict(facts.groupBy(day_number.alias("day")).count().orderBy("day").collect())
+    days, day_rows, lookup_rows = list(dates), list(dates.values()), lookup.count()
+    if sum(day_rows) <= _SPAN_FACTS_PER_LOOKUP_ROW * lookup_rows:
+        tasks_per_day = math.ceil(max(day_rows, default=1) / task_rows)
+        joined = salted_join(facts, lookup, keys).withColumn("_task", F.spark_partition_id() % tasks_per_day)
+        return joined.repartition(day, "_task").drop("_task")
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(task_rows, math.ceil((sum(day_rows) + lookup_rows) / cores))
+    spans = _cut_spans(day_rows, max(_SPAN_FACTS_PER_LOOKUP_ROW * lookup_rows, task_rows // 2))
+    widths = [math.ceil((sum(span) + lookup_rows) / task_rows) for span in spans]
+    *starts, tasks = accumulate(widths, initial=0)
+
+    def dealt_out(side: DataFrame) -> DataFrame:
+        start, width = (constant_array(numbers, "int")[F.col("_span")] for numbers in (starts, widths))
+        task = start + F.pmod(key_bucket(keys) + F.col("_piece"), width)
+        return side.withColumn("_task", task.cast("int")).drop("_span").repartitionById(tasks, "_task")
+
+    span_numbers = [number for number, span in enumerate(spans) for _ in span]
+    pairs = F.arrays_zip(constant_array(days, "int"), constant_array(span_numbers, "int"))
+    calendar = F.broadcast(facts.sparkSession.tvf.inline(pairs).toDF("_day", "_span"))
+    split_facts, copied_lookup = _salted_sides(facts, lookup, keys)
+    in_own_span = split_facts.join(calendar, day_number == F.col("_day"), "left").drop("_day").fillna({"_span": 0})
+    # A lookup that compresses well is read by very few tasks, so it is spread before it is copied.
+    every_span = F.expr(f"explode(sequence(0, {len(spans) - 1}))")
+    in_all_spans = copied_lookup.repartition(cores, *keys).withColumn("_span", every_span)
+    joined = dealt_out(in_own_span).join(dealt_out(in_all_spans).hint("merge"), [*keys, "_piece", "_task"], "left")
+    return joined.drop("_piece", "_task")
+
+
 def with_file_split(scan: DataFrame) -> DataFrame:
     """Mark the rows of a table that was just read with the piece of a file that holds them, for ``salted_join``.
 
@@ -120,6 +164,33 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _salted_sides(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts)
+    hot = heavy_buckets(facts, keys, _HOT_SHARE).selectExpr(
+        "bucket AS _bucket", f"int(ceil(bucket_rows / total_rows * {pieces})) AS _pieces"
+    )
+
+    def salted(side: DataFrame, piece: str) -> DataFrame:
+        marked = side.withColumn("_bucket", key_bucket(keys)).join(F.broadcast(hot), "_bucket", "left")
+        return marked.select(*side.columns, F.expr(piece).alias("_piece"))
+
+    origin = _FILE_SPLIT if _FILE_SPLIT in facts.columns else "spark_partition_id()"
+    split_facts = salted(facts, f"pmod({origin}, coalesce(_pieces, 1))")
+    return split_facts, salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+
+
+def _cut_spans(day_rows: Sequence[int], least_rows: int) -> list[list[int]]:
+    """The daily counts in order, cut into runs that each reach ``least_rows``. The last may fall short."""
+    spans, filled = [], least_rows
+    for rows in day_rows:
+        if filled >= least_rows:
+            spans.append([])
+            filled = 0
+        spans[-1].append(rows)
+        filled += rows
+    return spans
+
+
 def _check_join_type(how: str) -> None:
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, got {how!r}")

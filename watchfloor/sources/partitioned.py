@@ -60,12 +60,13 @@ class BatchTable:
     path: str
     schema: StructType
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store one batch and leave all the others as they are."""
+    def write(self, batch_id: int, rows: DataFrame, gathered: bool = False) -> None:
+        """Store one batch and leave all the others as they are. Rows that are ``gathered`` by date need no shuffle."""
         batch = rows.selectExpr(*self.schema.names)
         if self._is_dated:
             numbered = self._not_merged(batch.withColumn("batch_id", F.lit(batch_id)))
-            writer_by_date(gather_dates(numbered, "batch_id"), "dynamic", "batch_id").parquet(self.path)
+            arranged = numbered if gathered else gather_dates(numbered, "batch_id")
+            writer_by_date(arranged, "dynamic", "batch_id").parquet(self.path)
         else:
             batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:d}")
 

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -24,13 +25,18 @@ class TableStore(ABC):
     spark: SparkSession
     folder: str
 
+    can_partition: ClassVar[bool] = True
+
     def path(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, by_date: bool = False) -> DataFrame:
-        """Replace a table and return it as stored. ``by_date`` partitions it by ``alert_date`` if the store can."""
-        self._save(name, rows, by_date)
+    def write(self, name: str, rows: DataFrame, by_date: bool = False, gathered: bool = False) -> DataFrame:
+        """Replace a table and return it as stored. ``by_date`` partitions it by ``alert_date`` if the store can.
+
+        That takes a shuffle, unless the rows of each date are already ``gathered`` in a few tasks.
+        """
+        self._save(name, gather_dates(rows) if by_date and self.can_partition and not gathered else rows, by_date)
         return self.read(name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,6 +82,8 @@ class ParquetStore(FileStore):
 class CsvStore(TableStore):
     """Tables as folders of CSV files. They are never partitioned, so that every file has all columns."""
 
+    can_partition = False
+
     def _save(self, name: str, rows: DataFrame, by_date: bool) -> None:
         write_csv(rows, self.path(name))
 
@@ -107,4 +115,4 @@ def folder_store(spark: SparkSession, folder: str, table_format: str) -> TableSt
 
 
 def _replacing(rows: DataFrame, by_date: bool) -> DataFrameWriter:
-    return writer_by_date(gather_dates(rows), "static") if by_date else rows.write.mode("overwrite")
+    return writer_by_date(rows, "static") if by_date else rows.write.mode("overwrite")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.concurrency import run_together
 from watchfloor.jobs.incremental import IncrementalLoad
-from watchfloor.operators.enrich import add_calendar_fields, enricher
+from watchfloor.operators.enrich import add_calendar_fields, enricher_by_date
 from watchfloor.operators.joins import prefilter, union_sources
 from watchfloor.operators.quality import quarantined_alerts, valid_alerts
 from watchfloor.policy import DEFAULT_POLICY, Policy
@@ -75,11 +75,11 @@ class EnrichmentStream(StreamJob):
         policy: Policy = DEFAULT_POLICY,
     ):
         super().__init__(spark, output_dir, policy)
-        self.enrich = enricher(assets, roster, policy)
+        self.enrich = enricher_by_date(assets, roster, policy)
         self.tables = IncrementalLoad(spark, output_dir, policy)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.add_alerts_with(batch_id, batch, self.enrich)
+        self.tables.add_alerts_with(batch_id, batch, self.enrich, gathered=True)
 
     def result(self) -> DataFrame:
         return self.tables.enriched.read().drop("batch_id")
